@@ -17,7 +17,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tillworks",
         description="Run a retail analytics job and show its result.",
-        epilog=f"jobs:\n{listing.replace('%', '%%')}",
+        epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")

@@ -1,9 +1,16 @@
-"""The themes of written reviews, by latent Dirichlet allocation."""
+"""The themes of written reviews, by the anchor-word topic model of Arora et al. (ICML 2013).
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+One pass over the reviews counts how often each word comes with each of the most common ones. In that table, whose size
+is fixed by the vocabulary, every theme has an anchor, a word that belongs to it alone, and every other word is a blend
+of anchors. Unlike sampled or variational LDA this needs no iterations over the data and has no random start.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,66 +18,127 @@ from tillworks.distributed.joins import with_group_figures
 from tillworks.functions.numeric import ratio
 from tillworks.functions.text import words
 from tillworks.operators.cleaning import reviews_with_text
+from tillworks.sources.scratch import materialize
+
+_REVIEWS_PER_CHUNK = 1024
+
+
+class TopicModel(NamedTuple):
+    """``blends[w, t]`` is how much of word ``vocabulary[w]`` belongs to topic ``t``; ``usage[w]`` counts its reviews."""
 
-REPORT_SCHEMA = (
-    "category string, topic int, top_terms array<string>, num_reviews bigint, share double, avg_rating double"
-)
+    vocabulary: list[str]
+    usage: np.ndarray
+    blends: np.ndarray
+
+    def top_terms(self, count: int) -> list[list[str]]:
+        weights = (self.blends * self.usage[:, None]).T
+        return [[self.vocabulary[w] for w in np.argsort(-topic, kind="stable")[:count]] for topic in weights]
 
 
 def documents(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every written review as its ``words``, with its rating and its product's category, if that is known."""
+    """Every written review as its distinct ``words``, with its rating and its product's category, if that is known."""
     categorized = reviews_with_text(reviews).join(products.select("product_id", "category"), "product_id", "left")
-    return categorized.select("review_id", "category", "rating", words("review_text").alias("words"))
+    return categorized.select("review_id", "category", "rating", F.array_distinct(words("review_text")).alias("words"))
 
 
-def _vocabulary(texts: DataFrame, count: int, size: int, min_reviews: int, max_share: float) -> list[str]:
+def _telling_words(texts: DataFrame, size: int, min_reviews: int, max_share: float) -> dict[str, int]:
     """The ``size`` most used words, without stop words, stock phrases that many reviews share, and stray words."""
-    usage = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     telling = usage.where(
         (F.length("word") > 2)
         & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-        & F.col("count").between(min_reviews, max_share * count)
+        & F.col("count").between(min_reviews, texts.select(F.count("*") * max_share).scalar())
     )
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(size).collect()]
+    return dict(telling.orderBy(F.desc("count"), "word").limit(size).collect())
+
+
+def _company(texts: DataFrame, vocabulary: list[str], contexts: int) -> np.ndarray:
+    """In how many reviews each word comes with each of the first ``contexts`` words, not counting itself."""
+    places, contexts = {word: place for place, word in enumerate(vocabulary)}, min(contexts, len(vocabulary))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together = np.zeros((len(places), contexts), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _REVIEWS_PER_CHUNK):
+                reviews = batch["words"].slice(start, _REVIEWS_PER_CHUNK).to_pylist()
+                present = np.zeros((len(reviews), len(places)), np.float32)
+                for row, review in zip(present, reviews):
+                    row[[places[word] for word in review if word in places]] = 1
+                together += (present.T @ present[:, :contexts]).astype(np.int64)
+        cells = np.flatnonzero(together)
+        yield pa.record_batch({"cell": cells, "reviews": together.flat[cells]})
+
+    summed = texts.select("words").mapInArrow(count, "cell bigint, reviews bigint").groupBy("cell").sum("reviews")
+    cells, reviews = summed.toArrow().columns
+    company = np.zeros((len(vocabulary), contexts))
+    company.flat[cells.to_numpy()] = reviews.to_numpy()
+    np.fill_diagonal(company, 0)
+    return company
+
+
+def _anchors(profiles: np.ndarray, topics: int) -> list[int]:
+    """Up to ``topics`` rows, each the one that those before it explain least."""
+    remainder, chosen = profiles.copy(), []
+    for _ in range(topics):
+        lengths = np.linalg.norm(remainder, axis=1)
+        if lengths.max() < 1e-9:
+            break
+        chosen.append(int(lengths.argmax()))
+        direction = remainder[chosen[-1]] / lengths.max()
+        remainder -= np.outer(remainder @ direction, direction)
+    return chosen
+
+
+def _shares(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(rows.sum(axis=1, keepdims=True), 1e-300)
+
+
+def _blend(profiles: np.ndarray, corners: np.ndarray, steps: int = 200) -> np.ndarray:
+    """Each profile as a non-negative mix of ``corners``, by multiplicative least-squares updates."""
+    target, overlap = profiles @ corners.T, corners @ corners.T
+    blends = np.ones_like(target)
+    for _ in range(steps):
+        blends *= target / np.maximum(blends @ overlap, 1e-300)
+    return _shares(blends)
 
 
 def fit(
     texts: DataFrame,
     topics: int = 8,
-    passes: int = 20,
-    reviews_per_pass: int = 4096,
-    vocabulary_size: int = 20_000,
+    vocabulary_size: int = 2000,
+    contexts: int = 500,
     min_reviews: int = 10,
-    max_share: float = 0.09,
-    seed: int = 42,
-) -> PipelineModel | None:
-    """Learn the topics by online variational inference; None if the reviews have no telling words."""
-    count = texts.count()
-    vocabulary = _vocabulary(texts, count, vocabulary_size, min_reviews, max_share)
+    max_share: float = 0.2,
+) -> TopicModel:
+    """Learn up to ``topics`` themes; none if no two telling words share a review. ``texts`` is read several times."""
+    used = _telling_words(texts, vocabulary_size, min_reviews, max_share)
+    vocabulary, usage = list(used), np.array(list(used.values()))
     if not vocabulary:
-        return None
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    lda = LDA(
-        k=topics, maxIter=passes, subsamplingRate=min(1.0, reviews_per_pass / count), learningOffset=1.0, seed=seed
-    )
-    return PipelineModel([counter, lda.fit(counter.transform(texts))])
+        return TopicModel(vocabulary, usage, np.zeros((0, 0)))
+    company = _company(texts, vocabulary, contexts)
+    profiles = _shares(company)
+    # A rare word looks extreme by chance, so anchors are sought among the common ones, and each theme is then
+    # re-estimated from all its words, which evens out its anchor's own noise.
+    blends = _blend(profiles, profiles[_anchors(profiles[: 10 * topics], topics)])
+    return TopicModel(vocabulary, usage, _blend(profiles, _shares((blends**4).T @ company)))
 
 
-def report(model: PipelineModel | None, texts: DataFrame, terms: int = 8) -> DataFrame:
+def report(model: TopicModel, texts: DataFrame, terms: int = 8) -> DataFrame:
     """Per category and topic: its leading words, the reviews that are mostly about it, its share, and its mean rating.
 
-    Share and rating weigh each review by how much of it is about the topic. Reviews without a telling word have none.
+    A review is the mean of its words' blends, and counts that much towards each topic's share and rating. A review
+    without a telling word has no topic.
     """
-    if model is None:
-        return texts.sparkSession.createDataFrame([], REPORT_SCHEMA)
-    counter, lda = model.stages
-    leading = [[counter.vocabulary[index] for index in row.termIndices] for row in lda.describeTopics(terms).collect()]
-    themes = (
-        model.transform(texts)
-        .select("category", "rating", vector_to_array("topicDistribution").alias("mix"))
-        .selectExpr("category", "rating", "array_position(mix, array_max(mix)) - 1 AS main", "mix")
+    known = pa.table({"word": model.vocabulary, "blend": model.blends.tolist()}).filter(model.blends.any(axis=1))
+    blends = texts.sparkSession.createDataFrame(known, "word string, blend array<double>")
+    mix = F.array([F.avg(F.col("blend")[topic]) for topic in range(model.blends.shape[1])]).cast("array<double>")
+    themes = materialize(
+        texts.select("review_id", "category", "rating", F.explode("words").alias("word"))
+        .join(F.broadcast(blends), "word")
+        .groupBy("review_id", "category", "rating")
+        .agg(mix.alias("mix"))
+        .selectExpr("*", "array_position(mix, array_max(mix)) - 1 AS main")
         .selectExpr("category", "rating", "main", "posexplode(mix) AS (topic, weight)")
-        .where("weight > 0")
         .groupBy("category", "topic")
         .agg(
             F.expr("count_if(topic = main) AS num_reviews"),
@@ -82,7 +150,7 @@ def report(model: PipelineModel | None, texts: DataFrame, terms: int = 8) -> Dat
     return with_group_figures(themes, totals, ["category"]).select(
         "category",
         "topic",
-        F.get(F.lit(leading), "topic").alias("top_terms"),
+        F.get(F.lit(model.top_terms(terms)).cast("array<array<string>>"), "topic").alias("top_terms"),
         "num_reviews",
         ratio("weight", "category_weight").alias("share"),
         "avg_rating",

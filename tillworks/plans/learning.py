@@ -63,5 +63,5 @@ def review_rating_model(spark: SparkSession, source: Source, output_dir: str | N
 def review_topics(spark: SparkSession, source: Source) -> DataFrame:
     """The themes that written reviews talk about, with each theme's share and mean rating per product category."""
     shop = Views(spark, source)
-    texts = _spread(topics.documents(shop.reviews, shop.products), "review_id")
+    texts = materialize(topics.documents(shop.reviews, shop.products))
     return topics.report(topics.fit(texts), texts)

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,12 +21,19 @@ RECOMMENDED_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tillworks").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(_PARTITIONS, parallelism(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Partitions for a stage that Spark cannot size from its input bytes: the configured number, else one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The configured number of shuffle partitions; else one per core, and on a cluster at least Spark's default."""
+    cores = spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS, None) or (cores if is_local(spark) else max(cores, 200)))
 
 
 @contextmanager

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 # RFC 4180 quoting. A fixed record separator stops the parser from rewriting line breaks inside quotes.
 _CSV = {
     "header": True,
@@ -12,9 +14,9 @@ _CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    **_MICROSECONDS,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False}}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False, **_MICROSECONDS}}
 
 
 def writer(frame: DataFrame, file_format: str) -> DataFrameWriter:

@@ -8,6 +8,7 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import is_local
 from tillworks.sources.files import OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
     return context.getCheckpointDir()
