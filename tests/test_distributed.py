@@ -22,6 +22,7 @@ def test_percentiles_equal_those_of_a_full_sort(spark):
         "one": [3.5],
         "two far apart": [-1e9, 1e9],
         "mostly tied": [7.0] * 300 + [rng.uniform(0, 9) for _ in range(100)],
+        "crowded": [rng.uniform(100, 110) for _ in range(3000)],
         "one band": [1000 + rng.random() / 1000 for _ in range(101)],
         None: [rng.lognormvariate(0, 5) * rng.choice([-1, 0, 1]) for _ in range(500)],
     }
@@ -103,7 +104,7 @@ def test_top_scores_equal_those_of_the_full_product(spark, levels):
         sparse(lists, "via bigint, item bigint, strength double"),
         sparse(excluded, "row bigint, item bigint, flag double").drop("flag"),
         limit=2,
-        first_depth=4,
+        depth=4,
     )
     assert_rows(found, expected)
 

@@ -1,89 +1,124 @@
 """Percentiles of columns with any number of distinct values."""
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
+from decimal import localcontext
+from itertools import accumulate
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType
 
 from tillworks.distributed.joins import null_safe_join
+from tillworks.sources.scratch import materialize
 
-_BANDS_PER_LOG_UNIT = 1024
+# Band numbers that never fall as the value rises: first about 1.5% of a value wide, then equal parts of such a band.
+_FIRST_BANDS = "floor(signum(double(value)) * log1p(abs(double(value))) * 64)"
+_FINER_BANDS = "struct(low, floor(double(value - low) / double(high - low) * 4096))"
 
 
-def _band(value: Column) -> Column:
-    """A bucket number that never falls as the value rises; a bucket is about 0.1% of its values wide."""
-    number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+class _Band(NamedTuple):
+    low: Any
+    high: Any
+    size: int
+
+
+class _Histogram:
+    """The values of one column in one group, as bands that do not overlap."""
+
+    def __init__(self, bands: set[_Band]):
+        self._bands = sorted(bands)
+        self._starts = [0, *accumulate(band.size for band in self._bands)]
+
+    def _at(self, position: int) -> Any:
+        """The value at a sorted position if the bands tell it, and otherwise the band that holds it."""
+        index = bisect_right(self._starts, position) - 1
+        band, offset = self._bands[index], position - self._starts[index]
+        if offset == 0 or band.low == band.high:
+            return band.low
+        return band.high if offset == band.size - 1 else band
+
+    def _around(self, percent: int) -> tuple[Any, Any, int]:
+        position, weight = divmod(percent * (self._starts[-1] - 1), 100)
+        return self._at(position), self._at(position + (weight > 0)), weight
+
+    def too_coarse(self, percents: Sequence[int]) -> set[_Band]:
+        return {found for percent in percents for found in self._around(percent) if isinstance(found, _Band)}
+
+    def percentile(self, percent: int) -> Any:
+        below, above, weight = self._around(percent)
+        with localcontext() as exact:
+            exact.prec = 50
+            return below + (above - below) * weight / 100
 
 
 def _common_type(frame: DataFrame, columns: Sequence[str]) -> str:
+    """A type for all the columns, with two more decimals for interpolated values."""
     types = [frame.schema[name].dataType for name in columns]
     if any(isinstance(kind, (DoubleType, FloatType)) for kind in types):
         return "double"
-    return f"decimal(32,{max(getattr(kind, 'scale', 0) for kind in types)})"
+    return f"decimal(37,{max(getattr(kind, 'scale', 0) for kind in types) + 2})"
+
+
+def _local_table(like: DataFrame, rows: Sequence[Sequence]) -> DataFrame:
+    records = [dict(zip(like.columns, row)) for row in rows]
+    return like.sparkSession.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(like.schema)), like.schema)
 
 
 def exact_percentiles(
     frame: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group, with an array ``<column>_percentiles`` for each column, in ascending order of percent.
+    """One row for each of a few groups, with an array ``<column>_percentiles`` for each column.
 
-    Nulls are skipped. The percentile p interpolates linearly at the zero-based sorted position p * (n - 1) / 100, in
-    exact arithmetic unless a column is floating-point.
+    Null, NaN and infinity are skipped. The percentile p interpolates linearly at the zero-based sorted position
+    p * (n - 1) / 100, in exact arithmetic unless a column is floating-point.
 
-    Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here a first pass counts the rows in
-    narrow value bands, which tells in which bands the wanted positions lie; a second pass sorts the distinct values of
-    those few bands alone. ``frame`` is read twice and never shuffled whole.
+    Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here a scan counts the rows in value
+    bands, and only those bands that hold a wanted position are counted again in finer ones, until the position is at a
+    band's end. Two to four scans do at any size; no row is shuffled or sorted, and only band counts are collected.
     """
     kind = _common_type(frame, columns)
     keys = [*by, "measure"]
     values = (
         frame.select(*by, *(F.col(name).cast(kind) for name in columns))
         .unpivot(list(by), list(columns), "measure", "value")
-        .where("value IS NOT NULL")
-        .withColumn("band", _band(F.col("value")))
+        .where("abs(double(value)) < double('inf')")
     )
-
-    group = Window.partitionBy(*keys)
-    positions = f"transform(array({', '.join(map(str, percents))}), p -> struct(p AS percent, p * (n - 1) AS scaled))"
-    wanted_bands = (
-        values.groupBy(*keys, "band")
-        .count()
-        .withColumns({"n": F.sum("count").over(group), "through": F.sum("count").over(group.orderBy("band"))})
-        .selectExpr(*keys, "band", "through", "through - count AS before", f"{positions} AS positions")
-        .where("exists(positions, p -> p.scaled div 100 < through AND p.scaled div 100 + 1 >= before)")
-        .drop("through")
-    )
-
-    in_band = Window.partitionBy(*keys, "band").orderBy("value")
-    neighbours = (
-        null_safe_join(values, wanted_bands.select(*keys, "band"), [*keys, "band"], "left_semi")
-        .groupBy(*keys, "band", "value")
-        .count()
-        .transform(null_safe_join, wanted_bands, [*keys, "band"])
-        .withColumn("through", F.col("before") + F.sum("count").over(in_band))
-        .selectExpr(*keys, "value", "through", "count", "inline(positions)")
-        .where("scaled div 100 < through AND scaled div 100 + 1 >= through - count")
-    )
-    interpolated = neighbours.groupBy(*keys, "percent", "scaled").agg(
-        F.expr("min(value) + (max(value) - min(value)) * CAST(scaled % 100 * 0.01 AS DECIMAL(2,2)) AS value")
-    )
-    return interpolated.groupBy(*by).agg(
-        *(
-            F.expr(f"sort_array(collect_list(struct(percent, value)) FILTER (WHERE measure = '{name}')).value").alias(
-                f"{name}_percentiles"
-            )
-            for name in columns
+    bands: dict[tuple, set[_Band]] = defaultdict(set)
+    banded = values.withColumn("band", F.expr(_FIRST_BANDS))
+    while True:
+        counted = banded.groupBy(*keys, "band").agg(F.min("value"), F.max("value"), F.count("*"))
+        for *key, _, low, high, size in counted.collect():
+            bands[tuple(key)].add(_Band(low, high, size))
+        histograms = {key: _Histogram(known) for key, known in bands.items()}
+        coarse = [(key, band) for key, histogram in histograms.items() for band in histogram.too_coarse(percents)]
+        if not coarse:
+            break
+        for key, band in coarse:
+            bands[key].remove(band)
+        ranges = _local_table(
+            values.selectExpr(*keys, "value AS low", "value AS high"), [(*key, band.low, band.high) for key, band in coarse]
         )
-    )
+        within = null_safe_join(values, F.broadcast(ranges), keys).where("value BETWEEN low AND high")
+        banded = within.withColumn("band", F.expr(_FINER_BANDS))
+
+    found = {key: [histogram.percentile(percent) for percent in percents] for key, histogram in histograms.items()}
+    rows = [(*group, *(found.get((*group, name)) for name in columns)) for group in {key[:-1] for key in found}]
+    arrays = [f"CAST(NULL AS ARRAY<{kind}>) AS `{name}_percentiles`" for name in columns]
+    return _local_table(frame.selectExpr(*by, *arrays), rows)
 
 
 def approximate_percentiles(
     frame: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = (), accuracy: int = 1000
 ) -> DataFrame:
-    """Like :func:`exact_percentiles` from one pass with mergeable sketches, off by at most n / accuracy positions."""
-    fractions = [percent / 100 for percent in sorted(percents)]
-    return frame.groupBy(*by).agg(
-        *(F.percentile_approx(name, fractions, accuracy).alias(f"{name}_percentiles") for name in columns)
-    )
+    """Like :func:`exact_percentiles` for any number of groups, from one scan, off by at most n / accuracy positions.
+
+    Sketches depend on the order in which they are merged, so the result is stored and cannot change on a retry.
+    """
+    fractions = [percent / 100 for percent in percents]
+    sketched = [F.percentile_approx(name, fractions, accuracy).alias(f"{name}_percentiles") for name in columns]
+    return materialize(frame.groupBy(*by).agg(*sketched))

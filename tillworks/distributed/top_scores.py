@@ -1,22 +1,27 @@
 """The exact best entries of each row of a sparse matrix product, without forming the product.
 
 The score of an item for a row is the sum, over the row's links ``via``, of the row's weight times the item's strength
-in that link's list. One popular link lists nearly every item, so the full product is rows times items. This is the
-threshold algorithm of Fagin, Lotem and Naor (2001) in bulk: read only the heads of the lists, bound what the tails can
-add, and read deeper just for the rows whose winners are not yet certain.
-"""
+in that link's list. One popular link lists nearly every item, so the full product is rows times items. The three
+phases here follow the threshold algorithm of Cao and Wang (PODC 2004):
 
-from functools import reduce
+1. Read the head of every list. What was *seen* of an item is a lower bound of its score. The row's *tail*, the most
+   that the unread parts can add, plus the item's *lead* over those parts is an upper bound. This settles most rows.
+2. For the other rows, read just deep enough that the tail falls below the score to beat.
+3. Look up the exact scores of the few items whose bounds leave them a chance.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.distributed.joins import lookup
 from tillworks.distributed.ranking import top_per_group
 from tillworks.session import parallelism
 from tillworks.sources.scratch import materialize
 
-FIRST_DEPTH = 32
-DEPTH_GROWTH = 8
+HEAD_DEPTH = 32
+
+# The second phase brings a row's tail down to this share of its score to beat.
+_TAIL_SHARE = 0.7
 
 # Scores that agree to nine places tie, so a bound must stay this far below a score to rule a tie out.
 _TIE_MARGIN = 2e-9
@@ -28,74 +33,88 @@ def best_first(score: str, item: str) -> list[Column]:
 
 
 def _heads(lists: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` items of each list, with their ``lead`` over the best unread one.
+    """The first ``depth`` items of each list, with the ``floor`` that no later one exceeds.
 
-    A list that goes on has a further row with a null item, whose lead is the strength of that unread one.
+    A list that goes on has a further row with a null item, which stands for all the unread ones.
     """
     unread = F.col("rank_no") > depth
     floor = F.max(F.when(unread, F.col("strength")).otherwise(0.0)).over(Window.partitionBy("via"))
-    return top_per_group(lists, ["via"], [F.desc("strength"), "item"], depth + 1).select(
-        "via",
-        F.when(~unread, F.col("item")).alias("item"),
-        "strength",
-        F.when(unread, floor).otherwise(F.col("strength") - floor).alias("lead"),
-    )
-
+    ranked = top_per_group(lists, ["via"], [F.desc("strength"), "item"], depth + 1)
+    return ranked.select("via", F.when(~unread, F.col("item")).alias("item"), "strength", floor.alias("floor"))
 
-def _contenders(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, depth: int) -> DataFrame:
-    """``(row, settled, items)``: if ``settled``, the row's best ``limit`` items are certain to be among ``items``.
 
-    An item's score is at least what was ``seen`` of it, and at most its summed lead plus the row's ``tail``, the
-    most that an item can earn from the unread parts of all the row's lists.
-    """
-    spread = weights.repartitionByRange(parallelism(weights.sparkSession), "row", "via")
-    partial = (
-        spread.join(materialize(_heads(lists, depth)), "via")
-        .selectExpr("row", "item", "weight * strength AS seen", "weight * lead AS lead")
-        .unionByName(excluded.selectExpr("row", "item", "0D AS seen", "double('-inf') AS lead"))
+def _bounds(read: DataFrame, excluded: DataFrame) -> DataFrame:
+    """``(row, item, seen, lead)`` from the list entries read for each row; the null item's lead is the row's tail."""
+    return (
+        read.selectExpr("row", "item", "weight * strength AS seen", "weight * nvl2(item, strength - floor, floor) AS lead")
+        .union(excluded.selectExpr("row", "item", "0D", "double('-inf')"))
         .groupBy("row", "item")
         .agg(F.sum("seen").alias("seen"), F.sum("lead").alias("lead"))
         .where("lead >= 0")
     )
-    shortlists = (
-        top_per_group(partial, ["row"], [F.col("item").isNotNull(), *best_first("lead", "item")], depth + 1)
+
+
+def _read_heads(weights: DataFrame, heads: DataFrame, excluded: DataFrame, limit: int, depth: int) -> DataFrame:
+    """``(row, tail, to_beat, items)``, where ``items`` is certain to hold the row's best ones, or else null."""
+    spread = weights.repartitionByRange(parallelism(weights.sparkSession), "row", "via")
+    tail_first = [F.col("item").isNotNull(), *best_first("lead", "item")]
+    return (
+        top_per_group(_bounds(spread.join(heads, "via"), excluded), ["row"], tail_first, depth + 1)
         .groupBy("row")
         .agg(
             F.expr("sum(IF(item IS NULL, lead, 0)) AS tail"),
             F.expr(f"sum(IF(rank_no > {depth}, lead, 0)) AS last_lead"),
             F.expr("sort_array(collect_list(IF(item IS NULL, NULL, struct(seen, lead, item))), false) AS shortlist"),
         )
-        .withColumn("to_beat", F.expr(f"coalesce(get(shortlist, {limit - 1}).seen, 0) - {_TIE_MARGIN}"))
-    )
-    return shortlists.selectExpr(
-        "row",
-        "tail = 0 OR tail + last_lead < to_beat AS settled",
-        "filter(shortlist, entry -> tail + entry.lead >= to_beat).item AS items",
+        .withColumn("to_beat", F.expr(f"greatest(get(shortlist, {limit - 1}).seen - {_TIE_MARGIN}, 0)"))
+        .withColumn("items", F.expr("filter(shortlist, entry -> tail + entry.lead >= to_beat).item"))
+        .selectExpr("row", "tail", "to_beat", "IF(tail = 0 OR tail + last_lead < to_beat, items, NULL) AS items")
     )
 
 
-def top_scores(
-    weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, first_depth: int = FIRST_DEPTH
+def _octave(strength: str) -> str:
+    """How often the strength halves from 1. Joining on it lets a row meet only the top of a long list."""
+    return f"least(greatest(floor(-log2(greatest({strength}, 1e-30))), 0), 30)"
+
+
+def _read_deeper(
+    unsettled: DataFrame, weights: DataFrame, heads: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int
 ) -> DataFrame:
+    """``(row, item)`` for every item that can be among the best of an unsettled row."""
+    rows = unsettled.selectExpr("row", "to_beat", "tail", f"least({_TAIL_SHARE} * to_beat / tail, 1) AS scale")
+    links = (
+        weights.join(rows, "row")
+        .join(heads.where("item IS NULL").select("via", "floor"), "via", "left")
+        .selectExpr("row", "via", "weight", "coalesce(floor, 0) * scale AS floor")
+        .withColumn("octave", F.expr(f"explode(sequence(0, {_octave('floor')}))"))
+    )
+    read = links.join(lists.withColumn("octave", F.expr(_octave("strength"))), ["via", "octave"]).where("strength >= floor")
+    hopeful = materialize(
+        _bounds(read, excluded.join(rows, "row", "left_semi"))
+        .join(rows, "row")
+        .selectExpr("row", "item", "seen", "tail * scale + lead AS most", "to_beat")
+        .where("most >= to_beat")
+    )
+    raised = top_per_group(hopeful, ["row"], [F.desc("seen")], limit).groupBy("row").agg(F.min("seen").alias("bar"))
+    return lookup(hopeful, raised, "row").where(f"most >= bar - {_TIE_MARGIN}").select("row", "item")
+
+
+def top_scores(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, depth: int = HEAD_DEPTH) -> DataFrame:
     """``(row, item, score, rank_no)`` for the ``limit`` best-scoring items of each row, leaving out ``excluded`` pairs.
 
     ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``.
     Weights and strengths are positive doubles. All three are read several times and should come from stored tables.
+    ``depth`` shifts work between the phases and never changes the result.
     """
-    depth, open_weights, open_lists, open_excluded = max(first_depth, 2 * limit), weights, lists, excluded
-    passes = []
-    while True:
-        passes.append(materialize(_contenders(open_weights, open_lists, open_excluded, limit, depth)))
-        unsettled = passes[-1].where("NOT settled").select("row")
-        if unsettled.isEmpty():
-            break
-        depth *= DEPTH_GROWTH
-        open_weights = materialize(weights.join(unsettled, "row", "left_semi"))
-        open_lists = lists.join(open_weights.select("via").distinct().hint("rebalance"), "via", "left_semi")
-        open_excluded = excluded.join(unsettled, "row", "left_semi")
-
+    depth = max(depth, 2 * limit)
+    heads = materialize(_heads(lists, depth))
+    first = materialize(_read_heads(weights, heads, excluded, limit, depth))
+    contenders, unsettled = first.where("items IS NOT NULL").select("row", "items"), first.where("items IS NULL")
+    if not unsettled.isEmpty():
+        late = _read_deeper(unsettled, weights, heads, lists, excluded, limit)
+        contenders = contenders.union(late.selectExpr("row", "array(item)"))
     scores = (
-        weights.join(reduce(DataFrame.union, passes).where("settled"), "row")
+        weights.join(contenders, "row")
         .select("row", "via", "weight", F.explode("items").alias("item"))
         .join(lists, ["via", "item"])
         .groupBy("row", "item")

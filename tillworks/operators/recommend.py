@@ -42,12 +42,13 @@ def first_unowned(owned: DataFrame, ranking: DataFrame, limit: int) -> DataFrame
 
 def _fill_with_unrelated(scored: DataFrame, owned: DataFrame, matrix: DataFrame, limit: int) -> DataFrame:
     """Top up short lists with products of score 0, lowest id first."""
-    unserved = owned.select(*_OWNED).join(scored.where(F.col("rank_no") == limit), "customer_id", "left_anti")
+    served = scored.where(F.col("rank_no") == limit).select("customer_id")
+    unserved = materialize(owned.select(*_OWNED).join(served, "customer_id", "left_anti"))
     if unserved.isEmpty():
         return scored
-    by_id = materialize(running_totals(matrix.select("product_id").distinct(), ["product_id"], {"place": F.lit(1)}))
-    fillers = first_unowned(unserved, by_id, limit).select(*_OWNED, F.lit(0.0).alias("score"))
-    merged = scored.select(fillers.columns).union(fillers).groupBy(*_OWNED).agg(F.max("score").alias("score"))
+    by_id = running_totals(matrix.select("product_id").distinct(), ["product_id"], {"place": F.lit(1)})
+    fillers = first_unowned(unserved, by_id, limit).join(scored, list(_OWNED), "left_anti")
+    merged = scored.select(*_OWNED, "score").union(fillers.selectExpr(*_OWNED, "0D"))
     return top_per_group(merged, ["customer_id"], best_first("score", "product_id"), limit)
 
 

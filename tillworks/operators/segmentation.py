@@ -51,11 +51,8 @@ def _score(measure: str, cutoffs: Column) -> Column:
 def quintile_scores(
     metrics: DataFrame, by: Sequence[str] = (), percentiles: Callable[..., DataFrame] = exact_percentiles
 ) -> DataFrame:
-    """Add scores from 1 to 5, where 5 is best. A value on a cutoff takes the higher quintile; equal values score alike.
-
-    The cutoffs are fixed in a table first, so that a recomputed task cannot score against other approximations.
-    """
-    cutoffs = materialize(percentiles(metrics, MEASURES, QUINTILE_CUTS, by))
+    """Add scores from 1 to 5, where 5 is best. A value on a cutoff takes the higher quintile; ties score alike."""
+    cutoffs = percentiles(metrics, MEASURES, QUINTILE_CUTS, by)
     recency, frequency, monetary = (_score(measure, F.col(f"{measure}_percentiles")) for measure in MEASURES)
     return with_group_figures(metrics, cutoffs, by).select(
         *metrics.columns, (6 - recency).alias("r_score"), frequency.alias("f_score"), monetary.alias("m_score")

@@ -31,12 +31,12 @@ def purchase_matrix(lines: DataFrame) -> DataFrame:
 
 
 def _with_norms(matrix: DataFrame) -> DataFrame:
-    """Add each product's ``squares``, its squared norm, and the entry's ``weight`` in the product's unit vector.
+    """Add each product's ``buyers`` and ``squares``, its squared norm, and the entry's ``weight`` in its unit vector.
 
     Units are whole numbers held as doubles: their sums cannot overflow, and are exact in any order below 2**53.
     """
     entries = matrix.withColumn("units", F.col("units").cast("double"))
-    norms = entries.groupBy("product_id").agg(F.expr("sum(units * units) AS squares"))
+    norms = entries.groupBy("product_id").agg(F.expr("sum(units * units) AS squares"), F.count("*").alias("buyers"))
     return lookup(entries, norms, "product_id", "left").withColumn("weight", F.expr("units / sqrt(squares)"))
 
 
@@ -100,7 +100,7 @@ class SimilarityModel(NamedTuple):
         bulk_weights = None
         if bulk_buyers is not None:
             bulk = entries.join(bulk_buyers, "customer_id", "left_semi")
-            bulk_weights = materialize(bulk.selectExpr("customer_id AS buyer_id", "product_id", "weight"))
+            bulk_weights = materialize(bulk.selectExpr("customer_id AS buyer_id", "product_id", "weight", "buyers"))
             entries = entries.join(bulk_buyers, "customer_id", "left_anti")
         return cls(materialize(_all_pairs(entries).select(*PAIR, "similarity")), bulk_weights)
 
@@ -113,10 +113,19 @@ class SimilarityModel(NamedTuple):
             # A bulk buyer is one more link: their unit vector is its list, and a row's overlap with it the weight.
             overlap = holdings.join(self.bulk_weights, "product_id").groupBy("row", "buyer_id")
             weights = _join_links(weights, overlap.agg(F.expr("sum(units * weight)")))
-            lists = _join_links(lists, self.bulk_weights)
+            lists = _join_links(lists, _bulk_lists(self.bulk_weights, limit))
         return top_scores(weights, lists, holdings.selectExpr("row", "product_id AS item"), limit)
 
 
+def _bulk_lists(bulk_weights: DataFrame, limit: int) -> DataFrame:
+    """The bulk buyers' unit vectors, without entries that cannot make anybody's first ``limit``.
+
+    Products that only the same bulk buyer has all tie for everyone else, and a tie goes to the lowest ids.
+    """
+    exclusive = top_per_group(bulk_weights.where("buyers = 1"), ["buyer_id"], ["product_id"], limit + 1)
+    return bulk_weights.where("buyers > 1").union(exclusive.drop("rank_no")).drop("buyers")
+
+
 def _join_links(by_product: DataFrame, by_buyer: DataFrame) -> DataFrame:
     """One table of links through products and through buyers, whose ids are told apart by a flag."""
 

@@ -6,11 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Jobs share many stages; the default cache of 100 generated classes would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -23,6 +28,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tillworks").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.conf.set(_PARTITIONS, parallelism(spark))
+    if is_local(spark):
+        # Local files are cheap to open, so small inputs may be split over all cores.
+        spark.conf.set(_OPEN_COST, spark.conf.get(_OPEN_COST, "256k"))
     return spark
 
 
