@@ -13,7 +13,7 @@ from tillworks.distributed.concurrency import map_concurrently
 from tillworks.distributed.quantiles import exact_percentiles
 from tillworks.distributed.ranking import running_totals, top_per_group
 from tillworks.distributed.tiles import co_occurrences, oversized_groups
-from tillworks.distributed.top_scores import top_scores
+from tillworks.distributed.top_scores import Effort, top_scores
 
 
 def test_percentiles_equal_those_of_a_full_sort(spark):
@@ -83,7 +83,8 @@ def test_components_follow_long_chains_and_hubs(spark, edges_per_chunk):
 
 
 @pytest.mark.parametrize("levels", [2, 1000], ids=["many ties", "few ties"])
-def test_top_scores_equal_those_of_the_full_product(spark, levels):
+@pytest.mark.parametrize("replicated_links", [0, 120, 1000], ids=["bounded", "mixed", "multiplied out"])
+def test_top_scores_equal_those_of_the_full_product(spark, levels, replicated_links):
     rng = np.random.default_rng(levels)
     weights = rng.integers(1, levels + 1, (40, 12)) * (rng.random((40, 12)) < 0.3) / levels
     lists = rng.integers(1, levels + 1, (12, 90)) * (rng.random((12, 90)) < rng.random((12, 1))) / levels
@@ -104,7 +105,7 @@ def test_top_scores_equal_those_of_the_full_product(spark, levels):
         sparse(lists, "via bigint, item bigint, strength double"),
         sparse(excluded, "row bigint, item bigint, flag double").drop("flag"),
         limit=2,
-        depth=4,
+        effort=Effort(first_depth=4, terms_per_shard=12, replicated_links=replicated_links),
     )
     assert_rows(found, expected)
 

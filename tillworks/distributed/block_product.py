@@ -1,0 +1,60 @@
+"""The best entries per row of a sparse matrix product with few rows, multiplied out in blocks of items."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_CELLS_PER_STEP = 2**19
+_RESULT = pa.schema({"row": pa.int64(), "item": pa.int64(), "score": pa.float64()})
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+    """Where each value stands in ``among``; one past the end if it is not there."""
+    return pc.index_in(values, among).fill_null(len(among)).to_numpy()
+
+
+def _best_in_block(links: pa.Table, entries: pa.Table, limit: int) -> pa.Table:
+    """``links`` holds the weights, which have a ``via``, and the exclusions, which have an ``item``."""
+    links, entries = links.sort_by("row"), entries.sort_by("via")
+    items, vias = pc.unique(entries["item"]).sort(), pc.unique(entries["via"])
+    columns, strengths = _positions(entries["item"], items), entries["strength"].to_numpy()
+    list_starts = np.searchsorted(_positions(entries["via"], vias), np.arange(len(vias) + 2))
+    ids, row_starts, rows = np.unique(links["row"].to_numpy(), return_index=True, return_inverse=True)
+    lists, barred, weights = _positions(links["via"], vias), _positions(links["item"], items), links["weight"].to_numpy()
+
+    width, found = len(items) + 1, []
+    cuts = np.unique(row_starts[rows[:: max(_CELLS_PER_STEP // width, 1)]])
+    for step in map(slice, cuts, [*cuts[1:], None]):
+        first, height = rows[step][0], rows[step][-1] - rows[step][0] + 1
+        begins, lengths = list_starts[lists[step]], np.diff(list_starts)[lists[step]]
+        read = np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
+        cells = np.repeat((rows[step] - first) * width, lengths) + columns[read]
+        scores = np.bincount(cells, np.repeat(weights[step], lengths) * strengths[read], height * width).reshape(height, width)
+        scores[rows[step] - first, barred[step]] = 0
+        standing = np.where(scores > 0, np.rint(scores * 1e9), -1)
+        for _ in range(limit):
+            best = standing.argmax(axis=1)
+            (left,) = np.nonzero(standing[np.arange(height), best] >= 0)
+            found.append(pa.record_batch([ids[first + left], items.take(best[left]), scores[left, best[left]]], _RESULT))
+            standing[left, best[left]] = -1
+    return pa.Table.from_batches(found, _RESULT).combine_chunks()
+
+
+def best_per_block(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, blocks: int) -> DataFrame:
+    """``(row, item, score)`` for each row's ``limit`` best items within each of ``blocks`` blocks of items.
+
+    The lists are split over the blocks, but ``weights`` goes to every one of them: the caller must have checked its size.
+    """
+    own_block = F.pmod(F.hash("item"), F.lit(blocks))
+    links = weights.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))")).unionByName(
+        excluded.withColumn("block", own_block), allowMissingColumns=True
+    )
+    left, right = (side.repartitionById(blocks, "block").groupBy("block") for side in (links, lists.withColumn("block", own_block)))
+    return left.cogroup(right).applyInArrow(lambda a, b: _best_in_block(a, b, limit), "row bigint, item bigint, score double")

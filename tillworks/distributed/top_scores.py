@@ -1,123 +1,141 @@
 """The exact best entries of each row of a sparse matrix product, without forming the product.
 
 The score of an item for a row is the sum, over the row's links ``via``, of the row's weight times the item's strength
-in that link's list. One popular link lists nearly every item, so the full product is rows times items. The three
-phases here follow the threshold algorithm of Cao and Wang (PODC 2004):
+in that link's list. One popular link lists nearly every item, so the full product is rows times items. This is the
+threshold algorithm of Fagin, Lotem and Naor (PODS 2001), for all rows at once:
 
 1. Read the head of every list. What was *seen* of an item is a lower bound of its score. The row's *tail*, the most
-   that the unread parts can add, plus the item's *lead* over those parts is an upper bound. This settles most rows.
-2. For the other rows, read just deep enough that the tail falls below the score to beat.
+   that the unread parts can add, plus the item's *lead* over those parts is an upper bound.
+2. Read deeper for just the rows in which an item outside the shortlist could still win.
 3. Look up the exact scores of the few items whose bounds leave them a chance.
+
+Once the open rows are counted to be few, they are simply multiplied out, which is cheaper than further passes.
 """
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.distributed.block_product import best_per_block
 from tillworks.distributed.joins import lookup
 from tillworks.distributed.ranking import top_per_group
 from tillworks.session import parallelism
 from tillworks.sources.scratch import materialize
 
-HEAD_DEPTH = 32
-
-# The second phase brings a row's tail down to this share of its score to beat.
-_TAIL_SHARE = 0.7
+_ITEMS_PER_PAGE = 256
 
 # Scores that agree to nine places tie, so a bound must stay this far below a score to rule a tie out.
 _TIE_MARGIN = 2e-9
 
 
+class Effort(NamedTuple):
+    """How the work is cut up. No setting changes a result."""
+
+    first_depth: int = 32
+    depth_growth: int = 8
+    terms_per_shard: int = 1_000_000
+    replicated_links: int = 500_000
+    entries_per_block: int = 2_000_000
+    cells_per_block: int = 2**30
+
+
 def best_first(score: str, item: str) -> list[Column]:
     """Highest score to nine places first, so that the order of summation cannot reorder ties; then the lower item."""
     return [F.rint(F.col(score) * 1e9).desc(), F.col(item).asc()]
 
 
 def _heads(lists: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` items of each list, with the ``floor`` that no later one exceeds.
+    """``(via, floor, page)``: the first ``depth`` entries of each list in pages, and the best strength after them.
 
-    A list that goes on has a further row with a null item, which stands for all the unread ones.
+    A list that goes on has a further entry with a null item, which stands for all the unread ones.
     """
     unread = F.col("rank_no") > depth
     floor = F.max(F.when(unread, F.col("strength")).otherwise(0.0)).over(Window.partitionBy("via"))
-    ranked = top_per_group(lists, ["via"], [F.desc("strength"), "item"], depth + 1)
-    return ranked.select("via", F.when(~unread, F.col("item")).alias("item"), "strength", floor.alias("floor"))
+    entry = F.struct(F.when(~unread, F.col("item")).alias("item"), "strength")
+    return (
+        top_per_group(lists, ["via"], [F.desc("strength"), "item"], depth + 1)
+        .withColumn("floor", floor)
+        .groupBy("via", "floor", F.floor(F.col("rank_no") / _ITEMS_PER_PAGE))
+        .agg(F.collect_list(entry).alias("page"))
+        .select("via", "floor", "page")
+    )
+
 
+def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, links_per_shard: float) -> DataFrame:
+    """``(row, shard, item, seen, lead)`` for every entry that a row reads, partitioned by row and shard.
 
-def _bounds(read: DataFrame, excluded: DataFrame) -> DataFrame:
-    """``(row, item, seen, lead)`` from the list entries read for each row; the null item's lead is the row's tail."""
+    Pages are shuffled whole and unpacked afterwards, so that a row is summed and ranked without a further shuffle. A
+    row with many links is split by item into shards. An excluded item gets a lead of minus infinity.
+    """
+    large = weights.groupBy("row").agg(F.ceil(F.count("*") / links_per_shard).alias("shards")).where("shards > 1")
+    read = weights.join(heads, "via").select("row", "weight", "floor", "page")
+    barred = excluded.selectExpr("row", "1D", "0D", "array(struct(item, double('-inf') AS strength))")
+    pages = "explode(IF(shards IS NULL, array(page), transform(page, entry -> array(entry)))) AS page"
     return (
-        read.selectExpr("row", "item", "weight * strength AS seen", "weight * nvl2(item, strength - floor, floor) AS lead")
-        .union(excluded.selectExpr("row", "item", "0D", "double('-inf')"))
-        .groupBy("row", "item")
-        .agg(F.sum("seen").alias("seen"), F.sum("lead").alias("lead"))
-        .where("lead >= 0")
+        lookup(read.union(barred), large, "row", "left")
+        .selectExpr("row", "weight", "floor", "shards", pages)
+        .withColumn("shard", F.expr("coalesce(pmod(xxhash64(page[0].item), shards), 0)"))
+        .repartition(parallelism(weights.sparkSession), "row", "shard")
+        .selectExpr("row", "shard", "weight", "floor", "inline(page)")
+        .selectExpr("row", "shard", "item", "weight * strength AS seen", "weight * nvl2(item, strength - floor, floor) AS lead")
     )
 
 
-def _read_heads(weights: DataFrame, heads: DataFrame, excluded: DataFrame, limit: int, depth: int) -> DataFrame:
-    """``(row, tail, to_beat, items)``, where ``items`` is certain to hold the row's best ones, or else null."""
-    spread = weights.repartitionByRange(parallelism(weights.sparkSession), "row", "via")
+def _contenders(terms: DataFrame, limit: int, shortlist: int) -> DataFrame:
+    """``(row, settled, items)``: if ``settled``, the row's best ``limit`` items are certain to be among ``items``."""
+    bounds = terms.groupBy("row", "shard", "item").agg(F.sum("seen").alias("seen"), F.sum("lead").alias("lead"))
     tail_first = [F.col("item").isNotNull(), *best_first("lead", "item")]
     return (
-        top_per_group(_bounds(spread.join(heads, "via"), excluded), ["row"], tail_first, depth + 1)
+        top_per_group(bounds.where("lead >= 0"), ["row", "shard"], tail_first, shortlist)
         .groupBy("row")
         .agg(
-            F.expr("sum(IF(item IS NULL, lead, 0)) AS tail"),
-            F.expr(f"sum(IF(rank_no > {depth}, lead, 0)) AS last_lead"),
-            F.expr("sort_array(collect_list(IF(item IS NULL, NULL, struct(seen, lead, item))), false) AS shortlist"),
+            F.expr("max(IF(item IS NULL, lead, 0)) AS tail"),
+            F.expr(f"max(IF(rank_no = {shortlist}, lead, 0)) AS last_lead"),
+            F.expr("sort_array(collect_list(IF(item IS NULL, NULL, struct(seen, lead, item))), false) AS listed"),
+        )
+        .withColumn("to_beat", F.expr(f"coalesce(get(listed, {limit - 1}).seen, 0) - {_TIE_MARGIN}"))
+        .selectExpr(
+            "row",
+            "tail = 0 OR tail + last_lead < to_beat AS settled",
+            "filter(listed, entry -> tail + entry.lead >= to_beat).item AS items",
         )
-        .withColumn("to_beat", F.expr(f"greatest(get(shortlist, {limit - 1}).seen - {_TIE_MARGIN}, 0)"))
-        .withColumn("items", F.expr("filter(shortlist, entry -> tail + entry.lead >= to_beat).item"))
-        .selectExpr("row", "tail", "to_beat", "IF(tail = 0 OR tail + last_lead < to_beat, items, NULL) AS items")
-    )
-
-
-def _octave(strength: str) -> str:
-    """How often the strength halves from 1. Joining on it lets a row meet only the top of a long list."""
-    return f"least(greatest(floor(-log2(greatest({strength}, 1e-30))), 0), 30)"
-
-
-def _read_deeper(
-    unsettled: DataFrame, weights: DataFrame, heads: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int
-) -> DataFrame:
-    """``(row, item)`` for every item that can be among the best of an unsettled row."""
-    rows = unsettled.selectExpr("row", "to_beat", "tail", f"least({_TAIL_SHARE} * to_beat / tail, 1) AS scale")
-    links = (
-        weights.join(rows, "row")
-        .join(heads.where("item IS NULL").select("via", "floor"), "via", "left")
-        .selectExpr("row", "via", "weight", "coalesce(floor, 0) * scale AS floor")
-        .withColumn("octave", F.expr(f"explode(sequence(0, {_octave('floor')}))"))
-    )
-    read = links.join(lists.withColumn("octave", F.expr(_octave("strength"))), ["via", "octave"]).where("strength >= floor")
-    hopeful = materialize(
-        _bounds(read, excluded.join(rows, "row", "left_semi"))
-        .join(rows, "row")
-        .selectExpr("row", "item", "seen", "tail * scale + lead AS most", "to_beat")
-        .where("most >= to_beat")
     )
-    raised = top_per_group(hopeful, ["row"], [F.desc("seen")], limit).groupBy("row").agg(F.min("seen").alias("bar"))
-    return lookup(hopeful, raised, "row").where(f"most >= bar - {_TIE_MARGIN}").select("row", "item")
 
 
-def top_scores(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, depth: int = HEAD_DEPTH) -> DataFrame:
-    """``(row, item, score, rank_no)`` for the ``limit`` best-scoring items of each row, leaving out ``excluded`` pairs.
-
-    ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``.
-    Weights and strengths are positive doubles. All three are read several times and should come from stored tables.
-    ``depth`` shifts work between the phases and never changes the result.
-    """
-    depth = max(depth, 2 * limit)
-    heads = materialize(_heads(lists, depth))
-    first = materialize(_read_heads(weights, heads, excluded, limit, depth))
-    contenders, unsettled = first.where("items IS NOT NULL").select("row", "items"), first.where("items IS NULL")
-    if not unsettled.isEmpty():
-        late = _read_deeper(unsettled, weights, heads, lists, excluded, limit)
-        contenders = contenders.union(late.selectExpr("row", "array(item)"))
-    scores = (
+def _looked_up(contenders: DataFrame, weights: DataFrame, lists: DataFrame) -> DataFrame:
+    return (
         weights.join(contenders, "row")
         .select("row", "via", "weight", F.explode("items").alias("item"))
         .join(lists, ["via", "item"])
         .groupBy("row", "item")
         .agg(F.expr("sum(weight * strength) AS score"))
     )
-    return top_per_group(scores, ["row"], best_first("score", "item"), limit)
+
+
+def top_scores(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, effort: Effort = Effort()) -> DataFrame:
+    """``(row, item, score, rank_no)`` for the ``limit`` best-scoring items of each row, leaving out ``excluded`` pairs.
+
+    ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``, with
+    bigint rows and items and positive doubles. All three are read several times and should come from stored tables.
+    """
+    entries, items = lists.select(F.count("*"), F.approx_count_distinct("item")).first()
+    blocks = max(parallelism(lists.sparkSession), entries // effort.entries_per_block)
+    few_links = min(effort.replicated_links, effort.cells_per_block * blocks // max(items, 1))
+
+    depth, open_weights, open_lists, open_excluded = max(effort.first_depth, 2 * limit), weights, lists, excluded
+    settled = []
+    while (open_links := open_weights.count()) > few_links:
+        terms = _terms(open_weights, materialize(_heads(open_lists, depth)), open_excluded, effort.terms_per_shard / depth)
+        found = materialize(_contenders(terms, limit, shortlist=depth + 1))
+        settled.append(found.where("settled"))
+        depth *= effort.depth_growth
+        open_weights = materialize(weights.join(found.where("NOT settled"), "row", "left_semi"))
+        open_lists = lookup(lists, open_weights.select("via").distinct(), "via", "left_semi")
+        open_excluded = excluded.join(found.where("NOT settled"), "row", "left_semi")
+
+    scores = [_looked_up(reduce(DataFrame.union, settled), weights, lists)] if settled else []
+    if open_links or not settled:
+        scores.append(best_per_block(open_weights, open_lists, open_excluded, limit, blocks))
+    return top_per_group(reduce(DataFrame.union, scores), ["row"], best_first("score", "item"), limit)

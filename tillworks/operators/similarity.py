@@ -127,12 +127,12 @@ def _bulk_lists(bulk_weights: DataFrame, limit: int) -> DataFrame:
 
 
 def _join_links(by_product: DataFrame, by_buyer: DataFrame) -> DataFrame:
-    """One table of links through products and through buyers, whose ids are told apart by a flag."""
+    """One table of links through products and through buyers, whose ids are told apart by a prefix."""
 
-    def flagged(links: DataFrame, is_buyer: bool) -> DataFrame:
-        return links.toDF(*by_product.columns).withColumn("via", F.struct(F.lit(is_buyer).alias("is_buyer"), "via"))
+    def prefixed(links: DataFrame, prefix: str) -> DataFrame:
+        return links.toDF(*by_product.columns).withColumn("via", F.expr(f"concat('{prefix}', string(via))"))
 
-    return materialize(flagged(by_product, False).union(flagged(by_buyer, True)))
+    return materialize(prefixed(by_product, "p").union(prefixed(by_buyer, "b")))
 
 
 def top_similar_products(matrix: DataFrame, limit: int = 20, bulk_limit: int | None = None) -> DataFrame:
