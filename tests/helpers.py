@@ -73,8 +73,12 @@ def sql_of(job):
     return getattr(importlib.import_module(module), job.upper(), None) if importlib.util.find_spec(module) else None
 
 
+def _collected(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def records(result):
-    return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()
+    return _collected(result).to_pylist()
 
 
 def _sort_key(row):
@@ -102,7 +106,7 @@ def assert_rows(result, expected):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual, expected = _collected(result), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     for got, want in zip(actual.schema, expected.schema):
         assert got.type == want.type or pa.types.is_list(got.type), f"{got.name} is {got.type}, not {want.type}"

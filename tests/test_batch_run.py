@@ -92,6 +92,17 @@ def test_the_command_line_runs_a_job_and_stores_its_result(spark, small_data, tm
     assert_matches_sql(Outputs(spark, tmp_path).read("results/order_status_mix"), small_data, sql_of("order_status_mix"))
 
 
+def test_reports_of_ones_own_are_exported_from_sql_files(spark, small_data, tmp_path):
+    statements = {"statuses": "SELECT DISTINCT status FROM shop_orders;", "broken": "SELECT nothing FROM products"}
+    for name, statement in statements.items():
+        (tmp_path / f"{name}.sql").write_text(statement)
+    files = [str(file) for file in tmp_path.iterdir()]
+    cli.main(["sql_report_export", "--input", small_data, "--output", str(tmp_path / "out"), "--sql", *files])
+    outputs = Outputs(spark, tmp_path / "out")
+    assert_matches_sql(outputs.read("sql_query_results/statuses"), small_data, statements["statuses"])
+    assert rows(outputs.read("results/sql_report_export").where("error LIKE '%nothing%'").select("report")) == [("broken",)]
+
+
 def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

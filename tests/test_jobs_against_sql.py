@@ -1,20 +1,33 @@
 """Every job whose result SQL can state gives that result, on generated, deliberately odd, and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql, sql_of
 from tillworks.plans.registry import JOBS
 
+CASES = [(job, shop) for job in JOBS for shop in ("medium_data", "odd_data", "empty_data") if sql_of(job)]
+CASES += [(job, "empty_data") for job in JOBS if not sql_of(job)]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases side by side; one at a time, inputs this small would leave most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+
+    def run(job, data_dir):
+        return JOBS[job](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("job", [job for job in JOBS if sql_of(job)])
-def test_job_matches_its_sql(spark, any_shop, job):
-    assert_matches_sql(JOBS[job](spark, any_shop), any_shop, sql_of(job))
+    yield {(case["job"], case["shop"]): pool.submit(run, case["job"], request.getfixturevalue(case["shop"])) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_job_copes_with_an_empty_shop(spark, empty_data, job):
-    result = JOBS[job](spark, empty_data)
+@pytest.mark.parametrize(("job", "shop"), CASES)
+def test_job_matches_its_sql(request, results, job, shop):
+    result = results.pop((job, shop)).result()
     if sql_of(job):
-        assert_matches_sql(result, empty_data, sql_of(job))
+        assert_matches_sql(result, request.getfixturevalue(shop), sql_of(job))
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

@@ -67,6 +67,14 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows(Table(spark, tmp_path).read()) == [(0,), (1,), (2,)]
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworks.sources.tables.MAX_FOLDERS", 3)
+    for batch in range(11):
+        table = Table(spark, tmp_path).append(spark.range(batch, batch + 1), batch)
+    assert_rows(table.read(), [(batch,) for batch in range(11)])
+    assert len(table.folders()) == 2
+
+
 def test_partitions_are_replaced_and_read_alone(spark, tmp_path):
     schema = "month string, n int"
     table = Table(spark, tmp_path).replace(frame(spark, schema, [("01", 1), ("02", 2), ("03", 3), (None, 4)]), "month")

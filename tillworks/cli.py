@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from pathlib import Path
 
 from tillworks.plans.registry import JOBS
 from tillworks.session import build_session
@@ -28,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--output", metavar="FOLDER", help="where the job's tables go; its result goes to results/JOB")
     parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="of the stored result")
+    parser.add_argument("--sql", nargs="+", type=Path, metavar="FILE", help="own reports for sql_report_export")
     parser.add_argument("--rows", type=int, default=30, help="how many rows of the result to show")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     return parser
@@ -40,13 +42,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     if options.exports and "source" not in parameters:
         parser.error(f"{options.job} streams its input and needs --input")
+    if options.sql and "statements" not in parameters:
+        parser.error(f"{options.job} takes no --sql")
+    settings = {"output_dir": options.output} if "output_dir" in parameters else {}
+    if options.sql:
+        settings["statements"] = {file.stem: file.read_text(encoding="utf-8") for file in options.sql}
 
     spark = build_session(options.master)
     spark.sparkContext.setLogLevel("ERROR")
     source = options.input or shop_from_exports(spark, *options.exports)
     try:
         with scratch_scope():
-            result = job(spark, source, **({"output_dir": options.output} if "output_dir" in parameters else {}))
+            result = job(spark, source, **settings)
             if options.output:
                 result = Outputs(spark, options.output).publish(f"results/{options.job}", result, options.format)
             result.show(options.rows, truncate=40)

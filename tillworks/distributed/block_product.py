@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _CELLS_PER_STEP = 2**19
 _RESULT = pa.schema({"row": pa.int64(), "item": pa.int64(), "score": pa.float64()})
 
+# Tasks then carry this module's code with them and run on executors that do not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -13,6 +13,7 @@ from tillworks.sources.scratch import materialize
 
 EDGES_PER_CHUNK = 2_000_000
 
+# Tasks then carry this module's code with them and run on executors that do not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -1,10 +1,15 @@
 """Customer groups learned from recency, frequency and spend by k-means.
 
 MLlib's k-means draws its first centres per partition, so its result changes with the layout of the data, and it cannot
-be given a start. Here Lloyd's steps start from the rule-based segments, which they can only improve on, and each step
-is one aggregate in exact arithmetic, so a rerun gives the same clusters.
+be given a start. Here Lloyd's steps start from the rule-based segments, which they can only improve on, and all sums
+are exact, so a rerun gives the same clusters. To save passes over the buyers, the first steps move whole grid cells.
 """
 
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,61 +19,76 @@ from tillworks.sources.scratch import materialize
 CLUSTERS = len(SEGMENT_FLOORS)
 
 _AXES = tuple(f"{measure}_axis" for measure in MEASURES)
-_STEPS_PER_UNIT = 10**6
+_UNIT = 10**6
+_MAX_STEPS = 200
 
-Centre = tuple[float, ...]
+Centres = Sequence[Sequence[float]]
 
 
 def _points(segments: DataFrame) -> DataFrame:
     """Add each measure's signed logarithm, standardized over all buyers and held as a whole number of millionths."""
-    logs = segments.withColumns(
-        {axis: F.signum(measure) * F.log1p(F.abs(measure)) for axis, measure in zip(_AXES, MEASURES)}
-    )
-    exact = [F.col(axis).cast("decimal(14,12)") for axis in _AXES]
+    logs = segments.withColumns({axis: F.signum(name) * F.log1p(F.abs(name)) for axis, name in zip(_AXES, MEASURES)})
+    exact = [F.col(axis).cast("decimal(12,9)") for axis in _AXES]
     count, *sums = logs.agg(F.count("*"), *(F.struct(F.sum(x), F.sum(x * x)) for x in exact)).first()
 
     def standardized(axis: str, summed: Row) -> Column:
-        total, squares = (value or 0 for value in summed)
-        spread = float(count * squares - total * total)
-        if spread <= 1e-18 * count * count:
-            return F.lit(0).cast("bigint")
-        return F.rint((F.col(axis) * count - float(total)) / spread**0.5 * _STEPS_PER_UNIT).cast("bigint")
+        total, squares = (Fraction(value or 0) for value in summed)
+        spread = math.sqrt(count * squares - total * total)
+        return F.rint((F.col(axis) * count - float(total)) * (_UNIT / spread if spread else 0)).cast("bigint")
 
     return materialize(logs.withColumns({axis: standardized(axis, summed) for axis, summed in zip(_AXES, sums)}))
 
 
-def _distances(centres: list[Centre]) -> str:
-    """SQL for the squared distances to all centres. As one array they are data, so every step reuses the same code."""
-    table = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    squares = " + ".join(f"({axis} - c[{i}]) * ({axis} - c[{i}])" for i, axis in enumerate(_AXES))
-    return f"transform(array({table}), c -> {squares})"
+def _centres_from_grid(points: DataFrame) -> Centres:
+    """Run Lloyd's steps on each segment's cells of a grid with 33 cells a side, a quarter deviation wide."""
+    cell = [F.expr(f"least(greatest(floor({axis} * 4 / {_UNIT}), -16), 16)") for axis in _AXES]
+    cells = sorted(points.groupBy("segment", *cell).agg(F.count("*"), *map(F.sum, _AXES)).collect())
+    sizes = np.array([row[-4] for row in cells])
+    means = np.array([row[-3:] for row in cells]) / sizes[:, None]
+    labels = np.unique([row.segment for row in cells], return_inverse=True)[1]
+    for _ in range(_MAX_STEPS):
+        centres = np.array([np.average(means[labels == k], 0, sizes[labels == k]) for k in np.unique(labels)])
+        labels, earlier = ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1), labels
+        if (labels == earlier).all():
+            break
+    return centres.tolist()
+
+
+def _nearest(centres: Centres) -> Column:
+    """A struct of the squared ``distance`` to the nearest centre and that centre's ``cluster``."""
 
+    def option(cluster: int, centre: Sequence[float]) -> str:
+        distance = " + ".join(f"pow({axis} - {x!r}D, 2)" for axis, x in zip(_AXES, centre))
+        return f"struct({distance} AS distance, {cluster} AS cluster)"
 
-def _nearest(centres: list[Centre]) -> Column:
-    return F.expr(f"transform(array({_distances(centres)}), d -> int(array_position(d, array_min(d))) - 1)[0]")
+    return F.expr(f"array_min(array({', '.join(option(*numbered) for numbered in enumerate(centres))}))")
 
 
-def _with_farthest_points(points: DataFrame, centres: list[Centre]) -> list[Centre]:
-    """Replace clusters that ran empty by the points that lie farthest from any centre, while there are such."""
+def _assignment(points: DataFrame, centres: Centres) -> Column:
+    """Each point's cluster. A cluster that has run empty starts anew at the point farthest from any centre."""
     while len(centres) < CLUSTERS:
-        distance, *point = points.select(F.max(F.struct(F.array_min(F.expr(_distances(centres))), *_AXES))).first()[0]
-        if distance == 0:
+        distance, *point = points.select(F.max(F.struct(_nearest(centres).distance, *_AXES))).first()[0]
+        if distance < 0.25:
             break
-        centres = [*centres, tuple(map(float, point))]
-    return centres
+        centres = [*centres, [float(x) for x in point]]
+    return _nearest(centres).cluster
 
 
-def cluster_buyers(segments: DataFrame, tolerance: float = 0.005, max_steps: int = 100) -> DataFrame:
-    """Add ``cluster``, from 0 to 3. Stops when at most ``tolerance`` of the buyers are nearer to another mean."""
+def cluster_buyers(segments: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Add ``cluster``, from 0 to 3, such that at most ``tolerance`` of the buyers are nearer to another mean."""
     points = _points(segments)
-    sums = [F.sum(axis) for axis in _AXES]
-    previous, current = F.lit(-1), F.array_position(F.lit(list(SEGMENT_FLOORS)), F.col("segment")).cast("int") - 1
-    for _ in range(max_steps):
-        assigned = points.select(*_AXES, previous.alias("previous"), current.alias("cluster"))
-        clusters = sorted(assigned.groupBy("cluster").agg(F.count("*"), F.expr("count_if(previous <> cluster)"), *sums).collect())
-        sizes, moved = (sum(cluster[place] for cluster in clusters) for place in (1, 2))
-        if moved == 0 or (moved <= tolerance * sizes and len(clusters) == CLUSTERS):
+    if points.isEmpty():
+        return segments.withColumn("cluster", F.lit(0))
+    previous, current = F.lit(-1), _assignment(points, _centres_from_grid(points))
+    for _ in range(_MAX_STEPS):
+        step = points.groupBy(current.alias("cluster")).agg(
+            F.count("*").alias("size"),
+            F.count_if(previous != current).alias("arrived"),
+            F.array([F.sum(axis) / F.count("*") for axis in _AXES]).alias("mean"),
+        )
+        found = sorted(step.collect())
+        settled = sum(row.arrived for row in found) <= tolerance * sum(row.size for row in found)
+        if settled and all(row.arrived < row.size for row in found):
             break
-        means = [tuple(total / size for total in totals) for _, size, _, *totals in clusters]
-        previous, current = current, _nearest(_with_farthest_points(points, means))
-    return points.select(*segments.columns, current.alias("cluster"))
+        previous, current = current, _assignment(points, [row.mean for row in found])
+    return points.select(*segments.columns, previous.alias("cluster"))

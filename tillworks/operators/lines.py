@@ -61,6 +61,11 @@ def completed_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     return order_revenue(items).join(_completed_order_facts(orders), "order_id")
 
 
+def sales_of(lines: DataFrame) -> DataFrame:
+    """The same as :func:`completed_sales`, for a job that has the completed lines at hand."""
+    return lines.groupBy("order_id", "customer_id", "order_date", "order_month").agg(total("net_revenue").alias("net_revenue"))
+
+
 def purchases(lines: DataFrame) -> DataFrame:
     """The lines that sell a product; returns are left out, not subtracted."""
     return lines.where("quantity > 0 AND product_id IS NOT NULL")

@@ -84,7 +84,7 @@ def _clean(raw: Shop, outputs: Outputs) -> None:
 def _analyze(raw: Shop, outputs: Outputs) -> None:
     shop = Views(outputs.spark, raw)
     _write_lines_and_revenue(shop, outputs, only_if_absent=True)
-    shop.share("items")
+    shop.share_lines()
 
     def trend_and_forecast() -> None:
         outputs.table("revenue_trend").replace(shop.trend)

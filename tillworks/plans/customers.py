@@ -73,7 +73,7 @@ def customer_revenue_concentration(spark: SparkSession, source: Source) -> DataF
 @scratch_scope()
 def customer_profile(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write one row per customer with segment, spending, favourite category, web activity and ratings."""
-    shop = Views(spark, source)
+    shop = Views(spark, source).share_lines()
     profile = profiles.customer_profile(
         shop.customers, shop.segments, shop.matrix, shop.products, shop.sessions, shop.reviews
     )

@@ -27,6 +27,12 @@ class Views(Shop):
             setattr(self, name, materialize(getattr(self, name)))
         return self
 
+    def share_lines(self) -> "Views":
+        """Deduplicate the lines and join them to their orders once, for a job that runs several analyses on them."""
+        self.lines = materialize(self.lines.drop("order_item_id", "unit_price", "discount", "is_return"))
+        self.sales = lines.sales_of(self.lines)
+        return self
+
     def use_saved(self, outputs: Outputs, *tables: str) -> "Views":
         """Read views from the output tables of earlier jobs, with amounts made exact again."""
         exact_monetary = F.col("monetary").cast("decimal(38,4)")

@@ -1,12 +1,14 @@
 """Session settings that suit the jobs. Results do not depend on them; speed under skew does."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_OPEN_COST = "spark.sql.files.openCostInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_settings_lock = threading.RLock()
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,15 +24,20 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# One machine sees small inputs: split them over all cores, and do not clear a large memory page for every short task.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("tillworks").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tillworks").config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    spark.conf.set(_PARTITIONS, parallelism(spark))
-    if is_local(spark):
-        # Local files are cheap to open, so small inputs may be split over all cores.
-        spark.conf.set(_OPEN_COST, spark.conf.get(_OPEN_COST, "256k"))
+    spark.conf.set(_PARTITIONS, spark.conf.get(_PARTITIONS, str(parallelism(spark))))
     return spark
 
 
@@ -40,18 +47,20 @@ def is_local(spark: SparkSession) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """The configured number of shuffle partitions; else one per core, and on a cluster at least Spark's default."""
+    configured = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS, None)
     cores = spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(_PARTITIONS, None) or (cores if is_local(spark) else max(cores, 200)))
+    return int(configured or (cores if is_local(spark) else max(cores, 200)))
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session has not chosen itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

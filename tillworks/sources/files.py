@@ -69,3 +69,32 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+class CommitLog:
+    """JSON files numbered from 1 without gaps. The highest says what is current."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._seen = 0
+
+    def _length(self) -> int:
+        """Probe ahead in growing steps; listing the folder would get slower with every batch of a stream."""
+        step = 1
+        while step:
+            if (self._folder / self._name(self._seen + step)).exists():
+                self._seen, step = self._seen + step, step * 2
+            else:
+                step //= 2
+        return self._seen
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
+
+    def latest(self) -> dict | None:
+        number = self._length()
+        return (self._folder / self._name(number)).read_json() if number else None
+
+    def add(self, entry: dict) -> None:
+        self._folder.add_json(self._name(self._length() + 1), entry)

@@ -1,6 +1,7 @@
 """The shop's raw inputs as lazy DataFrames under their declared schemas."""
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +86,12 @@ class Shop:
             raise MissingInputError("; ".join(problems))
         return self
 
+    def register_views(self) -> None:
+        """Make the inputs that exist available to Spark SQL under their names."""
+        for table in INPUT_COLUMNS:
+            with suppress(MissingInputError):
+                self.table(table).createOrReplaceTempView(table)
+
     customers = property(lambda self: self.table("customers"))
     products = property(lambda self: self.table("products"))
     orders = property(lambda self: self.table("shop_orders"))

@@ -13,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from tillworks.distributed.joins import null_safe_join
 from tillworks.sources import formats
-from tillworks.sources.files import Location, OwnFolder
+from tillworks.sources.files import CommitLog, Location, OwnFolder
 from tillworks.sources.scratch import new_folder
 
+# A table that is appended to is gathered into one folder again once it has this many.
+MAX_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class Commit:
-    version: int
     file_format: str
     schema: dict
     folders: list[str]
@@ -33,11 +35,11 @@ class Table:
         self.spark = spark
         self.location = Location(spark, path)
         self.file_format = file_format
-        self._commits = self.location / "_commits"
+        self._commits = CommitLog(self.location / "_commits")
         self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._current() is not None
 
     def read(self) -> DataFrame:
         commit = self._required()
@@ -68,9 +70,14 @@ class Table:
 
     def append(self, frame: DataFrame, batch: int | None = None) -> "Table":
         """Add rows; a batch that is already in the table is not added again."""
-        if not self.has_batch(batch):
-            earlier = self._current()
-            self._commit(frame, (earlier.folders if earlier else []) + self._write(frame), batch)
+        if self.has_batch(batch):
+            return self
+        earlier = self._current()
+        if earlier is None:
+            return self.replace(frame, batch=batch)
+        if len(earlier.folders) >= MAX_FOLDERS or earlier.file_format != self.file_format:
+            return self.replace(self._load(earlier, earlier.folders).unionByName(frame), batch=batch)
+        self._commit(frame, earlier.folders + self._write(frame), batch)
         return self
 
     def replace_partitions(self, frame: DataFrame, partition_by: str, values: Collection[str]) -> "Table":
@@ -81,8 +88,8 @@ class Table:
         return self
 
     def _current(self) -> Commit | None:
-        names = self._commits.names()
-        return Commit(**(self._commits / names[-1]).read_json()) if names else None
+        entry = self._commits.latest()
+        return Commit(**entry) if entry else None
 
     def _required(self) -> Commit:
         commit = self._current()
@@ -110,10 +117,9 @@ class Table:
         return [f"{folder.name}/{partition}" for partition in folder.names()]
 
     def _commit(self, frame: DataFrame, folders: list[str], batch: int | None) -> None:
-        earlier = self._current() or Commit(0, self.file_format, {}, [], None)
+        earlier = self._current() or Commit(self.file_format, {}, [], None)
         last_batch = earlier.last_batch if batch is None else batch
-        commit = Commit(earlier.version + 1, self.file_format, frame.schema.jsonValue(), folders, last_batch)
-        self._commits.add_json(f"{commit.version:010d}.json", asdict(commit))
+        self._commits.add(asdict(Commit(self.file_format, frame.schema.jsonValue(), folders, last_batch)))
         # A long-running writer drops its own older versions; the one before stays for readers that are under way.
         live = {folder.split("/")[0] for folder in earlier.folders + folders}
         for folder in [folder for folder in self._written if folder.name not in live]:
@@ -159,19 +165,19 @@ class KeyedTable(Table):
         """The current rows of the keys in ``wanted``."""
         return self.combine(null_safe_join(super().read(), wanted.select(self.keys), self.keys, "left_semi"))
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> "KeyedTable":
+    def merge(self, changes: DataFrame, batch: int | None = None) -> Table:
         """Upsert ``changes``; a batch that is already in the table is not merged again."""
         commit = self._current()
         if commit is None:
-            self.replace(self.combine(changes), batch=batch)
-        elif not self.has_batch(batch):
-            base_size, *pending_sizes = [(self.location / folder).size() for folder in commit.folders]
-            fold = sum(pending_sizes) * 4 >= base_size or len(pending_sizes) >= self.max_pending
-            if fold or base_size < self.rewrite_below_bytes:
-                self.replace(self.combine(self._load(commit, commit.folders).unionByName(changes)), batch=batch)
-            else:
-                self.append(self.combine(changes), batch)
-        return self
+            return self.replace(self.combine(changes), batch=batch)
+        if self.has_batch(batch):
+            return self
+        base_size, *pending_sizes = [(self.location / folder).size() for folder in commit.folders]
+        if base_size < self.rewrite_below_bytes:
+            return self.replace(self.combine(self._load(commit, commit.folders).unionByName(changes)), batch=batch)
+        self.append(self.combine(changes), batch)
+        fold = sum(pending_sizes) * 4 >= base_size or len(pending_sizes) >= self.max_pending
+        return self.replace(self.read()) if fold else self
 
 
 class SavedModel:
@@ -179,19 +185,19 @@ class SavedModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self.location = Location(spark, path)
-        self._commits = self.location / "_commits"
+        self._commits = CommitLog(self.location / "_commits")
 
     def save(self, model: PipelineModel) -> "SavedModel":
         folder = OwnFolder(self.location.spark, self.location.path, "model")
         model.save(folder.path)
-        self._commits.add_json(f"{len(self._commits.names()) + 1:010d}.json", {"folder": folder.name})
+        self._commits.add({"folder": folder.name})
         return self
 
     def load(self) -> PipelineModel:
-        names = self._commits.names()
-        if not names:
+        entry = self._commits.latest()
+        if entry is None:
             raise FileNotFoundError(f"No model has been saved to {self.location.path}.")
-        return PipelineModel.load((self.location / (self._commits / names[-1]).read_json()["folder"]).path)
+        return PipelineModel.load((self.location / entry["folder"]).path)
 
 
 class Outputs:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.session import default_settings, parallelism
+from tillworks.session import default_settings, is_local, parallelism
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.tables import Outputs
 
@@ -20,12 +20,20 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's default way to commit a checkpoint file starts several shell commands for each.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def start(writer: DataStreamWriter, outputs: Outputs, name: str, trigger: Trigger = None) -> StreamingQuery:
     """Start the query with its checkpoint beside its tables, since the two only make sense together."""
     spark = outputs.spark
     writer = writer.option("checkpointLocation", f"{outputs.path}/checkpoints/{name}")
-    with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}):
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with default_settings(spark, {**settings, **_LOCAL_SETTINGS} if is_local(spark) else settings):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

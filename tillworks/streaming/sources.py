@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.sources.files import Location
 from tillworks.sources.schemas import ddl
@@ -21,7 +22,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 def replay(data_dir: str, table: str, outputs: Outputs, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A folder is read in place. Spark cannot stream a single file, so that is first split, once, into the job's folder.
+    A folder is read in place. Spark cannot stream a single file, so that is first cut into consecutive parts in
+    the job's folder; like every streamed file, it is taken not to change afterwards.
     """
     spark = outputs.spark
     stored = Location(spark, table_path(data_dir, table))
@@ -29,5 +31,7 @@ def replay(data_dir: str, table: str, outputs: Outputs, batches: int = REPLAY_BA
         return read_stream(spark, stored.path, table, math.ceil(stored.file_count() / batches))
     parts = outputs.table(f"replay/{table}")
     if not parts.exists():
-        parts.replace(Shop.from_parquet(spark, data_dir).require([table]).table(table).repartition(batches))
+        rows = Shop.from_parquet(spark, data_dir).require([table]).table(table)
+        part = F.expr(f"int(_metadata.row_index * {batches} div {max(rows.count(), 1)})")
+        parts.replace(rows.withColumn("_part", part).repartitionById(batches, "_part").drop("_part"))
     return read_stream(spark, parts.folders()[0], table, files_per_batch=1)
