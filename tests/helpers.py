@@ -31,7 +31,9 @@ def _arrow(columns, rows):
     """Rows are tuples, or dicts whose absent columns are null. Dates and decimals may be given as text."""
     records = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
     texts = {name: [None if row.get(name) is None else str(row[name]) for row in records] for name in columns}
-    return pa.table({name: pa.array(texts[name], pa.string()).cast(_ARROW_TYPES[kind]) for name, kind in columns.items()})
+    return pa.table(
+        {name: pa.array(texts[name], pa.string()).cast(_ARROW_TYPES[kind]) for name, kind in columns.items()}
+    )
 
 
 def frame(spark, schema, rows):

@@ -15,12 +15,28 @@ _DATE_TEXTS += ["09-Mar-2021", "9-March-2021", "02/30/2021", "25/01/2021", " 202
 _DATE_TEXTS += ["1500-02-28", "2/29/2020", "2/29/2021", "12021-03-09"]
 _STATUSES = ["completed"] * 12 + ["Completed", "completed ", "pending", "cancelled", None]
 _CATEGORIES = ["Toys", "Toys", "toys", "Büro", 'a "b", c\n', "", None]
-_TEXTS = [None, "", " ", "null", "N/A", "Good, \"very\" good\\", "bad\r\nBAD\nbad\r", "don't re-use 2nd 😀 Ёж", "good box"]
+_TEXTS = [
+    None,
+    "",
+    " ",
+    "null",
+    "N/A",
+    "Good, \"very\" good\\",
+    "bad\r\nBAD\nbad\r",
+    "don't re-use 2nd 😀 Ёж",
+    "good box",
+]
 _FEEDS = [
-    ("legacy", "Customer Name,EMAIL_ADDR,Signup_Dt,Home City,Marketing Segment\nAna,ana@mail.example,1/1/2030,NA,\nx\n"),
+    (
+        "legacy",
+        "Customer Name,EMAIL_ADDR,Signup_Dt,Home City,Marketing Segment\nAna,ana@mail.example,1/1/2030,NA,\nx\n",
+    ),
     ("legacy", None),
     ("legacy", ""),
-    ("catalog", 'dept,SKU,item_name,list_price_usd,supplier_cost,in_stock_units\r\nToys,1,"a,b",1.5,2.005,x\r\n,,,,,\r\n'),
+    (
+        "catalog",
+        'dept,SKU,item_name,list_price_usd,supplier_cost,in_stock_units\r\nToys,1,"a,b",1.5,2.005,x\r\n,,,,,\r\n',
+    ),
     ("catalog", "SKU,SKU\n1,2"),
     ("other", "a\n1"),
 ]
@@ -84,7 +100,14 @@ def odd_tables(seed=1):
         + [(pick(_NAMES), pick(_EMAILS), pick(_DATE_TEXTS), pick(_CITIES), pick([None, "vip"])) for _ in range(250)],
         "supplier_catalog": [(None,) * 6] * 2
         + [
-            (some(product_ids), pick(_NAMES), "Toys", pick([None, "nan", 1.23456]), price(), pick([None, -1, 0, 3, 9, 50]))
+            (
+                some(product_ids),
+                pick(_NAMES),
+                "Toys",
+                pick([None, "nan", 1.23456]),
+                price(),
+                pick([None, -1, 0, 3, 9, 50]),
+            )
             for _ in range(30)
         ],
         "order_updates": updates + updates[::7],

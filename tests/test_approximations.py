@@ -47,7 +47,8 @@ def test_active_customers_are_estimated_within_five_percent(spark, any_shop):
 def test_paid_price_quartiles_are_close_and_their_outliers_exact(spark, any_shop):
     paid = f"""
         SELECT category, order_month, list_sort(list(price)) AS prices
-        FROM (SELECT *, CAST(unit_price * (1 - discount) AS DOUBLE) AS price FROM ({LINES})) JOIN products USING (product_id)
+        FROM (SELECT *, CAST(unit_price * (1 - discount) AS DOUBLE) AS price FROM ({LINES}))
+        JOIN products USING (product_id)
         WHERE quantity > 0 AND (category || order_month || price) IS NOT NULL GROUP BY ALL"""
     cells = {(row["category"], row["order_month"]): row["prices"] for row in records(run_sql(any_shop, paid))}
     found = records(revenue.approx_paid_price_fences(spark, any_shop))

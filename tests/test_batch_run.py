@@ -56,7 +56,9 @@ def test_a_stopped_run_goes_on_behind_its_finished_phases_and_a_new_run_replaces
     assert_matches_sql(from_saved, small_data, sql_of("insight_summary_json"))
 
 
-@pytest.mark.parametrize(("inputs", "resume", "expected"), [("same", True, 1), ("changed", True, 2), ("same", False, 2)])
+@pytest.mark.parametrize(
+    ("inputs", "resume", "expected"), [("same", True, 1), ("changed", True, 2), ("same", False, 2)]
+)
 def test_a_run_is_resumed_only_on_the_same_inputs(spark, tmp_path, inputs, resume, expected):
     batch.RunJournal(Outputs(spark, tmp_path), "same", resume=True).once("clean", lambda: 1)
     assert batch.RunJournal(Outputs(spark, tmp_path), inputs, resume).once("clean", lambda: 2) == expected
@@ -71,7 +73,9 @@ def test_a_run_writes_nothing_if_an_input_is_missing(spark, tmp_path):
 def test_the_analysis_starts_from_the_saved_cleaning_outputs(spark, small_data, tmp_path):
     batch.cleaning_phase(spark, small_data, tmp_path)
     raw = Shop.from_parquet(spark, small_data)
-    without_lines = Shop.from_frames({name: raw.table(name) for name in ("shop_orders", "products", "supplier_catalog")})
+    without_lines = Shop.from_frames(
+        {name: raw.table(name) for name in ("shop_orders", "products", "supplier_catalog")}
+    )
     assert_matches_sql(batch.analysis_phase(spark, without_lines, tmp_path), small_data, sql_of("analysis_phase"))
 
 
@@ -89,7 +93,9 @@ def test_the_summary_is_one_json_document_with_every_column_of_the_answers(spark
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, small_data, tmp_path, capsys):
     cli.main(["order_status_mix", "--input", small_data, "--output", str(tmp_path), "--format", "csv"])
     assert "completed" in capsys.readouterr().out
-    assert_matches_sql(Outputs(spark, tmp_path).read("results/order_status_mix"), small_data, sql_of("order_status_mix"))
+    assert_matches_sql(
+        Outputs(spark, tmp_path).read("results/order_status_mix"), small_data, sql_of("order_status_mix")
+    )
 
 
 def test_reports_of_ones_own_are_exported_from_sql_files(spark, small_data, tmp_path):
@@ -100,7 +106,8 @@ def test_reports_of_ones_own_are_exported_from_sql_files(spark, small_data, tmp_
     cli.main(["sql_report_export", "--input", small_data, "--output", str(tmp_path / "out"), "--sql", *files])
     outputs = Outputs(spark, tmp_path / "out")
     assert_matches_sql(outputs.read("sql_query_results/statuses"), small_data, statements["statuses"])
-    assert rows(outputs.read("results/sql_report_export").where("error LIKE '%nothing%'").select("report")) == [("broken",)]
+    failed = outputs.read("results/sql_report_export").where("error LIKE '%nothing%'")
+    assert rows(failed.select("report")) == [("broken",)]
 
 
 def test_the_command_line_describes_every_job(capsys):

@@ -13,7 +13,8 @@ from tillworks.functions import dates, numeric, text
 
 
 def apply(spark, kind, values, function):
-    return [row[0] for row in frame(spark, f"x {kind}", [(value,) for value in values]).select(function(F.col("x"))).collect()]
+    table = frame(spark, f"x {kind}", [(value,) for value in values])
+    return [row[0] for row in table.select(function(F.col("x"))).collect()]
 
 
 def test_all_four_date_formats_are_read_with_or_without_leading_zeros(spark):

@@ -46,7 +46,10 @@ def test_identity_groups_are_the_chains_of_shared_details(spark, any_shop, many_
     def person(*values):
         return tuple((value or "").strip().lower() or None for value in values)
 
-    entries = [(person(row["name"], row["email"], row["city"]), row["customer_id"]) for row in input_rows(any_shop, "customers")]
+    entries = [
+        (person(row["name"], row["email"], row["city"]), row["customer_id"])
+        for row in input_rows(any_shop, "customers")
+    ]
     for row in input_rows(any_shop, "legacy_customers"):
         entries.append((person(row["customer_name"], row["email_addr"], row["home_city"]), None))
     accounts, sharing = defaultdict(list), defaultdict(list)

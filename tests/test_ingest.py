@@ -32,8 +32,14 @@ ODD_FILES = [
     ("legacy", ""),
     ("legacy", None),
     ("Legacy", f"{LEGACY}\na,b,c,d,e\n"),
-    ("catalog", f'{CATALOG}\n 007 ,"a\nb",x,-1.50,2.005,-0\n7,a,x,1,-2.005,0\n7,b,x,1,1,0\n+1,a,x,1e3,.5,1.0\n\t1,,,1.,NaN,٣\n'),
-    ("catalog", f'{CATALOG}\n{2**63},a,x,{"9" * 400},9999999999.995,{2**31}\n{2**63 - 1},a,x,"1\n",0.{"0" * 60}1,{-(2**31)}\n'),
+    (
+        "catalog",
+        f'{CATALOG}\n 007 ,"a\nb",x,-1.50,2.005,-0\n7,a,x,1,-2.005,0\n7,b,x,1,1,0\n+1,a,x,1e3,.5,1.0\n\t1,,,1.,NaN,٣\n',
+    ),
+    (
+        "catalog",
+        f'{CATALOG}\n{2**63},a,x,{"9" * 400},9999999999.995,{2**31}\n{2**63 - 1},a,x,"1\n",0.{"0" * 60}1,{-(2**31)}\n',
+    ),
     ("catalog", f"{CATALOG}\n{'0' * 40}7,late,x,Infinity,{'0' * 50}1.004{'9' * 50},N/A\n"),
 ]
 
@@ -73,7 +79,9 @@ def shop(request, medium_data, tmp_path_factory):
     files = [(key, feed, "2025-01-01 00:00:00", content) for key, (feed, content) in enumerate(ODD_FILES)]
     catalog = [(7, "stored", None, 1.0, 1, 0), (8, "b", None, 1.0, 1, None), (8, "a", None, 1.0, 1, 5), (None,) * 6]
     legacy = [("Old", "A@X.example", "2001-1-1", None, None), ("No Email", None, None, None, None)]
-    return write_shop(tmp_path_factory.mktemp("feeds"), feed_files=files, supplier_catalog=catalog, legacy_customers=legacy)
+    return write_shop(
+        tmp_path_factory.mktemp("feeds"), feed_files=files, supplier_catalog=catalog, legacy_customers=legacy
+    )
 
 
 def test_legacy_deliveries_are_read_as_pythons_csv_module_reads_them(spark, shop):
@@ -116,11 +124,15 @@ def test_the_latest_catalog_record_wins_and_merging_again_changes_nothing(spark,
 
 
 def test_merged_legacy_deliveries_equal_cleaning_everything_at_once(spark, shop, tmp_path):
-    everything = input_rows(shop, "legacy_customers") + [row[1:] for row in parse_with_python(shop, "legacy", LEGACY_HEADERS)]
+    everything = input_rows(shop, "legacy_customers") + [
+        row[1:] for row in parse_with_python(shop, "legacy", LEGACY_HEADERS)
+    ]
     at_once = rows(run_sql(write_shop(tmp_path / "all", legacy_customers=everything), sql_of("clean_legacy_customers")))
     merged = incremental.upsert_legacy_customers(spark, shop, tmp_path / "out")
     assert_rows(merged, [row for row in at_once if row[-1] is not None])
-    assert_rows(Outputs(spark, tmp_path / "out").read("legacy_without_email"), [row for row in at_once if row[-1] is None])
+    assert_rows(
+        Outputs(spark, tmp_path / "out").read("legacy_without_email"), [row for row in at_once if row[-1] is None]
+    )
 
 
 def test_missing_tables_and_columns_are_all_named_before_anything_is_written(spark, tmp_path):
@@ -146,10 +158,15 @@ def database(small_data, tmp_path_factory):
     path = tmp_path_factory.mktemp("exports") / "shop #1.db"
     with closing(sqlite3.connect(path)) as connection, connection:
         for table in DATABASE_TABLES:
-            columns = [f"{name} {'TEXT' if kind == 'string' else 'NUMERIC'}" for name, kind in INPUT_COLUMNS[table].items()]
+            columns = [
+                f"{name} {'TEXT' if kind == 'string' else 'NUMERIC'}" for name, kind in INPUT_COLUMNS[table].items()
+            ]
             stored_as = table.removeprefix("shop_")
             connection.execute(f"CREATE TABLE {stored_as} ({', '.join(columns)})")
-            texts = [[value if value is None else str(value) for value in row.values()] for row in input_rows(small_data, table)]
+            texts = [
+                [value if value is None else str(value) for value in row.values()]
+                for row in input_rows(small_data, table)
+            ]
             connection.executemany(f"INSERT INTO {stored_as} VALUES ({', '.join('?' * len(columns))})", texts)
     return path
 

@@ -20,7 +20,10 @@ def results(request, spark):
     def run(job, data_dir):
         return JOBS[job](spark, data_dir).toArrow()
 
-    yield {(case["job"], case["shop"]): pool.submit(run, case["job"], request.getfixturevalue(case["shop"])) for case in selected}
+    yield {
+        (case["job"], case["shop"]): pool.submit(run, case["job"], request.getfixturevalue(case["shop"]))
+        for case in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import assert_rows, frame, input_rows, records, rows, run_sql, write_shop
+from tests.helpers import assert_rows, frame, records, rows, run_sql, write_shop
 from tillworks.models import clusters, repeat_purchase
 from tillworks.plans import learning
 from tillworks.plans.views import Views
@@ -80,8 +80,8 @@ def test_repeat_purchases_are_predicted_for_held_out_customers(spark, medium_dat
 
 def test_every_earlier_buyer_gets_a_label_and_a_probability(spark, odd_data):
     labels = f"""
-        SELECT customer_id, customer_id % 5 = 0, bool_or(order_date BETWEEN '2024-10-01' AND '2024-12-31') FROM ({LINES})
-        WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING min(order_date) < '2024-10-01'"""
+        SELECT customer_id, customer_id % 5 = 0, bool_or(order_date BETWEEN '2024-10-01' AND '2024-12-31')
+        FROM ({LINES}) WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING min(order_date) < '2024-10-01'"""
     scored = learning.repeat_purchase_model(spark, odd_data).where("probability BETWEEN 0 AND 1")
     assert_rows(scored.drop("probability"), rows(run_sql(odd_data, labels)))
 
@@ -120,9 +120,17 @@ def test_a_predicted_rating_depends_on_the_text_alone(spark, tmp_path):
 
 def test_topics_separate_themes_and_their_ratings(spark, tmp_path):
     rng = np.random.default_rng(0)
-    themes = [[f"{stem}{ending}" for ending in "abcdefgh"] for stem in ("ship", "cost", "size", "help", "wrap", "hue", "fix", "set")]
+    themes = [
+        [f"{stem}{ending}" for ending in "abcdefgh"]
+        for stem in ("ship", "cost", "size", "help", "wrap", "hue", "fix", "set")
+    ]
     reviews = [
-        {"review_id": key, "product_id": key % 2, "rating": 1 + key % 8 // 2, "review_text": "the " + " ".join(rng.choice(themes[key % 8], 5))}
+        {
+            "review_id": key,
+            "product_id": key % 2,
+            "rating": 1 + key % 8 // 2,
+            "review_text": "the " + " ".join(rng.choice(themes[key % 8], 5)),
+        }
         for key in range(1600)
     ]
     shop = write_shop(tmp_path, reviews=reviews, products=[{"product_id": 0, "category": "Toys"}])

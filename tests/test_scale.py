@@ -60,7 +60,9 @@ def skewed_shop(session, hot):
         "customers": table(customer_id="id", country="id % 9"),
         "products": table(product_id="id", category="id % 5", cost=price),
         "shop_orders": table(order_id="id", customer_id=customer, order_date=day, status="'completed'"),
-        "order_items": table(order_item_id="id", order_id=order, product_id=product, quantity=1, unit_price=price, discount=0),
+        "order_items": table(
+            order_item_id="id", order_id=order, product_id=product, quantity=1, unit_price=price, discount=0
+        ),
         "web_sessions": table(session_id="id", customer_id=customer, session_date=day, device="id % 3"),
         "supplier_catalog": table(sku=product, list_price_usd=price),
     }
@@ -78,7 +80,10 @@ JOINS_ON_A_HOT_KEY = {
     "validation": ("order_id", lambda shop: quality.check_order_items(shop.order_items, shop.orders, shop.products)),
     "catalog merge": ("product_id", lambda shop: cleaning.merge_product_catalog(shop.products, shop.catalog)),
     "attribution": ("customer_id", lambda shop: activity.attribute_orders(shop.orders, shop.sessions)),
-    "lookup": ("order_id", lambda shop: lookup(shop.order_items, shop.order_items.groupBy("order_id").count(), "order_id")),
+    "lookup": (
+        "order_id",
+        lambda shop: lookup(shop.order_items, shop.order_items.groupBy("order_id").count(), "order_id"),
+    ),
 }
 
 

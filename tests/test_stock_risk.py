@@ -31,7 +31,9 @@ def by_product(result):
 
 
 def test_risk_is_the_normal_tail_beyond_the_stock(spark, any_shop):
-    stats, risk = by_product(run_sql(any_shop, sql_of("reorder_points"))), by_product(jobs.stockout_risk(spark, any_shop))
+    stats, risk = by_product(run_sql(any_shop, sql_of("reorder_points"))), by_product(
+        jobs.stockout_risk(spark, any_shop)
+    )
     assert risk.keys() == stats.keys()
     for product, found in risk.items():
         assert_risk_follows_from(found, stats[product])
@@ -39,13 +41,17 @@ def test_risk_is_the_normal_tail_beyond_the_stock(spark, any_shop):
         assert found["recommended_reorder_point"] == stats[product]["recommended_reorder_point"]
 
     own = [(risk[row["product_id"]], row) for row in input_rows(any_shop, "products") if row["product_id"] in risk]
-    own.sort(key=lambda pair: (pair[0]["stock"] is None, -(pair[0]["stockout_probability"] or 0), pair[0]["product_id"]))
+    own.sort(
+        key=lambda pair: (pair[0]["stock"] is None, -(pair[0]["stockout_probability"] or 0), pair[0]["product_id"])
+    )
     expected = [(*found.values(), product["name"], product["category"]) for found, product in own[:5]]
     assert_rows(jobs.top_stockout_risk(spark, any_shop), expected)
 
 
 def test_best_sellers_are_chosen_before_their_stock_is_looked_up(spark, any_shop):
-    best = by_product(run_sql(any_shop, f"FROM ({sql_of('demand_stats')}) ORDER BY mean_demand DESC, product_id LIMIT 3"))
+    best = by_product(
+        run_sql(any_shop, f"FROM ({sql_of('demand_stats')}) ORDER BY mean_demand DESC, product_id LIMIT 3")
+    )
     stocked = by_product(run_sql(any_shop, sql_of("reorder_points")))
     found = by_product(jobs.top_demand_stockout(spark, any_shop))
     assert found.keys() == best.keys() & stocked.keys()
@@ -64,7 +70,9 @@ def test_risk_agrees_with_simulated_demand(spark):
 
 
 def test_months_without_sales_do_not_lower_the_reorder_point(spark):
-    demand = frame(spark, "product_id bigint, order_month string, units bigint", [(1, "01", 2), (1, "03", 4), (2, "01", 9)])
+    demand = frame(
+        spark, "product_id bigint, order_month string, units bigint", [(1, "01", 2), (1, "03", 4), (2, "01", 9)]
+    )
     catalog = frame(spark, "sku bigint, in_stock_units int", [(1, 7), (1, None), (1, 6), (2, 1)])
     points = inventory.reorder_points(inventory.demand_stats(demand), catalog).drop("total_units")
     assert_rows(points, [(1, 6, 2, 3.0, math.sqrt(2), 5.3)])

@@ -71,7 +71,9 @@ def test_a_stop_before_a_commit_loses_nothing_when_changes_are_deferred(spark, o
 def test_each_distinct_line_is_appended_once_across_restarts(spark, odd_data, tmp_path):
     order_items = odd_tables()["order_items"]
     for part in (order_items[600:], order_items[:600], []):
-        result = streams.stream_clean_order_items(spark, deliver_all(tmp_path / "in", order_items=part), tmp_path / "out")
+        result = streams.stream_clean_order_items(
+            spark, deliver_all(tmp_path / "in", order_items=part), tmp_path / "out"
+        )
     expected = f"SELECT * EXCLUDE (order_item_id) FROM ({sql_of('clean_order_items')})"
     assert_matches_sql(result.drop("order_item_id"), odd_data, expected)
     assert {row[:6] for row in rows(result)} <= {tuple(row.values()) for row in input_rows(odd_data, "order_items")}
@@ -85,7 +87,9 @@ def test_an_alert_is_logged_once_in_the_batch_that_exceeds_the_stock(spark, tmp_
     for number, sold in enumerate(batches):
         deliver_all(tmp_path / "in", order_items=[(10 * number + key, 1, *line, 1, 0) for key, line in enumerate(sold)])
         result = streams.stream_stock_alerts(spark, shop, tmp_path / "out")
-    assert_rows(Outputs(spark, tmp_path / "out").read("stock_alerts"), [(2, "2024-01", -1, 1, 0), (1, "2024-01", 5, 6, 2)])
+    assert_rows(
+        Outputs(spark, tmp_path / "out").read("stock_alerts"), [(2, "2024-01", -1, 1, 0), (1, "2024-01", 5, 6, 2)]
+    )
     assert_rows(result, [(1, "2024-01", 5, 13, 8), (2, "2024-01", -1, 3, 4)])
 
 

@@ -12,7 +12,25 @@ from tillworks.sources.scratch import materialize, scratch_scope, shared_folder
 from tillworks.sources.tables import KeyedTable, Outputs, Table
 
 # Deliberately awkward texts, made up for the test.
-AWKWARD = [None, "", " ", "null", "N/A", "a\r\nb", "\r", "\n", '"', '""', "\\", 'a\\"', "\0", "#x", ",", "😀", "x" * 50_000]
+AWKWARD = [
+    None,
+    "",
+    " ",
+    "null",
+    "N/A",
+    "a\r\nb",
+    "\r",
+    "\n",
+    '"',
+    '""',
+    "\\",
+    'a\\"',
+    "\0",
+    "#x",
+    ",",
+    "😀",
+    "x" * 50_000,
+]
 
 
 def failing(spark):

@@ -7,7 +7,17 @@ from decimal import Decimal
 import pytest
 
 from tests.helpers import assert_rows, frame, rows
-from tillworks.operators import cleaning, finance, forecasting, insights, legacy, lines, reports, segmentation, timeseries
+from tillworks.operators import (
+    cleaning,
+    finance,
+    forecasting,
+    insights,
+    legacy,
+    lines,
+    reports,
+    segmentation,
+    timeseries,
+)
 
 
 def export(spark, *people):
@@ -92,7 +102,12 @@ def test_active_quarters_can_be_counted_back_from_the_latest_order(spark):
 
 
 def test_silent_weeks_count_zero(spark):
-    visits = [(1, "2023-01-01 23:00:00"), (1, "2023-01-02 00:00:00"), (1, "2023-01-03 00:00:00"), (None, "2023-01-23 08:00:00")]
+    visits = [
+        (1, "2023-01-01 23:00:00"),
+        (1, "2023-01-02 00:00:00"),
+        (1, "2023-01-03 00:00:00"),
+        (None, "2023-01-23 08:00:00"),
+    ]
     weeks = timeseries.weekly_active_customers(frame(spark, "customer_id bigint, session_date timestamp_ntz", visits))
     assert_rows(weeks, [(datetime.date(2023, 1, day), n) for day, n in [(1, 1), (8, 1), (15, 0), (22, 0), (29, 0)]])
 
@@ -126,12 +141,15 @@ def test_undefined_trend_figures_are_null(spark, revenues, fit, next_month):
 
 
 def test_a_perfect_fit_of_large_revenues_has_no_interval(spark):
-    model = forecasting.fit_trend(series(spark, *(Decimal("987654321.1234") + Decimal("1234567.89") * x for x in range(9))))
+    model = forecasting.fit_trend(
+        series(spark, *(Decimal("987654321.1234") + Decimal("1234567.89") * x for x in range(9)))
+    )
     assert all(row.upper_95 - row.lower_95 < 1e-5 for row in forecasting.forecast(model).collect())
 
 
 @pytest.mark.parametrize(
-    ("values", "scores"), [([1, 1, 1, 1, 2, 2, 3, 4, 5, 9], [2, 2, 2, 2, 3, 3, 4, 4, 5, 5]), ([4, 4], [5, 5]), ([1, 2], [1, 5])]
+    ("values", "scores"),
+    [([1, 1, 1, 1, 2, 2, 3, 4, 5, 9], [2, 2, 2, 2, 3, 3, 4, 4, 5, 5]), ([4, 4], [5, 5]), ([1, 2], [1, 5])],
 )
 def test_a_value_on_a_cutoff_takes_the_higher_quintile(spark, values, scores):
     schema = "recency int, frequency bigint, monetary decimal(38,4)"
@@ -141,7 +159,9 @@ def test_a_value_on_a_cutoff_takes_the_higher_quintile(spark, values, scores):
 
 
 def test_segments_change_at_7_10_and_13(spark):
-    scored = frame(spark, "r_score int, f_score int, m_score int", [(total, 0, 0) for total in (3, 6, 7, 9, 10, 12, 13)])
+    scored = frame(
+        spark, "r_score int, f_score int, m_score int", [(total, 0, 0) for total in (3, 6, 7, 9, 10, 12, 13)]
+    )
     labels = [row.segment for row in segmentation.label_segments(scored).collect()]
     assert labels == ["Lost", "Lost", "At Risk", "At Risk", "Loyal", "Loyal", "Champions"]
 
@@ -154,5 +174,7 @@ def test_the_smaller_of_two_equally_common_countries_is_the_top_one(spark):
 
 
 def test_equal_ratings_have_no_correlation(spark):
-    rated = frame(spark, "frequency int, rating double, is_repeat_purchaser boolean", [(n, 10 / 3, True) for n in (2, 3, 9)])
+    rated = frame(
+        spark, "frequency int, rating double, is_repeat_purchaser boolean", [(n, 10 / 3, True) for n in (2, 3, 9)]
+    )
     assert_rows(insights.rating_vs_repeat_purchase(rated), [(3, None, None, 10 / 3)])

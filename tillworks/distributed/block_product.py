@@ -1,6 +1,7 @@
 """The best entries per row of a sparse matrix product with few rows, multiplied out in blocks of items."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,41 +22,69 @@ def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     return pc.index_in(values, among).fill_null(len(among)).to_numpy()
 
 
+class _Block:
+    """The list entries of some items in compressed sparse form. An unknown link has an empty list."""
+
+    def __init__(self, entries: pa.Table):
+        entries = entries.sort_by("via")
+        self.vias = pc.unique(entries["via"])
+        self.items = pc.unique(entries["item"]).sort()
+        self.width = len(self.items) + 1
+        self._columns = _positions(entries["item"], self.items)
+        self._strengths = entries["strength"].to_numpy()
+        self._starts = np.searchsorted(_positions(entries["via"], self.vias), np.arange(len(self.vias) + 2))
+
+    def scores(self, rows: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The dense scores of links whose ascending ``rows`` count from 0, with a spare last column."""
+        lengths = self._starts[lists + 1] - self._starts[lists]
+        read = np.arange(lengths.sum()) + np.repeat(self._starts[lists + 1] - np.cumsum(lengths), lengths)
+        cells = np.repeat(rows * self.width, lengths) + self._columns[read]
+        terms = np.repeat(weights, lengths) * self._strengths[read]
+        return np.bincount(cells, terms, (rows[-1] + 1) * self.width).reshape(-1, self.width)
+
+
+def _best_cells(scores: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and columns of each row's best positive score to nine places, then the next; ties go to the left."""
+    standing = np.where(scores > 0, np.rint(scores * 1e9), -1)
+    for _ in range(limit):
+        best = standing.argmax(axis=1)
+        rows = np.flatnonzero(standing[np.arange(len(best)), best] >= 0)
+        standing[rows, best[rows]] = -1
+        yield rows, best[rows]
+
+
 def _best_in_block(links: pa.Table, entries: pa.Table, limit: int) -> pa.Table:
     """``links`` holds the weights, which have a ``via``, and the exclusions, which have an ``item``."""
-    links, entries = links.sort_by("row"), entries.sort_by("via")
-    items, vias = pc.unique(entries["item"]).sort(), pc.unique(entries["via"])
-    columns, strengths = _positions(entries["item"], items), entries["strength"].to_numpy()
-    list_starts = np.searchsorted(_positions(entries["via"], vias), np.arange(len(vias) + 2))
-    ids, row_starts, rows = np.unique(links["row"].to_numpy(), return_index=True, return_inverse=True)
-    lists, barred, weights = _positions(links["via"], vias), _positions(links["item"], items), links["weight"].to_numpy()
-
-    width, found = len(items) + 1, []
-    cuts = np.unique(row_starts[rows[:: max(_CELLS_PER_STEP // width, 1)]])
+    block, links = _Block(entries), links.sort_by("row")
+    ids, row_starts, row_numbers = np.unique(links["row"].to_numpy(), return_index=True, return_inverse=True)
+    lists, barred = _positions(links["via"], block.vias), _positions(links["item"], block.items)
+    weights = links["weight"].to_numpy()
+
+    # Whole rows are scored a few at a time, which bounds the dense scores.
+    cuts = np.unique(row_starts[row_numbers[:: max(_CELLS_PER_STEP // block.width, 1)]])
+    found = []
     for step in map(slice, cuts, [*cuts[1:], None]):
-        first, height = rows[step][0], rows[step][-1] - rows[step][0] + 1
-        begins, lengths = list_starts[lists[step]], np.diff(list_starts)[lists[step]]
-        read = np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
-        cells = np.repeat((rows[step] - first) * width, lengths) + columns[read]
-        scores = np.bincount(cells, np.repeat(weights[step], lengths) * strengths[read], height * width).reshape(height, width)
-        scores[rows[step] - first, barred[step]] = 0
-        standing = np.where(scores > 0, np.rint(scores * 1e9), -1)
-        for _ in range(limit):
-            best = standing.argmax(axis=1)
-            (left,) = np.nonzero(standing[np.arange(height), best] >= 0)
-            found.append(pa.record_batch([ids[first + left], items.take(best[left]), scores[left, best[left]]], _RESULT))
-            standing[left, best[left]] = -1
+        first = row_numbers[step.start]
+        scores = block.scores(row_numbers[step] - first, lists[step], weights[step])
+        scores[row_numbers[step] - first, barred[step]] = 0
+        for rows, columns in _best_cells(scores, limit):
+            best = [ids[first + rows], block.items.take(columns), scores[rows, columns]]
+            found.append(pa.record_batch(best, _RESULT))
     return pa.Table.from_batches(found, _RESULT).combine_chunks()
 
 
 def best_per_block(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, blocks: int) -> DataFrame:
     """``(row, item, score)`` for each row's ``limit`` best items within each of ``blocks`` blocks of items.
 
-    The lists are split over the blocks, but ``weights`` goes to every one of them: the caller must have checked its size.
+    The lists are split over the blocks, but ``weights`` goes to each of them: the caller must have checked its size.
     """
+
+    def best(links: pa.Table, entries: pa.Table) -> pa.Table:
+        return _best_in_block(links, entries, limit)
+
     own_block = F.pmod(F.hash("item"), F.lit(blocks))
-    links = weights.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))")).unionByName(
-        excluded.withColumn("block", own_block), allowMissingColumns=True
-    )
-    left, right = (side.repartitionById(blocks, "block").groupBy("block") for side in (links, lists.withColumn("block", own_block)))
-    return left.cogroup(right).applyInArrow(lambda a, b: _best_in_block(a, b, limit), "row bigint, item bigint, score double")
+    copies = weights.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+    links = copies.unionByName(excluded.withColumn("block", own_block), allowMissingColumns=True)
+    entries = lists.withColumn("block", own_block)
+    left, right = (side.repartitionById(blocks, "block").groupBy("block") for side in (links, entries))
+    return left.cogroup(right).applyInArrow(best, "row bigint, item bigint, score double")

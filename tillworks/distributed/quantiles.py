@@ -100,9 +100,8 @@ def exact_percentiles(
             break
         for key, band in coarse:
             bands[key].remove(band)
-        ranges = _local_table(
-            values.selectExpr(*keys, "value AS low", "value AS high"), [(*key, band.low, band.high) for key, band in coarse]
-        )
+        limits = [(*key, band.low, band.high) for key, band in coarse]
+        ranges = _local_table(values.selectExpr(*keys, "value AS low", "value AS high"), limits)
         within = null_safe_join(values, F.broadcast(ranges), keys).where("value BETWEEN low AND high")
         banded = within.withColumn("band", F.expr(_FINER_BANDS))
 

@@ -79,7 +79,8 @@ def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, links_per_
         .withColumn("shard", F.expr("coalesce(pmod(xxhash64(page[0].item), shards), 0)"))
         .repartition(parallelism(weights.sparkSession), "row", "shard")
         .selectExpr("row", "shard", "weight", "floor", "inline(page)")
-        .selectExpr("row", "shard", "item", "weight * strength AS seen", "weight * nvl2(item, strength - floor, floor) AS lead")
+        .withColumn("lead", F.expr("IF(item IS NULL, floor, strength - floor)"))
+        .selectExpr("row", "shard", "item", "weight * strength AS seen", "weight * lead AS lead")
     )
 
 
@@ -114,11 +115,13 @@ def _looked_up(contenders: DataFrame, weights: DataFrame, lists: DataFrame) -> D
     )
 
 
-def top_scores(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, effort: Effort = Effort()) -> DataFrame:
+def top_scores(
+    weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, effort: Effort = Effort()
+) -> DataFrame:
     """``(row, item, score, rank_no)`` for the ``limit`` best-scoring items of each row, leaving out ``excluded`` pairs.
 
-    ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``, with
-    bigint rows and items and positive doubles. All three are read several times and should come from stored tables.
+    ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``,
+    with bigint rows and items and positive doubles. All are read several times and should come from stored tables.
     """
     entries, items = lists.select(F.count("*"), F.approx_count_distinct("item")).first()
     blocks = max(parallelism(lists.sparkSession), entries // effort.entries_per_block)
@@ -127,7 +130,8 @@ def top_scores(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit:
     depth, open_weights, open_lists, open_excluded = max(effort.first_depth, 2 * limit), weights, lists, excluded
     settled = []
     while (open_links := open_weights.count()) > few_links:
-        terms = _terms(open_weights, materialize(_heads(open_lists, depth)), open_excluded, effort.terms_per_shard / depth)
+        heads = materialize(_heads(open_lists, depth))
+        terms = _terms(open_weights, heads, open_excluded, effort.terms_per_shard / depth)
         found = materialize(_contenders(terms, limit, shortlist=depth + 1))
         settled.append(found.where("settled"))
         depth *= effort.depth_growth

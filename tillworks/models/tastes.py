@@ -16,7 +16,7 @@ from tillworks.operators.similarity import top_similar_products
 
 
 class TasteModel(NamedTuple):
-    """``base_rates`` is ``(product_id, buyers, place, base_rate)``; ``uplifts``, ``(product_id, neighbour_id, uplift)``."""
+    """Two tables: ``(product_id, buyers, place, base_rate)`` and ``(product_id, neighbour_id, uplift)``."""
 
     base_rates: DataFrame
     uplifts: DataFrame

@@ -24,7 +24,7 @@ _REVIEWS_PER_CHUNK = 1024
 
 
 class TopicModel(NamedTuple):
-    """``blends[w, t]`` is how much of word ``vocabulary[w]`` belongs to topic ``t``; ``usage[w]`` counts its reviews."""
+    """``blends[w, t]`` is how much of ``vocabulary[w]`` belongs to topic ``t``; ``usage[w]`` counts its reviews."""
 
     vocabulary: list[str]
     usage: np.ndarray

@@ -49,7 +49,7 @@ def attribute_orders(orders: DataFrame, sessions: DataFrame, days: int = CONVERS
 
 
 def daily_visitor_sketches(sessions: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Per day, the number of sessions and a HyperLogLog sketch of the visitors: by default 16 KB at most, 0.8% error."""
+    """Per day, the number of sessions and a HyperLogLog sketch of the visitors, by default of up to 16 KB."""
     return (
         identified_sessions(sessions)
         .groupBy("session_day")

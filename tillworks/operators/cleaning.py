@@ -20,8 +20,8 @@ def nans_to_nulls(table: DataFrame) -> DataFrame:
 def impute_median(table: DataFrame, column: str = "age") -> DataFrame:
     """Fill nulls with the exact median of the column, and mark them in ``<column>_was_missing``."""
     median = exact_percentiles(table, [column], [50]).select(F.get(f"{column}_percentiles", 0).cast("double")).scalar()
-    value = F.col(column)
-    return table.withColumns({column: F.coalesce(value.cast("double"), median), f"{column}_was_missing": value.isNull()})
+    value = F.col(column).cast("double")
+    return table.withColumns({column: F.coalesce(value, median), f"{column}_was_missing": value.isNull()})
 
 
 def fill_unknown(table: DataFrame, columns: Sequence[str] = ("city", "gender")) -> DataFrame:
@@ -73,6 +73,10 @@ def catalog_mismatches(products: DataFrame, catalog: DataFrame) -> DataFrame:
         "'db_only' AS side", "product_id", "name", "category", "CAST(unit_price AS DOUBLE) AS price"
     )
     supplier_only = catalog.selectExpr(
-        "'catalog_only' AS side", "sku AS product_id", "item_name AS name", "dept AS category", "list_price_usd AS price"
+        "'catalog_only' AS side",
+        "sku AS product_id",
+        "item_name AS name",
+        "dept AS category",
+        "list_price_usd AS price",
     )
     return shop_only.unionByName(supplier_only.join(products, "product_id", "left_anti"))

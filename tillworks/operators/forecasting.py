@@ -80,7 +80,9 @@ def backtest(grid: DataFrame, min_history: int = 12, tolerance: float = 1e-6) ->
     actual = F.col("net_revenue").cast("double")
     covered = actual.between(F.col("lower_95") - tolerance, F.col("upper_95") + tolerance)
     predicted = _fit(series).withColumns(_prediction(F.col("month_index")))
-    return predicted.select("category", "order_month", actual.alias("actual"), *FORECAST_COLUMNS, covered.alias("covered"))
+    return predicted.select(
+        "category", "order_month", actual.alias("actual"), *FORECAST_COLUMNS, covered.alias("covered")
+    )
 
 
 def product_demand_forecast(demand: DataFrame, horizon: int = 2, min_months: int = 3) -> DataFrame:
@@ -90,10 +92,10 @@ def product_demand_forecast(demand: DataFrame, horizon: int = 2, min_months: int
     """
     monthly = demand.select("product_id", month_number("order_month").alias("month"), "units")
     last_month = monthly.select(F.max("month")).scalar()
-    first = F.col("first_month")
+    first, sold = F.col("first_month"), F.sort_array(F.collect_list(F.struct("month", "units")))
     series = (
         monthly.groupBy("product_id")
-        .agg(F.min("month").alias("first_month"), F.sort_array(F.collect_list(F.struct("month", "units"))).alias("sold"))
+        .agg(F.min("month").alias("first_month"), sold.alias("sold"))
         .withColumn("points", F.transform("sold", lambda sale: trend.point(sale.month - first, sale.units)))
         .withColumn("n_months", last_month - first + 1)
         .where(F.col("n_months") >= min_months)

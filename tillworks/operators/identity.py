@@ -85,7 +85,9 @@ def similar_names(legacy: DataFrame) -> DataFrame:
         .join(packed.toDF("other", "y"), "other")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", f"levenshtein(x.name, y.name, {MAX_EDITS}) AS distance")
         .where("a.city = b.city AND distance > 0")
-        .selectExpr("a.city", "a.name AS name_a", "b.name AS name_b", "distance", "a.count AS rows_a", "b.count AS rows_b")
+        .selectExpr(
+            "a.city", "a.name AS name_a", "b.name AS name_b", "distance", "a.count AS rows_a", "b.count AS rows_b"
+        )
     )
 
 

@@ -58,7 +58,9 @@ def rating_vs_repeat_purchase(rated: DataFrame) -> DataFrame:
 
 
 def rating_by_repeat_group(rated: DataFrame) -> DataFrame:
-    return rated.groupBy("is_repeat_purchaser").agg(F.count("*").alias("customers"), F.avg("rating").alias("avg_rating"))
+    return rated.groupBy("is_repeat_purchaser").agg(
+        F.count("*").alias("customers"), F.avg("rating").alias("avg_rating")
+    )
 
 
 def rating_box_stats(rated: DataFrame) -> DataFrame:

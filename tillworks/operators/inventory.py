@@ -33,7 +33,8 @@ def demand_stats(demand: DataFrame) -> DataFrame:
     )
     n, units = F.col("selling_months").cast("bigint"), F.col("total_units").cast("decimal(19,0)")
     variance = ratio(n * F.col("squares") - units * units, n * (n - 1))
-    return sums.where(n >= 2).withColumns({"mean_demand": ratio(units, n), "std_demand": F.sqrt(variance)}).drop("squares")
+    moments = {"mean_demand": ratio(units, n), "std_demand": F.sqrt(variance)}
+    return sums.where(n >= 2).withColumns(moments).drop("squares")
 
 
 def stock_levels(catalog: DataFrame) -> DataFrame:

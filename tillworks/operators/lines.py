@@ -63,7 +63,9 @@ def completed_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def sales_of(lines: DataFrame) -> DataFrame:
     """The same as :func:`completed_sales`, for a job that has the completed lines at hand."""
-    return lines.groupBy("order_id", "customer_id", "order_date", "order_month").agg(total("net_revenue").alias("net_revenue"))
+    return lines.groupBy("order_id", "customer_id", "order_date", "order_month").agg(
+        total("net_revenue").alias("net_revenue")
+    )
 
 
 def purchases(lines: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ def customer_profile(
     )
     spending = as_doubles(segments.select("customer_id", "segment", "frequency", "monetary"), "monetary")
     accounts = customers.select("customer_id", "country")
-    profile = _side_by_side("customer_id", accounts, spending, favourites, activity, _ratings_by(reviews, "customer_id"))
+    profile = _side_by_side(
+        "customer_id", accounts, spending, favourites, activity, _ratings_by(reviews, "customer_id")
+    )
     return profile.fillna(0, ["frequency", "monetary", "sessions", "num_reviews"])
 
 

@@ -34,7 +34,7 @@ def first_unowned(owned: DataFrame, ranking: DataFrame, limit: int) -> DataFrame
         .agg((F.count("*") + limit).alias("reach"))
         .withColumn("start", F.explode(F.expr(f"sequence(1, reach, {_PLACES_PER_ROW})")))
         .hint("rebalance")
-        .select("customer_id", F.expr(f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, reach))) AS place"))
+        .selectExpr("customer_id", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, reach))) AS place")
     )
     unowned = places.join(ranking, "place").join(owned, list(_OWNED), "left_anti")
     return top_per_group(unowned, ["customer_id"], ["place"], limit)
@@ -73,7 +73,8 @@ def recommend_from_neighbours(matrix: DataFrame, neighbours: DataFrame, limit: i
         "customer_id", "neighbour_id AS product_id", "units * similarity AS score"
     )
     # An owned product scores minus infinity. It sorts last, and keeps a customer without candidates in the result.
-    scores = votes.union(matrix.selectExpr(*_OWNED, "double('-inf')")).groupBy(*_OWNED).agg(F.sum("score").alias("score"))
+    vetoes = matrix.selectExpr(*_OWNED, "double('-inf')")
+    scores = votes.union(vetoes).groupBy(*_OWNED).agg(F.sum("score").alias("score"))
     return (
         top_per_group(scores, ["customer_id"], best_first("score", "product_id"), limit)
         .groupBy("customer_id")
@@ -100,9 +101,9 @@ def recommendation_hit_rate(lines: DataFrame, history_ends: datetime.date = HIST
         "similarity": recommend_products(history, limit, judged),
         "popularity": first_unowned(history.join(judged, "customer_id", "left_semi"), best_sellers(history), limit),
     }
+    hits = F.count_distinct("customer_id").alias("hits")
     similarity, popularity = (
-        offered.join(novel, list(_OWNED)).agg(F.lit(method).alias("method"), F.count_distinct("customer_id").alias("hits"))
-        for method, offered in offers.items()
+        offered.join(novel, list(_OWNED)).agg(F.lit(method).alias("method"), hits) for method, offered in offers.items()
     )
     counted = similarity.union(popularity).withColumn("customers", judged.select(F.count("*")).scalar())
     return counted.select("method", "customers", "hits", ratio("hits", "customers").alias("hit_rate"))

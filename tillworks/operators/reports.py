@@ -29,7 +29,8 @@ def _sales_by(order_items: DataFrame, *keys: str) -> DataFrame:
 
 def category_revenue(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, number of orders and average order value per category. An order counts in each category it touches."""
-    per_order = _sales_by(order_items.join(products.select("product_id", "category"), "product_id"), "category", "order_id")
+    categorized = order_items.join(products.select("product_id", "category"), "product_id")
+    per_order = _sales_by(categorized, "category", "order_id")
     totals = per_order.groupBy("category").agg(F.count("order_id").alias("num_orders"), F.sum("sales").alias("sales"))
     return totals.select(
         "category",

@@ -62,7 +62,9 @@ def _given_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     oriented = (
         pairs.join(buyers.toDF("product_a", "n_a"), "product_a")
         .join(buyers.toDF("product_b", "n_b"), "product_b")
-        .selectExpr(*PAIR, "IF(n_a < n_b, product_a, product_b) AS rare", "IF(n_a < n_b, product_b, product_a) AS other")
+        .selectExpr(
+            *PAIR, "IF(n_a < n_b, product_a, product_b) AS rare", "IF(n_a < n_b, product_b, product_a) AS other"
+        )
     )
     packed = entries.select("customer_id", "product_id", F.struct("units", "squares"))
     walked = oriented.join(packed.toDF("customer_id", "rare", "a").hint("rebalance"), "rare")
@@ -164,7 +166,8 @@ def _without_minor_bulk(entries: DataFrame, bulk_buyers: DataFrame | None, thres
         return entries.withColumn("bulk_norm", F.lit(0.0))
     marked = entries.join(bulk_buyers.withColumn("is_bulk", F.lit(True)), "customer_id", "left")
     norms = marked.groupBy("product_id").agg(F.expr("sqrt(sum(IF(is_bulk, weight * weight, 0))) AS bulk_norm"))
-    return materialize(lookup(marked, norms, "product_id").where(f"is_bulk IS NULL OR bulk_norm >= {threshold - _SLACK}"))
+    needed = f"is_bulk IS NULL OR bulk_norm >= {threshold - _SLACK}"
+    return materialize(lookup(marked, norms, "product_id").where(needed))
 
 
 def _confirmed(thinned: DataFrame, entries: DataFrame, screen: float, threshold: float) -> DataFrame:
@@ -182,7 +185,7 @@ def _confirmed(thinned: DataFrame, entries: DataFrame, screen: float, threshold:
 
 
 def strong_pairs(matrix: DataFrame, threshold: float = STRONG, bulk_limit: int | None = None) -> DataFrame:
-    """Exactly the pairs whose similarity, to nine places, is at least ``threshold``. ``matrix`` is read several times."""
+    """All pairs whose similarity, to nine places, is at least ``threshold``. ``matrix`` is read several times."""
     entries, bulk_buyers = _with_norms(matrix), oversized_groups(matrix, "customer_id", bulk_limit)
     if bulk_buyers is None:
         return _all_pairs(entries).where(_reaches(threshold)).select(*PAIR, "similarity")
@@ -220,5 +223,7 @@ def product_families(matrix: DataFrame, threshold: float = STRONG, bulk_limit: i
         .join(connected_components(links.toDF("src", "dst")).toDF("product_id", "component"), "product_id", "left")
         .withColumn("component", F.coalesce("component", "product_id"))
     )
-    families = members.groupBy("component").agg(F.min("product_id").alias("family_id"), F.count("*").alias("family_size"))
+    families = members.groupBy("component").agg(
+        F.min("product_id").alias("family_id"), F.count("*").alias("family_size")
+    )
     return lookup(members, families, "component").select("product_id", "family_id", "family_size", "links")

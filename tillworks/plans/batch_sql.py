@@ -7,7 +7,8 @@ from tillworks.plans.summary_sql import RISK_CANDIDATES
 
 def _control(output: str, rows: str, summed: str | None, counted: str = "*") -> str:
     control = f"coalesce(sum({summed}), 0)" if summed else "NULL"
-    return f"SELECT '{output}' AS output, count({counted}) AS row_count, CAST({control} AS DOUBLE) AS control_total FROM ({rows})"
+    figures = f"count({counted}) AS row_count, CAST({control} AS DOUBLE) AS control_total"
+    return f"SELECT '{output}' AS output, {figures} FROM ({rows})"
 
 
 CLEANING_PHASE = "\nUNION ALL\n".join(

@@ -39,7 +39,8 @@ def reviews_export_reload(spark: SparkSession, source: Source, output_dir: str |
         lambda: outputs.publish("clean_reviews_full", reviews, "csv"),
         lambda: outputs.publish("clean_reviews_with_text", cleaning.reviews_with_text(reviews), "csv"),
     )
-    return full.join(written.selectExpr("review_id", "true AS has_text"), "review_id", "left").fillna({"has_text": False})
+    flags = written.selectExpr("review_id", "true AS has_text")
+    return full.join(flags, "review_id", "left").fillna({"has_text": False})
 
 
 def flag_price_outliers(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,7 +71,8 @@ def line_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def clean_order_items(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the order lines without re-entered copies, with a return flag and their signed net revenue."""
-    return Outputs(spark, output_dir).publish("clean_order_items", as_doubles(Views(spark, source).items, "net_revenue"))
+    items = as_doubles(Views(spark, source).items, "net_revenue")
+    return Outputs(spark, output_dir).publish("clean_order_items", items)
 
 
 def completed_orders(spark: SparkSession, source: Source) -> DataFrame:

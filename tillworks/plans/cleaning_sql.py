@@ -28,14 +28,16 @@ MERGE_PRODUCT_CATALOG = f"""
 SELECT coalesce(product_id, sku) AS product_id, name, category, subcategory, unit_price, cost, price_outlier,
        item_name AS catalog_name, dept AS catalog_category, list_price_usd AS catalog_price,
        supplier_cost AS catalog_cost, in_stock_units AS stock_units,
-       CASE WHEN p.product_id IS NULL THEN 'right_only' WHEN sku IS NULL THEN 'left_only' ELSE 'both' END AS merge_status
+       CASE WHEN p.product_id IS NULL THEN 'right_only' WHEN sku IS NULL THEN 'left_only' ELSE 'both' END
+           AS merge_status
 FROM ({FLAG_PRICE_OUTLIERS}) p FULL JOIN supplier_catalog ON p.product_id = sku"""
 
 CATALOG_MISMATCHES = """
 SELECT 'db_only' AS side, product_id, name, category, CAST(unit_price AS DOUBLE) AS price
 FROM products ANTI JOIN supplier_catalog ON product_id = sku
 UNION ALL
-SELECT 'catalog_only', sku, item_name, dept, list_price_usd FROM supplier_catalog ANTI JOIN products ON product_id = sku"""
+SELECT 'catalog_only', sku, item_name, dept, list_price_usd
+FROM supplier_catalog ANTI JOIN products ON product_id = sku"""
 
 DEDUP_ORDER_ITEMS = f"SELECT * EXCLUDE (amount) FROM ({ITEMS})"
 

@@ -6,9 +6,11 @@ from tillworks.plans.views_sql import LINES, exact_cuts, rounded_quotient
 
 
 def _score(measure: str) -> str:
-    """The quintile within the ``snapshot``. A value reaches the cutoff at position x if over ceil(x) values are at most it."""
+    """The quintile in the ``snapshot``: a value reaches a cutoff if its last sorted position reaches the cutoff's."""
     at_most = f"count(*) OVER (PARTITION BY snapshot ORDER BY {measure})"
-    reached = [f"CAST(5 * ({at_most} - 1) >= {k} * (count(*) OVER (PARTITION BY snapshot) - 1) AS INT)" for k in (1, 2, 3, 4)]
+    reached = [
+        f"CAST(5 * ({at_most} - 1) >= {k} * (count(*) OVER (PARTITION BY snapshot) - 1) AS INT)" for k in (1, 2, 3, 4)
+    ]
     return f"(1 + {' + '.join(reached)})"
 
 
@@ -16,7 +18,8 @@ def _segmented(metrics: str) -> str:
     return f"""
     SELECT *, r_score + f_score + m_score AS rfm_score,
            ['Lost', 'Lost', 'At Risk', 'Loyal', 'Champions'][(rfm_score + 2) // 3] AS segment
-    FROM (SELECT *, 6 - {_score("recency")} AS r_score, {_score("frequency")} AS f_score, {_score("monetary")} AS m_score
+    FROM (SELECT *, 6 - {_score("recency")} AS r_score, {_score("frequency")} AS f_score,
+                 {_score("monetary")} AS m_score
           FROM ({metrics}))"""
 
 
@@ -75,7 +78,8 @@ GROUP BY ALL"""
 
 COHORT_RETENTION = f"""
 WITH lines AS (
-    SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_date, strftime(first_date, '%Y-%m') AS cohort_month
+    SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_date,
+           strftime(first_date, '%Y-%m') AS cohort_month
     FROM ({LINES}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
 SELECT cohort_month, CAST(date_diff('month', first_date, order_date) AS INT) AS months_since, cohort_size,
        count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
@@ -87,7 +91,8 @@ GROUP BY 1, 2, 3"""
 CUSTOMER_REVENUE_CONCENTRATION = f"""
 SELECT customer_id, CAST(spend AS DOUBLE) AS monetary, row_number() OVER ranking AS rank_no,
        sum(spend) OVER ranking / sum(spend) OVER () AS cumulative_share
-FROM (SELECT customer_id, sum(amount) AS spend FROM ({LINES}) WHERE customer_id IS NOT NULL GROUP BY ALL HAVING spend > 0)
+FROM (SELECT customer_id, sum(amount) AS spend
+      FROM ({LINES}) WHERE customer_id IS NOT NULL GROUP BY ALL HAVING spend > 0)
 WINDOW ranking AS (ORDER BY spend DESC, customer_id)"""
 
 CUSTOMER_PROFILE = f"""
@@ -112,8 +117,10 @@ FROM ({_METRICS}) JOIN reviews USING (customer_id) WHERE reviews.rating IS NOT N
 
 RATING_VS_REPEAT_PURCHASE = f"""
 SELECT count(*) AS customers,
-       CASE WHEN count(DISTINCT rating) > 1 AND count(DISTINCT frequency) > 1 THEN corr(rating, frequency) END AS correlation,
-       avg(rating) FILTER (frequency = 1) AS one_time_avg_rating, avg(rating) FILTER (frequency > 1) AS repeat_avg_rating
+       CASE WHEN count(DISTINCT rating) > 1 AND count(DISTINCT frequency) > 1
+            THEN corr(rating, frequency) END AS correlation,
+       avg(rating) FILTER (frequency = 1) AS one_time_avg_rating,
+       avg(rating) FILTER (frequency > 1) AS repeat_avg_rating
 FROM ({_RATED})"""
 
 RATING_FREQUENCY_CORRELATION = f"SELECT customers, correlation FROM ({RATING_VS_REPEAT_PURCHASE})"
@@ -123,7 +130,8 @@ SELECT is_repeat_purchaser, count(*) AS customers, avg(rating) AS avg_rating FRO
 
 RATING_BOX_STATS = f"""
 SELECT is_repeat_purchaser, count(*) AS customers, q[1] AS q1, q[2] AS median, q[3] AS q3,
-       least(q[1], min(rating) FILTER (inside)) AS whisker_low, greatest(q[3], max(rating) FILTER (inside)) AS whisker_high,
+       least(q[1], min(rating) FILTER (inside)) AS whisker_low,
+       greatest(q[3], max(rating) FILTER (inside)) AS whisker_high,
        count(*) FILTER (NOT inside) AS outliers
 FROM (SELECT *, quantile_cont(rating, [0.25, 0.5, 0.75]) OVER (PARTITION BY is_repeat_purchaser) AS q,
              rating BETWEEN 2.5 * q[1] - 1.5 * q[3] - 1e-9 AND 2.5 * q[3] - 1.5 * q[1] + 1e-9 AS inside
@@ -148,6 +156,7 @@ ORDER_SESSION_ATTRIBUTION = """
 SELECT order_id, session_id, device, CAST(order_date - CAST(session_date AS DATE) AS INT) AS days_before,
        count(session_id) OVER (PARTITION BY order_id) AS sessions_before
 FROM shop_orders o
-LEFT JOIN web_sessions s ON s.customer_id = o.customer_id AND CAST(session_date AS DATE) BETWEEN order_date - 7 AND order_date
+LEFT JOIN web_sessions s ON s.customer_id = o.customer_id
+     AND CAST(session_date AS DATE) BETWEEN order_date - 7 AND order_date
 WHERE status = 'completed'
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY session_date DESC, session_id DESC) = 1"""

@@ -1,4 +1,4 @@
-"""Jobs that bring stored tables up to date with later changes. Run again on the same folder, they take only what is new."""
+"""Jobs that bring stored tables up to date with later changes. Running one twice changes nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

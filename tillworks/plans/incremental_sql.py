@@ -8,8 +8,10 @@ UNION ALL
 SELECT order_id, customer_id, order_date, status, payment_method, changed_at FROM order_updates
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, update_id DESC) = 1 AND NOT is_deleted"""
 
+_UPDATED_CELLS = CELLS.replace("shop_orders", f"({UPSERT_ORDERS})")
+
 REFRESH_CATEGORY_MONTH_REVENUE = f"""
 SELECT category, order_month, CAST(coalesce(earlier.net_revenue, 0) AS DOUBLE) AS previous_revenue,
        CAST(coalesce(later.net_revenue, 0) AS DOUBLE) AS net_revenue,
        coalesce(earlier.net_revenue, 0) <> coalesce(later.net_revenue, 0) AS restated
-FROM ({CELLS}) earlier FULL JOIN ({CELLS.replace("shop_orders", f"({UPSERT_ORDERS})")}) later USING (category, order_month)"""
+FROM ({CELLS}) earlier FULL JOIN ({_UPDATED_CELLS}) later USING (category, order_month)"""

@@ -32,7 +32,7 @@ def rfm_customer_clusters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def learned_recommendations(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Learn tastes from the purchases before October 2024, save the model, and recommend ten new products to each buyer."""
+    """Learn and save tastes from the purchases before October 2024, and recommend ten new products to each buyer."""
     outputs = Outputs(spark, output_dir)
     earlier = Views(spark, source).lines.where(F.col("order_date") < HISTORY_ENDS.isoformat())
     history = materialize(purchase_matrix(earlier))
@@ -46,7 +46,7 @@ def learned_recommendations(spark: SparkSession, source: Source, output_dir: str
 
 
 def repeat_purchase_model(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Learn and save how likely a buyer is to order again in the last quarter of 2024, and score every earlier buyer."""
+    """Learn and save how likely a buyer is to order again in the last quarter of 2024, and score all buyers."""
     shop = Views(spark, source)
     examples = materialize(repeat_purchase.examples(shop.sales, shop.reviews, shop.sessions))
     model = _save_and_reload(Outputs(spark, output_dir), "repeat_purchase_model", repeat_purchase.fit(examples))

@@ -26,7 +26,7 @@ def top_similar_products(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, source: Source) -> DataFrame:
-    """The strongly similar product pairs, found from small sketches where comparing all co-bought pairs costs too much."""
+    """The strongly similar product pairs, found from small sketches instead of from all co-bought pairs."""
     return similarity.approximate_strong_pairs(Views(spark, source).matrix)
 
 

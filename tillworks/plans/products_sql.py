@@ -32,7 +32,8 @@ SELECT product_id AS product_a, neighbour_id AS product_b, similarity FROM cosin
 
 TOP_SIMILAR_PRODUCTS = f"""{_WITH_COSINES}
 SELECT product_id,
-       CAST(row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, neighbour_id) AS INT) AS rank_no,
+       CAST(row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, neighbour_id) AS INT)
+           AS rank_no,
        neighbour_id, similarity, common_buyers
 FROM cosines QUALIFY rank_no <= 20"""
 
@@ -52,7 +53,8 @@ FROM (SELECT DISTINCT customer_id FROM owned) LEFT JOIN lists USING (customer_id
 
 RECOMMENDATION_HIT_RATE = f"""
 WITH bought AS (SELECT * FROM ({LINES}) WHERE quantity > 0 AND customer_id IS NOT NULL AND product_id IS NOT NULL),
-matrix AS (SELECT customer_id, product_id, sum(quantity) AS units FROM bought WHERE order_date < '2024-10-01' GROUP BY ALL),
+matrix AS (
+    SELECT customer_id, product_id, sum(quantity) AS units FROM bought WHERE order_date < '2024-10-01' GROUP BY ALL),
 {_COSINES},
 novel AS (
     SELECT DISTINCT customer_id, product_id FROM bought
@@ -94,7 +96,8 @@ def _grown(smaller: str) -> str:
 FREQUENT_PRODUCT_SETS = f"""
 WITH baskets AS (SELECT DISTINCT order_id, product_id FROM ({LINES}) WHERE quantity > 0 AND product_id IS NOT NULL),
 total AS (SELECT count(DISTINCT order_id) AS baskets FROM baskets),
-members AS (SELECT order_id, product_id, count(*) OVER (PARTITION BY product_id) / total.baskets AS share FROM baskets, total),
+members AS (
+    SELECT order_id, product_id, count(*) OVER (PARTITION BY product_id) / total.baskets AS share FROM baskets, total),
 singles AS (SELECT order_id, [product_id] AS ids, share AS chance FROM members),
 pairs AS ({_grown("singles")}), triples AS ({_grown("pairs")}), quadruples AS ({_grown("triples")})
 SELECT DISTINCT ids AS product_ids, n AS num_orders, n / baskets AS support, n / baskets / chance AS lift
@@ -107,7 +110,8 @@ SELECT product_id, category, CAST(coalesce(sold, 0) AS BIGINT) AS units_sold,
        CAST(coalesce(revenue, 0) - cost * (units_sold - units_returned) AS DOUBLE) AS margin,
        coalesce(n, 0) AS num_reviews, avg_rating, stock, CAST(dearest - cost AS DOUBLE) AS cost_gap
 FROM products
-LEFT JOIN (SELECT product_id, sum(quantity) FILTER (quantity > 0) AS sold, -sum(quantity) FILTER (quantity < 0) AS returned,
+LEFT JOIN (SELECT product_id, sum(quantity) FILTER (quantity > 0) AS sold,
+                  -sum(quantity) FILTER (quantity < 0) AS returned,
                   count(DISTINCT customer_id) FILTER (quantity > 0) AS people, sum(amount) AS revenue
            FROM ({LINES}) GROUP BY ALL) USING (product_id)
 LEFT JOIN (SELECT product_id, count(*) AS n, avg(rating) AS avg_rating FROM reviews GROUP BY ALL) USING (product_id)

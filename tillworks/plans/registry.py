@@ -21,7 +21,21 @@ from tillworks.plans import (
     summary,
 )
 
-_MODULES = (batch, summary, ingest, cleaning, legacy, reports, revenue, customers, products, inventory, learning, incremental, streams)
+_MODULES = (
+    batch,
+    summary,
+    ingest,
+    cleaning,
+    legacy,
+    reports,
+    revenue,
+    customers,
+    products,
+    inventory,
+    learning,
+    incremental,
+    streams,
+)
 
 
 def _is_job(candidate: object, module: str) -> bool:

@@ -56,7 +56,7 @@ def stream_weekly_active_customers(spark: SparkSession, data_dir: str, output_di
 
 
 def stream_session_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track, from streams of sessions and orders, how many visits lead to an order within a week, per day and device."""
+    """Track per day and device, from two streams, how many sessions lead to a completed order within a week."""
     outputs = Outputs(spark, output_dir)
     sessions, orders = _replay_all(data_dir, outputs, "web_sessions", "shop_orders")
     visits.maintain_conversion(sessions, orders, outputs).awaitTermination()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.distributed.concurrency import run_concurrently
+from tillworks.distributed.concurrency import map_concurrently
 from tillworks.functions.ordering import nulls_last
 from tillworks.operators import finance, insights, timeseries
 from tillworks.plans.views import Source, Views
@@ -74,7 +74,8 @@ def headline_figures(document: DataFrame) -> DataFrame:
     """The document's main numbers as ``(question, metric, item, value)``."""
 
     def figure(question: str, metric: str, item: str, value: str) -> str:
-        return f"struct('{question}' AS question, '{metric}' AS metric, string({item}) AS item, double({value}) AS value)"
+        names = f"'{question}' AS question, '{metric}' AS metric"
+        return f"struct({names}, string({item}) AS item, double({value}) AS value)"
 
     everything = "'all'"
     arrays = [
@@ -99,5 +100,5 @@ def insight_summary_json(
         shop.use_saved(Outputs(spark, saved_dir), *SAVED_RESULTS)
     else:
         shop.share("items")
-        run_concurrently(spark, lambda: shop.share("segments"), lambda: shop.share("monthly"), lambda: shop.share("top_risk"))
+        map_concurrently(spark, shop.share, ["segments", "monthly", "top_risk"])
     return headline_figures(write_summary(shop, Outputs(spark, output_dir)))

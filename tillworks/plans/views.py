@@ -15,7 +15,7 @@ Source = str | Shop
 
 
 class Views(Shop):
-    """A shop with its derived tables. They are computed from the raw inputs unless saved ones are put in their place."""
+    """A shop with its derived tables. They come from the raw inputs unless saved ones are put in their place."""
 
     def __init__(self, spark: SparkSession, source: Source):
         shop = source if isinstance(source, Shop) else Shop.from_parquet(spark, source)

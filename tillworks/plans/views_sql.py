@@ -16,7 +16,8 @@ FROM ({LINES}) JOIN products USING (product_id)
 WHERE category IS NOT NULL AND order_month IS NOT NULL GROUP BY ALL"""
 
 MONTHLY = f"""
-SELECT order_month, sum(net_revenue) AS revenue, CAST(row_number() OVER (ORDER BY order_month) - 1 AS INT) AS month_index
+SELECT order_month, sum(net_revenue) AS revenue,
+       CAST(row_number() OVER (ORDER BY order_month) - 1 AS INT) AS month_index
 FROM ({CELLS}) GROUP BY order_month"""
 
 
@@ -43,7 +44,8 @@ def exact_cuts(rows: str, column: str, percents: str) -> str:
 
 def forecast_columns(x: str) -> str:
     """The forecast at index ``x`` from columns n, intercept, slope and sse."""
-    margin = f"CASE WHEN n > 2 THEN 1.96 * sqrt(sse / (n - 2) * (1 + 1 / n + ({x} - (n - 1) / 2) ** 2 * 12 / (n ** 3 - n))) END"
+    leverage = f"1 / n + ({x} - (n - 1) / 2) ** 2 * 12 / (n ** 3 - n)"
+    margin = f"CASE WHEN n > 2 THEN 1.96 * sqrt(sse / (n - 2) * (1 + {leverage})) END"
     value = f"intercept + slope * {x}"
     return f"{value} AS point_forecast, {value} - {margin} AS lower_95, {value} + {margin} AS upper_95"
 

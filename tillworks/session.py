@@ -35,7 +35,8 @@ LOCAL_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, ``spark-submit`` decides where it runs."""
     local = LOCAL_SETTINGS if master and master.startswith("local") else {}
-    builder = SparkSession.builder.appName("tillworks").config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
+    chosen = {**RECOMMENDED_SETTINGS, **local, **(settings or {})}
+    builder = SparkSession.builder.appName("tillworks").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.conf.set(_PARTITIONS, spark.conf.get(_PARTITIONS, str(parallelism(spark))))
     return spark

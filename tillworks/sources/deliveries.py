@@ -42,7 +42,8 @@ def _split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    return F.when(quoted, F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def null_if_token(value: Column) -> Column:
@@ -59,14 +60,13 @@ def _header_problem(headers: Mapping[str, str]) -> Column:
     )
 
 
-def parse_deliveries(files: DataFrame, headers: Mapping[str, str]) -> Delivered:
-    """Split files into records with the text columns that ``headers`` names; other columns are ignored.
-
-    A file without each header exactly once is rejected as record 0, and a record with the wrong number of fields alone.
-    """
-    checked = (
-        files.withColumn("texts", F.regexp_extract_all(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0))
-        .withColumn("header", F.transform(_split_fields(F.get("texts", 0)), lambda name: strip(_unquote(name))))
+def _split_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """One row per record, with its file's ``width`` and the ``positions`` of ``headers``; one in all for a bad file."""
+    texts = F.regexp_extract_all(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
+    header = F.transform(_split_fields(F.get("texts", 0)), lambda name: strip(_unquote(name)))
+    return (
+        files.withColumn("texts", texts)
+        .withColumn("header", header)
         .select(
             "file_id",
             "exported_at",
@@ -75,18 +75,23 @@ def parse_deliveries(files: DataFrame, headers: Mapping[str, str]) -> Delivered:
             F.size("header").alias("width"),
             F.array(*(F.array_position("header", name).cast("int") - 1 for name in headers)).alias("positions"),
         )
-    )
-    # Rebalancing spreads the records of a very large file over many tasks before they are split into fields.
-    split = (
-        checked.selectExpr(
+        .selectExpr(
             "* EXCEPT (texts)",
             "posexplode(IF(file_problem IS NULL, texts, array(get(texts, 0)))) AS (record_no, text)",
         )
         .where("record_no > 0 OR file_problem IS NOT NULL")
-        .hint("rebalance")
-        .withColumn("fields", _split_fields(F.col("text")))
     )
-    miscount = F.when(F.size("fields") != F.col("width"), F.format_string("%d fields for %d headers", F.size("fields"), "width"))
+
+
+def parse_deliveries(files: DataFrame, headers: Mapping[str, str]) -> Delivered:
+    """Split files into records with the text columns that ``headers`` names; other columns are ignored.
+
+    A file without each header exactly once is rejected as record 0, and a record with the wrong number of fields alone.
+    """
+    # Rebalancing spreads the records of a very large file over many tasks before they are split into fields.
+    split = _split_records(files, headers).hint("rebalance").withColumn("fields", _split_fields(F.col("text")))
+    fields = F.size("fields")
+    miscount = F.when(fields != F.col("width"), F.format_string("%d fields for %d headers", fields, "width"))
     reason = F.coalesce("file_problem", miscount)
     raw_values = [F.get("fields", F.get("positions", place)).alias(name) for place, name in enumerate(headers.values())]
     parsed = materialize(
@@ -107,7 +112,7 @@ def parse_deliveries(files: DataFrame, headers: Mapping[str, str]) -> Delivered:
 
 
 def type_catalog_numbers(records: DataFrame) -> DataFrame:
-    """Convert the catalog's number columns. What is no number or does not fit becomes null and counts in ``bad_values``."""
+    """Convert the number columns. What is no number or does not fit becomes null and counts in ``bad_values``."""
 
     def number(name: str, shape: str, kind: str) -> Column:
         value = F.when(F.col(name).rlike(shape), F.trim(name).try_cast(kind))

@@ -33,9 +33,8 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     if wrong:
         raise MissingInputError("; ".join(f"missing column {feed}.{header}" for header in wrong))
     numbered = raw.toDF(*(f"field_{place}" for place in range(len(found))))
-    records = numbered.select(
-        [null_if_token(F.col(f"field_{found.index(header)}")).alias(name) for header, name in FEED_HEADERS[feed].items()]
-    )
+    fields = {name: numbered[found.index(header)] for header, name in FEED_HEADERS[feed].items()}
+    records = numbered.select([null_if_token(field).alias(name) for name, field in fields.items()])
     typed = type_catalog_numbers(records) if feed == "supplier_catalog" else records
     return typed.select([F.col(standard).alias(name) for name, standard in standard_names(feed).items()])
 
@@ -49,7 +48,8 @@ def read_sqlite_table(spark: SparkSession, database: str, table: str, splits: in
         columns = [name for name in INPUT_COLUMNS[table] if name in present]
         if not columns:
             raise MissingInputError(f"missing table {table}")
-        low, high = (connection.execute(f"SELECT {end}(rowid) FROM {stored_as}").fetchone()[0] or 0 for end in ("min", "max"))
+        (low,) = connection.execute(f"SELECT coalesce(min(rowid), 0) FROM {stored_as}").fetchone()
+        (high,) = connection.execute(f"SELECT coalesce(max(rowid), 0) FROM {stored_as}").fetchone()
 
     step = (high - low) // (splits or spark.sparkContext.defaultParallelism) + 1
     starts = range(low, high + 1, step)
@@ -72,6 +72,8 @@ def shop_from_exports(spark: SparkSession, database: str, legacy_csv: str, catal
     feeds = {"legacy_customers": legacy_csv, "supplier_catalog": catalog_csv}
 
     def load(table: str) -> DataFrame:
-        return read_csv_feed(spark, feeds[table], table) if table in feeds else read_sqlite_table(spark, database, table)
+        if table in feeds:
+            return read_csv_feed(spark, feeds[table], table)
+        return read_sqlite_table(spark, database, table)
 
     return Shop(load)

@@ -18,9 +18,13 @@ _CSV = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False, **_MICROSECONDS}}
 
+# In a CSV file of one column, a null written as nothing would be a blank line, which readers skip.
+_LONE_NULL = r"\N"
+
 
 def writer(frame: DataFrame, file_format: str) -> DataFrameWriter:
-    return frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    configured = frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    return configured.option("nullValue", _LONE_NULL) if len(frame.columns) == 1 else configured
 
 
 def reader(spark: SparkSession, file_format: str, schema: StructType) -> DataFrameReader:
@@ -29,5 +33,6 @@ def reader(spark: SparkSession, file_format: str, schema: StructType) -> DataFra
         return typed
     # Null is written as nothing and the empty text as "". Spark tells them apart only if its null marker is not
     # empty, and a random marker cannot collide with real text. Files without text columns stay splittable.
+    null_marker = _LONE_NULL if len(schema) == 1 else uuid.uuid4().hex
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return typed.options(**_CSV, nullValue=uuid.uuid4().hex, multiLine=has_text)
+    return typed.options(**_CSV, nullValue=null_marker, multiLine=has_text)

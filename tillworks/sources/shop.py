@@ -24,8 +24,8 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
 
     An absent column is not filled with nulls, so exactly those jobs fail that need it.
     """
-    stored = dict(frame.dtypes)
-    if list(stored.items()) == list(INPUT_COLUMNS[table].items()):
+    stored, declared = dict(frame.dtypes), INPUT_COLUMNS[table]
+    if frame.dtypes == list(declared.items()):
         return frame
 
     def typed(name: str, kind: str) -> Column:
@@ -34,7 +34,7 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
             return F.expr(f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')").cast(kind)
         return F.col(name).cast(kind)
 
-    return frame.select([typed(name, kind).alias(name) for name, kind in INPUT_COLUMNS[table].items() if name in stored])
+    return frame.select([typed(name, kind).alias(name) for name, kind in declared.items() if name in stored])
 
 
 class Shop:

@@ -22,8 +22,9 @@ def new_items(order_items: DataFrame) -> DataFrame:
 
 def append_clean_order_items(order_items: DataFrame, outputs: Outputs, trigger: Trigger = None) -> StreamingQuery:
     """Append each batch's new lines to a Parquet table; Spark's file sink commits every batch exactly once."""
-    writer = as_doubles(new_items(order_items), "net_revenue").writeStream.format("parquet")
-    return start(writer.option("path", f"{outputs.path}/streamed_order_items"), outputs, "streamed_order_items", trigger)
+    items = as_doubles(new_items(order_items), "net_revenue")
+    writer = items.writeStream.format("parquet").option("path", f"{outputs.path}/streamed_order_items")
+    return start(writer, outputs, "streamed_order_items", trigger)
 
 
 def read_clean_order_items(outputs: Outputs) -> DataFrame:
@@ -66,12 +67,15 @@ def maintain_customer_totals(
     state until their order has come, and then reach the customer exactly once.
     """
     placed = order_items.where("order_id IS NOT NULL")
-    amounts = new_items(placed).selectExpr("order_id", "0L AS frequency", "CAST(net_revenue AS DECIMAL(38,4)) AS monetary")
+    amounts = new_items(placed).selectExpr(
+        "order_id", "0L AS frequency", "CAST(net_revenue AS DECIMAL(38,4)) AS monetary"
+    )
     openings = first_seen(placed, ["order_id"]).selectExpr("order_id", "1L", "NULL")
     increments = combine_locally(amounts.union(openings), ["order_id"], {"frequency": "sum", "monetary": "sum"})
     owners = lines.completed_orders(orders).where("customer_id IS NOT NULL")
     joined = increments.join(owners.selectExpr("order_id", "customer_id", "order_date AS last_order_date"), "order_id")
-    return for_each_batch(joined.drop("order_id"), _customer_totals_table(outputs).merge, outputs, "customer_totals", trigger)
+    table = _customer_totals_table(outputs)
+    return for_each_batch(joined.drop("order_id"), table.merge, outputs, "customer_totals", trigger)
 
 
 def read_buyer_totals(outputs: Outputs) -> DataFrame:
@@ -88,7 +92,7 @@ def _demand_table(outputs: Outputs) -> KeyedTable:
 def raise_stock_alerts(
     order_items: DataFrame, orders: DataFrame, catalog: DataFrame, outputs: Outputs, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Append one row to ``stock_alerts`` in the batch in which a product's demand in a month first exceeds its stock."""
+    """Append a row to ``stock_alerts`` in the batch in which a product's monthly demand first exceeds its stock."""
     demand, log = _demand_table(outputs), outputs.table("stock_alerts")
     stock = inventory.stock_levels(catalog).where("stock IS NOT NULL")
 

@@ -44,11 +44,13 @@ def _status_table(outputs: Outputs) -> KeyedTable:
 def maintain_status_mix(
     orders: DataFrame, updates: DataFrame, outputs: Outputs, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep the number of orders per month and status: a change takes back its order's old count and adds the new one."""
+    """Keep the orders per month and status: a change takes back its order's old count and adds the new one."""
     counts, ledger = _status_table(outputs), orders_table(outputs, "status_mix_orders")
     stored = changes.as_order_versions(orders)
     run_concurrently(
-        outputs.spark, lambda: counts.start_from(counts.combine(_status_counts(stored))), lambda: ledger.start_from(stored)
+        outputs.spark,
+        lambda: counts.start_from(counts.combine(_status_counts(stored))),
+        lambda: ledger.start_from(stored),
     )
 
     def apply(changed: DataFrame, batch: int) -> None:

@@ -22,7 +22,8 @@ def maintain_weekly_activity(sessions: DataFrame, outputs: Outputs, trigger: Tri
 
     A stream cannot count distinct values, so a customer adds 1 to a week when they are first seen in it.
     """
-    visits = sessions.where("session_date IS NOT NULL").select(week_end("session_date").alias("week_end"), "customer_id")
+    dated = sessions.where("session_date IS NOT NULL")
+    visits = dated.select(week_end("session_date").alias("week_end"), "customer_id")
     newcomers = first_seen(visits.dropna(), visits.columns).selectExpr("week_end", "1 AS newcomer", "0 AS visit")
     weekly = (
         newcomers.union(visits.selectExpr("week_end", "0", "1"))
