@@ -39,6 +39,7 @@ def test_a_stopped_run_goes_on_behind_its_finished_phases_and_a_new_run_replaces
     outputs = Outputs(spark, tmp_path)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(batch.similarity, "product_similarity", stop)
+        patch.setattr(reports.reports, "top_customers", stop)
         batch.full_analytics_run(spark, small_data, tmp_path)
     finished = {name: outputs.table(name).folders() for name in ("clean_customers", "sql_query_results/query_01")}
 
@@ -56,12 +57,10 @@ def test_a_stopped_run_goes_on_behind_its_finished_phases_and_a_new_run_replaces
     assert_matches_sql(from_saved, small_data, sql_of("insight_summary_json"))
 
 
-@pytest.mark.parametrize(
-    ("inputs", "resume", "expected"), [("same", True, 1), ("changed", True, 2), ("same", False, 2)]
-)
-def test_a_run_is_resumed_only_on_the_same_inputs(spark, tmp_path, inputs, resume, expected):
-    batch.RunJournal(Outputs(spark, tmp_path), "same", resume=True).once("clean", lambda: 1)
-    assert batch.RunJournal(Outputs(spark, tmp_path), inputs, resume).once("clean", lambda: 2) == expected
+@pytest.mark.parametrize(("inputs", "resume"), [("same", True), ("changed", True), ("same", False)])
+def test_a_run_is_resumed_only_on_the_same_inputs(spark, tmp_path, inputs, resume):
+    batch.RunJournal(Outputs(spark, tmp_path), "same", resume=True).record("clean")
+    assert batch.RunJournal(Outputs(spark, tmp_path), inputs, resume).has("clean") == (resume and inputs == "same")
 
 
 def test_a_run_writes_nothing_if_an_input_is_missing(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The learned models, measured on what they have not seen."""
+"""The learned models, measured on what they have not seen. The review texts written here are made up."""
 
 from collections import Counter, defaultdict
 
@@ -140,3 +140,8 @@ def test_topics_separate_themes_and_their_ratings(spark, tmp_path):
         assert sum(row["num_reviews"] for row in report if row["category"] == category) == 800
     found = {tuple(sorted(row["top_terms"])): row["avg_rating"] for row in report if row["num_reviews"]}
     assert found == {tuple(theme): pytest.approx(1 + number // 2, abs=0.3) for number, theme in enumerate(themes)}
+
+
+def test_words_that_never_share_a_review_make_no_topic(spark, tmp_path):
+    reviews = [{"review_id": key, "review_text": "word" + "abcdefgh"[key % 8]} for key in range(160)]
+    assert rows(learning.review_topics(spark, write_shop(tmp_path, reviews=reviews))) == []

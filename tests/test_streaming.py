@@ -8,6 +8,8 @@ from tests.odd_shop import odd_tables
 from tillworks.plans import incremental, streams
 from tillworks.plans.registry import JOBS
 from tillworks.sources.tables import KeyedTable, Outputs, Table
+from tillworks.streaming import sales
+from tillworks.streaming.sources import replay
 
 STREAMED_TABLES = {
     "stream_category_month_revenue": ["order_items"],
@@ -68,6 +70,14 @@ def test_a_stop_before_a_commit_loses_nothing_when_changes_are_deferred(spark, o
     assert_matches_sql(JOBS[job](spark, odd_data, tmp_path), odd_data, sql_of(job))
 
 
+def test_a_single_file_is_replayed_in_several_batches(spark, small_data, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    query = sales.append_clean_order_items(replay(small_data, "order_items", outputs), outputs)
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress if progress.numInputRows]
+    assert len(sizes) >= 3 and sum(sizes) == len(input_rows(small_data, "order_items"))
+
+
 def test_each_distinct_line_is_appended_once_across_restarts(spark, odd_data, tmp_path):
     order_items = odd_tables()["order_items"]
     for part in (order_items[600:], order_items[:600], []):

@@ -18,7 +18,7 @@ from tillworks.sources.scratch import materialize
 
 # Band numbers that never fall as the value rises: first about 1.5% of a value wide, then equal parts of such a band.
 _FIRST_BANDS = "floor(signum(double(value)) * log1p(abs(double(value))) * 64)"
-_FINER_BANDS = "struct(low, floor(double(value - low) / double(high - low) * 4096))"
+_FINER_BANDS = "struct(low, floor(double(value - low) / double(high - low) * 1024))"
 
 
 class _Band(NamedTuple):
@@ -79,7 +79,7 @@ def exact_percentiles(
 
     Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here a scan counts the rows in value
     bands, and only those bands that hold a wanted position are counted again in finer ones, until the position is at a
-    band's end. Two to four scans do at any size; no row is shuffled or sorted, and only band counts are collected.
+    band's end. A few scans do at any size; no row is shuffled or sorted, and only band counts are collected.
     """
     kind = _common_type(frame, columns)
     keys = [*by, "measure"]

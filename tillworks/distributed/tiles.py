@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import lookup
 from tillworks.session import parallelism
 from tillworks.sources.scratch import materialize
 
@@ -27,7 +26,7 @@ def co_occurrences(
     """
     large = entries.groupBy(group).agg(F.ceil(F.count("*") / tile_side).alias("strips")).where("strips > 1")
     placed = (
-        lookup(entries, large, group, "left")
+        entries.join(materialize(large), group, "left")
         .select(
             group,
             F.struct(member, *carry).alias("entry"),

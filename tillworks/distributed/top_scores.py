@@ -74,7 +74,8 @@ def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, links_per_
     barred = excluded.selectExpr("row", "1D", "0D", "array(struct(item, double('-inf') AS strength))")
     pages = "explode(IF(shards IS NULL, array(page), transform(page, entry -> array(entry)))) AS page"
     return (
-        lookup(read.union(barred), large, "row", "left")
+        read.union(barred)
+        .join(materialize(large), "row", "left")
         .selectExpr("row", "weight", "floor", "shards", pages)
         .withColumn("shard", F.expr("coalesce(pmod(xxhash64(page[0].item), shards), 0)"))
         .repartition(parallelism(weights.sparkSession), "row", "shard")

@@ -34,8 +34,9 @@ def buyers(totals: DataFrame) -> DataFrame:
 def rfm_metrics(sales: DataFrame) -> DataFrame:
     """Each buyer's totals, and ``recency``: the days from their last order to the day after the shop's last."""
     totals = materialize(customer_totals(sales))
-    latest = totals.select(F.max("last_order_date")).scalar()
-    return buyers(totals).withColumn("recency", F.datediff(latest, "last_order_date") + 1)
+    last_day = F.unix_date("last_order_date")
+    latest = totals.select(F.max(last_day)).first()[0] or 0
+    return buyers(totals).withColumn("recency", latest + 1 - last_day)
 
 
 def _comparable(measure: str) -> Column:

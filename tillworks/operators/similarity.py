@@ -23,6 +23,9 @@ PAIR = ("product_a", "product_b")
 STRONG = 0.5
 _SLACK = 1e-9
 
+# A sketched pair is checked exactly if its estimate reaches this share of the threshold.
+_SCREEN_SHARE = 0.6
+
 
 def purchase_matrix(lines: DataFrame) -> DataFrame:
     """Units bought per customer and product; returns are not subtracted, and an absent pair means 0."""
@@ -57,7 +60,7 @@ def _all_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _given_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The exact similarity of distinct ``pairs``: walk the buyers of the rarer product and look up the other."""
+    """The similarity of distinct ``pairs`` from stored entries: walk the rarer product's buyers, look up the other."""
     buyers = materialize(entries.groupBy("product_id").count())
     oriented = (
         pairs.join(buyers.toDF("product_a", "n_a"), "product_a")
@@ -67,7 +70,7 @@ def _given_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     packed = entries.select("customer_id", "product_id", F.struct("units", "squares"))
-    walked = oriented.join(packed.toDF("customer_id", "rare", "a").hint("rebalance"), "rare")
+    walked = oriented.join(packed.toDF("customer_id", "rare", "a"), "rare")
     return _cosines(walked.join(packed.toDF("customer_id", "other", "b"), ["customer_id", "other"]))
 
 
@@ -147,7 +150,7 @@ def top_similar_products(matrix: DataFrame, limit: int = 20, bulk_limit: int | N
         one_of_each = matrix.select("product_id").distinct().selectExpr("product_id AS row", "product_id", "1 AS units")
         best = SimilarityModel._fit(entries, bulk_buyers).best_additions(materialize(one_of_each), limit)
         wanted = best.selectExpr("least(row, item) AS product_a", "greatest(row, item) AS product_b").distinct()
-        pairs = _given_pairs(wanted, entries)
+        pairs = _given_pairs(wanted, materialize(entries))
     nearest = top_per_group(both_directions(pairs), ["product_id"], best_first("similarity", "neighbour_id"), limit)
     return nearest.select("product_id", "rank_no", "neighbour_id", "similarity", "common_buyers")
 
@@ -189,6 +192,7 @@ def strong_pairs(matrix: DataFrame, threshold: float = STRONG, bulk_limit: int |
     entries, bulk_buyers = _with_norms(matrix), oversized_groups(matrix, "customer_id", bulk_limit)
     if bulk_buyers is None:
         return _all_pairs(entries).where(_reaches(threshold)).select(*PAIR, "similarity")
+    entries = materialize(entries)
     thinned = _without_minor_bulk(entries, bulk_buyers, threshold).withColumn("chance", F.lit(1.0))
     return _confirmed(thinned, entries, threshold, threshold)
 
@@ -201,15 +205,14 @@ def approximate_strong_pairs(
     Each product is sketched by about ``sketch_size`` of its buyers, drawn by their weight with one shared hash
     (threshold sampling; Daliri et al., VLDB 2024). The search then grows with the products, not with their buyers.
     """
-    matrix = materialize(matrix)
-    entries = _with_norms(matrix)
+    entries = materialize(_with_norms(materialize(matrix)))
     draw = F.xxhash64(F.lit(seed), "customer_id") / 2.0**64 + 0.5
     sketches = (
-        _without_minor_bulk(entries, oversized_groups(matrix, "customer_id", bulk_limit), threshold)
+        _without_minor_bulk(entries, oversized_groups(entries, "customer_id", bulk_limit), threshold)
         .withColumn("chance", F.expr(f"least({sketch_size} * weight * weight, 1)"))
         .where(draw <= F.col("chance"))
     )
-    return _confirmed(sketches, entries, 0.6 * threshold, threshold)
+    return _confirmed(sketches, entries, _SCREEN_SHARE * threshold, threshold)
 
 
 def product_families(matrix: DataFrame, threshold: float = STRONG, bulk_limit: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The whole batch, phase by phase: reports, cleaning, analysis and summary."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from typing import Any
 
@@ -132,19 +132,16 @@ class RunJournal:
         runs = Location(outputs.spark, outputs.path) / "_runs"
         earlier = runs.names()
         self._run = runs / (earlier[-1] if earlier else "none")
-        unfinished = "inputs" in self._run.names() and "finished" not in self._run.names()
+        unfinished = self.has("inputs") and not self.has("finished")
         if not (resume and unfinished and (self._run / "inputs").read_json() == inputs):
             self._run = runs / f"{int(earlier[-1]) + 1 if earlier else 1:06d}"
             self._run.add_json("inputs", inputs)
 
-    def once(self, phase: str, work: Callable[[], Any]) -> Any:
-        """Do ``work`` unless this run has done it before, and return its result."""
-        if phase not in self._run.names():
-            self._run.add_json(phase, work())
-        return (self._run / phase).read_json()
+    def has(self, step: str) -> bool:
+        return step in self._run.names()
 
-    def finish(self) -> None:
-        self._run.add_json("finished", None)
+    def record(self, step: str) -> None:
+        self._run.add_json(step, None)
 
 
 def _fingerprint(spark: SparkSession, source: Source) -> list | None:
@@ -166,16 +163,24 @@ def full_analytics_run(
     shop, outputs = Views(spark, source).require(BATCH_INPUTS), Outputs(spark, output_dir)
     journal = RunJournal(outputs, _fingerprint(spark, source), resume)
 
+    def report_phase() -> dict[str, str | None]:
+        if journal.has("extract"):
+            return dict.fromkeys(reports.EXPORTS)
+        errors = reports.write_reports(shop, outputs)
+        # A stop can look like a failing report, so the phase is finished only if none has failed.
+        if not any(errors.values()):
+            journal.record("extract")
+        return errors
+
     def dependent_phases() -> None:
-        journal.once("clean", lambda: _clean(shop, outputs))
-        journal.once("analyze", lambda: _analyze(shop, outputs))
-        journal.once("insights", lambda: _summarize(shop, outputs))
+        for phase, run in {"clean": _clean, "analyze": _analyze, "insights": _summarize}.items():
+            if not journal.has(phase):
+                run(shop, outputs)
+                journal.record(phase)
 
     with scratch_scope():
-        _, errors = run_concurrently(
-            spark, dependent_phases, lambda: journal.once("extract", lambda: reports.write_reports(shop, outputs))
-        )
-    journal.finish()
+        _, errors = run_concurrently(spark, dependent_phases, report_phase)
+    journal.record("finished")
 
     phases = {
         "extract": reports.describe_exports(outputs, errors).withColumnRenamed("report", "output"),

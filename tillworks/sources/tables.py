@@ -19,6 +19,9 @@ from tillworks.sources.scratch import new_folder
 # A table that is appended to is gathered into one folder again once it has this many.
 MAX_FOLDERS = 256
 
+# A CSV file with text is read by one task, because a line break in it need not end a record.
+ROWS_PER_FILE = 5_000_000
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -29,12 +32,15 @@ class Commit:
 
 
 class Table:
-    """A stored table. ``file_format`` applies to writing; a reader takes format and schema from the commit."""
+    """A stored table. The options apply to writing; a reader takes format and schema from the commit."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", rows_per_file: int = ROWS_PER_FILE
+    ):
         self.spark = spark
         self.location = Location(spark, path)
         self.file_format = file_format
+        self.rows_per_file = rows_per_file
         self._commits = CommitLog(self.location / "_commits")
         self._written: list[OwnFolder] = []
 
@@ -108,13 +114,11 @@ class Table:
     def _write(self, frame: DataFrame, partition_by: str | None = None) -> list[str]:
         folder = OwnFolder(self.spark, self.location.path, "table_version=v")
         self._written.append(folder)
-        if partition_by is None:
-            formats.writer(frame, self.file_format).save(folder.path)
-            return [folder.name]
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
-        balanced = frame.hint("rebalance", partition_by)
-        formats.writer(balanced, self.file_format).partitionBy(partition_by).save(folder.path)
-        return [f"{folder.name}/{partition}" for partition in folder.names()]
+        rows = frame.hint("rebalance", partition_by) if partition_by else frame
+        writer = formats.writer(rows, self.file_format).option("maxRecordsPerFile", self.rows_per_file)
+        writer.save(folder.path, partitionBy=partition_by)
+        return [f"{folder.name}/{partition}" for partition in folder.names()] if partition_by else [folder.name]
 
     def _commit(self, frame: DataFrame, folders: list[str], batch: int | None) -> None:
         earlier = self._current() or Commit(self.file_format, {}, [], None)

@@ -44,16 +44,16 @@ def for_each_batch(
     name: str,
     trigger: Trigger = None,
     output_mode: str = "append",
-    stateful: bool = True,
+    store_first: bool = True,
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its number; after a stop, it may see the last batch again.
 
-    The batch of a stateful stream is stored first. Its state is then advanced exactly once however often ``apply``
-    reads it, and ``apply`` runs with adaptive execution, which Spark turns off inside such a stream.
+    With ``store_first``, the state of a stateful stream is advanced exactly once however often ``apply`` reads the
+    batch, and ``apply`` runs with adaptive execution, which Spark turns off inside such a stream.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply(materialize(batch, outputs.spark) if stateful else batch, number)
+            apply(materialize(batch, outputs.spark) if store_first else batch, number)
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), outputs, name, trigger)

@@ -3,12 +3,11 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.sources.files import Location
 from tillworks.sources.schemas import ddl
 from tillworks.sources.shop import Shop, table_path
-from tillworks.sources.tables import Outputs
+from tillworks.sources.tables import Outputs, Table
 
 REPLAY_BATCHES = 3
 
@@ -26,12 +25,11 @@ def replay(data_dir: str, table: str, outputs: Outputs, batches: int = REPLAY_BA
     the job's folder; like every streamed file, it is taken not to change afterwards.
     """
     spark = outputs.spark
-    stored = Location(spark, table_path(data_dir, table))
-    if stored.is_folder():
-        return read_stream(spark, stored.path, table, math.ceil(stored.file_count() / batches))
-    parts = outputs.table(f"replay/{table}")
-    if not parts.exists():
-        rows = Shop.from_parquet(spark, data_dir).require([table]).table(table)
-        part = F.expr(f"int(_metadata.row_index * {batches} div {max(rows.count(), 1)})")
-        parts.replace(rows.withColumn("_part", part).repartitionById(batches, "_part").drop("_part"))
-    return read_stream(spark, parts.folders()[0], table, files_per_batch=1)
+    folder = Location(spark, table_path(data_dir, table))
+    if not folder.is_folder():
+        parts = outputs.table(f"replay/{table}")
+        if not parts.exists():
+            rows = Shop.from_parquet(spark, data_dir).require([table]).table(table)
+            Table(spark, parts.location.path, rows_per_file=math.ceil(rows.count() / batches)).replace(rows)
+        folder = Location(spark, parts.folders()[0])
+    return read_stream(spark, folder.path, table, max(round(folder.file_count() / batches), 1))

@@ -24,7 +24,7 @@ def merge_order_updates(
 ) -> StreamingQuery:
     """Apply a stream of changes to the stored orders, which start as ``orders``."""
     table = orders_table(outputs).start_from(changes.as_order_versions(orders))
-    return for_each_batch(updates, table.merge, outputs, "orders", trigger, stateful=False)
+    return for_each_batch(updates, table.merge, outputs, "orders", trigger, store_first=False)
 
 
 def _status_counts(versions: DataFrame, sign: int = 1) -> DataFrame:
@@ -60,7 +60,7 @@ def maintain_status_mix(
         counts.merge(_status_counts(after).union(_status_counts(before, sign=-1)), batch)
         ledger.merge(changed, batch)
 
-    return for_each_batch(updates, apply, outputs, "status_mix", trigger, stateful=False)
+    return for_each_batch(updates, apply, outputs, "status_mix", trigger, store_first=False)
 
 
 def read_status_mix(outputs: Outputs) -> DataFrame:
@@ -104,7 +104,7 @@ def merge_catalog_deliveries(
         lambda: table.start_from(table.combine(keyed(stored))),
         lambda: quarantine.start_from(without_sku(stored)),
     )
-    return for_each_batch(feed_files, apply, outputs, "catalog", trigger, stateful=False)
+    return for_each_batch(feed_files, apply, outputs, "catalog", trigger, store_first=False)
 
 
 def legacy_table(outputs: Outputs) -> KeyedTable:
@@ -135,4 +135,4 @@ def merge_legacy_deliveries(
         lambda: table.start_from(table.combine(stored.where(has_email))),
         lambda: unkeyed.start_from(stored.where(~has_email)),
     )
-    return for_each_batch(feed_files, apply, outputs, "legacy_by_email", trigger, stateful=False)
+    return for_each_batch(feed_files, apply, outputs, "legacy_by_email", trigger, store_first=False)

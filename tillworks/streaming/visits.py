@@ -35,7 +35,7 @@ def maintain_weekly_activity(sessions: DataFrame, outputs: Outputs, trigger: Tri
     def store(weeks: DataFrame, batch: int) -> None:
         table.replace(weeks, batch=batch)
 
-    return for_each_batch(weekly, store, outputs, "weekly_activity", trigger, output_mode="complete", stateful=False)
+    return for_each_batch(weekly, store, outputs, "weekly_activity", trigger, output_mode="complete", store_first=False)
 
 
 def _conversion_table(outputs: Outputs) -> KeyedTable:
