@@ -26,6 +26,11 @@ def test_unrelated_products_fill_a_short_list(spark):
     assert_rows(lists, [(1, [20], 2.4), (2, [], None), (3, [], None)])
 
 
+def test_a_score_too_small_to_show_ties_with_unrelated_products(spark):
+    matrix = frame(spark, MATRIX, [(1, 10, 1), (2, 10, 1), (2, 30, 1), (3, 30, 10**12), (4, 20, 1)])
+    assert_rows(recommend.recommend_products(matrix, limit=1).where("customer_id = 1"), [(1, 1, 20, 0.0)])
+
+
 def test_chosen_customers_are_scored_from_saved_similarities(spark, small_data):
     model = similarity.SimilarityModel(products.product_similarity(spark, small_data))
     chosen = spark.range(-5, 30).toDF("customer_id")

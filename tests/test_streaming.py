@@ -116,11 +116,22 @@ def test_a_refresh_replaces_only_the_months_that_changed_orders_touch(spark, tmp
         ],
     )
     restated = [("01", 10.0, 10.0, False), ("02", 20.0, 0.0, True), ("03", 30.0, 0.0, True), ("04", 0.0, 20.0, True)]
-    januaries = set()
+    versions = set()
     for _ in range(2):
         result = incremental.refresh_category_month_revenue(spark, shop, tmp_path / "out")
         assert_rows(result, [("Toys", f"2024-{month}", *figures) for month, *figures in restated])
         january, april = Outputs(spark, tmp_path / "out").table("revenue_by_month").folders()
         assert january.endswith("2024-01") and april.endswith("2024-04")
-        januaries.add(january)
-    assert len(januaries) == 1
+        versions.add((january.rpartition("/")[0], april.rpartition("/")[0]))
+    ((kept, rewritten),) = versions
+    assert kept != rewritten
+
+
+def test_a_second_refresh_takes_up_only_new_changes_and_equals_a_rebuild(spark, odd_data, tmp_path):
+    tables = odd_tables()
+    updates = tables.pop("order_updates")
+    deliver_all(tmp_path / "in", **tables)
+    for part in (updates[40:], updates[:40]):
+        shop = deliver_all(tmp_path / "in", order_updates=part)
+        result = incremental.refresh_category_month_revenue(spark, shop, tmp_path / "out")
+    assert_matches_sql(result, odd_data, sql_of("refresh_category_month_revenue"))

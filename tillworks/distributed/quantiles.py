@@ -100,6 +100,7 @@ def exact_percentiles(
             break
         for key, band in coarse:
             bands[key].remove(band)
+        # At most two bands per percentile and group are sent to the executors.
         limits = [(*key, band.low, band.high) for key, band in coarse]
         ranges = _local_table(values.selectExpr(*keys, "value AS low", "value AS high"), limits)
         within = null_safe_join(values, F.broadcast(ranges), keys).where("value BETWEEN low AND high")

@@ -15,17 +15,21 @@ Once the open rows are counted to be few, they are simply multiplied out, which
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.distributed.block_product import best_per_block
 from tillworks.distributed.joins import lookup
 from tillworks.distributed.ranking import top_per_group
+from tillworks.functions.ordering import best_first
 from tillworks.session import parallelism
 from tillworks.sources.scratch import materialize
 
 _ITEMS_PER_PAGE = 256
 
+# Multiplying one link out over this many items costs about as much as shuffling one row.
+_ITEMS_PER_ROW = 512
+
 # Scores that agree to nine places tie, so a bound must stay this far below a score to rule a tie out.
 _TIE_MARGIN = 2e-9
 
@@ -33,17 +37,14 @@ _TIE_MARGIN = 2e-9
 class Effort(NamedTuple):
     """How the work is cut up. No setting changes a result."""
 
+    # Entries read of each list in the first pass, and the factor for each further pass.
     first_depth: int = 32
     depth_growth: int = 8
+    # A row that reads more entries than this is split over several tasks.
     terms_per_shard: int = 1_000_000
+    # The most weights and list entries that one task holds when rows are multiplied out.
     replicated_links: int = 500_000
     entries_per_block: int = 2_000_000
-    cells_per_block: int = 2**30
-
-
-def best_first(score: str, item: str) -> list[Column]:
-    """Highest score to nine places first, so that the order of summation cannot reorder ties; then the lower item."""
-    return [F.rint(F.col(score) * 1e9).desc(), F.col(item).asc()]
 
 
 def _heads(lists: DataFrame, depth: int) -> DataFrame:
@@ -125,12 +126,15 @@ def top_scores(
     with bigint rows and items and positive doubles. All are read several times and should come from stored tables.
     """
     entries, items = lists.select(F.count("*"), F.approx_count_distinct("item")).first()
-    blocks = max(parallelism(lists.sparkSession), entries // effort.entries_per_block)
-    few_links = min(effort.replicated_links, effort.cells_per_block * blocks // max(items, 1))
+    slices = items // _ITEMS_PER_ROW + 1
+    blocks = max(entries // effort.entries_per_block + 1, min(slices, parallelism(lists.sparkSession)))
+
+    def are_few(links: int, depth: int) -> bool:
+        return links <= effort.replicated_links and links * max(blocks, slices) <= links * depth + entries
 
     depth, open_weights, open_lists, open_excluded = max(effort.first_depth, 2 * limit), weights, lists, excluded
     settled = []
-    while (open_links := open_weights.count()) > few_links:
+    while not are_few(open_links := open_weights.count(), depth):
         heads = materialize(_heads(open_lists, depth))
         terms = _terms(open_weights, heads, open_excluded, effort.terms_per_shard / depth)
         found = materialize(_contenders(terms, limit, shortlist=depth + 1))

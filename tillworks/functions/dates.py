@@ -3,27 +3,34 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(?!0000)\d{4}"
+_MONTH_NAMES = "january february march april may june july august september october november december".split()
+_SHORT_NAMES = [name[:3] for name in _MONTH_NAMES]
+_YEAR, _MONTH, _DAY = r"(?<year>(?!0000)\d{4})", r"(?<month>\d\d?)", r"(?<day>\d\d?)"
 
-# The four date formats of the legacy export, each with the shape that the whole text must have.
-LEGACY_DATE_FORMATS = {
-    "yyyy-M-d": rf"{_YEAR}-\d\d?-\d\d?",
-    "MMMM d, yyyy": rf"[A-Za-z]+ \d\d?, {_YEAR}",
-    "M/d/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
-    "d-MMM-yyyy": rf"\d\d?-[A-Za-z]{{3}}-{_YEAR}",
-}
+# The four date formats of the legacy export: 2021-3-9, "March 9, 2021", 3/9/2021 and 9-Mar-2021.
+LEGACY_DATE_FORMATS = (
+    f"{_YEAR}-{_MONTH}-{_DAY}",
+    f"(?<month>{'|'.join(_MONTH_NAMES)}) {_DAY}, {_YEAR}",
+    f"{_MONTH}/{_DAY}/{_YEAR}",
+    f"{_DAY}-(?<month>{'|'.join(_SHORT_NAMES)})-{_YEAR}",
+)
 
 
 def parse_mixed_date(text: Column) -> Column:
-    """Read a date in any of the legacy formats; null for anything else and for impossible dates.
+    """Read a whole text in any of the legacy formats; null for anything else and for impossible dates.
 
-    The shape picks the one parser to try, since every failed parse costs an exception inside the JVM.
+    Even ``try_to_date`` may fail on a near miss or accept it, depending on the session's time parser policy.
     """
-    attempts = [
-        F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
-        for pattern, shape in LEGACY_DATE_FORMATS.items()
-    ]
-    return F.coalesce(*attempts)
+    patterns = [rf"(?i)\A{pattern}\z" for pattern in LEGACY_DATE_FORMATS]
+    reordered = [F.when(text.rlike(p), F.regexp_replace(text, p, "${year} ${month} ${day}")) for p in patterns]
+
+    def to_date(parts: Column) -> Column:
+        named = F.array_position(F.lit(_SHORT_NAMES), F.lower(F.substring(parts[1], 1, 3)))
+        month = F.when(named > 0, named.cast("string")).otherwise(parts[1])
+        return F.concat_ws("-", parts[0], month, parts[2]).try_cast("date")
+
+    # Passing the parts through a one-element array has them worked out once, not at every mention.
+    return F.transform(F.array(F.split(F.coalesce(*reordered), " ")), to_date)[0]
 
 
 def month_label(day: Column | str) -> Column:

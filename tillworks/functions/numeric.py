@@ -40,6 +40,11 @@ def round_stably(value: Column, places: int) -> Column:
     return F.round(F.round(value, 9), places)
 
 
+def in_billionths(score: Column | str) -> Column:
+    """A score to nine places, for comparing: the order of summation then cannot break a tie. Cheaper than ``round``."""
+    return F.rint(_column(score) * 1e9)
+
+
 def zero_if_tiny(value: Column, tolerance: float = 1e-6) -> Column:
     """Report floating-point residue as 0."""
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)

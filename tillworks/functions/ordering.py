@@ -1,8 +1,10 @@
-"""Sort keys as values, so that a group's winner is found by ``min_by`` before the shuffle, not by a sort after it."""
+"""Sort keys. As values they let ``min_by`` find a group's winner before the shuffle, with no sort after it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.numeric import in_billionths
+
 
 def nulls_last(*values: Column | str) -> Column:
     """A struct that orders by ``values`` in turn, each ascending with null after everything else."""
@@ -13,6 +15,11 @@ def nulls_last(*values: Column | str) -> Column:
     return F.struct(*fields)
 
 
+def best_first(score: str, item: str) -> list[Column]:
+    """Sort by ``score`` to nine places, highest first, and then by the lower ``item``."""
+    return [in_billionths(score).desc(), F.col(item).asc()]
+
+
 def heaviest(value: str, weight: str) -> Column:
     """Aggregate to the non-null ``value`` with the highest ``weight``, the smallest on a tie."""
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(weight), value)))

@@ -10,7 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.distributed.joins import lookup
 from tillworks.distributed.ranking import top_per_group
+from tillworks.functions.numeric import in_billionths
 from tillworks.operators.recommend import best_sellers, first_unowned
 from tillworks.operators.similarity import top_similar_products
 
@@ -51,9 +53,9 @@ def recommend(model: TasteModel, history: DataFrame, limit: int = 10) -> DataFra
         .groupBy(*key)
         .agg(F.sum("uplift").alias("uplift"))
         .where("uplift >= 0")
-        .join(history.groupBy("customer_id").count().hint("rebalance"), "customer_id")
+        .transform(lookup, history.groupBy("customer_id").count(), "customer_id")
         .join(model.base_rates, "product_id")
-        .selectExpr(*key, "rint((base_rate + uplift / sqrt(count)) * 1e12) / 1e12 AS score")
+        .select(*key, (in_billionths(F.expr("base_rate + uplift / sqrt(count)")) / 1e9).alias("score"), "place")
     )
-    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], limit)
+    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "place"], limit)
     return best.select("customer_id", "rank_no", "product_id", "score")

@@ -129,6 +129,7 @@ def report(model: TopicModel, texts: DataFrame, terms: int = 8) -> DataFrame:
     A review is the mean of its words' blends, and counts that much towards each topic's share and rating. A review
     without a telling word has no topic.
     """
+    # One row per word of the vocabulary, whose size ``fit`` has bounded.
     known = pa.table({"word": model.vocabulary, "blend": model.blends.tolist()})
     blends = texts.sparkSession.createDataFrame(known, "word string, blend array<double>").where("array_max(blend) > 0")
     mix = F.array([F.avg(F.col("blend")[topic]) for topic in range(model.blends.shape[1])]).cast("array<double>")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.distributed.ranking import running_totals, top_per_group
-from tillworks.distributed.top_scores import best_first
-from tillworks.functions.numeric import ratio
+from tillworks.functions.numeric import in_billionths, ratio
+from tillworks.functions.ordering import best_first
 from tillworks.operators.lines import purchases
 from tillworks.operators.similarity import SimilarityModel
 from tillworks.sources.scratch import materialize
@@ -42,7 +42,7 @@ def first_unowned(owned: DataFrame, ranking: DataFrame, limit: int) -> DataFrame
 
 def _fill_with_unrelated(scored: DataFrame, owned: DataFrame, matrix: DataFrame, limit: int) -> DataFrame:
     """Top up short lists with products of score 0, lowest id first."""
-    served = scored.where(F.col("rank_no") == limit).select("customer_id")
+    served = scored.where((F.col("rank_no") == limit) & (in_billionths("score") > 0)).select("customer_id")
     unserved = materialize(owned.select(*_OWNED).join(served, "customer_id", "left_anti"))
     if unserved.isEmpty():
         return scored

@@ -15,7 +15,9 @@ from tillworks.distributed.components import connected_components
 from tillworks.distributed.joins import lookup
 from tillworks.distributed.ranking import top_per_group
 from tillworks.distributed.tiles import co_occurrences, oversized_groups
-from tillworks.distributed.top_scores import best_first, top_scores
+from tillworks.distributed.top_scores import top_scores
+from tillworks.functions.numeric import in_billionths
+from tillworks.functions.ordering import best_first
 from tillworks.operators.lines import purchases
 from tillworks.sources.scratch import materialize
 
@@ -156,7 +158,7 @@ def top_similar_products(matrix: DataFrame, limit: int = 20, bulk_limit: int | N
 
 
 def _reaches(threshold: float) -> Column:
-    return F.rint(F.col("similarity") * 1e9) >= round(threshold * 1e9)
+    return in_billionths("similarity") >= in_billionths(F.lit(threshold))
 
 
 def _without_minor_bulk(entries: DataFrame, bulk_buyers: DataFrame | None, threshold: float) -> DataFrame:

@@ -126,7 +126,7 @@ def analysis_phase(spark: SparkSession, source: Source, output_dir: str | None =
 
 
 class RunJournal:
-    """Which phases of the current run are finished. An unfinished run goes on only if its inputs are unchanged."""
+    """Which steps of the current run are finished. An unfinished run goes on only if its inputs are unchanged."""
 
     def __init__(self, outputs: Outputs, inputs: Any, resume: bool):
         runs = Location(outputs.spark, outputs.path) / "_runs"
@@ -164,13 +164,13 @@ def full_analytics_run(
     journal = RunJournal(outputs, _fingerprint(spark, source), resume)
 
     def report_phase() -> dict[str, str | None]:
-        if journal.has("extract"):
-            return dict.fromkeys(reports.EXPORTS)
-        errors = reports.write_reports(shop, outputs)
-        # A stop can look like a failing report, so the phase is finished only if none has failed.
-        if not any(errors.values()):
-            journal.record("extract")
-        return errors
+        # A stop can look like a failing report, so each report is recorded by itself, and only if it was written.
+        due = {name: export for name, export in reports.EXPORTS.items() if not journal.has(name)}
+        errors = reports.write_reports(shop, outputs, due)
+        for name, error in errors.items():
+            if error is None:
+                journal.record(name)
+        return {name: errors.get(name) for name in reports.EXPORTS}
 
     def dependent_phases() -> None:
         for phase, run in {"clean": _clean, "analyze": _analyze, "insights": _summarize}.items():

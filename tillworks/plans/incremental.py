@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.distributed.joins import lookup
 from tillworks.functions.dates import month_label
 from tillworks.operators import changes, lines, timeseries
 from tillworks.plans.views import Source, Views
@@ -37,22 +38,26 @@ def upsert_legacy_customers(spark: SparkSession, data_dir: str, output_dir: str
     return upserts.legacy_table(outputs).read()
 
 
-def refresh_revenue_months(table: Table, shop: Shop) -> list[str]:
-    """Recompute and replace the months that a changed order lies or ever lay in, and return them.
+def refresh_revenue_months(table: Table, applied: Table, shop: Shop) -> list[str]:
+    """Recompute and replace the months that an order with a new change lies or ever lay in, and return them.
 
-    Only the lines of those months' orders are deduplicated and summed; the other months keep their files.
+    Only the lines of those months' orders are deduplicated and summed; the other months keep their files. ``applied``
+    lists the changes that are done. It is written last, so after a stop the same months are simply recomputed.
     """
     month, updates = month_label("order_date"), shop.order_updates
-    changed = updates.select("order_id").distinct()
+    unseen = updates.join(applied.read(), "update_id", "left_anti") if applied.exists() else updates
+    unseen = materialize(unseen.select("update_id", "order_id").distinct())
     stored = changes.as_order_versions(shop.orders)
-    versions = stored.join(changed, "order_id", "left_semi").unionByName(updates)
+    versions = lookup(stored.unionByName(updates), unseen.select("order_id").distinct(), "order_id", "left_semi")
     months = lines.completed_orders(versions).select(F.sort_array(F.collect_set(month))).first()[0]
     if months:
-        latest = stored.join(changed, "order_id", "left_anti").unionByName(changes.latest_order_versions(updates))
+        latest = changes.latest_order_versions(stored.where(month.isin(months)).unionByName(updates))
         orders = materialize(lines.completed_orders(changes.live_orders(latest)).where(month.isin(months)))
+        # Rebalancing frees the deduplication from the join's partitioning, so that a hot order can be split.
         items = lines.clean_order_items(shop.order_items.join(orders, "order_id", "left_semi").hint("rebalance"))
         cells = timeseries.revenue_cells(lines.completed_lines(items, orders), shop.products)
         table.replace_partitions(cells, "order_month", months)
+    applied.append(unseen.select("update_id"))
     return months
 
 
@@ -65,5 +70,5 @@ def refresh_category_month_revenue(spark: SparkSession, source: Source, output_d
     shop, outputs = Views(spark, source), Outputs(spark, output_dir)
     reported = outputs.table("revenue_as_first_reported").start_from(shop.cells).read()
     table = outputs.table("revenue_by_month").start_from(reported, partition_by="order_month")
-    refresh_revenue_months(table, shop)
+    refresh_revenue_months(table, outputs.table("revenue_applied_changes"), shop)
     return changes.compare_revenue(reported, table.read())
