@@ -175,28 +175,39 @@ def _without_minor_bulk(entries: DataFrame, bulk_buyers: DataFrame | None, thres
     return materialize(lookup(marked, norms, "product_id").where(needed))
 
 
-def _confirmed(thinned: DataFrame, entries: DataFrame, screen: float, threshold: float) -> DataFrame:
-    """Of the pairs whose estimate from ``thinned`` entries may reach ``screen``, those that truly reach ``threshold``.
+def _estimates(thinned: DataFrame) -> DataFrame:
+    """Each pair's ``similarity`` as estimated from ``thinned`` entries, and the two bulk norms.
 
     An entry was kept with probability ``chance``, and two of one customer together with the smaller of theirs.
     """
-    estimates = (
+    return (
         _terms(thinned, ["weight", "chance", "bulk_norm"])
         .groupBy(*PAIR)
-        .agg(F.expr("sum(a.weight * b.weight / least(a.chance, b.chance)) + max(a.bulk_norm * b.bulk_norm) AS most"))
+        .agg(
+            F.expr("least(sum(a.weight * b.weight / least(a.chance, b.chance)), 1) AS similarity"),
+            F.expr("max(a.bulk_norm) AS bulk_a"),
+            F.expr("max(b.bulk_norm) AS bulk_b"),
+        )
     )
-    candidates = estimates.where(F.col("most") >= screen - _SLACK).select(*PAIR)
-    return _given_pairs(candidates, entries).where(_reaches(threshold)).select(*PAIR, "similarity")
+
+
+def _may_reach(threshold: float) -> Column:
+    return F.expr("similarity + bulk_a * bulk_b") >= threshold - _SLACK
 
 
 def strong_pairs(matrix: DataFrame, threshold: float = STRONG, bulk_limit: int | None = None) -> DataFrame:
     """All pairs whose similarity, to nine places, is at least ``threshold``. ``matrix`` is read several times."""
     entries, bulk_buyers = _with_norms(matrix), oversized_groups(matrix, "customer_id", bulk_limit)
     if bulk_buyers is None:
-        return _all_pairs(entries).where(_reaches(threshold)).select(*PAIR, "similarity")
-    entries = materialize(entries)
-    thinned = _without_minor_bulk(entries, bulk_buyers, threshold).withColumn("chance", F.lit(1.0))
-    return _confirmed(thinned, entries, threshold, threshold)
+        pairs = _all_pairs(entries)
+    else:
+        entries = materialize(entries)
+        thinned = _without_minor_bulk(entries, bulk_buyers, threshold).withColumn("chance", F.lit(1.0))
+        candidates = _estimates(thinned).where(_may_reach(threshold))
+        nothing_dropped = F.least("bulk_a", "bulk_b") >= threshold
+        completed = _given_pairs(candidates.where(~nothing_dropped).select(*PAIR), entries)
+        pairs = candidates.where(nothing_dropped).unionByName(completed, allowMissingColumns=True)
+    return pairs.where(_reaches(threshold)).select(*PAIR, "similarity")
 
 
 def approximate_strong_pairs(
@@ -214,7 +225,8 @@ def approximate_strong_pairs(
         .withColumn("chance", F.expr(f"least({sketch_size} * weight * weight, 1)"))
         .where(draw <= F.col("chance"))
     )
-    return _confirmed(sketches, entries, _SCREEN_SHARE * threshold, threshold)
+    candidates = _estimates(sketches).where(_may_reach(_SCREEN_SHARE * threshold)).select(*PAIR)
+    return _given_pairs(candidates, entries).where(_reaches(threshold)).select(*PAIR, "similarity")
 
 
 def product_families(matrix: DataFrame, threshold: float = STRONG, bulk_limit: int | None = None) -> DataFrame:
