@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _contract_chunk(edges: pa.Table) -> pa.RecordBatch:
-    """Point every source node at the lowest-priority node that it reaches within this chunk of edges."""
+    """Point every node at the lowest-priority node that it reaches within this chunk of edges."""
     ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
     priorities = np.concatenate([edges["src_priority"].to_numpy(), edges["dst_priority"].to_numpy()])
     ranked, first, index = np.unique(priorities, return_index=True, return_inverse=True)
@@ -28,14 +28,17 @@ def _contract_chunk(edges: pa.Table) -> pa.RecordBatch:
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root[root] != root).any():
             root = root[root]
-    nodes, sources = ends[first], np.unique(src)
-    return pa.record_batch({"node": nodes[sources], "root": nodes[root[sources]], "priority": ranked[root[sources]]})
+    nodes = ends[first]
+    return pa.record_batch({"node": nodes, "root": nodes[root], "priority": ranked[root]})
 
 
 def _representatives(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    """Map each node to a node of its component, such that a constant share of the nodes is expected to go."""
+    """Map each node to the lowest-priority node that it reaches in any chunk; a quarter or more are expected to go.
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The chunks are not cut by node, so a hub loads no task more than any other.
+    """
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, edges_per_chunk):
@@ -49,10 +52,9 @@ def _representatives(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataF
 
     # For a fixed seed xxhash64 permutes the 64-bit integers, so no two nodes share a priority.
     return (
-        edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        .hint("rebalance", "src")
+        edges.hint("rebalance")
         .selectExpr("src", "dst", f"xxhash64({seed}, src) AS src_priority", f"xxhash64({seed}, dst) AS dst_priority")
-        .mapInArrow(contract, "node bigint, root bigint, priority bigint")
+        .mapInArrow(shrink, "node bigint, root bigint, priority bigint")
         .groupBy("node")
         .agg(F.min_by("root", "priority").alias("component"))
     )
@@ -62,8 +64,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """``(node, component)`` for every node of the undirected bigint edges ``(src, dst)``.
 
     ``component`` is an arbitrary member. The number of passes grows with the logarithm of the largest component,
-    however long its chains are; the edges shrink with every pass, and a hub's edges are split over several tasks.
-    ``edges`` is read twice.
+    however long its chains are; the edges shrink with every pass. ``edges`` is read twice.
     """
     levels = []
     while not levels or not edges.isEmpty():

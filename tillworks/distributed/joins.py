@@ -26,6 +26,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every row the columns of its group's row in ``figures``; without ``by``, of the only row."""
     if by:
-        return null_safe_join(rows, figures.hint("rebalance"), by, "left")
+        # A local table has already been collected, so it is known to be small; for any other, see ``lookup``.
+        sized = F.broadcast(figures) if figures.isLocal() else figures.hint("rebalance")
+        return null_safe_join(rows, sized, by, "left")
     packed = figures.select(F.struct(*figures.columns)).scalar()
     return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.distributed.block_product import best_per_block
-from tillworks.distributed.joins import lookup
 from tillworks.distributed.ranking import top_per_group
 from tillworks.functions.ordering import best_first
 from tillworks.session import parallelism
@@ -141,7 +140,7 @@ def top_scores(
         settled.append(found.where("settled"))
         depth *= effort.depth_growth
         open_weights = materialize(weights.join(found.where("NOT settled"), "row", "left_semi"))
-        open_lists = lookup(lists, open_weights.select("via").distinct(), "via", "left_semi")
+        open_lists = lists.join(materialize(open_weights.select("via").distinct()), "via", "left_semi")
         open_excluded = excluded.join(found.where("NOT settled"), "row", "left_semi")
 
     scores = [_looked_up(reduce(DataFrame.union, settled), weights, lists)] if settled else []

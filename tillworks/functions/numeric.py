@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Standard normal score of a two-sided 95% interval.
 Z_95 = 1.96
 
+QUARTILES = (25, 50, 75)
+
 # Normal tail approximation 26.2.17 of Abramowitz and Stegun; its absolute error is below 7.5e-8.
 _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
@@ -64,6 +66,11 @@ def normal_tail(score: Column) -> Column:
     return F.when(score >= 0, beyond).otherwise(1 - beyond)
 
 
+def quartile_columns(percentiles: str) -> dict[str, Column]:
+    """``q1``, ``median`` and ``q3`` from an array of the ``QUARTILES``."""
+    return {name: F.get(percentiles, place) for place, name in enumerate(("q1", "median", "q3"))}
+
+
 def outside_fences(value: Column, q1: Column, q3: Column, tolerance: float = 0) -> Column:
     """Whether ``value`` lies more than 1.5 interquartile ranges outside the quartiles; exact for decimals."""
     reach = (q3 - q1) * F.expr("1.5") + tolerance

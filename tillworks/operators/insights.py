@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.distributed.joins import with_group_figures
 from tillworks.distributed.quantiles import exact_percentiles
-from tillworks.functions.numeric import outside_fences, ratio, rounded_ratio
+from tillworks.functions.numeric import QUARTILES, outside_fences, quartile_columns, ratio, rounded_ratio
 from tillworks.functions.ordering import heaviest
 from tillworks.operators.lines import completed_orders
 from tillworks.sources.scratch import materialize
@@ -67,13 +67,12 @@ def rating_box_stats(rated: DataFrame) -> DataFrame:
     """Quartiles, whiskers and number of outliers of the mean ratings, for one-time and for repeat buyers."""
     group = ["is_repeat_purchaser"]
     rated = materialize(rated.select(*group, "rating"))
-    quartiles = exact_percentiles(rated, ["rating"], [25, 50, 75], group).select(
-        *group, *(F.get("rating_percentiles", place).alias(name) for place, name in enumerate(("q1", "median", "q3")))
-    )
+    quartiles = exact_percentiles(rated, ["rating"], QUARTILES, group)
     outside = outside_fences(F.col("rating"), F.col("q1"), F.col("q3"), tolerance=1e-9)
     inside = F.when(~outside, F.col("rating"))
     return (
         with_group_figures(rated, quartiles, group)
+        .withColumns(quartile_columns("rating_percentiles"))
         .groupBy(*group, "q1", "median", "q3")
         .agg(
             F.count("*").alias("customers"),

@@ -96,7 +96,8 @@ def recommendation_hit_rate(lines: DataFrame, history_ends: datetime.date = HIST
         .agg(F.sum(F.when(earlier, F.col("quantity"))).alias("units"))
     )
     history, novel = bought.where("units IS NOT NULL"), bought.where("units IS NULL").select(*_OWNED)
-    judged = materialize(novel.select("customer_id").intersect(history.select("customer_id")))
+    has_both = F.expr("count(units) BETWEEN 1 AND count(*) - 1 AS has_both")
+    judged = materialize(bought.groupBy("customer_id").agg(has_both).where("has_both").select("customer_id"))
     offers = {
         "similarity": recommend_products(history, limit, judged),
         "popularity": first_unowned(history.join(judged, "customer_id", "left_semi"), best_sellers(history), limit),

@@ -167,7 +167,8 @@ class KeyedTable(Table):
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
-        return self.combine(null_safe_join(super().read(), wanted.select(self.keys), self.keys, "left_semi"))
+        versions = null_safe_join(super().read(), wanted.select(self.keys).distinct(), self.keys, "left_semi")
+        return self.combine(versions)
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> Table:
         """Upsert ``changes``; a batch that is already in the table is not merged again."""
