@@ -1,6 +1,7 @@
 """Session settings that suit the jobs. Results do not depend on them; speed under skew does."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,7 +9,8 @@ from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -55,13 +57,19 @@ def parallelism(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session has not chosen itself."""
+    """Apply those of ``settings`` that the session has not chosen itself, until the last block that wants them ends."""
     with _settings_lock:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+        held = [key for key in settings if _blocks_using[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _blocks_using[spark, key]:
+                spark.conf.set(key, settings[key])
+            _blocks_using[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in held:
+                _blocks_using[spark, key] -= 1
+                if not _blocks_using[spark, key]:
+                    del _blocks_using[spark, key]
+                    spark.conf.unset(key)

@@ -1,19 +1,22 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import is_local
+from tillworks.session import default_settings, is_local
 from tillworks.sources.files import OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 _stored: WeakSet[DataFrame] = WeakSet()
 
+# Once a step is stored nothing reads its shuffle files again; Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without and gets a temporary one."""
@@ -61,3 +64,10 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``steps`` and free the tables and shuffle files that only led up to it."""
+    outside = copy_context()
+    with default_settings(spark, _FREE_SHUFFLES), scratch_scope():
+        return outside.run(materialize, steps().select("*"))
