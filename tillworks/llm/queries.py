@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import exact_duplicates, language, packing, pieces
+from tillworks.llm import (
+    exact_duplicates,
+    language,
+    near_duplicates,
+    packing,
+    pieces,
+    substrings,
+    top_k,
+    toxicity,
+    url_filter,
+)
 from tillworks.llm.chunks import read_vocabulary
 from tillworks.llm.frames import whole_text
 from tillworks.sources.shop import table_path
@@ -12,6 +22,14 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 
+URL_RULES = {
+    "com/": url_filter.ALLOW,
+    "example.com/en/": url_filter.BLOCK,
+    "www.example.com/en/": url_filter.ALLOW,
+    "net/es/": url_filter.BLOCK,
+    "net/fr/": url_filter.BLOCK,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -34,6 +52,34 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by shingles of three words and a similarity of 0.85."""
+    docs = read_table(spark, data_dir, "documents")
+    marked = near_duplicates.mark_near_duplicates(docs, shingle_words=3, similarity=0.85)
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending spans, learned from the labels of three quarters of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~_in_fold(2, 4)))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", predicted, "toxic_spans")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by the longest rule that fits its URL or else by the links of its host."""
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings with the highest inner product, in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", top_k.quantize("embedding", 64))
+    return top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned from four fifths of the ids."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, 5))
@@ -48,6 +94,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing.assign_buckets(cut.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in a run of 20 that came before, and a digest of the others."""
+    marked = substrings.mark_repeats(read_table(spark, data_dir, "documents"), window=20)
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s\s+|[\x09-\x0D]", " "))
+    return marked.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the documents with the very same text stays."""
     docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(whole_text(), 256))
