@@ -4,6 +4,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from itertools import combinations
+from operator import mul
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -50,6 +51,6 @@ def best_matches(queries, candidates, k):
     """``(query_id, rank, vec_id, score)`` for lists of ids with vectors."""
     results = []
     for query_id, query in queries:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), other) for other, vector in candidates if other != query_id]
+        scored = [(-sum(map(mul, query, vector)), other) for other, vector in candidates if other != query_id]
         results += [(query_id, rank, other, -loss) for rank, (loss, other) in enumerate(sorted(scored)[:k], 1)]
     return sorted(results)

@@ -11,16 +11,20 @@ SPACE_MARK = "▁"
 
 
 class Aligned(NamedTuple):
-    """Normalised texts end to end. ``origins`` has the source offset of each byte, ``ends`` that of each text's end."""
+    """Normalised texts end to end, with the source offset of each byte in ``origins``.
+
+    In the source, each text's opening spaces go up to ``heads``, and what was used of it up to ``ends``.
+    """
 
     data: np.ndarray
     bounds: np.ndarray
     origins: np.ndarray
+    heads: np.ndarray
     ends: np.ndarray
 
     def without(self, places: np.ndarray) -> "Aligned":
         bounds = self.bounds - np.searchsorted(places, self.bounds)
-        return Aligned(np.delete(self.data, places), bounds, np.delete(self.origins, places), self.ends)
+        return self._replace(data=np.delete(self.data, places), bounds=bounds, origins=np.delete(self.origins, places))
 
 
 class CharacterMap:
@@ -51,9 +55,12 @@ class CharacterMap:
             text, filled = _unmark_spaces(text), np.diff(bounds) > 0
         if not self._leading_space:
             return text
-        heads = text.bounds[:-1][filled]
-        origins = np.insert(text.origins, heads, text.origins[heads] if self._squeeze_spaces else bounds[:-1][filled])
-        return Aligned(np.insert(text.data, heads, SPACE), text.bounds + bounds_of(filled), origins, text.ends)
+        places, origins = text.bounds[:-1][filled], (text.heads if self._squeeze_spaces else bounds[:-1])[filled]
+        return text._replace(
+            data=np.insert(text.data, places, SPACE),
+            bounds=text.bounds + bounds_of(filled),
+            origins=np.insert(text.origins, places, origins),
+        )
 
     def replace(self, data: np.ndarray, bounds: np.ndarray) -> Aligned:
         """From left to right, swap the longest prefix that has a rule for its replacement."""
@@ -70,9 +77,10 @@ class CharacterMap:
                 sizes[first + 1 : after], free = 0, after
 
         prefix, place = expand(sizes)
-        origins = starts[prefix]
-        replaced = np.concatenate([data, self._replacements])[sources[prefix] + place]
-        return Aligned(replaced, np.searchsorted(origins, bounds), origins, bounds[1:])
+        origins, pool = starts[prefix], np.concatenate([data, self._replacements])
+        solid = np.append(starts[(sizes != 1) | (pool[sources] != SPACE)], len(data))
+        heads = solid[np.searchsorted(solid, bounds[:-1])]
+        return Aligned(pool[sources[prefix] + place], np.searchsorted(origins, bounds), origins, heads, bounds[1:])
 
     def _longest_rules(self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Walk the trie from all characters at once: where rules fit, the longest one's length and its replacement."""

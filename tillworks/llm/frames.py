@@ -49,9 +49,9 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
 
 
-def spare_name(frame: DataFrame) -> str:
-    """A column name that ``frame`` cannot have, being longer than all that it has."""
-    return "_" * (1 + max(map(len, frame.columns)))
+def spare_name(*frames: DataFrame) -> str:
+    """A column name that ``frames`` cannot have, being longer than all that they have."""
+    return "_" * (1 + max(len(column) for frame in frames for column in frame.columns))
 
 
 def with_fields(frame: DataFrame, results: Column) -> DataFrame:
@@ -66,7 +66,7 @@ def attach(frame: DataFrame, key: Column, results: DataFrame) -> DataFrame:
 
     ``results`` has one row per key and comes from a stored table, so adaptive execution can split a hot key.
     """
-    name = spare_name(frame)
+    name = spare_name(frame, results)
     packed = results.select(F.col(results.columns[0]).alias(name), F.struct(*results.columns[1:]).alias(f"{name}_"))
     joined = frame.withColumn(name, key).join(packed, name, "left")
     return with_fields(joined, F.col(f"{name}_")).drop(name, f"{name}_")

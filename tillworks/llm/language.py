@@ -29,7 +29,7 @@ _UNSEEN = 1e-7
 
 
 class LanguageModel(NamedTuple):
-    """For the feature ``keys[i]``, the entries from ``bounds[i]`` up to ``bounds[i + 1]`` name the languages that have it.
+    """The feature ``keys[i]`` has the entries from ``bounds[i]`` up to ``bounds[i + 1]``, one per language using it.
 
     An entry's gain is its log frequency there above that of an unseen feature.
     """

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from tillworks.llm.words import as_lists, bounds_of, expand, hash_windows, mix, split_at_spaces
 
 ROWS_PER_BAND = 6
+SKETCH = "size long, digest binary, buckets array<long>"
 
 _PROBES_AT_ONCE = 2**18
 

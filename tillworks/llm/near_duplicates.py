@@ -20,6 +20,8 @@ from tillworks.sources.scratch import materialize, materialize_steps
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+
+# The chance that two sets right at the threshold share no bucket. For closer ones it is far smaller.
 MISS_CHANCE = 1e-6
 
 # Each further pass takes this many times the centres of the one before.
@@ -57,7 +59,7 @@ def _count_own(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     This settles a large bucket of texts that have only a template or a passage in common, with no comparison at all.
     """
-    shingles = sets.join(members.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
+    shingles = sets.join(members.select("node").distinct(), "node").selectExpr("node", "explode(shingles) AS shingle")
     holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
     return materialize(members.drop("own").join(own, "node", "left").fillna({"own": 0}))
@@ -72,8 +74,9 @@ def _further_stars(members: DataFrame, count: int, similarity: Fraction) -> tupl
     ranked = lookup(members, parts, ["bucket", "component"]).withColumn("turn", F.struct("count", "own", "node"))
     centres = materialize(top_per_group(ranked, ["bucket"], ["turn"], count))
     at_most = F.expr("least(tip.size - tip.own, hub.size - hub.own)")
+    possible = _similar(at_most, F.expr("tip.size + hub.size"), similarity)
     wanted = F.expr("tip.bucket = hub.bucket AND tip.component <> hub.component AND tip.turn > hub.turn")
-    edges = ranked.alias("tip").join(centres.alias("hub"), wanted & _similar(at_most, F.expr("tip.size + hub.size"), similarity))
+    edges = ranked.alias("tip").join(centres.alias("hub"), wanted & possible)
     return centres, edges.selectExpr("tip.node", "hub.node AS centre", "tip.component AS src", "hub.component AS dst")
 
 
@@ -104,14 +107,12 @@ def _components(docs: DataFrame, distinct: DataFrame, shingle_words: int, simila
     return nodes
 
 
-def _groups(docs: DataFrame, shingle_words: int, similarity: float, miss_chance: float) -> DataFrame:
+def _groups(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """``(row, n_shingles, component_id, kept)`` for every distinct ``row_key``."""
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1.")
-    bands = minhash.bands_needed(similarity, miss_chance)
-    sketch = map_texts(
-        lambda: partial(minhash.sketch, width=shingle_words, bands=bands), "size long, digest binary, buckets array<long>"
-    )
+    bands = minhash.bands_needed(similarity, MISS_CHANCE)
+    sketch = map_texts(lambda: partial(minhash.sketch, width=shingle_words, bands=bands), minhash.SKETCH)
 
     def steps() -> DataFrame:
         sketches = materialize(docs.select(row_key().alias("row"), sketch.alias("sketch")).select("row", "sketch.*"))
@@ -123,30 +124,31 @@ def _groups(docs: DataFrame, shingle_words: int, similarity: float, miss_chance:
         placed = distinct.join(nodes, "node", "left").withColumn("component", F.coalesce("component", "node"))
         heads = placed.groupBy("component").agg(F.min_by("row", F.struct("unnamed", "row")).alias("head"))
         headed = sketches.join(lookup(placed, heads, "component").select("digest", "head"), "digest", "left")
-        head = F.coalesce("head", "row")
-        results = F.col("size").alias("n_shingles"), head["doc_id"].alias("component_id"), (head == F.col("row")).alias("kept")
-        return headed.select("row", *results).distinct()
+        return (
+            headed.withColumn("head", F.coalesce("head", "row"))
+            .selectExpr("row", "size AS n_shingles", "head.doc_id AS component_id", "head = row AS kept")
+            .distinct()
+        )
 
     return materialize_steps(docs.sparkSession, steps)
 
 
 def mark_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY, miss_chance: float = MISS_CHANCE
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the smallest id reachable by links, and ``kept`` for the row of that id.
 
-    Words lie between ASCII white space, with A to Z in lower case. Two whole texts are linked if their sets of shingles,
-    held as 64-bit hashes, have a Jaccard similarity of at least ``similarity``. A link right at that threshold is missed
-    with ``miss_chance``, a closer one far more rarely.
+    Words lie between ASCII white space, with A to Z in lower case. Two whole texts are linked if their sets of
+    shingles, held as 64-bit hashes, have a Jaccard similarity of at least ``similarity``.
 
     A text with too few words is one shingle. One that is null or has no word is linked with nothing and kept. Repeated
     rows share one result. A null id comes after all others; different texts under one id are judged apart.
     """
-    return attach(docs, row_key(), _groups(docs, shingle_words, similarity, miss_chance))
+    return attach(docs, row_key(), _groups(docs, shingle_words, similarity))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY, miss_chance: float = MISS_CHANCE
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
     """Exactly one row of each component, with the columns of ``docs``: one that ``mark_near_duplicates`` keeps."""
-    return keep_rows(docs, _groups(docs, shingle_words, similarity, miss_chance).where("kept").select("row"))
+    return keep_rows(docs, _groups(docs, shingle_words, similarity).where("kept").select("row"))

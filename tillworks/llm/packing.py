@@ -45,7 +45,7 @@ def _encoder(tokenizer: bytes, by_word: bool, end_id: int) -> Callable[[pa.Array
     loaded = Tokenizer.from_buffer(tokenizer)
     loaded.no_truncation()
     loaded.no_padding()
-    encode_chunks = ChunkEncoder(lambda chunks: (loaded.encode(chunk, add_special_tokens=False).ids for chunk in chunks))
+    encode_chunks = ChunkEncoder(lambda words: (loaded.encode(word, add_special_tokens=False).ids for word in words))
 
     def encode_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)

@@ -67,13 +67,23 @@ class PieceModel:
         self.widths = np.where(kinds == _BYTE, 1, [len(surface) for surface in surfaces])
         self.by_word = trainer.get(_MODEL_TYPE) == _BPE and not any(b" " in text.lstrip(b" ") for text in surfaces)
         self.characters = CharacterMap(
-            normalizer.get(_COMPILED_MAP, b""), normalizer.get(_SQUEEZE_SPACES, True), normalizer.get(_LEADING_SPACE, True)
+            normalizer.get(_COMPILED_MAP, b""),
+            squeeze_spaces=normalizer.get(_SQUEEZE_SPACES, True),
+            leading_space=normalizer.get(_LEADING_SPACE, True),
         )
         symbols, bounds = text_bytes(pa.array(surfaces).filter(kinds == _USER_DEFINED))
         if trainer.get(_SPACE_AS_SUFFIX) or not np.array_equal(self.characters.replace(symbols, bounds).data, symbols):
             raise ValueError("Models with trailing space marks, or symbols exempt from their map, are not supported.")
 
 
+def _with_marker(
+    columns: dict, bounds: np.ndarray, places: np.ndarray, piece: int, offsets: np.ndarray | int
+) -> tuple[dict, np.ndarray]:
+    """Insert into every text one ``piece`` with an empty span."""
+    values = {"ids": piece, "starts": offsets, "ends": offsets}
+    return {name: np.insert(columns[name], places, values[name]) for name in columns}, bounds + np.arange(len(bounds))
+
+
 def _encoder(model: PieceModel, add_bos: bool, add_eos: bool) -> Callable[[pa.Array], dict]:
     segmenter = SentencePieceProcessor(model_proto=model.content + _NO_NORMALISATION)
     unknown = segmenter.unk_id()
@@ -100,13 +110,12 @@ def _encoder(model: PieceModel, add_bos: bool, add_eos: bool) -> Callable[[pa.Ar
         ends = np.roll(starts, -1)
         ends[bounds[1:][counts > 0] - 1] = (text.ends - source[:-1])[counts > 0]
 
-        columns = [np.where(ids < 0, unknown, ids), starts, ends]
-        markers = (add_bos, np.s_[:-1], (segmenter.bos_id(), 0, 0)), (add_eos, np.s_[1:], (segmenter.eos_id(), sizes, sizes))
-        for wanted, side, values in markers:
-            if wanted:
-                columns = [np.insert(column, bounds[side], value) for column, value in zip(columns, values)]
-                bounds = bounds + np.arange(len(bounds))
-        return {name: as_lists(column, bounds) for name, column in zip(("ids", "starts", "ends"), columns)}
+        columns = {"ids": np.where(ids < 0, unknown, ids), "starts": starts, "ends": ends}
+        if add_bos:
+            columns, bounds = _with_marker(columns, bounds, bounds[:-1], segmenter.bos_id(), 0)
+        if add_eos:
+            columns, bounds = _with_marker(columns, bounds, bounds[1:], segmenter.eos_id(), sizes)
+        return {name: as_lists(column, bounds) for name, column in columns.items()}
 
     return encode_slice
 

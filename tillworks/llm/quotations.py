@@ -1,8 +1,8 @@
 """Chats from threads whose messages quote one another, as in mail and forums.
 
 Quoted lines begin with one ``>`` per level. Their normalised passages are hashed and joined to the messages that first
-wrote them, which tells who answers whom. The reply tree is then cut into branches in which every message answers the one
-before it. No step gathers a whole thread in one task.
+wrote them, which tells who answers whom. The reply tree is then cut into branches in which every message answers the
+one before it. No step gathers a whole thread in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -50,8 +50,11 @@ def _quote_levels(keyed: DataFrame) -> DataFrame:
         return F.struct(depth.alias("depth"), F.regexp_replace(line, _MARKER, "").alias("text"))
 
     lines = F.transform(F.regexp_extract_all("text", F.lit(_QUOTED_LINE), 0), parsed)
-    levels = keyed.select("message", lines.alias("lines")).withColumn("depth", F.explode(F.array_distinct("lines.depth")))
-    return levels.selectExpr("message", "depth", "array_join(filter(lines, line -> line.depth = depth).text, '') AS text")
+    return (
+        keyed.select("message", lines.alias("lines"))
+        .withColumn("depth", F.explode(F.array_distinct("lines.depth")))
+        .selectExpr("message", "depth", "array_join(filter(lines, line -> line.depth = depth).text, '') AS text")
+    )
 
 
 def _quoted_parents(keyed: DataFrame) -> DataFrame:
@@ -128,5 +131,6 @@ def format_chats(linked: DataFrame, max_messages: int = 128, template: str = CHA
     message = F.struct("position", "number", "replies_to", "linked_by", "turn", "role", "text")
     part = F.expr(f"position div {max_messages}").alias("part")
     chats = linked.groupBy("conv_id", "branch", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    turns = F.transform("messages", lambda one: F.format_string(template, F.coalesce(one.role, F.lit("unknown")), one.text))
+    unknown = F.lit("unknown")
+    turns = F.transform("messages", lambda one: F.format_string(template, F.coalesce(one.role, unknown), one.text))
     return chats.withColumn("text", F.array_join(turns, ""))

@@ -26,7 +26,7 @@ _RESULTS = "n_words long, n_removed long, repeats array<struct<start: long, end:
 
 
 def _with_place(docs: DataFrame, name: str) -> DataFrame:
-    """Add the struct ``(doc, tie)`` that orders the texts. ``tie`` is 0, and free to shuffle, unless an id is shared."""
+    """Add the struct ``(doc, tie)`` that orders the texts. ``tie`` is 0, which compresses, unless an id is shared."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     shared = materialize(docs.groupBy(doc.alias("doc")).count().where("count > 1"))
     counted = docs.withColumn(name, F.lit(1)) if shared.isEmpty() else attach(docs, doc, shared.toDF("doc", name))
@@ -135,7 +135,8 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         chains = materialize_steps(spark, lambda: _chains(block_hits(texts, block), block))
         long_enough = chains.where(F.col("end") - F.col("start") >= window).select("doc", "tie", "start", "end")
         spans = long_enough.union(_extensions(texts, chains, window, block))
-        return spans.groupBy(F.struct("doc", "tie").alias("place")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        by_text = spans.groupBy(F.struct("doc", "tie").alias("place"))
+        return by_text.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     marked = attach(placed, F.col(name), materialize_steps(spark, steps).toDF("place", name))
     return with_fields(marked, map_texts(lambda: _cut, _RESULTS, name)).drop(name)

@@ -32,14 +32,15 @@ _NO_SCORE = -(2**62)
 
 def quantize(embedding: Column | str, scale: int) -> Column:
     """Each component times ``scale``, rounded down; null where it is null, not finite or beyond 64 bits."""
-    return F.transform(embedding, lambda x: F.when(F.abs(x.cast("double")) * scale < 2.0**62, F.floor(x.cast("double") * scale)))
+    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**62, F.floor(x)))
 
 
 def _usable(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int, float]:
     """The rows that take part, each with a ``key`` and a ``block``; the number of blocks; the largest vector length."""
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    sound = vectors.withColumn("squared", squared).where(F.col("vec_id").isNotNull() & (F.col("squared") < _MAX_SQUARED_NORM))
+    sound = vectors.dropna().withColumn("squared", squared).where(F.col("squared") < _MAX_SQUARED_NORM)
     stored = materialize(sound.withColumn("key", F.monotonically_increasing_id()))
     count, largest = stored.agg(F.count("*"), F.max("squared")).first()
     blocks = max(math.ceil(count / block_rows), 1)
@@ -92,7 +93,9 @@ def _narrow(ranges: DataFrame, counts: DataFrame) -> DataFrame:
     return needed.groupBy("key").agg(F.min("low").alias("low"), F.min("wanted").alias("wanted"))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, bin_bits: int = 8, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k(
+    queries: DataFrame, candidates: DataFrame, k: int, bin_bits: int = 8, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` of each query's ``k`` best candidates, or of all if there are fewer.
 
     Both sides have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller id, and a
@@ -105,7 +108,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, bin_bits: int = 8,
     spark = queries.sparkSession
 
     def steps() -> DataFrame:
-        (asking, rows, query_norm), (offered, columns, norm) = (_usable(side, block_rows) for side in (queries, candidates))
+        asking, rows, query_norm = _usable(queries, block_rows)
+        offered, columns, norm = _usable(candidates, block_rows)
         bits = math.ceil(query_norm * norm * 1.000001).bit_length() + 1
         # Floating-point products are much faster, and exact while every sum stays below 2**53.
         kind = np.float64 if bits <= 53 else np.int64

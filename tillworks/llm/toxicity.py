@@ -129,11 +129,14 @@ def _evidence(weights: np.ndarray, texts: pa.Array) -> tuple[Words, np.ndarray,
 
 def _calibrate(sample: DataFrame, weights: np.ndarray, class_sizes: dict[int, int]) -> tuple[float, ...]:
     """Logistic regression of the labels on the evidence, each class weighted back to its share of all labels."""
-    measure = map_texts(lambda: lambda texts: dict(zip("abcd", _evidence(weights, texts)[2].T)), "a double, b double, c double, d double")
-    rows = np.array(sorted(sample.select("label", measure.alias("evidence")).select("label", "evidence.*").collect()))
-    if len(np.unique(rows[..., :1])) < 2:
+
+    def measure(texts: pa.Array) -> dict:
+        return {"evidence": pa.array(_evidence(weights, texts)[2].tolist())}
+
+    if len(class_sizes) < 2:
         return _PEAK_ONLY
-    labels, evidence = rows[:, 0].astype(int), rows[:, 1:]
+    rows = sample.select("label", map_texts(lambda: measure, "evidence array<double>")["evidence"]).collect()
+    labels, evidence = map(np.array, zip(*sorted(rows)))
     shares = np.array([class_sizes[0], class_sizes[1]]) / sum(class_sizes.values())
     importance = (shares * len(labels) / np.bincount(labels))[labels]
     calibration = np.zeros(len(_PEAK_ONLY))
@@ -161,7 +164,8 @@ def learn_toxicity(
     with scratch_scope():
         known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
         class_sizes = dict(known.groupBy("label").count().collect())
-        clean, toxic = (known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_texts // 2) for label in (0, 1))
+        classes = (known.where(F.col("label") == label) for label in (0, 1))
+        clean, toxic = (ids.orderBy(F.xxhash64("doc_id")).limit(max_texts // 2) for ids in classes)
         drawn = materialize(docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id"))
         sample = materialize(labelled_sample(drawn, "label", max_texts, max_bytes))
         weights = fit_field(label_words(sample)).weights
@@ -170,7 +174,8 @@ def learn_toxicity(
 
 def _score(model: ToxicityModel, texts: pa.Array) -> dict:
     words, toxic, evidence = _evidence(model.weights, texts)
-    return {"score": _sigmoid(evidence @ model.calibration) * (words.counts > 0), "toxic_spans": _spans(words, toxic >= 0.5)}
+    scores = _sigmoid(evidence @ model.calibration) * (words.counts > 0)
+    return {"score": scores, "toxic_spans": _spans(words, toxic >= 0.5)}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,4 +185,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     or has no letter scores 0 and has no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    return with_fields(docs, map_texts(lambda: partial(_score, ToxicityModel(*shared.value)), f"score double, {_SPANS}"))
+    judge = map_texts(lambda: partial(_score, ToxicityModel(*shared.value)), f"score double, {_SPANS}")
+    return with_fields(docs, judge)

@@ -1,7 +1,7 @@
 """Judging pages by their URLs: by rules where one fits, and otherwise by the host's place in the link graph.
 
-Trust is personalised PageRank from trusted hosts along the links (Gyöngyi et al., VLDB 2004). Distrust is the same from
-blocked hosts against the links, so it falls on those who link to them (Krishnan and Raj, AIRWeb 2006).
+Trust is personalised PageRank from trusted hosts along the links (Gyöngyi et al., VLDB 2004). Distrust is the same
+from blocked hosts against the links, so it falls on those who link to them (Krishnan and Raj, AIRWeb 2006).
 """
 
 import string
@@ -76,11 +76,11 @@ def propagate(
         gains = [materialize(seeds.select("verdict", "host", F.lit(1 - damping).alias("gain")).distinct())]
         while len(gains) <= max_steps and not gains[-1].where(F.col("gain") >= tolerance).isEmpty():
             arriving = lookup(moves, gains[-1].join(degrees, ["verdict", "host"]), ["verdict", "host"])
-            gain = F.sum(damping * F.col("gain") / F.col("degree"))
-            gains.append(materialize(arriving.groupBy("verdict", F.col("neighbour").alias("host")).agg(gain.alias("gain"))))
-        totals = reduce(DataFrame.union, gains).groupBy("host").pivot("verdict", [ALLOW, BLOCK]).sum("gain")
+            gain = F.sum(damping * F.col("gain") / F.col("degree")).alias("gain")
+            gains.append(materialize(arriving.groupBy("verdict", F.col("neighbour").alias("host")).agg(gain)))
+        totals = reduce(DataFrame.union, gains).groupBy("host").pivot("verdict", [ALLOW, BLOCK]).sum("gain").fillna(0.0)
         # Rounding keeps the order of summation from deciding a tie.
-        return totals.fillna(0.0).select("host", F.round(ALLOW, 12).alias("trust"), F.round(BLOCK, 12).alias("distrust"))
+        return totals.select("host", F.round(ALLOW, 12).alias("trust"), F.round(BLOCK, 12).alias("distrust"))
 
     return materialize_steps(links.sparkSession, steps)
 
@@ -88,7 +88,7 @@ def propagate(
 def judge_urls(
     pages: DataFrame, rules: Mapping[str, str], seeds: DataFrame | None = None, min_distrust: float = 0.01
 ) -> DataFrame:
-    """Add to rows with ``url`` and ``html`` the columns of ``apply_rules``, and their host's ``trust`` and ``distrust``.
+    """Add to rows with ``url`` and ``html`` the columns of ``apply_rules``, and ``trust`` and ``distrust``.
 
     Where no rule fits, ``verdict`` is ``block`` if distrust reaches ``min_distrust`` and exceeds trust; a tie allows.
     The seeds are those of ``seeds_from_rules`` and any further ``(host, verdict)`` rows, such as a long blocklist.
@@ -99,6 +99,6 @@ def judge_urls(
     ruled = apply_rules(pages, rules)
     known = seeds_from_rules(ruled)
     scores = propagate(host_links(pages), known if seeds is None else known.union(seeds.select("host", "verdict")))
-    scored = attach(ruled, F.col("host"), scores).withColumns({name: F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust")})
+    scored = attach(ruled, F.col("host"), scores).fillna(0.0, ["trust", "distrust"])
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     return scored.withColumn("verdict", F.coalesce("verdict", F.when(distrusted, BLOCK).otherwise(ALLOW)))
