@@ -5,20 +5,26 @@ from pyspark.sql import functions as F
 
 from tillworks.distributed.ranking import top_per_group
 from tillworks.llm.frames import whole_text
+from tillworks.sources.scratch import materialize
 
 
 def labelled_sample(docs: DataFrame, label: str, max_texts: int, max_bytes: int) -> DataFrame:
     """Distinct whole texts ``(label, text)`` with a label, drawn by their hashes and so alike for any partitioning.
 
-    The labels share both bounds equally. Each gets at least one text, and exceeds its bytes by less than one text.
+    The labels share both bounds equally. Each exceeds its bytes by less than one text.
     """
     rows = docs.select(F.col(label).alias("label"), whole_text().alias("text")).where("label IS NOT NULL")
-    labels = max(rows.select("label").distinct().count(), 1)
+    rows = rows.withColumn("draw", F.xxhash64("label", "text"))
+    sizes = materialize(rows.select("label", "draw", F.octet_length("text").alias("size")).distinct())
+    counts = materialize(sizes.groupBy("label").count())
+    labels = max(counts.count(), 1)
     if labels > max_texts:
         raise ValueError(f"{label} has {labels} values, too many for a sample of {max_texts} texts.")
-    rows = rows.withColumn("draw", F.xxhash64("label", "text"))
-    sizes = rows.select("label", "draw", F.octet_length("text").alias("size")).distinct()
+
+    # A draw tells nearly what rank a text has in its label, so no label need be sorted as a whole.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    leading = sizes.join(F.broadcast(counts), "label").orderBy(expected_rank, "draw").limit(2 * max_texts)
     before = F.sum("size").over(Window.partitionBy("label").orderBy("draw")) - F.col("size")
-    drawn = top_per_group(sizes, ["label"], ["draw"], max_texts // labels).withColumn("before", before)
+    drawn = top_per_group(leading, ["label"], ["draw"], max_texts // labels).withColumn("before", before)
     chosen = drawn.where(F.col("before") * labels < max_bytes).select("draw")
     return rows.join(F.broadcast(chosen), "draw", "left_semi").drop("draw").distinct()
