@@ -83,8 +83,8 @@ def test_components_follow_long_chains_and_hubs(spark, edges_per_chunk):
 
 
 @pytest.mark.parametrize("levels", [2, 1000], ids=["many ties", "few ties"])
-@pytest.mark.parametrize("replicated_links", [0, 120, 1000], ids=["bounded", "mixed", "multiplied out"])
-def test_top_scores_equal_those_of_the_full_product(spark, levels, replicated_links):
+@pytest.mark.parametrize("growth", [2, 8])
+def test_top_scores_equal_those_of_the_full_product(spark, levels, growth):
     rng = np.random.default_rng(levels)
     weights = rng.integers(1, levels + 1, (40, 12)) * (rng.random((40, 12)) < 0.3) / levels
     lists = rng.integers(1, levels + 1, (12, 90)) * (rng.random((12, 90)) < rng.random((12, 1))) / levels
@@ -105,7 +105,7 @@ def test_top_scores_equal_those_of_the_full_product(spark, levels, replicated_li
         sparse(lists, "via bigint, item bigint, strength double"),
         sparse(excluded, "row bigint, item bigint, flag double").drop("flag"),
         limit=2,
-        effort=Effort(first_depth=4, terms_per_shard=12, replicated_links=replicated_links),
+        effort=Effort(first_depth=4, terms_per_shard=12, depth_growth=growth),
     )
     assert_rows(found, expected)
 

@@ -8,8 +8,6 @@ threshold algorithm of Fagin, Lotem and Naor (PODS 2001), for all rows at once:
    that the unread parts can add, plus the item's *lead* over those parts is an upper bound.
 2. Read deeper for just the rows in which an item outside the shortlist could still win.
 3. Look up the exact scores of the few items whose bounds leave them a chance.
-
-Once the open rows are counted to be few, they are simply multiplied out, which is cheaper than further passes.
 """
 
 from functools import reduce
@@ -18,17 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.distributed.block_product import best_per_block
+from tillworks.distributed.concurrency import run_concurrently
 from tillworks.distributed.ranking import top_per_group
 from tillworks.functions.ordering import best_first
 from tillworks.session import parallelism
 from tillworks.sources.scratch import materialize
 
-_ITEMS_PER_PAGE = 256
-
-# Multiplying one link out over this many items costs about as much as shuffling one row.
-_ITEMS_PER_ROW = 512
-
 # Scores that agree to nine places tie, so a bound must stay this far below a score to rule a tie out.
 _TIE_MARGIN = 2e-9
 
@@ -41,41 +34,43 @@ class Effort(NamedTuple):
     depth_growth: int = 8
     # A row that reads more entries than this is split over several tasks.
     terms_per_shard: int = 1_000_000
-    # The most weights and list entries that one task holds when rows are multiplied out.
-    replicated_links: int = 500_000
-    entries_per_block: int = 2_000_000
 
 
-def _heads(lists: DataFrame, depth: int) -> DataFrame:
-    """``(via, floor, page)``: the first ``depth`` entries of each list in pages, and the best strength after them.
+def _pages(lists: DataFrame, size: int, growth: int) -> DataFrame:
+    """Every list ranked and cut into pages of ``size``; ``floors`` has the best strength unread after each pass."""
+    place = F.row_number().over(Window.partitionBy("via").orderBy(F.desc("strength"), "item")) - 1
+    pages_read = [growth**step for step in range(31) if growth**step < 2**31]
+    first_unread = F.when(F.col("page_no").isin(pages_read), F.col("best"))
+    return (
+        lists.withColumn("page_no", F.floor(place / size))
+        .groupBy("via", "page_no")
+        .agg(F.collect_list(F.struct("item", "strength")).alias("page"), F.max("strength").alias("best"))
+        .withColumn("floors", F.sort_array(F.collect_list(first_unread).over(Window.partitionBy("via")), asc=False))
+    )
+
+
+def _heads(pages: DataFrame, step: int, growth: int) -> DataFrame:
+    """``(via, floor, page)`` for what pass ``step`` reads of each list, with the best strength after that.
 
     A list that goes on has a further entry with a null item, which stands for all the unread ones.
     """
-    unread = F.col("rank_no") > depth
-    floor = F.max(F.when(unread, F.col("strength")).otherwise(0.0)).over(Window.partitionBy("via"))
-    entry = F.struct(F.when(~unread, F.col("item")).alias("item"), "strength")
-    return (
-        top_per_group(lists, ["via"], [F.desc("strength"), "item"], depth + 1)
-        .withColumn("floor", floor)
-        .groupBy("via", "floor", F.floor(F.col("rank_no") / _ITEMS_PER_PAGE))
-        .agg(F.collect_list(entry).alias("page"))
-        .select("via", "floor", "page")
-    )
+    marked = "IF(page_no = 0 AND floor > 0, page || array(struct(bigint(NULL) AS item, floor AS strength)), page)"
+    read = pages.where(F.col("page_no") < growth**step).withColumn("floor", F.expr(f"coalesce(get(floors, {step}), 0)"))
+    return read.selectExpr("via", "floor", f"{marked} AS page")
 
 
-def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, links_per_shard: float) -> DataFrame:
+def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, large: DataFrame) -> DataFrame:
     """``(row, shard, item, seen, lead)`` for every entry that a row reads, partitioned by row and shard.
 
     Pages are shuffled whole and unpacked afterwards, so that a row is summed and ranked without a further shuffle. A
-    row with many links is split by item into shards. An excluded item gets a lead of minus infinity.
+    ``large`` row is split by item into its ``shards``. An excluded item gets a lead of minus infinity.
     """
-    large = weights.groupBy("row").agg(F.ceil(F.count("*") / links_per_shard).alias("shards")).where("shards > 1")
     read = weights.join(heads, "via").select("row", "weight", "floor", "page")
     barred = excluded.selectExpr("row", "1D", "0D", "array(struct(item, double('-inf') AS strength))")
     pages = "explode(IF(shards IS NULL, array(page), transform(page, entry -> array(entry)))) AS page"
     return (
         read.union(barred)
-        .join(materialize(large), "row", "left")
+        .join(large, "row", "left")
         .selectExpr("row", "weight", "floor", "shards", pages)
         .withColumn("shard", F.expr("coalesce(pmod(xxhash64(page[0].item), shards), 0)"))
         .repartition(parallelism(weights.sparkSession), "row", "shard")
@@ -86,7 +81,7 @@ def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, links_per_
 
 
 def _contenders(terms: DataFrame, limit: int, shortlist: int) -> DataFrame:
-    """``(row, settled, items)``: if ``settled``, the row's best ``limit`` items are certain to be among ``items``."""
+    """``(row, tail, settled, listed)``: if ``settled``, the row's best ``limit`` items are certain to be listed."""
     bounds = terms.groupBy("row", "shard", "item").agg(F.sum("seen").alias("seen"), F.sum("lead").alias("lead"))
     tail_first = [F.col("item").isNotNull(), *best_first("lead", "item")]
     return (
@@ -100,8 +95,9 @@ def _contenders(terms: DataFrame, limit: int, shortlist: int) -> DataFrame:
         .withColumn("to_beat", F.expr(f"coalesce(get(listed, {limit - 1}).seen, 0) - {_TIE_MARGIN}"))
         .selectExpr(
             "row",
+            "tail",
             "tail = 0 OR tail + last_lead < to_beat AS settled",
-            "filter(listed, entry -> tail + entry.lead >= to_beat).item AS items",
+            "filter(listed, entry -> tail + entry.lead >= to_beat) AS listed",
         )
     )
 
@@ -109,7 +105,7 @@ def _contenders(terms: DataFrame, limit: int, shortlist: int) -> DataFrame:
 def _looked_up(contenders: DataFrame, weights: DataFrame, lists: DataFrame) -> DataFrame:
     return (
         weights.join(contenders, "row")
-        .select("row", "via", "weight", F.explode("items").alias("item"))
+        .select("row", "via", "weight", F.explode("listed.item").alias("item"))
         .join(lists, ["via", "item"])
         .groupBy("row", "item")
         .agg(F.expr("sum(weight * strength) AS score"))
@@ -124,26 +120,22 @@ def top_scores(
     ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``,
     with bigint rows and items and positive doubles. All are read several times and should come from stored tables.
     """
-    entries, items = lists.select(F.count("*"), F.approx_count_distinct("item")).first()
-    slices = items // _ITEMS_PER_ROW + 1
-    blocks = max(entries // effort.entries_per_block + 1, min(slices, parallelism(lists.sparkSession)))
-
-    def are_few(links: int, depth: int) -> bool:
-        return links <= effort.replicated_links and links * max(blocks, slices) <= links * depth + entries
-
-    depth, open_weights, open_lists, open_excluded = max(effort.first_depth, 2 * limit), weights, lists, excluded
-    settled = []
-    while not are_few(open_links := open_weights.count(), depth):
-        heads = materialize(_heads(open_lists, depth))
-        terms = _terms(open_weights, heads, open_excluded, effort.terms_per_shard / depth)
-        found = materialize(_contenders(terms, limit, shortlist=depth + 1))
-        settled.append(found.where("settled"))
-        depth *= effort.depth_growth
-        open_weights = materialize(weights.join(found.where("NOT settled"), "row", "left_semi"))
-        open_lists = lists.join(materialize(open_weights.select("via").distinct()), "via", "left_semi")
-        open_excluded = excluded.join(found.where("NOT settled"), "row", "left_semi")
-
-    scores = [_looked_up(reduce(DataFrame.union, settled), weights, lists)] if settled else []
-    if open_links or not settled:
-        scores.append(best_per_block(open_weights, open_lists, open_excluded, limit, blocks))
-    return top_per_group(reduce(DataFrame.union, scores), ["row"], best_first("score", "item"), limit)
+    depth, growth = max(effort.first_depth, 2 * limit), effort.depth_growth
+    pages, sizes = run_concurrently(
+        lists.sparkSession,
+        lambda: materialize(_pages(lists, depth, growth)),
+        lambda: materialize(weights.groupBy("row").count()),
+    )
+    open_weights, open_excluded, passes = weights, excluded, []
+    while not passes or not passes[-1].where("NOT settled").isEmpty():
+        shards = F.ceil(F.col("count") * depth / effort.terms_per_shard).alias("shards")
+        large = sizes.select("row", shards).where("shards > 1")
+        terms = _terms(open_weights, _heads(pages, len(passes), growth), open_excluded, large)
+        passes.append(materialize(_contenders(terms, limit, shortlist=depth + 1)))
+        open_rows, depth = passes[-1].where("NOT settled"), depth * growth
+        open_weights, open_excluded = (rows.join(open_rows, "row", "left_semi") for rows in (weights, excluded))
+
+    settled = reduce(DataFrame.union, passes).where("settled")
+    read_out = settled.where("tail = 0").selectExpr("row", "inline(listed)").selectExpr("row", "item", "seen AS score")
+    scores = read_out.union(_looked_up(settled.where("tail > 0"), weights, lists))
+    return top_per_group(scores, ["row"], best_first("score", "item"), limit)
