@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.session import parallelism
+
+_MAX_HOT_KEYS = 1000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate over that same key.
@@ -31,3 +35,28 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str] =
         return null_safe_join(rows, sized, by, "left")
     packed = figures.select(F.struct(*figures.columns)).scalar()
     return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")
+
+
+class HotKeys:
+    """The values of some columns that hold more than half a task's share of ``rows``, measured in one scan.
+
+    Adaptive execution finds skew by bytes, and so overlooks rows that compress well, such as copies. This counts rows.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._salts = 4 * parallelism(rows.sparkSession)
+        most = min(self._salts, _MAX_HOT_KEYS)
+        count, *tops = rows.selectExpr("count(*)", *(f"approx_top_k({key}, {most})" for key in keys)).first()
+        self._hot = {
+            key: [value for value, times in top if value is not None and times * self._salts > 2 * count]
+            for key, top in zip(keys, tops)
+        }
+
+    def join(self, rows: DataFrame, per_key: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+        """An inner or left join that deals out the rows of a hot key by ``row_id``, each part with its own partner."""
+        if not self._hot[key]:
+            return rows.join(per_key, key, how)
+        salts = F.when(F.col(key).isin(self._hot[key]), self._salts).otherwise(1).cast("long")
+        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
+        copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied, [key, "_salt"], how).drop("_salt")

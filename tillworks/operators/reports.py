@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import null_safe_join, with_group_figures
+from tillworks.distributed.joins import HotKeys, null_safe_join, with_group_figures
 from tillworks.distributed.ranking import running_totals
 from tillworks.functions.dates import month_label
 from tillworks.functions.money import line_amount, to_cents
@@ -29,7 +29,8 @@ def _sales_by(order_items: DataFrame, *keys: str) -> DataFrame:
 
 def category_revenue(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, number of orders and average order value per category. An order counts in each category it touches."""
-    categorized = order_items.join(products.select("product_id", "category"), "product_id")
+    sold, categories = _sold(order_items), products.select("product_id", "category")
+    categorized = HotKeys(sold, "product_id").join(sold, categories, "product_id", "order_item_id")
     per_order = _sales_by(categorized, "category", "order_id")
     totals = per_order.groupBy("category").agg(F.count("order_id").alias("num_orders"), F.sum("sales").alias("sales"))
     return totals.select(
@@ -165,12 +166,13 @@ def margin_by_country_category(
     order_items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Gross margin per country and category. Unlike in the effective margin, the discount applies to the cost too."""
-    countries = orders.select("order_id", "customer_id").join(customers.select("customer_id", "country"), "customer_id")
+    sold, homes = _sold(order_items), customers.select("customer_id", "country")
+    countries = HotKeys(orders, "customer_id").join(orders, homes, "customer_id", "order_id")
+    hot = HotKeys(sold, "product_id", "order_id")
+    costed = hot.join(sold, products.select("product_id", "category", "cost"), "product_id", "order_item_id")
+    margins = costed.withColumn("margin", F.expr("quantity * (unit_price - cost) * (1 - discount)"))
     return (
-        _sold(order_items)
-        .join(products.select("product_id", "category", "cost"), "product_id")
-        .selectExpr("order_id", "category", "quantity * (unit_price - cost) * (1 - discount) AS margin")
-        .join(countries, "order_id")
+        hot.join(margins, countries.select("order_id", "country"), "order_id", "order_item_id")
         .groupBy("country", "category")
         .agg(to_cents(F.sum("margin")).alias("gross_margin"))
     )
