@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from tests import brute_force
 from tests.helpers import assert_rows, input_rows, rows, write_shop
+from tillworks.distributed.tiles import co_occurrences
 from tillworks.plans import legacy
 
 LETTERS = "abcdeéж😀"
@@ -42,6 +43,24 @@ def test_very_long_names_are_compared_to_their_ends(spark, tmp_path):
     assert_rows(legacy.legacy_similar_names(spark, shop), [("oslo", names[0], names[1], 2, 1, 1)])
 
 
+def test_many_long_names_with_one_prefix_give_few_candidates(spark, tmp_path, monkeypatch):
+    numbers = [f"{number:010d}" for number in random.Random(1).sample(range(10**10), 80_000)]
+    sharing = defaultdict(set)
+    for number, (i, j) in itertools.product(numbers, itertools.combinations(range(10), 2)):
+        sharing[int(number[:i] + number[i + 1 : j] + number[j + 1 :])].add(number)
+    near = {pair for same in sharing.values() for pair in itertools.combinations(sorted(same), 2)}
+    expected = [pair for pair in near if brute_force.edit_distance(*pair) <= 2]
+
+    def counted(*arguments):
+        assert co_occurrences(*arguments).count() < len(numbers)
+        return co_occurrences(*arguments)
+
+    monkeypatch.setattr("tillworks.operators.identity.co_occurrences", counted)
+    people = [{"customer_name": f"imported customer account {number}", "home_city": "Oslo"} for number in numbers]
+    found = legacy.legacy_similar_names(spark, write_shop(tmp_path, legacy_customers=people))
+    assert_rows(found.selectExpr("right(name_a, 10)", "right(name_b, 10)"), expected)
+
+
 def test_identity_groups_are_the_chains_of_shared_details(spark, any_shop, many_partitions):
     def person(*values):
         return tuple((value or "").strip().lower() or None for value in values)

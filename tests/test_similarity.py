@@ -65,12 +65,14 @@ def test_frequent_sets_are_exact_with_oversized_orders(spark, any_shop, limit):
     assert_matches_sql(found, any_shop, sql_of("frequent_product_sets"))
 
 
-@pytest.mark.parametrize("limit", [None, 12])
-def test_sketches_find_nearly_all_strong_pairs_and_no_weak_one(spark, any_shop, limit):
+@pytest.mark.parametrize("wide", [1024, 12])
+def test_sketches_find_nearly_all_strong_pairs_and_no_weak_one(spark, any_shop, monkeypatch, wide):
+    monkeypatch.setattr(similarity, "_WIDE_BUYER", wide)
     truth = {(a, b): value for a, b, value in rows(run_sql(any_shop, sql_of("product_similarity")))}
     strong = {pair for pair, value in truth.items() if round(value, 9) >= 0.5}
     matrix = Views(spark, any_shop).matrix
-    found = rows(similarity.approximate_strong_pairs(matrix, bulk_limit=limit))
+    found = rows(similarity.approximate_strong_pairs(matrix))
     assert all((a, b) in strong and value == pytest.approx(truth[a, b]) for a, b, value in found)
     assert len(found) == len(set(found)) >= 0.95 * len(strong)
-    assert rows(similarity.approximate_strong_pairs(matrix.repartition(3), bulk_limit=limit)) == found
+    strangers = spark.range(-(10**15), 100_000 - 10**15).selectExpr("id", "id", "1L")
+    assert rows(similarity.approximate_strong_pairs(matrix.union(strangers).repartition(3))) == found

@@ -15,9 +15,6 @@ SHARED_MAILBOX = "noreply@"
 MAX_EDITS = 2
 
 _PERSON = ("name", "email", "city")
-_SHORT_NAME = 32
-_CHARACTER_CLASSES = 64
-_MODULUS = 2**61 - 1
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -25,34 +22,48 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _spelling_signatures(names: DataFrame) -> DataFrame:
-    """Every text that deleting up to two characters leaves; a position past the end deletes nothing."""
+def _forks(names: DataFrame) -> DataFrame:
+    """After how many characters each name parts from others of its city: ``first`` forwards, ``last`` backwards.
+
+    These are the branchings of a trie, whose nodes are named by running hashes. A name of any length has few of them.
+    """
+    steps = "transform(array_append(IF(backwards, reverse(chars), chars), ''), (char, depth) -> struct(depth, char))"
+    so_far = Window.partitionBy("id", "backwards").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    path = F.bit_xor(F.xxhash64("depth", "char")).over(so_far)
+    walks = materialize(
+        names.repartition(parallelism(names.sparkSession), "id")
+        .selectExpr("id", "city", "regexp_extract_all(name, '(?s).', 0) AS chars")
+        .selectExpr("*", "explode(array(false, true)) AS backwards")
+        .selectExpr("id", "xxhash64(city, backwards) AS root", "backwards", f"inline({steps})")
+        .select("id", "backwards", "depth", F.ascii("char").alias("code"), F.xxhash64("root", path).alias("node"))
+    )
+    branchings = walks.groupBy("node").agg((F.min("code") < F.max("code")).alias("branches")).where("branches")
     return (
-        names.selectExpr("*", "explode(sequence(1, size + 1)) AS i")
-        .selectExpr("id", "city", "size - i AS after", "left(name, i - 1) AS head", "substr(name, i + 1) AS rest")
-        .selectExpr("*", "explode(sequence(0, greatest(after, 0))) AS j")
-        .selectExpr("id", "xxhash64(city, concat(head, left(rest, j), substr(rest, j + 2))) AS signature")
+        lookup(walks, branchings, "node")
+        .groupBy("id")
+        .agg(
+            F.expr("collect_list(IF(backwards, NULL, depth)) AS first"),
+            F.expr("collect_list(IF(backwards, depth, NULL)) AS last"),
+        )
     )
 
 
-def _letter_count_signatures(names: DataFrame) -> DataFrame:
-    """The same for long names, but blind to order, which bounds the number of signatures at any length.
+def _signatures(names: DataFrame) -> DataFrame:
+    """What is left of a name without up to two characters at its forks; a place past the end deletes nothing.
 
-    The signature sums one hash per character, so deleting a character is a subtraction.
+    Of two edits between names, one lies where they first differ and one where they last do, or the two are adjacent.
     """
-    code = f"pmod(xxhash64(pmod(xxhash64(c), {_CHARACTER_CLASSES})), {_MODULUS})"
+    others = "array_union(transform(last, depth -> size - 1 - depth), array(one + 1, size))"
+    rest = "concat(left(name, i), substr(name, i + 2, j - i - 1), substr(name, j + 2))"
     return (
-        names.selectExpr("id", "city", f"transform(split(name, ''), c -> {code}) AS codes")
-        .selectExpr(
-            "id",
-            "city",
-            f"aggregate(codes, 0L, (so_far, code) -> (so_far + code) % {_MODULUS}) AS whole",
-            "array_union(codes, array(0L)) AS deletions",
-        )
-        .selectExpr("*", "explode(deletions) AS first")
-        .selectExpr("*", "explode(deletions) AS second")
-        .where("first <= second")
-        .selectExpr("id", f"xxhash64(city, pmod(whole - first - second, {_MODULUS})) AS signature")
+        names.join(_forks(names), "id")
+        .withColumn("size", F.length("name"))
+        .selectExpr("*", "explode(array_union(first, array(size))) AS one")
+        .selectExpr("id", "city", "name", "one", f"explode({others}) AS other")
+        .selectExpr("id", "city", "name", "least(one, other) AS i", "greatest(one, other) AS j")
+        .where("i >= 0")
+        .selectExpr("id", f"xxhash64(city, {rest}) AS signature")
+        .distinct()
     )
 
 
@@ -69,13 +80,9 @@ def similar_names(legacy: DataFrame) -> DataFrame:
         .groupBy("city", "name")
         .count()
     )
-    spread = names.repartition(parallelism(legacy.sparkSession), "id").withColumn("size", F.length("name"))
-    signatures = _spelling_signatures(spread.where(F.col("size") <= _SHORT_NAME + MAX_EDITS)).union(
-        _letter_count_signatures(spread.where(F.col("size") > _SHORT_NAME))
-    )
-    bucket = Window.partitionBy("signature")
-    shared = signatures.withColumn("shared", F.min("id").over(bucket) < F.max("id").over(bucket)).where("shared")
-    candidates = co_occurrences(materialize(shared.select("signature", "id").distinct()), "signature", "id")
+    signatures = materialize(_signatures(names))
+    shared = lookup(signatures, signatures.groupBy("signature").count().where("count > 1"), "signature", "left_semi")
+    candidates = co_occurrences(materialize(shared), "signature", "id")
 
     packed = names.select("id", F.struct("name", "city", "count"))
     return (

@@ -28,6 +28,9 @@ _SLACK = 1e-9
 # A sketched pair is checked exactly if its estimate reaches this share of the threshold.
 _SCREEN_SHARE = 0.6
 
+# In a sketch, buyers of more products than this count by a bound. It is fixed, since it is part of the screen.
+_WIDE_BUYER = 1024
+
 
 def purchase_matrix(lines: DataFrame) -> DataFrame:
     """Units bought per customer and product; returns are not subtracted, and an absent pair means 0."""
@@ -157,8 +160,8 @@ def top_similar_products(matrix: DataFrame, limit: int = 20, bulk_limit: int | N
     return nearest.select("product_id", "rank_no", "neighbour_id", "similarity", "common_buyers")
 
 
-def _reaches(threshold: float) -> Column:
-    return in_billionths("similarity") >= in_billionths(F.lit(threshold))
+def _reaches(threshold: float, similarity: Column | str = "similarity") -> Column:
+    return in_billionths(similarity) >= in_billionths(F.lit(threshold))
 
 
 def _without_minor_bulk(entries: DataFrame, bulk_buyers: DataFrame | None, threshold: float) -> DataFrame:
@@ -168,7 +171,7 @@ def _without_minor_bulk(entries: DataFrame, bulk_buyers: DataFrame | None, thres
     has an ordinary common buyer, or keeps its bulk entries on both sides.
     """
     if bulk_buyers is None:
-        return entries.withColumn("bulk_norm", F.lit(0.0))
+        return entries.selectExpr("*", "boolean(NULL) AS is_bulk", "0D AS bulk_norm")
     marked = entries.join(bulk_buyers.withColumn("is_bulk", F.lit(True)), "customer_id", "left")
     norms = marked.groupBy("product_id").agg(F.expr("sqrt(sum(IF(is_bulk, weight * weight, 0))) AS bulk_norm"))
     needed = f"is_bulk IS NULL OR bulk_norm >= {threshold - _SLACK}"
@@ -195,23 +198,8 @@ def _may_reach(threshold: float) -> Column:
     return F.expr("similarity + bulk_a * bulk_b") >= threshold - _SLACK
 
 
-def strong_pairs(matrix: DataFrame, threshold: float = STRONG, bulk_limit: int | None = None) -> DataFrame:
-    """All pairs whose similarity, to nine places, is at least ``threshold``. ``matrix`` is read several times."""
-    entries, bulk_buyers = _with_norms(matrix), oversized_groups(matrix, "customer_id", bulk_limit)
-    if bulk_buyers is None:
-        pairs = _all_pairs(entries)
-    else:
-        entries = materialize(entries)
-        thinned = _without_minor_bulk(entries, bulk_buyers, threshold).withColumn("chance", F.lit(1.0))
-        candidates = _estimates(thinned).where(_may_reach(threshold))
-        nothing_dropped = F.least("bulk_a", "bulk_b") >= threshold
-        completed = _given_pairs(candidates.where(~nothing_dropped).select(*PAIR), entries)
-        pairs = candidates.where(nothing_dropped).unionByName(completed, allowMissingColumns=True)
-    return pairs.where(_reaches(threshold)).select(*PAIR, "similarity")
-
-
 def approximate_strong_pairs(
-    matrix: DataFrame, threshold: float = STRONG, sketch_size: int = 32, seed: int = 42, bulk_limit: int | None = None
+    matrix: DataFrame, threshold: float = STRONG, sketch_size: int = 32, seed: int = 42
 ) -> DataFrame:
     """Nearly all pairs with a similarity of at least ``threshold``, and no others, with their exact similarity.
 
@@ -221,7 +209,7 @@ def approximate_strong_pairs(
     entries = materialize(_with_norms(materialize(matrix)))
     draw = F.xxhash64(F.lit(seed), "customer_id") / 2.0**64 + 0.5
     sketches = (
-        _without_minor_bulk(entries, oversized_groups(entries, "customer_id", bulk_limit), threshold)
+        _without_minor_bulk(entries, oversized_groups(entries, "customer_id", _WIDE_BUYER), threshold)
         .withColumn("chance", F.expr(f"least({sketch_size} * weight * weight, 1)"))
         .where(draw <= F.col("chance"))
     )
@@ -229,15 +217,65 @@ def approximate_strong_pairs(
     return _given_pairs(candidates, entries).where(_reaches(threshold)).select(*PAIR, "similarity")
 
 
+class _Links(NamedTuple):
+    """Rows ``(product_id, links)`` that add up to each product's links, and edges that connect the same products."""
+
+    counts: DataFrame
+    edges: DataFrame
+
+
+def _listed(pairs: DataFrame) -> _Links:
+    stored = materialize(pairs.select(*PAIR))
+    return _Links(both_directions(stored).selectExpr("product_id", "1L AS links"), stored)
+
+
+def _links_by_bulk_alone(bulk: DataFrame, threshold: float) -> _Links:
+    """The pairs that reach ``threshold`` through bulk buyers alone, counted and connected but never listed.
+
+    Products with the same weights for these buyers are alike here, so each such kind is paired as one weighted node.
+    """
+    prints = [F.bit_xor(F.xxhash64(F.lit(seed), "customer_id", "weight")) for seed in (1, 2)]
+    norm = F.max("bulk_norm").alias("bulk_norm")
+    members = materialize(bulk.groupBy("product_id").agg(F.array(prints).alias("kind"), norm))
+    figures = F.min("product_id").alias("head"), F.count("*").alias("size")
+    kinds = materialize(members.groupBy("kind").agg(*figures, norm))
+    heads = bulk.join(kinds.selectExpr("head AS product_id", "size"), "product_id")
+    between = (
+        _terms(materialize(heads), ["weight", "size"])
+        .groupBy(*PAIR, F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"))
+        .agg(F.expr("sum(a.weight * b.weight) AS similarity"))
+        .where(_reaches(threshold))
+    )
+    within = kinds.where(_reaches(threshold, F.col("bulk_norm") ** 2)).selectExpr("head", "size - 1 AS links")
+    ends = within.union(between.selectExpr("stack(2, product_a, size_b, product_b, size_a)"))
+    linked = ends.groupBy("head").agg(F.sum("links").alias("links")).join(kinds.select("kind", "head"), "head")
+    placed = materialize(lookup(members, linked, "kind").select("product_id", "head", "links"))
+    edges = materialize(connected_components(between.select(*PAIR).toDF("src", "dst")))
+    return _Links(placed.drop("head"), placed.drop("links").union(edges))
+
+
+def _strong_links(matrix: DataFrame, threshold: float, bulk_limit: int | None) -> _Links:
+    entries, bulk_buyers = _with_norms(matrix), oversized_groups(matrix, "customer_id", bulk_limit)
+    if bulk_buyers is None:
+        return _listed(_all_pairs(entries).where(_reaches(threshold)))
+    entries = materialize(entries)
+    thinned = _without_minor_bulk(entries, bulk_buyers, threshold)
+    ordinary = thinned.where("is_bulk IS NULL").withColumn("chance", F.lit(1.0))
+    candidates = materialize(_estimates(ordinary).where(_may_reach(threshold)).selectExpr(*PAIR, "similarity AS part"))
+    exact = _given_pairs(candidates, entries).join(candidates, list(PAIR))
+    others = _listed(exact.where(_reaches(threshold) & ~_reaches(threshold, F.expr("similarity - part"))))
+    return _Links(*map(DataFrame.union, others, _links_by_bulk_alone(thinned.where("is_bulk"), threshold)))
+
+
 def product_families(matrix: DataFrame, threshold: float = STRONG, bulk_limit: int | None = None) -> DataFrame:
     """Every sold product with its family, the products it reaches over strong similarities, named by the lowest id."""
     matrix = materialize(matrix)
-    links = materialize(strong_pairs(matrix, threshold, bulk_limit).select(*PAIR))
-    ends = both_directions(links).selectExpr("product_id", "1 AS links").union(matrix.selectExpr("product_id", "0"))
+    counts, edges = _strong_links(matrix, threshold, bulk_limit)
     members = (
-        ends.groupBy("product_id")
+        counts.union(matrix.selectExpr("product_id", "0"))
+        .groupBy("product_id")
         .agg(F.sum("links").alias("links"))
-        .join(connected_components(links.toDF("src", "dst")).toDF("product_id", "component"), "product_id", "left")
+        .join(connected_components(edges.toDF("src", "dst")).toDF("product_id", "component"), "product_id", "left")
         .withColumn("component", F.coalesce("component", "product_id"))
     )
     families = members.groupBy("component").agg(
