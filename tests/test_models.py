@@ -1,12 +1,14 @@
 """The learned models, measured on what they have not seen. The review texts written here are made up."""
 
+import itertools
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from tests.helpers import assert_rows, frame, records, rows, run_sql, write_shop
-from tillworks.models import clusters, repeat_purchase
+from tillworks.models import clusters, repeat_purchase, tastes
 from tillworks.plans import learning
 from tillworks.plans.views import Views
 from tillworks.plans.views_sql import LINES
@@ -73,6 +75,17 @@ def test_learned_recommendations_are_new_and_beat_the_best_sellers(spark, any_sh
     assert judged < 300 or hits > 1.3 * baseline
 
 
+@pytest.mark.parametrize("bulk_limit", [None, 12])
+def test_tastes_score_every_product_exactly(spark, bulk_limit):
+    owns = np.random.default_rng(2).random((60, 80)) < 0.15
+    history = frame(spark, "customer_id bigint, product_id bigint", np.argwhere(owns).tolist())
+    steps = owns / owns.sum(axis=1, keepdims=True)
+    scores = np.where(owns, 0, steps / (owns.sum(axis=0) + 5) @ (steps.T @ owns)).round(9)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10].tolist()
+    expected = [(row, rank, item, scores[row, item]) for row in range(60) for rank, item in enumerate(best[row], 1)]
+    assert_rows(tastes.recommend(tastes.fit(history, bulk_limit), history), expected)
+
+
 def test_repeat_purchases_are_predicted_for_held_out_customers(spark, medium_data):
     result = learning.repeat_purchase_model(spark, medium_data).toArrow().to_pandas()
     assert error_ratio(result, "bought_again", "probability") <= 0.9
@@ -142,6 +155,29 @@ def test_topics_separate_themes_and_their_ratings(spark, tmp_path):
     assert found == {tuple(theme): pytest.approx(1 + number // 2, abs=0.3) for number, theme in enumerate(themes)}
 
 
+@pytest.mark.parametrize(
+    ("words", "sizes"),
+    [(20, [600] * 4 + [400] * 4), (300, [1500] * 4 + [1000] * 4), (8, [3000] + [100] * 7)],
+    ids=["uneven", "2,400 words", "one dominant"],
+)
+def test_no_theme_and_no_review_is_lost(spark, tmp_path, words, sizes):
+    rng, endings = np.random.default_rng(1), ["".join(pair) for pair in itertools.product(ascii_lowercase, repeat=2)]
+    stems = ["ship", "cost", "size", "help", "wrap", "tint", "mend", "plug"]
+    written = [
+        (5 if number < 4 else 1, " ".join(stem + ending for ending in rng.choice(endings[:words], 8)))
+        for number, stem in enumerate(stems)
+        for _ in range(sizes[number])
+    ]
+    written += [(2, ""), (3, "it is the"), (4, "unparalleled")]
+    reviews = [{"review_id": key, "rating": stars, "review_text": text} for key, (stars, text) in enumerate(written)]
+    found = {
+        "".join({term[:4] for term in row["top_terms"] or []}): (row["num_reviews"], round(row["avg_rating"]))
+        for row in records(learning.review_topics(spark, write_shop(tmp_path, reviews=reviews)))
+    }
+    assert found == {"": (3, 3), **{stem: (sizes[n], 5 if n < 4 else 1) for n, stem in enumerate(stems)}}
+
+
 def test_words_that_never_share_a_review_make_no_topic(spark, tmp_path):
     reviews = [{"review_id": key, "review_text": "word" + "abcdefgh"[key % 8]} for key in range(160)]
-    assert rows(learning.review_topics(spark, write_shop(tmp_path, reviews=reviews))) == []
+    report = learning.review_topics(spark, write_shop(tmp_path, reviews=reviews))
+    assert rows(report) == [(None, None, None, 160, 1.0, None)]

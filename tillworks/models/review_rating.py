@@ -1,7 +1,7 @@
 """Predicting a review's rating from its text, by ridge regression on its words and word pairs."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, Normalizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,11 @@ def examples(reviews: DataFrame) -> DataFrame:
     )
 
 
-def fit(labelled: DataFrame, vocabulary_size: int = 2**16, ridge: float = 1.0) -> PipelineModel:
-    """Learn from the validly rated examples that are not held out; a constant if there is nothing to learn."""
+def fit(labelled: DataFrame, width: int = 2**17, ridge: float = 1.0) -> PipelineModel:
+    """Learn from the validly rated examples that are not held out; a constant if there is nothing to learn.
+
+    Every term counts: the terms are hashed to ``width`` weights, so the model's size does not grow with their number.
+    """
     training = labelled.where(~F.col("held_out") & F.col("rating").between(LOWEST, HIGHEST))
     count, mean, spread, longest = training.select(
         F.count("*"), F.avg("rating"), F.stddev_pop("rating"), F.max(F.size("terms"))
@@ -33,7 +36,7 @@ def fit(labelled: DataFrame, vocabulary_size: int = 2**16, ridge: float = 1.0) -
         constant = mean or (LOWEST + HIGHEST) / 2
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant}D AS prediction FROM __THIS__")])
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="present", vocabSize=vocabulary_size, binary=True),
+        HashingTF(inputCol="terms", outputCol="present", numFeatures=width, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
         LinearRegression(
             labelCol="rating", regParam=ridge / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4

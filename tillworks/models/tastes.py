@@ -1,8 +1,7 @@
-"""A recommender that learns how much having bought one product raises the chance of buying another.
+"""A recommender that learns what the buyers of one product go on to buy (Cooper et al., WWW 2014).
 
-The model has a base rate per product, and for each product's nearest neighbours an uplift: by how much the share of its
-buyers who also buy the neighbour exceeds the neighbour's base rate. A customer's score for a product is its base rate
-plus the uplifts from their own purchases. Knowing nothing about a customer, it lists the best sellers.
+A customer's score for a product is the chance of ending there after three steps: to one of their own products, to one
+of its buyers, and to one of that buyer's products. Every pair of products counts, and the best scores are exact.
 """
 
 from typing import NamedTuple
@@ -12,50 +11,57 @@ from pyspark.sql import functions as F
 
 from tillworks.distributed.joins import lookup
 from tillworks.distributed.ranking import top_per_group
+from tillworks.distributed.tiles import co_occurrences, oversized_groups
 from tillworks.functions.numeric import in_billionths
 from tillworks.operators.recommend import best_sellers, first_unowned
-from tillworks.operators.similarity import top_similar_products
+from tillworks.operators.similarity import SimilarityModel
+from tillworks.sources.scratch import materialize
 
 
 class TasteModel(NamedTuple):
-    """Two tables: ``(product_id, buyers, place, base_rate)`` and ``(product_id, neighbour_id, uplift)``."""
-
-    base_rates: DataFrame
-    uplifts: DataFrame
-
-
-def fit(history: DataFrame, neighbours: int = 20, prior_buyers: int = 5) -> TasteModel:
-    """Learn from a stored purchase matrix. ``prior_buyers`` shrinks the uplifts of rarely bought products towards 0."""
-    customers = history.select(F.count_distinct("customer_id")).scalar()
-    base_rates = best_sellers(history).withColumn("base_rate", F.col("buyers") / customers)
-    uplift = (F.col("common_buyers") - F.col("buyers") * F.col("base_rate")) / (F.col("buyers") + prior_buyers)
-    uplifts = (
-        top_similar_products(history.withColumn("units", F.lit(1)), neighbours)
-        .join(base_rates.select("product_id", "buyers"), "product_id")
-        .join(base_rates.selectExpr("product_id AS neighbour_id", "base_rate"), "neighbour_id")
-        .select("product_id", "neighbour_id", uplift.alias("uplift"))
+    """``sellers`` has each product's ``buyers`` and ``place``. The other two are those of a ``SimilarityModel``, in
+    which a common buyer adds one over their number of products."""
+
+    sellers: DataFrame
+    pairs: DataFrame
+    bulk_weights: DataFrame
+
+
+def _with_breadth(history: DataFrame) -> DataFrame:
+    return lookup(history, history.groupBy("customer_id").agg(F.count("*").alias("breadth")), "customer_id")
+
+
+def fit(history: DataFrame, bulk_limit: int | None = None) -> TasteModel:
+    """Learn from a stored purchase matrix. Buyers of nearly everything are kept as lists instead of as their pairs."""
+    sellers, bulk_buyers = best_sellers(history), oversized_groups(history, "customer_id", bulk_limit)
+    bulk_buyers = history.select("customer_id").limit(0) if bulk_buyers is None else bulk_buyers
+    entries = materialize(_with_breadth(history))
+    pairs = (
+        co_occurrences(entries.join(bulk_buyers, "customer_id", "left_anti"), "customer_id", "product_id", ["breadth"])
+        .groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
+        .agg(F.expr("sum(1 / a.breadth) AS similarity"))
     )
-    return TasteModel(base_rates, uplifts.where("uplift > 0"))
+    bulk = entries.join(bulk_buyers, "customer_id", "left_semi").join(sellers, "product_id")
+    weights = bulk.selectExpr("customer_id AS buyer_id", "product_id", "1 / sqrt(breadth) AS weight", "buyers")
+    return TasteModel(sellers, pairs, weights)
 
 
-def recommend(model: TasteModel, history: DataFrame, limit: int = 10) -> DataFrame:
-    """Each customer's ``limit`` best unbought products under the model.
+def recommend(model: TasteModel, history: DataFrame, limit: int = 10, prior_buyers: int = 5) -> DataFrame:
+    """Each customer's ``limit`` best unbought products; best sellers that no walk reaches fill a short list.
 
-    A product without uplift scores its base rate, so besides the neighbours only the best unbought sellers can win.
-    The uplifts of a long history overlap, so their sum is divided by the square root of its length.
+    ``prior_buyers`` weakens the steps through rarely bought products, whose few buyers say little.
     """
     key = ["customer_id", "product_id"]
-    votes = history.join(model.uplifts, "product_id").selectExpr("customer_id", "neighbour_id AS product_id", "uplift")
-    popular = first_unowned(history, model.base_rates, limit).selectExpr(*key, "0D")
-    scores = (
-        votes.union(popular)
-        .union(history.selectExpr(*key, "double('-inf')"))
-        .groupBy(*key)
-        .agg(F.sum("uplift").alias("uplift"))
-        .where("uplift >= 0")
-        .transform(lookup, history.groupBy("customer_id").count(), "customer_id")
-        .join(model.base_rates, "product_id")
-        .select(*key, (in_billionths(F.expr("base_rate + uplift / sqrt(count)")) / 1e9).alias("score"), "place")
+    first_steps = (
+        _with_breadth(history)
+        .join(model.sellers, "product_id")
+        .selectExpr("customer_id AS row", "product_id", f"1 / breadth / (buyers + {prior_buyers}) AS units")
     )
-    best = top_per_group(scores, ["customer_id"], [F.desc("score"), "place"], limit)
-    return best.select("customer_id", "rank_no", "product_id", "score")
+    links = SimilarityModel(model.pairs, None if model.bulk_weights.isEmpty() else model.bulk_weights)
+    reached = materialize(links.best_additions(materialize(first_steps), limit).toDF(*key, "score", "rank_no"))
+
+    short = history.join(reached.where(F.col("rank_no") == limit), "customer_id", "left_anti")
+    popular = first_unowned(short, model.sellers, limit).join(reached, key, "left_anti")
+    offers = reached.union(popular.select(*key, F.lit(0.0), F.col("rank_no") + limit)).toDF(*key, "score", "turn")
+    best = top_per_group(offers, ["customer_id"], ["turn"], limit)
+    return best.select("customer_id", "rank_no", "product_id", (in_billionths("score") / 1e9).alias("score"))

@@ -1,92 +1,59 @@
 """The themes of written reviews, by the anchor-word topic model of Arora et al. (ICML 2013).
 
-One pass over the reviews counts how often each word comes with each of the most common ones. In that table, whose size
-is fixed by the vocabulary, every theme has an anchor, a word that belongs to it alone, and every other word is a blend
-of anchors. Unlike sampled or variational LDA this needs no iterations over the data and has no random start.
+Every word gets a profile of the company it keeps, with that company hashed to a fixed width. Each theme has an anchor,
+a word that belongs to it alone, and every other word is a blend of themes. The profiles of all words stay in a table;
+only a few vectors per theme are ever collected, and the reviews are not iterated over.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import with_group_figures
+from tillworks.distributed.joins import HotKeys, with_group_figures
+from tillworks.distributed.ranking import top_per_group
 from tillworks.functions.numeric import ratio
 from tillworks.functions.text import words
 from tillworks.operators.cleaning import reviews_with_text
 from tillworks.sources.scratch import materialize
 
-_REVIEWS_PER_CHUNK = 1024
+WIDTH = 2048
 
+_WORDS_AT_ONCE = 512
 
-class TopicModel(NamedTuple):
-    """``blends[w, t]`` is how much of ``vocabulary[w]`` belongs to topic ``t``; ``usage[w]`` counts its reviews."""
-
-    vocabulary: list[str]
-    usage: np.ndarray
-    blends: np.ndarray
-
-    def top_terms(self, count: int) -> list[list[str]]:
-        weights = (self.blends * self.usage[:, None]).T
-        return [[self.vocabulary[w] for w in np.argsort(-topic, kind="stable")[:count]] for topic in weights]
+# Tasks then carry this module's code with them and run on executors that do not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def documents(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every written review as its distinct ``words``, with its rating and its product's category, if that is known."""
-    categorized = reviews_with_text(reviews).join(products.select("product_id", "category"), "product_id", "left")
-    return categorized.select("review_id", "category", "rating", F.array_distinct(words("review_text")).alias("words"))
-
-
-def _telling_words(texts: DataFrame, size: int, min_reviews: int, max_share: float) -> dict[str, int]:
-    """The ``size`` most used words, without stop words, stock phrases that many reviews share, and stray words."""
-    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = usage.where(
-        (F.length("word") > 2)
-        & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-        & F.col("count").between(min_reviews, texts.select(F.count("*") * max_share).scalar())
+    """Every written review with its rating, its product's category, and its distinct ``words`` but for stop words."""
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    telling = F.filter(F.array_except(words("review_text"), stop_words), lambda word: F.length(word) > 2)
+    written = reviews_with_text(reviews)
+    categories = products.select("product_id", "category")
+    categorized = HotKeys(written, "product_id").join(written, categories, "product_id", "review_id", "left")
+    return categorized.select("review_id", "category", "rating", telling.alias("words"))
+
+
+def _profiles(texts: DataFrame) -> DataFrame:
+    """Per word its ``usage`` in reviews, its own ``slot``, and how often its reviews have a word of each slot."""
+    slots = f"transform(words, word -> pmod(xxhash64(word), {WIDTH}))"
+    return (
+        texts.selectExpr(f"array_append({slots}, NULL) AS slots", "explode(words) AS word")
+        .selectExpr("word", "explode(slots) AS other")
+        .groupBy("word", "other")
+        .count()
+        .groupBy("word", F.pmod(F.xxhash64("word"), F.lit(WIDTH)).alias("slot"))
+        .agg(
+            F.expr("max(IF(other IS NULL, count, 0)) AS usage"),
+            F.expr("collect_list(IF(other IS NULL, NULL, struct(other, count))) AS company"),
+        )
     )
-    return dict(telling.orderBy(F.desc("count"), "word").limit(size).collect())
-
-
-def _company(texts: DataFrame, vocabulary: list[str], contexts: int) -> np.ndarray:
-    """In how many reviews each word comes with each of the first ``contexts`` words, not counting itself."""
-    places, contexts = {word: place for place, word in enumerate(vocabulary)}, min(contexts, len(vocabulary))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((len(places), contexts), np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _REVIEWS_PER_CHUNK):
-                reviews = batch["words"].slice(start, _REVIEWS_PER_CHUNK).to_pylist()
-                present = np.zeros((len(reviews), len(places)), np.float32)
-                for row, review in zip(present, reviews):
-                    row[[places[word] for word in review if word in places]] = 1
-                together += (present.T @ present[:, :contexts]).astype(np.int64)
-        cells = np.flatnonzero(together)
-        yield pa.record_batch({"cell": cells, "reviews": together.flat[cells]})
-
-    summed = texts.select("words").mapInArrow(count, "cell bigint, reviews bigint").groupBy("cell").sum("reviews")
-    cells, reviews = summed.toArrow().columns
-    company = np.zeros((len(vocabulary), contexts))
-    company.flat[cells.to_numpy()] = reviews.to_numpy()
-    np.fill_diagonal(company, 0)
-    return company
-
-
-def _anchors(profiles: np.ndarray, topics: int) -> list[int]:
-    """Up to ``topics`` rows, each the one that those before it explain least."""
-    remainder, chosen = profiles.copy(), []
-    for _ in range(topics):
-        lengths = np.linalg.norm(remainder, axis=1)
-        if lengths.max() < 1e-9:
-            break
-        chosen.append(int(lengths.argmax()))
-        direction = remainder[chosen[-1]] / lengths.max()
-        remainder -= np.outer(remainder @ direction, direction)
-    return chosen
 
 
 def _shares(rows: np.ndarray) -> np.ndarray:
@@ -102,57 +69,133 @@ def _blend(profiles: np.ndarray, corners: np.ndarray, steps: int = 200) -> np.nd
     return _shares(blends)
 
 
-def fit(
-    texts: DataFrame,
-    topics: int = 8,
-    vocabulary_size: int = 2000,
-    contexts: int = 500,
-    min_reviews: int = 10,
-    max_share: float = 0.2,
-) -> TopicModel:
-    """Learn up to ``topics`` themes; none if no two telling words share a review. ``texts`` is read several times."""
-    used = _telling_words(texts, vocabulary_size, min_reviews, max_share)
-    vocabulary, usage = list(used), np.array(list(used.values()))
-    if not vocabulary:
-        return TopicModel(vocabulary, usage, np.zeros((0, 0)))
-    company = _company(texts, vocabulary, contexts)
-    profiles = _shares(company)
-    # A rare word looks extreme by chance, so anchors are sought among the common ones, and each theme is then
-    # re-estimated from all its words, which evens out its anchor's own noise.
-    blends = _blend(profiles, profiles[_anchors(profiles[: 10 * topics], topics)])
-    return TopicModel(vocabulary, usage, _blend(profiles, _shares((blends**4).T @ company)))
-
-
-def report(model: TopicModel, texts: DataFrame, terms: int = 8) -> DataFrame:
+class _Vocabulary:
+    """Computations over the profiles of all words, a few hundred at a time in each task.
+
+    Their functions get the profiles, each summing to 1, and each word's mass: the reviews that repeat it.
+    """
+
+    def __init__(self, texts: DataFrame, stock_share: float):
+        self._profiles = materialize(_profiles(texts))
+        reviews, slot_usage = texts.count(), np.zeros(WIDTH)
+        for slot, usage in self._profiles.groupBy("slot").sum("usage").collect():
+            slot_usage[slot] = usage
+
+        def weight(usage: np.ndarray) -> np.ndarray:
+            return 1 / (1 + (usage / reviews / stock_share) ** 6)
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+            for batch in batches:
+                for some in (batch.slice(start, _WORDS_AT_ONCE) for start in range(0, len(batch), _WORDS_AT_ONCE)):
+                    usage, own = some["usage"].to_numpy(), (np.arange(len(some)), some["slot"].to_numpy())
+                    slots, counts = (part.to_numpy() for part in some["company"].flatten().flatten())
+                    company = np.zeros((len(some), WIDTH))
+                    company[some["company"].value_parent_indices().to_numpy(), slots] = counts
+                    # A word is in all its own reviews. Count it as often as its companions' reviews have it instead.
+                    company[own] -= usage
+                    company[own] += usage * (_shares(company) * company / np.maximum(slot_usage, 1)).sum(axis=1)
+                    described = some.select(["word", "usage"]).append_column("weight", pa.array(weight(usage)))
+                    yield described, _shares(company * weight(slot_usage)), ((usage - 1) * weight(usage))[:, None]
+
+        self._unpack = unpack
+
+    def each(self, compute: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """``(word, usage, weight, vector)``, with the row of ``compute`` for each word."""
+        unpack = self._unpack
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for described, profiles, _ in unpack(batches):
+                yield described.append_column("vector", pa.array(list(compute(profiles)), pa.list_(pa.float64())))
+
+        schema = "word string, usage bigint, weight double, vector array<double>"
+        return materialize(self._profiles.mapInArrow(apply, schema))
+
+    def weighted_sums(self, count: int, weigh: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """``count`` sums of all profiles, each weighted by the word's mass and one column of ``weigh``."""
+        unpack = self._unpack
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.ravel(sum((weigh(profiles) * mass).T @ profiles for _, profiles, mass in unpack(batches)))
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "value": sums[sums != 0].astype(float)})
+
+        partial = self._profiles.mapInArrow(add_up, "cell bigint, value double")
+        cells, values = (column.to_numpy() for column in partial.groupBy("cell").sum("value").toArrow().columns)
+        return np.bincount(cells, values, count * WIDTH).reshape(count, WIDTH).astype(float)
+
+
+def _main_directions(vocabulary: _Vocabulary, count: int) -> np.ndarray:
+    """The directions in which profiles vary most, by subspace iteration. Outside them a profile is mostly chance."""
+    basis = np.random.default_rng(0).normal(size=(2 * count, WIDTH))
+    for _ in range(3):
+        spanned = vocabulary.weighted_sums(len(basis), lambda profiles, basis=basis: profiles @ basis.T)
+        _, strengths, basis = np.linalg.svd(spanned, full_matrices=False)
+    return basis[:count] * (strengths[:count, None] > 1e-9)
+
+
+def _anchors(points: DataFrame, topics: int) -> list[np.ndarray]:
+    """The vectors of up to ``topics`` words, each that with the most mass that those before it leave unexplained."""
+    chosen, directions = [], []
+    unexplained = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x * x)
+    for _ in range(topics):
+        scored = points.withColumn("score", F.round((F.col("usage") - 1) * F.col("weight") * unexplained, 9))
+        best = scored.where("score > 0").orderBy(F.desc("score"), "word").first()
+        if best is None:
+            break
+        chosen.append(np.array(best.vector))
+        rest = chosen[-1] - sum(chosen[-1] @ direction * direction for direction in directions)
+        directions.append(rest / np.linalg.norm(rest))
+        terms = F.zip_with("vector", F.lit(directions[-1]), lambda x, y: x * y)
+        unexplained -= F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term) ** 2
+    return chosen
+
+
+def fit(texts: DataFrame, topics: int = 8, stock_share: float = 0.15) -> DataFrame:
+    """``(word, usage, weight, blend)`` for every word, with its shares of up to ``topics`` themes in ``blend``.
+
+    No word is left out. One that far more than ``stock_share`` of the reviews use, as stock phrases are, weighs little.
+    There are no themes if no repeated word shares a review with another. ``texts`` is read twice.
+    """
+    vocabulary = _Vocabulary(texts, stock_share)
+    basis = _main_directions(vocabulary, 2 * topics)
+    anchors = np.reshape(_anchors(vocabulary.each(lambda profiles: profiles @ basis.T), topics), (-1, len(basis)))
+    themes = _shares(np.maximum(anchors @ basis, 0))
+    # Each theme is estimated again from all its words, which evens out its anchor's own noise.
+    for _ in range(2):
+        themes = _shares(vocabulary.weighted_sums(len(themes), lambda rows, themes=themes: _blend(rows, themes) ** 4))
+    return vocabulary.each(lambda profiles: _blend(profiles, themes)).withColumnRenamed("vector", "blend")
+
+
+def report(model: DataFrame, texts: DataFrame, terms: int = 8) -> DataFrame:
     """Per category and topic: its leading words, the reviews that are mostly about it, its share, and its mean rating.
 
-    A review is the mean of its words' blends, and counts that much towards each topic's share and rating. A review
-    without a telling word has no topic.
+    A review is the weighted mean of its words' blends, and counts that much towards each topic's share and rating.
+    Reviews without a word of any theme are in the row whose topic is null.
     """
-    # One row per word of the vocabulary, whose size ``fit`` has bounded.
-    known = pa.table({"word": model.vocabulary, "blend": model.blends.tolist()})
-    blends = texts.sparkSession.createDataFrame(known, "word string, blend array<double>").where("array_max(blend) > 0")
-    mix = F.array([F.avg(F.col("blend")[topic]) for topic in range(model.blends.shape[1])]).cast("array<double>")
+    known = model.where("array_max(blend) > 0")
+    parts = known.selectExpr("word", "usage * weight AS mass", "posexplode(blend) AS (topic, part)")
+    leading = (
+        top_per_group(parts, ["topic"], [F.round(F.expr("mass * part"), 9).desc(), "word"], terms)
+        .groupBy("topic")
+        .agg(F.expr("sort_array(collect_list(struct(rank_no, word))).word AS top_terms"))
+    )
+
+    uses = texts.select("review_id", F.explode("words").alias("word"))
+    topics = model.select(F.max(F.size("blend"))).first()[0] or 0
+    mix = F.array([F.expr(f"sum(weight * blend[{topic}]) / sum(weight)") for topic in range(topics)])
+    blended = HotKeys(uses, "word").join(uses, known, "word", "review_id")
     themes = materialize(
-        texts.select("review_id", "category", "rating", F.explode("words").alias("word"))
-        .join(F.broadcast(blends), "word")
-        .groupBy("review_id", "category", "rating")
-        .agg(mix.alias("mix"))
+        texts.join(blended.groupBy("review_id").agg(mix.cast("array<double>").alias("mix")), "review_id", "left")
         .selectExpr("*", "array_position(mix, array_max(mix)) - 1 AS main")
-        .selectExpr("category", "rating", "main", "posexplode(mix) AS (topic, weight)")
+        .selectExpr("category", "rating", "main", "posexplode_outer(mix) AS (topic, weight)")
+        .fillna({"weight": 1.0})
         .groupBy("category", "topic")
         .agg(
-            F.expr("count_if(topic = main) AS num_reviews"),
+            F.expr("count_if(topic <=> main) AS num_reviews"),
             F.sum("weight").alias("weight"),
             F.expr("try_divide(sum(weight * rating), sum(IF(rating IS NULL, 0, weight))) AS avg_rating"),
         )
     )
     totals = themes.groupBy("category").agg(F.sum("weight").alias("category_weight"))
-    return with_group_figures(themes, totals, ["category"]).select(
-        "category",
-        "topic",
-        F.get(F.lit(model.top_terms(terms)).cast("array<array<string>>"), "topic").alias("top_terms"),
-        "num_reviews",
-        ratio("weight", "category_weight").alias("share"),
-        "avg_rating",
-    )
+    share = ratio("weight", "category_weight").alias("share")
+    described = with_group_figures(themes, totals, ["category"]).join(leading, "topic", "left")
+    return described.select("category", "topic", "top_terms", "num_reviews", share, "avg_rating")

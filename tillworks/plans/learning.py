@@ -1,10 +1,12 @@
 """Jobs that learn a model from the shop's data and apply it."""
 
+import datetime
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.distributed.concurrency import run_concurrently
+from tillworks.distributed.concurrency import map_concurrently
 from tillworks.functions.money import as_doubles
 from tillworks.models import clusters, repeat_purchase, review_rating, tastes, topics
 from tillworks.operators.recommend import HISTORY_ENDS
@@ -31,24 +33,31 @@ def rfm_customer_clusters(spark: SparkSession, source: Source) -> DataFrame:
     return clusters.cluster_buyers(as_doubles(segments, "monetary"))
 
 
-def learned_recommendations(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Learn and save tastes from the purchases before October 2024, and recommend ten new products to each buyer."""
+def learned_recommendations(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    cutoff: datetime.date = HISTORY_ENDS,
+    top_n: int = 10,
+) -> DataFrame:
+    """Learn and save tastes from the purchases before a cutoff, and recommend new products to each buyer."""
     outputs = Outputs(spark, output_dir)
-    earlier = Views(spark, source).lines.where(F.col("order_date") < HISTORY_ENDS.isoformat())
-    history = materialize(purchase_matrix(earlier))
-    fitted = tastes.fit(history)
-    reloaded = run_concurrently(
-        spark,
-        lambda: outputs.publish("taste_model/base_rates", fitted.base_rates),
-        lambda: outputs.publish("taste_model/uplifts", fitted.uplifts),
-    )
-    return tastes.recommend(tastes.TasteModel(*reloaded), history)
-
-
-def repeat_purchase_model(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Learn and save how likely a buyer is to order again in the last quarter of 2024, and score all buyers."""
+    history = materialize(purchase_matrix(Views(spark, source).lines.where(F.col("order_date") < cutoff.isoformat())))
+    fitted = tastes.fit(history)._asdict()
+    reloaded = map_concurrently(spark, lambda name: outputs.publish(f"taste_model/{name}", fitted[name]), fitted)
+    return tastes.recommend(tastes.TasteModel(*reloaded), history, top_n)
+
+
+def repeat_purchase_model(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    cutoff: datetime.date = repeat_purchase.CUTOFF,
+    horizon: int = repeat_purchase.HORIZON_MONTHS,
+) -> DataFrame:
+    """Learn and save how likely a buyer is to order again in the months after a cutoff, and score all buyers."""
     shop = Views(spark, source)
-    examples = materialize(repeat_purchase.examples(shop.sales, shop.reviews, shop.sessions))
+    examples = materialize(repeat_purchase.examples(shop.sales, shop.reviews, shop.sessions, cutoff, horizon))
     model = _save_and_reload(Outputs(spark, output_dir), "repeat_purchase_model", repeat_purchase.fit(examples))
     return repeat_purchase.score(model, examples)
 
