@@ -3,6 +3,8 @@
 import importlib
 import importlib.util
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -113,3 +115,20 @@ def assert_matches_sql(result, data_dir, sql):
     for got, want in zip(actual.schema, expected.schema):
         assert got.type == want.type or pa.types.is_list(got.type), f"{got.name} is {got.type}, not {want.type}"
     assert_rows(actual, rows(expected))
+
+
+@contextmanager
+def task_loads(spark):
+    """A list that, after the block, has for each of its tasks the rows read from files and from shuffles."""
+    context, group, loads = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield loads
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = engine.statusStore().taskList(stage, 0, 10_000)
+        for metrics in (tasks.apply(place).taskMetrics().get() for place in range(tasks.size())):
+            loads.append((metrics.inputMetrics().recordsRead(), metrics.shuffleReadMetrics().recordsRead()))

@@ -8,14 +8,21 @@ from tests.helpers import assert_matches_sql, records, rows, run_sql, sql_of
 from tillworks import cli
 from tillworks.plans import batch, reports, summary
 from tillworks.plans.registry import JOBS
+from tillworks.plans.views import Parameters, Views
+from tillworks.sources.exports import shop_from_exports
 from tillworks.sources.schemas import DATABASE_TABLES
 from tillworks.sources.shop import MissingInputError, Shop
 from tillworks.sources.tables import Outputs
 
 
-def written_files(spark, output_dir, name, suffix):
-    (folder,) = Outputs(spark, output_dir).table(name).folders()
-    return sorted(Path(folder).glob(f"*.{suffix}"))
+def written_files(output_dir, name):
+    return sorted(Path(output_dir, name).glob("part-*"))
+
+
+def plain_row_count(spark, output_dir, name):
+    name = f"{reports.EXPORT_FOLDER}/{name}" if name in reports.EXPORTS else name
+    reader = spark.read.format(written_files(output_dir, name)[0].suffix[1:])
+    return reader.options(header=True, multiLine=True, escape='"').load(f"{output_dir}/{name}").count()
 
 
 def stop(*_):
@@ -24,12 +31,14 @@ def stop(*_):
 
 def test_a_failing_report_is_recorded_and_the_others_are_exported_in_order(spark, small_data, tmp_path):
     frames = {name: Shop.from_parquet(spark, small_data).table(name).drop("cost") for name in DATABASE_TABLES}
+    Outputs(spark, tmp_path).publish("sql_query_results/query_10", spark.range(1), "csv")
     *written, failed = rows(reports.sql_report_export(spark, Shop.from_frames(frames), tmp_path))
     assert written == rows(run_sql(small_data, sql_of("sql_report_export")))[:9]
     assert failed[:2] == ("query_10", None) and "cost" in failed[2]
+    assert not written_files(tmp_path, "sql_query_results/query_10")
 
     exported = []
-    for file in written_files(spark, tmp_path, "sql_query_results/query_08", "csv"):
+    for file in written_files(tmp_path, "sql_query_results/query_08"):
         with file.open(newline="") as text:
             exported += [(row["category"], int(row["rank_in_category"])) for row in csv.DictReader(text)]
     assert exported == sorted(exported) and len(exported) == written[7][1]
@@ -38,19 +47,21 @@ def test_a_failing_report_is_recorded_and_the_others_are_exported_in_order(spark
 def test_a_stopped_run_goes_on_behind_its_finished_phases_and_a_new_run_replaces_all(spark, small_data, tmp_path):
     outputs = Outputs(spark, tmp_path)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(batch.similarity, "product_similarity", stop)
+        patch.setattr(batch.products.similarity, "product_similarity", stop)
         patch.setattr(reports.reports, "top_customers", stop)
         batch.full_analytics_run(spark, small_data, tmp_path)
-    finished = {name: outputs.table(name).folders() for name in ("clean_customers", "sql_query_results/query_01")}
+    finished = {name: written_files(tmp_path, name) for name in ("clean_customers", "sql_query_results/query_01")}
 
     assert_matches_sql(batch.full_analytics_run(spark, small_data, tmp_path), small_data, sql_of("full_analytics_run"))
-    assert all(outputs.table(name).folders() == folders for name, folders in finished.items())
+    assert all(written_files(tmp_path, name) == files for name, files in finished.items())
     figures = summary.headline_figures(outputs.read(summary.DOCUMENT))
     assert_matches_sql(figures, small_data, sql_of("insight_summary_json"))
     first = {name: rows(outputs.read(name)) for name in (*batch.CLEANING_OUTPUTS, *batch.ANALYSIS_OUTPUTS)}
 
-    assert_matches_sql(batch.full_analytics_run(spark, small_data, tmp_path), small_data, sql_of("full_analytics_run"))
-    assert all(outputs.table(name).folders() != folders for name, folders in finished.items())
+    listed = batch.full_analytics_run(spark, small_data, tmp_path).toArrow()
+    assert_matches_sql(listed, small_data, sql_of("full_analytics_run"))
+    assert all(written_files(tmp_path, name) != files for name, files in finished.items())
+    assert all(plain_row_count(spark, tmp_path, name) == count for _, name, count in rows(listed))
     assert {name: rows(outputs.read(name)) for name in first} == first
 
     from_saved = summary.insight_summary_json(spark, small_data, saved_dir=tmp_path)
@@ -63,6 +74,22 @@ def test_a_run_is_resumed_only_on_the_same_inputs(spark, tmp_path, inputs, resum
     assert batch.RunJournal(Outputs(spark, tmp_path), inputs, resume).has("clean") == (resume and inputs == "same")
 
 
+def test_exports_resume_only_unchanged_and_frames_only_under_a_run_id(spark, tmp_path):
+    def resumes(source, run_id=None, **parameters):
+        inputs = batch._identify(spark, Views(spark, source, Parameters(**parameters)), run_id)
+        journal = batch.RunJournal(Outputs(spark, tmp_path / "out"), inputs, resume=True)
+        return journal.has("clean") or bool(journal.record("clean"))
+
+    files = [tmp_path / name for name in ("shop #1.db", "legacy.csv", "catalog.csv")]
+    for file in files:
+        file.touch()
+    exports, frames = shop_from_exports(spark, *files), Shop.from_frames({})
+    assert [resumes(exports), resumes(exports), resumes(exports, top_n=9)] == [False, True, False]
+    files[2].write_text("changed")
+    assert not resumes(exports, top_n=9)
+    assert [resumes(frames, run_id) for run_id in (None, None, "a", "a", "b")] == [False, False, False, True, False]
+
+
 def test_a_run_writes_nothing_if_an_input_is_missing(spark, tmp_path):
     with pytest.raises(MissingInputError, match="missing table customers"):
         batch.full_analytics_run(spark, str(tmp_path / "nowhere"), tmp_path / "out")
@@ -80,7 +107,7 @@ def test_the_analysis_starts_from_the_saved_cleaning_outputs(spark, small_data,
 
 def test_the_summary_is_one_json_document_with_every_column_of_the_answers(spark, odd_data, tmp_path):
     summary.insight_summary_json(spark, odd_data, tmp_path)
-    (file,) = written_files(spark, tmp_path, summary.DOCUMENT, "json")
+    (file,) = written_files(tmp_path, summary.DOCUMENT)
     document = json.loads(file.read_text())
     assert list(document) == [f"q{number}" for number in range(1, 9)]
     assert document["q7"]["top_stockout_risk"] == records(JOBS["top_stockout_risk"](spark, odd_data))

@@ -186,3 +186,21 @@ def test_jobs_run_on_a_sqlite_file_and_csv_feeds(spark, small_data, database, tm
         shop.require(["legacy_customers"])
     with pytest.raises(MissingInputError, match="legacy_customers.EMAIL_ADDR"):
         read_csv_feed(spark, tmp_path / "catalog.csv", "legacy_customers")
+
+
+@pytest.mark.parametrize("name", ["plain", '"two\nlines"'], ids=["splittable", "line breaks"])
+def test_a_large_feed_is_read_in_several_tasks_and_malformed_records_are_quarantined(spark, tmp_path, name):
+    sound = [f"{sku},{name},Toys,9.5,2.00,7" for sku in range(30_000)]
+    malformed = ["3,x,y,z,9.5,2.00,7", "4,short"]
+    file = tmp_path / "catalog.csv"
+    file.write_text("\n".join([",".join(CATALOG_HEADERS), *sound, *malformed, "-1,,NA,1.5,ask,", ""]))
+
+    typed = read_csv_feed(spark, file, "supplier_catalog").records
+    assert len(typed.inputFiles()) > 1
+    assert_rows(typed.where("sku < 0"), [(-1, None, None, 1.5, None, None, 1)])
+    kinds = typed.where("sku >= 0").groupBy(typed.columns[1:]).count()
+    assert_rows(kinds, [(name.strip('"'), "Toys", 9.5, Decimal("2.00"), 7, 0, 30_000)])
+
+    assert shop_from_exports(spark, file, file, file, quarantine_dir=tmp_path).catalog.count() == 30_001
+    set_aside = rows(Outputs(spark, tmp_path).read("supplier_catalog_quarantine"))
+    assert [(reason, text.strip()) for reason, text in set_aside] == [("not 6 fields", text) for text in malformed]

@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, rows
+from tests.helpers import assert_rows, rows, task_loads
 from tillworks.distributed.joins import lookup
+from tillworks.distributed.key_ranges import near_keys_of
 from tillworks.distributed.ranking import running_totals, top_per_group
 from tillworks.distributed.tiles import co_occurrences
 from tillworks.operators import activity, cleaning, finance, inventory, lines, quality, reports, similarity
 from tillworks.plans.registry import JOBS
 from tillworks.session import RECOMMENDED_SETTINGS
 from tillworks.sources.shop import Shop
+from tillworks.sources.tables import Outputs
 from tillworks.streaming.combine import combine_locally
 
 ROWS = 60_000
@@ -74,7 +77,6 @@ def completed(shop):
 
 
 JOINS_ON_A_HOT_KEY = {
-    "category revenue": ("product_id", lambda shop: reports.category_revenue(shop.order_items, shop.products)),
     "demand": ("order_id", lambda shop: inventory.monthly_demand(completed(shop))),
     "cube": ("product_id", lambda shop: finance.revenue_margin_cube(completed(shop), shop.customers, shop.products)),
     "validation": ("order_id", lambda shop: quality.check_order_items(shop.order_items, shop.orders, shop.products)),
@@ -93,6 +95,47 @@ def test_a_hot_key_is_split_over_several_tasks(cluster, operator):
     assert "skew=true" in executed_plan(build(skewed_shop(cluster, hot)))
 
 
+@pytest.fixture(scope="module")
+def copies(cluster, tmp_path_factory):
+    """A stored shop in which a third of the lines are exact copies of one, whose order has changed."""
+    folder, shop = tmp_path_factory.mktemp("copies"), skewed_shop(cluster, "customer_id")
+    copied = {name: F.expr(f"IF(order_item_id % 3 = 0, 1, {name})") for name in lines.LINE_CONTENT}
+    changed = {"update_id": F.lit(1), "changed_at": F.col("order_date"), "is_deleted": F.lit(False)}
+    orders = shop.orders.withColumn("payment_method", F.lit("card"))
+    tables = {
+        "customers": shop.customers,
+        "products": shop.products,
+        "shop_orders": orders,
+        "order_items": shop.order_items.withColumns(copied),
+        "order_updates": orders.where("order_id = 1").withColumns(changed),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ["category_revenue", "margin_by_country_category", "refresh_category_month_revenue"])
+def test_no_task_gets_a_large_share_of_the_lines_even_if_they_are_copies(cluster, copies, job):
+    with task_loads(cluster) as loads:
+        JOBS[job](cluster, copies).toArrow()
+    assert ROWS / 100 < max(shuffled for _, shuffled in loads) < ROWS / 10
+
+
+def test_a_small_batch_reads_a_small_part_of_a_stored_table(cluster, tmp_path):
+    table = Outputs(cluster, tmp_path).keyed_table("ledger", ["key"], DataFrame.distinct, ordered=True)
+    table.replace(cluster.range(10 * ROWS).selectExpr("nullif(xxhash64(id), xxhash64(0L)) AS key"))
+    batch = cluster.range(3).selectExpr("nullif(xxhash64(id), xxhash64(0L)) AS key")
+    with task_loads(cluster) as loads:
+        assert rows(table.rows_for(batch)) == rows(batch)
+    assert 0 < sum(scanned for scanned, _ in loads) < 2 * ROWS
+
+
+def test_key_ranges_lose_no_key_however_many_there_are(spark):
+    stored, batch = spark.range(-ROWS, ROWS), spark.range(-300, 300).selectExpr("id * abs(id) div 2 AS id")
+    assert batch.subtract(near_keys_of(stored, batch, "id")).isEmpty()
+    assert near_keys_of(stored, batch.limit(0), "id").isEmpty()
+
+
 def test_a_large_group_is_tiled_evenly(cluster):
     terms = co_occurrences(cluster.range(1500).selectExpr("id div 1500 AS g", "id AS m"), "g", "m", tile_side=64)
     per_task = [count for _, count in rows(terms.groupBy(F.spark_partition_id()).count())]
@@ -123,6 +166,14 @@ def test_a_buyer_of_every_product_is_not_multiplied_out(spark):
     assert_rows(nearest.groupBy("neighbour_id", "similarity").count(), [(0, 1.0, 99_999), (1, 1.0, 1)])
 
 
+def test_families_under_a_buyer_of_every_product_are_counted_without_their_links(spark):
+    """Half of the products also have a buyer of their own, which leaves them linked only with the other half."""
+    everything = spark.range(100_000).selectExpr("-1L AS customer_id", "id AS product_id", "3L AS units")
+    families = similarity.product_families(everything.union(spark.range(50_000).selectExpr("id", "id", "4L")))
+    counted = families.groupBy("family_id", "family_size", "links").count()
+    assert_rows(counted, [(0, 100_000, 50_000, 50_000), (0, 100_000, 99_999, 50_000)])
+
+
 def test_scans_read_only_what_is_needed(spark, small_data):
     plan = plan_of(JOBS["monthly_demand"](spark, small_data))
     assert "EqualTo(status,completed)" in plan and "GreaterThan(quantity,0)" in plan

@@ -1,5 +1,8 @@
 """Arrival order, batch boundaries, stops and restarts do not change what a streaming job ends up with."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +12,7 @@ from tillworks.plans import incremental, streams
 from tillworks.plans.registry import JOBS
 from tillworks.sources.tables import KeyedTable, Outputs, Table
 from tillworks.streaming import sales
+from tillworks.streaming.runner import start
 from tillworks.streaming.sources import replay
 
 STREAMED_TABLES = {
@@ -19,6 +23,7 @@ STREAMED_TABLES = {
     "stream_session_conversion": ["web_sessions", "shop_orders"],
     "stream_order_status_mix": ["order_updates"],
     "upsert_orders": ["order_updates"],
+    "order_history": ["order_updates"],
 }
 
 
@@ -32,10 +37,10 @@ def stop_once(monkeypatch, after_commit):
     """Make batch 1 fail at its first commit to a table: just before it, or just after it."""
     commit, stopped = Table._commit, []
 
-    def stopping(table, frame, folders, batch):
+    def stopping(table, frame, change, batch, *entries, **counts):
         stop = batch == 1 and not stopped
         if after_commit or not stop:
-            commit(table, frame, folders, batch)
+            commit(table, frame, change, batch, *entries, **counts)
         if stop:
             stopped.append(batch)
             raise OSError("stopped for the test")
@@ -58,10 +63,10 @@ def test_a_restart_takes_up_late_rows_and_counts_a_replayed_batch_once(spark, od
     assert_matches_sql(JOBS[job](spark, shop, tmp_path / "out"), odd_data, sql_of(job))
 
 
-@pytest.mark.parametrize("job", ["stream_order_status_mix", "stream_stock_alerts"])
+@pytest.mark.parametrize("job", ["stream_order_status_mix", "stream_stock_alerts", "stream_stock_alert_log"])
 def test_a_stop_before_a_commit_loses_nothing_when_changes_are_deferred(spark, odd_data, tmp_path, monkeypatch, job):
-    def deferring(outputs, name, keys, combine):
-        return KeyedTable(spark, f"{outputs.path}/{name}", keys, combine, rewrite_below_bytes=0)
+    def deferring(outputs, name, keys, combine, ordered=False):
+        return KeyedTable(spark, f"{outputs.path}/{name}", keys, combine, rewrite_below_bytes=0, ordered=ordered)
 
     monkeypatch.setattr(Outputs, "keyed_table", deferring)
     stop_once(monkeypatch, after_commit=False)
@@ -78,6 +83,54 @@ def test_a_single_file_is_replayed_in_several_batches(spark, small_data, tmp_pat
     assert len(sizes) >= 3 and sum(sizes) == len(input_rows(small_data, "order_items"))
 
 
+def test_a_batch_is_bounded_in_bytes(spark, tmp_path):
+    for part in range(6):
+        shop = deliver_all(tmp_path / "in", order_items=odd_tables()["order_items"][part::6])
+    outputs = Outputs(spark, tmp_path / "out")
+    query = start(replay(shop, "order_items", outputs, max_bytes=1).writeStream.format("noop"), outputs, "counted")
+    query.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 6
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("upsert_orders", "order_updates"),
+        ("upsert_supplier_catalog", "feed_files"),
+        ("upsert_legacy_customers", "feed_files"),
+        ("stream_weekly_active_customers", "web_sessions"),
+    ],
+)
+def test_overlapping_files_in_turn_and_a_stop_equal_all_at_once(spark, small_data, tmp_path, monkeypatch, job, table):
+    whole = pq.read_table(f"{small_data}/{table}.parquet")
+    for name, part in {"first": whole[len(whole) // 3 :], "second": whole[: 2 * len(whole) // 3]}.items():
+        shutil.copytree(small_data, tmp_path / name, copy_function=shutil.copyfile)
+        pq.write_table(part, tmp_path / name / f"{table}.parquet")
+    stop_once(monkeypatch, after_commit=True)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        JOBS[job](spark, str(tmp_path / "first"), tmp_path / "out")
+    in_turn = JOBS[job](spark, str(tmp_path / "second"), tmp_path / "out")
+    assert_rows(in_turn, rows(JOBS[job](spark, small_data, tmp_path / "at_once")))
+    for side in (tmp_path / "at_once").glob("*_quarantine"):
+        assert rows(spark.read.parquet(f"{tmp_path}/out/{side.name}")) == rows(spark.read.parquet(str(side)))
+
+
+def test_a_late_change_can_revive_an_idle_one_or_undo_an_order(spark, tmp_path):
+    def change(number, order, day, status):
+        return number, order, f"2025-01-0{day} 00:00:00", status is None, 7, None, status, None
+
+    orders = [(1, 7, None, "new", None)]
+    updates = [change(1, 1, 5, "new"), change(2, 2, 1, "new"), change(3, 1, 2, "held"), change(4, 2, 1, None)]
+    first = write_shop(tmp_path / "a", shop_orders=orders, order_updates=updates[:2])
+    history = incremental.order_history(spark, first, tmp_path / "out")
+    assert_rows(history.select("order_id", "valid_to"), [(1, None), (2, None)])
+
+    late = deliver_all(tmp_path / "b", shop_orders=orders, order_updates=updates[2:])
+    history = incremental.order_history(spark, late, tmp_path / "out")
+    spans = history.selectExpr("order_id", "version_no", "status", "day(valid_from)", "day(valid_to)")
+    assert_rows(spans, [(1, 1, "new", None, 2), (1, 2, "held", 2, 5), (1, 3, "new", 5, None)])
+
+
 def test_each_distinct_line_is_appended_once_across_restarts(spark, odd_data, tmp_path):
     order_items = odd_tables()["order_items"]
     for part in (order_items[600:], order_items[:600], []):
@@ -120,9 +173,10 @@ def test_a_refresh_replaces_only_the_months_that_changed_orders_touch(spark, tmp
     for _ in range(2):
         result = incremental.refresh_category_month_revenue(spark, shop, tmp_path / "out")
         assert_rows(result, [("Toys", f"2024-{month}", *figures) for month, *figures in restated])
-        january, april = Outputs(spark, tmp_path / "out").table("revenue_by_month").folders()
-        assert january.endswith("2024-01") and april.endswith("2024-04")
-        versions.add((january.rpartition("/")[0], april.rpartition("/")[0]))
+        january, april = sorted((tmp_path / "out/revenue_by_month").glob("*/*.parquet"))
+        assert january.parent.name.endswith("2024-01") and april.parent.name.endswith("2024-04")
+        # After its part number, a file's name tells which write it came from.
+        versions.add((january.name.split("-", 2)[2], april.name.split("-", 2)[2]))
     ((kept, rewritten),) = versions
     assert kept != rewritten
 

@@ -1,3 +1,5 @@
+import itertools
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +10,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, rows
+from tillworks.session import default_settings
+from tillworks.sources.files import Location
 from tillworks.sources.scratch import materialize, scratch_scope, shared_folder
 from tillworks.sources.tables import KeyedTable, Outputs, Table
 
@@ -64,14 +68,40 @@ def test_a_stopped_write_leaves_the_earlier_version(spark, tmp_path):
 
 
 def test_replacing_removes_nothing_that_another_run_made(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
-    first = Table(spark, tmp_path).replace(spark.range(1)).folders()
+    Table(spark, tmp_path).replace(spark.range(1))
+    (tmp_path / "_notes.txt").write_text("kept")
     table = Table(spark, tmp_path)
     for size in (2, 3, 4, 5):
         table.replace(spark.range(size))
-    assert table.read().count() == 5
-    assert (tmp_path / "notes.txt").exists()
-    assert first[0] in table.superseded_folders() and len(table.superseded_folders()) == 2
+    assert rows(table.read()) == rows(spark.read.parquet(str(tmp_path))) == rows(spark.range(5))
+    (first,) = [old for folder in table.superseded_folders() for old in Path(folder).glob("old")]
+    assert rows(spark.read.parquet(str(first))) == [(0,)] and (first / "_notes.txt").exists()
+
+
+def test_a_folder_of_someone_elses_files_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError, match=tmp_path.name):
+        Table(spark, tmp_path).replace(spark.range(1))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+@pytest.mark.parametrize("renames", range(4))
+@pytest.mark.parametrize("whole", [True, False], ids=["table", "partitions"])
+def test_a_stop_between_renames_is_finished_by_the_next_use(spark, tmp_path, renames, whole):
+    old, new = (spark.range(2).selectExpr("string(id) AS month", f"{n} AS n") for n in (1, 2))
+    table, move, moved = Table(spark, tmp_path).replace(old, "month"), Location.move_to, itertools.count()
+    with pytest.MonkeyPatch.context() as patch, suppress(ZeroDivisionError):
+        patch.setattr(Location, "move_to", lambda *places: move(*places) if next(moved) < renames else 1 / 0)
+        table.replace(new, "month") if whole else table.replace_partitions(new, "month", ["0", "1"])
+    assert rows(Table(spark, tmp_path).read()) == rows(new)
+    assert rows(spark.read.parquet(str(tmp_path))) == [(2, 0), (2, 1)]
+
+
+def test_a_withdrawn_table_is_gone_until_it_is_written_again(spark, tmp_path):
+    Table(spark, tmp_path).replace(spark.range(1))
+    Table(spark, tmp_path).withdraw()
+    assert not Table(spark, tmp_path).exists() and not tmp_path.exists()
+    assert Table(spark, tmp_path).replace(spark.range(2)).read().count() == 2
 
 
 def test_reading_an_unwritten_table_names_its_place(spark, tmp_path):
@@ -85,21 +115,22 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows(Table(spark, tmp_path).read()) == [(0,), (1,), (2,)]
 
 
-def test_many_appends_are_gathered_into_one_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillworks.sources.tables.MAX_FOLDERS", 3)
-    for batch in range(11):
-        table = Table(spark, tmp_path).append(spark.range(batch, batch + 1), batch)
-    assert_rows(table.read(), [(batch,) for batch in range(11)])
-    assert len(table.folders()) == 2
+def test_many_appends_are_gathered_into_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "max_appends", 3)
+    with default_settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        for batch in range(10):
+            table = Table(spark, tmp_path).append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_rows(table.read(), [(batch,) for batch in range(10)])
+    assert len(table.read().inputFiles()) == 2
 
 
 def test_partitions_are_replaced_and_read_alone(spark, tmp_path):
     schema = "month string, n int"
     table = Table(spark, tmp_path).replace(frame(spark, schema, [("01", 1), ("02", 2), ("03", 3), (None, 4)]), "month")
-    before = set(table.folders())
+    before = set(table.read().inputFiles())
     table.replace_partitions(frame(spark, schema, [("02", 20)]), "month", ["02", "03"])
     assert_rows(table.read(), [("01", 1), ("02", 20), (None, 4)])
-    assert len(before & set(table.folders())) == 2
+    assert len(before & set(table.read().inputFiles())) == 2
     plan = table.read().where("month = '01'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
 
@@ -116,8 +147,9 @@ def test_upserts_give_the_same_table_however_they_are_stored(spark, tmp_path, re
         assert_rows(table.read().where("n > 1"), expected)
         assert_rows(table.rows_for(change), expected)
         assert table.read().count() == 50_001
-        folders.append(len(table.folders()))
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
     assert folders == ([1, 1, 1, 1] if rewrite_below_bytes else [2, 3, 3, 1])
+    assert rows(table.merge(change).fold().read()) == rows(spark.read.parquet(str(tmp_path)))
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):

@@ -1,25 +1,53 @@
 """Run a job from the command line: ``python -m tillworks JOB --input FOLDER --output FOLDER``."""
 
 import argparse
+import datetime
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import Any
 
 from tillworks.plans.registry import JOBS
 from tillworks.session import build_session
 from tillworks.sources.exports import shop_from_exports
 from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.shop import MissingInputError
-from tillworks.sources.tables import Outputs
+from tillworks.sources.tables import Outputs, UnusableModelError
+
+# How a job's parameter of each type is read from its option.
+_OPTION_TYPES = {
+    int: {"type": int},
+    str: {"type": str},
+    datetime.date: {"type": datetime.date.fromisoformat},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[datetime.date]: {"type": datetime.date.fromisoformat, "nargs": "+"},
+}
+
+
+def _own_options(job: Callable) -> dict[str, dict[str, Any]]:
+    """An option for each of the job's business parameters, such as ``--top-n`` for ``top_n``."""
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    options = {
+        f"--{parameter.name.replace('_', '-')}": reading
+        for parameter in parameters
+        for kind, reading in _OPTION_TYPES.items()
+        if parameter.annotation in (kind, kind | None) and parameter.name != "output_dir"
+    }
+    resumes = any(parameter.name == "resume" for parameter in parameters)
+    return {**options, "--fresh": {"dest": "resume", "action": "store_false"}} if resumes else options
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    def entry(name: str, job: Callable) -> str:
+        lines = [inspect.getdoc(job).splitlines()[0], " ".join(_own_options(job))]
+        return "\n      ".join([f"  {name}", *filter(None, lines)])
+
     parser = argparse.ArgumentParser(
         prog="tillworks",
         description="Run a retail analytics job and show its result.",
-        epilog=f"jobs:\n{listing}",
+        epilog="\n".join(["jobs and their own options:", *(entry(name, job) for name, job in JOBS.items())]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
+        allow_abbrev=False,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     source = parser.add_mutually_exclusive_group(required=True)
@@ -37,25 +65,30 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
-    options = parser.parse_args(arguments)
+    options, others = parser.parse_known_args(arguments)
     job = JOBS[options.job]
-    parameters = inspect.signature(job).parameters
+    own = argparse.ArgumentParser(prog=f"tillworks {options.job}", argument_default=argparse.SUPPRESS)
+    for option, reading in _own_options(job).items():
+        own.add_argument(option, **reading)
+    settings, parameters = vars(own.parse_args(others)), inspect.signature(job).parameters
+
     if options.exports and "source" not in parameters:
         parser.error(f"{options.job} streams its input and needs --input")
     if options.sql and "statements" not in parameters:
         parser.error(f"{options.job} takes no --sql")
-    settings = {"output_dir": options.output} if "output_dir" in parameters else {}
+    if "output_dir" in parameters:
+        settings["output_dir"] = options.output
     if options.sql:
         settings["statements"] = {file.stem: file.read_text(encoding="utf-8") for file in options.sql}
 
     spark = build_session(options.master)
     spark.sparkContext.setLogLevel("ERROR")
-    source = options.input or shop_from_exports(spark, *options.exports)
+    source = options.input or shop_from_exports(spark, *options.exports, quarantine_dir=options.output)
     try:
         with scratch_scope():
             result = job(spark, source, **settings)
             if options.output:
                 result = Outputs(spark, options.output).publish(f"results/{options.job}", result, options.format)
             result.show(options.rows, truncate=40)
-    except MissingInputError as error:
+    except (MissingInputError, UnusableModelError) as error:
         parser.exit(1, f"tillworks: {error}\n")

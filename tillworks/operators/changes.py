@@ -6,9 +6,10 @@ Each rule picks a winner by a total order on the rows themselves, so changes may
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.distributed.ranking import first_per_key
+from tillworks.distributed.ranking import first_per_key, running_totals
 from tillworks.functions.money import as_doubles, total
 from tillworks.functions.ordering import nulls_last
+from tillworks.sources.scratch import materialize
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "payment_method")
 CATALOG_TIE_BREAKS = ("stock_units", "catalog_cost", "catalog_price", "catalog_name", "catalog_category")
@@ -32,6 +33,35 @@ def live_orders(latest: DataFrame) -> DataFrame:
     return latest.where("NOT is_deleted").select(*ORDER_COLUMNS, "changed_at")
 
 
+def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    return live_orders(latest_order_versions(as_order_versions(orders).unionByName(updates)))
+
+
+def one_per_moment(versions: DataFrame) -> DataFrame:
+    """Of an order's changes with the same time, the one with the highest number."""
+    return first_per_key(versions, ["order_id", "changed_at"], nulls_last(F.bitwise_not("update_id")))
+
+
+def order_history(versions: DataFrame) -> DataFrame:
+    """Each state of an order with the time it was valid, from ``one_per_moment``. A change to the same state is none.
+
+    Neighbouring changes meet by their numbers and not in a window, so that a much-changed order fills no single task.
+    """
+    state = F.when(~F.col("is_deleted"), F.struct(*ORDER_COLUMNS[1:])).alias("state")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        counts = {"step": F.lit(1), "version_no": F.col("state").isNotNull().cast("int")}
+        return materialize(running_totals(rows, ["changed_at"], counts, by=["order_id"]))
+
+    changes = numbered(versions.select("order_id", "changed_at", state))
+    before = changes.selectExpr("order_id", "step + 1 AS step", "state AS before")
+    effective = changes.join(before, ["order_id", "step"], "left").where("NOT state <=> before")
+    turns = numbered(effective.select("order_id", "changed_at", "state"))
+    ends = turns.selectExpr("order_id", "step - 1 AS step", "changed_at AS valid_to")
+    spans = turns.where("state IS NOT NULL").join(ends, ["order_id", "step"], "left")
+    return spans.selectExpr("order_id", "int(version_no)", "state.*", "changed_at AS valid_from", "valid_to")
+
+
 def latest_catalog_records(records: DataFrame) -> DataFrame:
     """One record per SKU: the latest delivery, then the higher file id; records of no delivery lose to all others."""
     exported = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', exported_at)")

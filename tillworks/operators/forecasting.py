@@ -10,7 +10,8 @@ from tillworks.functions.dates import label_of_month_number, month_number
 from tillworks.functions.numeric import ratio, zero_if_tiny
 
 FORECAST_COLUMNS = ("point_forecast", "lower_95", "upper_95")
-MODEL_COLUMNS = ("n_months", "intercept", "slope", "r_squared", "squared_error")
+_FIT_COLUMNS = ("n_months", "intercept", "slope", "r_squared", "squared_error")
+MODEL_COLUMNS = (*_FIT_COLUMNS, "last_month")
 
 
 def _fit(series: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def fit_trend(monthly: DataFrame, value: str = "revenue", by: Sequence[str] = ()
     series = (
         _indexed(monthly, value, by)
         .groupBy(*by)
-        .agg(F.sort_array(F.collect_list("point")).alias("points"), F.count("*").cast("int").alias("n_months"))
+        .agg(F.sort_array(F.collect_list("point")).alias("points"), F.max("order_month").alias("last_month"))
+        .withColumn("n_months", F.size("points"))
     )
     return _fit(series).select(*by, *MODEL_COLUMNS)
 
@@ -55,6 +57,29 @@ def forecast(models: DataFrame, horizon: int = 2) -> DataFrame:
     return ahead.withColumns(_prediction(F.col("month_index"))).select(*keys, "month_index", *FORECAST_COLUMNS)
 
 
+def _covered(actual: Column, tolerance: float = 1e-6) -> Column:
+    return actual.between(F.col("lower_95") - tolerance, F.col("upper_95") + tolerance).alias("covered")
+
+
+def forecast_against_actuals(model: DataFrame, monthly: DataFrame, horizon: int = 2) -> DataFrame:
+    """A saved trend's forecast for every later month, to ``horizon`` past the last in ``monthly``, beside its revenue.
+
+    There are no rows if the model has fewer than three months. ``monthly`` is read twice.
+    """
+    fitted, latest = month_number("last_month"), monthly.select(F.max(month_number("order_month"))).scalar()
+    ahead = (
+        model.where("n_months >= 3")
+        .withColumn("steps", F.greatest(latest, fitted) - fitted + horizon)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "steps")))
+        .withColumn("order_month", label_of_month_number(fitted + F.col("step")))
+        .withColumn("month_index", F.col("n_months") + F.col("step") - 1)
+        .withColumns(_prediction(F.col("month_index")))
+    )
+    month, actual = F.col("order_month").alias("forecast_month"), F.col("revenue").cast("double")
+    compared = ahead.join(monthly, "order_month", "left")
+    return compared.select(month, "month_index", *FORECAST_COLUMNS, actual.alias("actual"), _covered(actual))
+
+
 def fitted_values(monthly: DataFrame) -> DataFrame:
     """Each month's revenue beside the trend line, with the residual."""
     whole = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -78,10 +103,9 @@ def backtest(grid: DataFrame, min_history: int = 12, tolerance: float = 1e-6) ->
         .where(F.col("month_index") >= min_history)
     )
     actual = F.col("net_revenue").cast("double")
-    covered = actual.between(F.col("lower_95") - tolerance, F.col("upper_95") + tolerance)
     predicted = _fit(series).withColumns(_prediction(F.col("month_index")))
     return predicted.select(
-        "category", "order_month", actual.alias("actual"), *FORECAST_COLUMNS, covered.alias("covered")
+        "category", "order_month", actual.alias("actual"), *FORECAST_COLUMNS, _covered(actual, tolerance)
     )
 
 
@@ -100,7 +124,7 @@ def product_demand_forecast(demand: DataFrame, horizon: int = 2, min_months: int
         .withColumn("n_months", last_month - first + 1)
         .where(F.col("n_months") >= min_months)
     )
-    return forecast(_fit(series).select("product_id", "first_month", *MODEL_COLUMNS), horizon).select(
+    return forecast(_fit(series).select("product_id", "first_month", *_FIT_COLUMNS), horizon).select(
         "product_id",
         label_of_month_number(first + F.col("month_index")).alias("forecast_month"),
         *(zero_if_tiny(F.col(name)).alias(name) for name in FORECAST_COLUMNS),

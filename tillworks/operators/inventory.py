@@ -1,6 +1,6 @@
 """Monthly demand, reorder points and the risk of running out of stock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numeric import Z_95, normal_tail, ratio, round_stably, rounded_ratio
@@ -21,20 +21,28 @@ def monthly_demand(lines: DataFrame) -> DataFrame:
     return dated.groupBy("product_id", "order_month").agg(F.sum("quantity").alias("units"))
 
 
+def _sums() -> dict[str, Column]:
+    squares = F.col("units").cast("decimal(19,0)") * F.col("units")
+    return {"selling_months": F.count("*"), "total_units": F.sum("units"), "squares": F.sum(squares)}
+
+
+def _with_moments(sums: DataFrame) -> DataFrame:
+    n, units = F.col("selling_months"), F.col("total_units").cast("decimal(19,0)")
+    variance = ratio(n * F.col("squares") - units * units, n * (n - 1))
+    moments = {"selling_months": n.cast("int"), "mean_demand": ratio(units, n), "std_demand": F.sqrt(variance)}
+    return sums.where(n >= 2).withColumns(moments).drop("squares")
+
+
+def _reorder_point(safety_factor: float) -> Column:
+    return round_stably(F.col("mean_demand") + safety_factor * F.col("std_demand"), 1)
+
+
 def demand_stats(demand: DataFrame) -> DataFrame:
     """Mean and sample standard deviation over the months with sales, for products that have at least two.
 
     Both come from exact integer sums, so they do not depend on the order of the rows.
     """
-    sums = demand.groupBy("product_id").agg(
-        F.count("*").cast("int").alias("selling_months"),
-        F.sum("units").alias("total_units"),
-        F.sum(F.col("units").cast("decimal(19,0)") * F.col("units")).alias("squares"),
-    )
-    n, units = F.col("selling_months").cast("bigint"), F.col("total_units").cast("decimal(19,0)")
-    variance = ratio(n * F.col("squares") - units * units, n * (n - 1))
-    moments = {"mean_demand": ratio(units, n), "std_demand": F.sqrt(variance)}
-    return sums.where(n >= 2).withColumns(moments).drop("squares")
+    return _with_moments(demand.groupBy("product_id").agg(*(value.alias(name) for name, value in _sums().items())))
 
 
 def stock_levels(catalog: DataFrame) -> DataFrame:
@@ -45,10 +53,24 @@ def stock_levels(catalog: DataFrame) -> DataFrame:
 
 def reorder_points(stats: DataFrame, catalog: DataFrame, safety_factor: float = SAFETY_FACTOR) -> DataFrame:
     """The demand statistics of stocked products, with their stock and the level at which to reorder."""
-    level = round_stably(F.col("mean_demand") + safety_factor * F.col("std_demand"), 1)
+    level = _reorder_point(safety_factor)
     return stock_levels(catalog).join(stats, "product_id").withColumn("recommended_reorder_point", level)
 
 
+def reorder_point_backtest(demand: DataFrame, catalog: DataFrame, safety_factor: float = SAFETY_FACTOR) -> DataFrame:
+    """Judge each month with sales by the reorder point of the product's earlier ones, once there are two of them."""
+    earlier = Window.partitionBy("product_id").orderBy("order_month").rowsBetween(Window.unboundedPreceding, -1)
+    stocked = demand.join(stock_levels(catalog), "product_id", "left_semi")
+    judged = _with_moments(stocked.withColumns({name: value.over(earlier) for name, value in _sums().items()}))
+    short = F.greatest(F.col("units") - _reorder_point(safety_factor).cast("decimal(24,1)"), F.lit(0))
+    return judged.groupBy("product_id").agg(
+        F.count("*").cast("int").alias("months_judged"),
+        F.count_if(short == 0).cast("int").alias("months_covered"),
+        ratio(F.count_if(short == 0), F.count("*")).alias("coverage"),
+        F.sum(short).cast("double").alias("units_short"),
+    )
+
+
 def with_stockout_probability(stocked: DataFrame, trials: int = TRIALS) -> DataFrame:
     """Add the chance that a normally distributed month of demand, never below 0, exceeds ``stock``, and its interval.
 

@@ -40,31 +40,36 @@ def first_unowned(owned: DataFrame, ranking: DataFrame, limit: int) -> DataFrame
     return top_per_group(unowned, ["customer_id"], ["place"], limit)
 
 
-def _fill_with_unrelated(scored: DataFrame, owned: DataFrame, matrix: DataFrame, limit: int) -> DataFrame:
+def _fill_with_unrelated(scored: DataFrame, owned: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """Top up short lists with products of score 0, lowest id first."""
     served = scored.where((F.col("rank_no") == limit) & (in_billionths("score") > 0)).select("customer_id")
     unserved = materialize(owned.select(*_OWNED).join(served, "customer_id", "left_anti"))
     if unserved.isEmpty():
         return scored
-    by_id = running_totals(matrix.select("product_id").distinct(), ["product_id"], {"place": F.lit(1)})
+    by_id = running_totals(candidates.select("product_id").distinct(), ["product_id"], {"place": F.lit(1)})
     fillers = first_unowned(unserved, by_id, limit).join(scored, list(_OWNED), "left_anti")
     merged = scored.select(*_OWNED, "score").union(fillers.selectExpr(*_OWNED, "0D"))
     return top_per_group(merged, ["customer_id"], best_first("score", "product_id"), limit)
 
 
 def recommend_products(
-    matrix: DataFrame, limit: int = 3, customers: DataFrame | None = None, model: SimilarityModel | None = None
+    matrix: DataFrame,
+    limit: int = 3,
+    customers: DataFrame | None = None,
+    model: SimilarityModel | None = None,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """For every buyer, or those in ``customers``, the ``limit`` unbought products that score highest.
 
     A product's score sums, over all that the customer bought, the units times the similarity; no neighbour list is cut
-    off. ``model`` supplies saved similarities instead of fitting them.
+    off. ``model`` supplies saved similarities instead of fitting them, and ``candidates`` the products they cover.
     """
     matrix = materialize(matrix)
     owned = matrix if customers is None else materialize(matrix.join(customers, "customer_id", "left_semi"))
     best = (model or SimilarityModel.fit(matrix)).best_additions(owned.withColumnRenamed("customer_id", "row"), limit)
     scored = materialize(best.toDF(*_OWNED, "score", "rank_no"))
-    return _fill_with_unrelated(scored, owned, matrix, limit).select("customer_id", "rank_no", "product_id", "score")
+    filled = _fill_with_unrelated(scored, owned, matrix if candidates is None else candidates, limit)
+    return filled.select("customer_id", "rank_no", "product_id", "score")
 
 
 def recommend_from_neighbours(matrix: DataFrame, neighbours: DataFrame, limit: int = 3) -> DataFrame:

@@ -1,21 +1,23 @@
 """The whole batch, phase by phase: reports, cleaning, analysis and summary."""
 
-from collections.abc import Mapping
-from functools import reduce
+import datetime
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.distributed.concurrency import run_concurrently
+from tillworks.distributed.concurrency import map_concurrently, run_concurrently
 from tillworks.functions.money import as_doubles
-from tillworks.operators import cleaning, legacy, similarity, timeseries
-from tillworks.plans import reports, summary
-from tillworks.plans.views import Source, Views
+from tillworks.operators import cleaning, legacy, timeseries
+from tillworks.plans import products, reports, summary
+from tillworks.plans.views import Parameters, Source, Views
 from tillworks.sources.files import Location
 from tillworks.sources.schemas import BATCH_INPUTS
 from tillworks.sources.scratch import scratch_scope
-from tillworks.sources.shop import Shop, table_path
 from tillworks.sources.tables import Outputs
 
 # The outputs of each phase, with the expression whose sum is the output's control total.
@@ -38,130 +40,150 @@ ANALYSIS_OUTPUTS = {
     "top_stockout_risk": None,
 }
 
+YEAR_ENDS = (datetime.date(2023, 12, 31), datetime.date(2024, 12, 31))
 
-def _describe(outputs: Outputs, controls: Mapping[str, str | None]) -> DataFrame:
+
+def describe(outputs: Outputs, controls: Mapping[str, str | None]) -> DataFrame:
     """``(output, row_count, control_total)`` of each output, as read back."""
 
-    def describe(name: str, summed: str | None) -> DataFrame:
+    def figures(name: str, summed: str | None) -> DataFrame:
         control = f"coalesce(sum({summed}), 0)" if summed else "NULL"
         return outputs.read(name).selectExpr(
             f"'{name}' AS output", "count(*) AS row_count", f"double({control}) AS control_total"
         )
 
-    return reduce(DataFrame.union, (describe(name, summed) for name, summed in controls.items()))
-
-
-def _export(outputs: Outputs, name: str, frame: DataFrame) -> None:
-    outputs.table(name, "csv").replace(frame)
-
-
-def _write_lines_and_revenue(shop: Views, outputs: Outputs, only_if_absent: bool = False) -> None:
-    """Write the cleaned lines, then the revenue table from the written lines; the shop's views then read from both."""
-    if not (only_if_absent and outputs.table("clean_order_items").exists()):
-        _export(outputs, "clean_order_items", as_doubles(shop.items, "net_revenue"))
-    shop.use_saved(outputs, "clean_order_items")
-    if not (only_if_absent and outputs.table("category_month_revenue").exists()):
-        _export(outputs, "category_month_revenue", timeseries.to_wide(shop.share("cells").cells))
-    shop.use_saved(outputs, "category_month_revenue")
+    return reduce(DataFrame.union, (figures(name, summed) for name, summed in controls.items()))
 
 
-@scratch_scope()
-def _clean(raw: Shop, outputs: Outputs) -> None:
-    shop = Views(outputs.spark, raw)
-    run_concurrently(
-        outputs.spark,
-        lambda: _write_lines_and_revenue(shop, outputs),
-        lambda: _export(outputs, "clean_customers", shop.cleaned_customers),
-        lambda: _export(outputs, "clean_legacy_customers", legacy.clean_legacy_customers(shop.legacy)),
-        lambda: _export(outputs, "clean_products", shop.merged_products),
-        lambda: _export(outputs, "clean_reviews_full", shop.reviews),
-        lambda: _export(outputs, "clean_reviews_with_text", cleaning.reviews_with_text(shop.reviews)),
-        lambda: _export(outputs, "weekly_active_customers", timeseries.weekly_active_customers(shop.sessions)),
-    )
-
-
-@scratch_scope()
-def _analyze(raw: Shop, outputs: Outputs) -> None:
-    shop = Views(outputs.spark, raw)
-    _write_lines_and_revenue(shop, outputs, only_if_absent=True)
-    shop.share_lines()
-
-    def trend_and_forecast() -> None:
-        outputs.table("revenue_trend").replace(shop.trend)
-        _export(outputs, "revenue_forecast", shop.use_saved(outputs, "revenue_trend").forecast)
+class Phases:
+    """Writes the phases' outputs, or ``only`` some of them. Use it inside one scratch scope.
 
-    def stock_risks() -> None:
-        _export(outputs, "stockout_risk", shop.risk)
-        _export(outputs, "top_stockout_risk", shop.use_saved(outputs, "stockout_risk").top_risk)
+    The cleaned lines, by far the largest output, go from phase to phase as Parquet. Their CSV export is parsed only
+    where an earlier run wrote it, and then once.
+    """
 
-    run_concurrently(
-        outputs.spark,
-        lambda: outputs.table("product_similarity").replace(similarity.product_similarity(shop.matrix)),
-        lambda: _export(outputs, "rfm_segments", as_doubles(shop.segments, "monetary")),
-        trend_and_forecast,
-        stock_risks,
-    )
+    def __init__(self, shop: Views, outputs: Outputs, only: Collection[str] = (*CLEANING_OUTPUTS, *ANALYSIS_OUTPUTS)):
+        self._shop, self._outputs, self._only = Views(outputs.spark, shop), outputs, only
+        self._has_lines = False
+
+    def _export(self, name: str, rows: Callable[[], DataFrame], file_format: str = "csv") -> None:
+        if name in self._only:
+            self._outputs.table(name, file_format).replace(rows())
+
+    def _lines_and_revenue(self, anew: Collection[str] = ()) -> None:
+        """Make the two outputs that all analyses start from, if they are absent or wanted ``anew``; else load them."""
+        shop, outputs = self._shop, self._outputs
+        items, revenue = (outputs.table(name, "csv") for name in ("clean_order_items", "category_month_revenue"))
+        saved = "clean_order_items" not in anew and items.exists()
+        (shop.use_saved(outputs, "clean_order_items") if saved else shop).share("items")
+
+        def export_items() -> None:
+            if not saved:
+                items.replace(as_doubles(shop.items, "net_revenue"))
+
+        def export_revenue() -> None:
+            shop.share_lines()
+            if "category_month_revenue" in anew or not revenue.exists():
+                revenue.replace(timeseries.to_wide(shop.share("cells").cells))
+
+        run_concurrently(outputs.spark, export_items, export_revenue)
+        shop.use_saved(outputs, "category_month_revenue")
+        self._has_lines = True
+
+    def clean(self) -> None:
+        shop = self._shop
+        exports = {
+            "clean_customers": lambda: shop.cleaned_customers,
+            "clean_legacy_customers": lambda: legacy.clean_legacy_customers(shop.legacy),
+            "clean_products": lambda: shop.merged_products,
+            "clean_reviews_full": lambda: shop.reviews,
+            "clean_reviews_with_text": lambda: cleaning.reviews_with_text(shop.reviews),
+            "weekly_active_customers": lambda: timeseries.weekly_active_customers(shop.sessions),
+        }
+        jobs = [partial(self._export, name, rows) for name, rows in exports.items()]
+        if {"clean_order_items", "category_month_revenue"} & set(self._only):
+            jobs.insert(0, partial(self._lines_and_revenue, anew=self._only))
+        run_concurrently(self._outputs.spark, *jobs)
+
+    def analyze(self) -> None:
+        shop, outputs = self._shop, self._outputs
+        if not self._has_lines:
+            self._lines_and_revenue()
+
+        def similarities() -> None:
+            if "product_similarity" in self._only:
+                products.save_similarities(outputs, shop.matrix)
+
+        def segments() -> None:
+            self._export("rfm_segments", lambda: as_doubles(shop.segments, "monetary"))
+
+        def trend_and_forecast() -> None:
+            self._export("revenue_trend", lambda: shop.trend, "parquet")
+            self._export("revenue_forecast", lambda: shop.use_saved(outputs, "revenue_trend").forecast)
+
+        def stock_risks() -> None:
+            self._export("stockout_risk", lambda: shop.risk)
+            self._export("top_stockout_risk", lambda: shop.use_saved(outputs, "stockout_risk").top_risk)
+
+        run_concurrently(outputs.spark, similarities, segments, trend_and_forecast, stock_risks)
+
+    def summarize(self) -> None:
+        if not self._has_lines:
+            self._lines_and_revenue()
+        saved = (name for name in summary.SAVED_RESULTS if name != "clean_order_items")
+        summary.write_summary(self._shop.use_saved(self._outputs, *saved), self._outputs)
 
 
 @scratch_scope()
-def _summarize(raw: Shop, outputs: Outputs) -> None:
-    summary.write_summary(Views(outputs.spark, raw).use_saved(outputs, *summary.SAVED_RESULTS), outputs)
-
-
 def cleaning_phase(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Clean and integrate all raw inputs into eight CSV tables, and report the rows and a control total of each."""
     outputs = Outputs(spark, output_dir)
-    _clean(Views(spark, source).require(BATCH_INPUTS), outputs)
-    return _describe(outputs, CLEANING_OUTPUTS)
+    Phases(Views(spark, source).require(BATCH_INPUTS), outputs).clean()
+    return describe(outputs, CLEANING_OUTPUTS)
 
 
-def analysis_phase(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+@scratch_scope()
+def analysis_phase(
+    spark: SparkSession, source: Source, output_dir: str | None = None, horizon: int = 2, top_n: int = 5
+) -> DataFrame:
     """Write segments, similarities, trend, forecast and stock risks, and report the rows and a control total of each.
 
     It starts from the cleaned lines and the revenue table saved in ``output_dir``, and makes them if they are absent.
     """
     outputs = Outputs(spark, output_dir)
-    _analyze(Views(spark, source), outputs)
-    return _describe(outputs, ANALYSIS_OUTPUTS)
+    Phases(Views(spark, source, Parameters(horizon, top_n)), outputs).analyze()
+    return describe(outputs, ANALYSIS_OUTPUTS)
 
 
 class RunJournal:
-    """Which steps of the current run are finished. An unfinished run goes on only if its inputs are unchanged."""
+    """Which steps of the current run are finished. An unfinished run goes on only with the same known inputs."""
 
     def __init__(self, outputs: Outputs, inputs: Any, resume: bool):
         runs = Location(outputs.spark, outputs.path) / "_runs"
-        earlier = runs.names()
-        self._run = runs / (earlier[-1] if earlier else "none")
+        earlier, inputs = runs.names(), json.loads(json.dumps(inputs, default=str))
+        self.run = runs / (earlier[-1] if earlier else "none")
         unfinished = self.has("inputs") and not self.has("finished")
-        if not (resume and unfinished and (self._run / "inputs").read_json() == inputs):
-            self._run = runs / f"{int(earlier[-1]) + 1 if earlier else 1:06d}"
-            self._run.add_json("inputs", inputs)
+        if not (resume and inputs and unfinished and (self.run / "inputs").read_json() == inputs):
+            self.run = runs / f"{int(earlier[-1]) + 1 if earlier else 1:06d}"
+            self.run.add_json("inputs", inputs)
 
     def has(self, step: str) -> bool:
-        return step in self._run.names()
+        return (self.run / step).exists()
 
-    def record(self, step: str) -> None:
-        self._run.add_json(step, None)
+    def record(self, step: str, result: Any = None) -> None:
+        self.run.add_json(step, result)
 
 
-def _fingerprint(spark: SparkSession, source: Source) -> list | None:
-    """Path, size and time of each input. Inputs given as a ``Shop`` have none and are taken to be unchanged."""
-    if isinstance(source, Shop):
-        return None
-    inputs = [Location(spark, table_path(source, table)) for table in BATCH_INPUTS]
-    return [[stored.path, stored.size(), stored.modified()] for stored in inputs]
+def _identify(spark: SparkSession, shop: Views, run_id: str | None) -> dict | None:
+    """What a run works on: its parameters, and the inputs' files or else the caller's name for them."""
+    inputs = [Location(spark, path) for path in shop.origins]
+    files = [[stored.path, stored.size(), stored.modified()] for stored in inputs]
+    return {"files": files, "run_id": run_id, **asdict(shop.parameters)} if files or run_id else None
 
 
-def full_analytics_run(
-    spark: SparkSession, source: Source, output_dir: str | None = None, resume: bool = True
-) -> DataFrame:
-    """Run the whole batch from the raw inputs to the summary, and list the 25 outputs with their rows.
-
-    After a stop, it goes on behind the finished phases, unless ``resume`` is off. After a finished run, it starts anew
-    and replaces every output. A report that fails has a null ``row_count`` and stops nothing else.
-    """
-    shop, outputs = Views(spark, source).require(BATCH_INPUTS), Outputs(spark, output_dir)
-    journal = RunJournal(outputs, _fingerprint(spark, source), resume)
+@scratch_scope()
+def _run_phases(shop: Views, outputs: Outputs, journal: RunJournal) -> dict[str, str | None]:
+    """Write what the journal lacks, and return the error of each report, None if it was written."""
 
     def report_phase() -> dict[str, str | None]:
         # A stop can look like a failing report, so each report is recorded by itself, and only if it was written.
@@ -173,20 +195,91 @@ def full_analytics_run(
         return {name: errors.get(name) for name in reports.EXPORTS}
 
     def dependent_phases() -> None:
-        for phase, run in {"clean": _clean, "analyze": _analyze, "insights": _summarize}.items():
+        phases = Phases(shop, outputs)
+        for phase, run in {"clean": phases.clean, "analyze": phases.analyze, "insights": phases.summarize}.items():
             if not journal.has(phase):
-                run(shop, outputs)
+                run()
                 journal.record(phase)
 
-    with scratch_scope():
-        _, errors = run_concurrently(spark, dependent_phases, report_phase)
+    _, errors = run_concurrently(outputs.spark, dependent_phases, report_phase)
     journal.record("finished")
+    return errors
+
 
+def _list_outputs(outputs: Outputs, errors: Mapping[str, str | None]) -> DataFrame:
     phases = {
         "extract": reports.describe_exports(outputs, errors).withColumnRenamed("report", "output"),
-        "clean": _describe(outputs, dict.fromkeys(CLEANING_OUTPUTS)),
-        "analyze": _describe(outputs, dict.fromkeys(ANALYSIS_OUTPUTS)),
-        "insights": _describe(outputs, {summary.DOCUMENT: None}),
+        "clean": describe(outputs, dict.fromkeys(CLEANING_OUTPUTS)),
+        "analyze": describe(outputs, dict.fromkeys(ANALYSIS_OUTPUTS)),
+        "insights": describe(outputs, {summary.DOCUMENT: None}),
     }
     listed = (written.select(F.lit(phase).alias("phase"), "output", "row_count") for phase, written in phases.items())
     return reduce(DataFrame.union, listed)
+
+
+def full_analytics_run(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    resume: bool = True,
+    run_id: str | None = None,
+    horizon: int = 2,
+    top_n: int = 5,
+    min_customers: int = 20,
+    active_since: datetime.date = Parameters.active_since,
+) -> DataFrame:
+    """Run the whole batch from the raw inputs to the summary, and list the 25 outputs with their rows.
+
+    After a stop, it goes on behind the finished phases, unless ``resume`` is off or an input file or parameter has
+    changed. Inputs that are not files cannot be checked, so they resume only under the same ``run_id``. After a
+    finished run, it replaces every output. A report that fails has a null ``row_count`` and stops nothing else.
+    """
+    shop = Views(spark, source, Parameters(horizon, top_n, min_customers, active_since)).require(BATCH_INPUTS)
+    outputs = Outputs(spark, output_dir)
+    journal = RunJournal(outputs, _identify(spark, shop, run_id), resume)
+    return _list_outputs(outputs, _run_phases(shop, outputs, journal))
+
+
+def _two_quarters_before(day: datetime.date) -> datetime.date:
+    year, quarter = divmod(4 * day.year + (day.month - 1) // 3 - 2, 4)
+    return datetime.date(year, 3 * quarter + 1, 1)
+
+
+def backfill_analytics_runs(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    resume: bool = True,
+    run_id: str | None = None,
+    as_of: Sequence[datetime.date] = YEAR_ENDS,
+    horizon: int = 6,
+    top_n: int = 10,
+    min_customers: int = 50,
+) -> DataFrame:
+    """Run the whole batch as of each reporting date, and list each date's headline figures and row counts.
+
+    A date sees no later orders, reviews or sessions. Its outputs and their ``parameters`` go to a folder of its own,
+    and those of other dates stay. After a stop it resumes like ``full_analytics_run``.
+    """
+    if not as_of:
+        raise ValueError("as_of must name at least one date.")
+    shop = Views(spark, source, Parameters(horizon, top_n, min_customers)).require(BATCH_INPUTS)
+    outputs = Outputs(spark, output_dir)
+    journal = RunJournal(outputs, _identify(spark, shop, run_id), resume)
+
+    def run(day: datetime.date) -> DataFrame:
+        own = Outputs(spark, f"{outputs.path}/as_of_{day}")
+        if not journal.has(str(day)):
+            then = Views(spark, shop.as_of(day), replace(shop.parameters, active_since=_two_quarters_before(day)))
+            errors = _run_phases(then, own, RunJournal(own, journal.run.path, resume))
+            used = {name: F.lit(str(value)) for name, value in {"as_of": day, **asdict(then.parameters)}.items()}
+            own.publish("parameters", spark.range(1, numPartitions=1).withColumns(used).drop("id"), "json")
+            journal.record(str(day), errors)
+        counts = _list_outputs(own, (journal.run / str(day)).read_json())
+        figures = summary.headline_figures(own.read(summary.DOCUMENT)).withColumnRenamed("question", "section")
+        both = figures.union(counts.selectExpr("phase", "'row_count'", "output", "double(row_count)"))
+        return both.selectExpr(f"DATE '{day}' AS as_of", "*")
+
+    results = map_concurrently(spark, run, sorted(set(as_of)))
+    journal.record("finished")
+    return reduce(DataFrame.union, results)

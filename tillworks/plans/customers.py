@@ -111,10 +111,10 @@ def approx_active_customers(spark: SparkSession, source: Source, output_dir: str
     return activity.rolling_active_customers(Outputs(spark, output_dir).publish("daily_visitors", sketches))
 
 
-def device_country_conversion(spark: SparkSession, source: Source) -> DataFrame:
+def device_country_conversion(spark: SparkSession, source: Source, min_customers: int = 20) -> DataFrame:
     """The ten device and country combinations in which the largest share of visitors are buyers."""
     shop = Views(spark, source)
-    return insights.device_country_conversion(shop.sessions, shop.customers, shop.orders)
+    return insights.device_country_conversion(shop.sessions, shop.customers, shop.orders, min_customers=min_customers)
 
 
 def order_session_attribution(spark: SparkSession, source: Source) -> DataFrame:

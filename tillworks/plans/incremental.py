@@ -3,23 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import lookup
+from tillworks.distributed.concurrency import run_concurrently
+from tillworks.distributed.joins import HotKeys, lookup
 from tillworks.functions.dates import month_label
 from tillworks.operators import changes, lines, timeseries
+from tillworks.plans import batch
 from tillworks.plans.views import Source, Views
+from tillworks.sources import deliveries
+from tillworks.sources.schemas import BATCH_INPUTS, standard_names
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.shop import Shop
 from tillworks.sources.tables import Outputs, Table
 from tillworks.streaming import upserts
 from tillworks.streaming.sources import replay
 
+# The published outputs that depend on each input that can change.
+_DEPENDENTS = {
+    "orders": ("category_month_revenue", *batch.ANALYSIS_OUTPUTS),
+    "catalog": ("clean_products", "stockout_risk", "top_stockout_risk"),
+    "legacy": ("clean_legacy_customers",),
+}
+
+
+def _not_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    return rows.join(table.read().select(key).distinct(), key, "left_anti") if table.exists() else rows
+
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the change log to a stored orders table, batch by batch, safely under late and repeated changes."""
     outputs = Outputs(spark, output_dir)
     updates = replay(data_dir, "order_updates", outputs)
     upserts.merge_order_updates(Views(spark, data_dir).orders, updates, outputs).awaitTermination()
-    return changes.live_orders(upserts.orders_table(outputs).read())
+    return changes.live_orders(upserts.orders_table(outputs).fold().read())
+
+
+def order_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of each order with the time it was valid, to reproduce reports as of any moment."""
+    outputs = Outputs(spark, output_dir)
+    updates = replay(data_dir, "order_updates", outputs)
+    upserts.maintain_order_history(Views(spark, data_dir).orders, updates, outputs).awaitTermination()
+    return upserts.history_table(outputs).fold().read().where("version_no IS NOT NULL").drop("revision")
 
 
 def upsert_supplier_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,7 +50,7 @@ def upsert_supplier_catalog(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
     files = replay(data_dir, "feed_files", outputs)
     upserts.merge_catalog_deliveries(Views(spark, data_dir).catalog, files, outputs).awaitTermination()
-    return upserts.catalog_table(outputs).read().drop("exported_at")
+    return upserts.catalog_table(outputs).fold().read().drop("exported_at")
 
 
 def upsert_legacy_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +58,7 @@ def upsert_legacy_customers(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
     files = replay(data_dir, "feed_files", outputs)
     upserts.merge_legacy_deliveries(Views(spark, data_dir).legacy, files, outputs).awaitTermination()
-    return upserts.legacy_table(outputs).read()
+    return upserts.legacy_table(outputs).fold().read()
 
 
 def refresh_revenue_months(table: Table, applied: Table, shop: Shop) -> list[str]:
@@ -45,17 +68,17 @@ def refresh_revenue_months(table: Table, applied: Table, shop: Shop) -> list[str
     lists the changes that are done. It is written last, so after a stop the same months are simply recomputed.
     """
     month, updates = month_label("order_date"), shop.order_updates
-    unseen = updates.join(applied.read(), "update_id", "left_anti") if applied.exists() else updates
-    unseen = materialize(unseen.select("update_id", "order_id").distinct())
+    unseen = materialize(_not_in(applied, updates, "update_id").select("update_id", "order_id").distinct())
     stored = changes.as_order_versions(shop.orders)
     versions = lookup(stored.unionByName(updates), unseen.select("order_id").distinct(), "order_id", "left_semi")
     months = lines.completed_orders(versions).select(F.sort_array(F.collect_set(month))).first()[0]
     if months:
         latest = changes.latest_order_versions(stored.where(month.isin(months)).unionByName(updates))
         orders = materialize(lines.completed_orders(changes.live_orders(latest)).where(month.isin(months)))
-        # Rebalancing frees the deduplication from the join's partitioning, so that a hot order can be split.
-        items = lines.clean_order_items(shop.order_items.join(orders, "order_id", "left_semi").hint("rebalance"))
-        cells = timeseries.revenue_cells(lines.completed_lines(items, orders), shop.products)
+        dates = orders.select("order_id", "order_date", month.alias("order_month"))
+        dated = HotKeys(shop.order_items, "order_id").join(shop.order_items, dates, "order_id", "order_item_id")
+        items = lines.line_net_revenue(dated.drop("order_item_id").distinct())
+        cells = timeseries.revenue_cells(items, shop.products)
         table.replace_partitions(cells, "order_month", months)
     applied.append(unseen.select("update_id"))
     return months
@@ -72,3 +95,71 @@ def refresh_category_month_revenue(spark: SparkSession, source: Source, output_d
     table = outputs.table("revenue_by_month").start_from(reported, partition_by="order_month")
     refresh_revenue_months(table, outputs.table("revenue_applied_changes"), shop)
     return changes.compare_revenue(reported, table.read())
+
+
+def _merge_inputs(shop: Shop, updates: DataFrame, files: DataFrame, stored: Outputs) -> Shop:
+    """Merge changes and deliveries into the stored inputs, and return the shop with those. It may be repeated."""
+    orders, catalog, legacy = upserts.orders_table(stored), upserts.catalog_table(stored), stored.table("legacy_feed")
+
+    def add_new_files(table: Table, rows: DataFrame) -> None:
+        table.append(_not_in(table, rows, "file_id"))
+
+    def merge_catalog() -> None:
+        first, (records, rejects) = upserts.as_catalog_records(shop.catalog), deliveries.catalog_deliveries(files)
+        catalog.start_from(catalog.combine(upserts.with_sku(first))).merge(upserts.with_sku(records))
+        quarantine = stored.table("catalog_quarantine").start_from(upserts.without_sku(first))
+        add_new_files(quarantine, rejects.unionByName(upserts.without_sku(records)))
+
+    def merge_legacy() -> None:
+        records, rejects = deliveries.legacy_deliveries(files)
+        add_new_files(legacy, records)
+        add_new_files(stored.table("legacy_quarantine"), rejects)
+
+    def merge_orders() -> None:
+        orders.start_from(changes.as_order_versions(shop.orders)).merge(updates)
+
+    def as_input(table: Table, feed: str) -> DataFrame:
+        return table.read().select([F.col(standard).alias(name) for name, standard in standard_names(feed).items()])
+
+    run_concurrently(stored.spark, merge_catalog, merge_legacy, merge_orders)
+    return shop.replacing(
+        shop_orders=changes.live_orders(orders.read()),
+        supplier_catalog=as_input(catalog, "supplier_catalog"),
+        legacy_customers=shop.legacy_customers.unionByName(as_input(legacy, "legacy_customers")),
+    )
+
+
+def _publish(shop: Shop, outputs: Outputs, names: set[str]) -> None:
+    phases = batch.Phases(Views(outputs.spark, shop), outputs, only=names)
+    phases.clean()
+    if names & batch.ANALYSIS_OUTPUTS.keys():
+        phases.analyze()
+
+
+@scratch_scope()
+def update_published_analytics(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Bring the published clean tables and analyses up to date with order changes and feed deliveries.
+
+    Outputs that are absent are first made from the raw inputs. Then only those are rewritten that depend on a changed
+    input, and each is reported as first published and as it is now. Changes and files are noted as done last, so a run
+    after a stop takes them in again.
+    """
+    shop = Views(spark, source).require([*BATCH_INPUTS, "order_updates", "feed_files"])
+    outputs, controls = Outputs(spark, output_dir), {**batch.CLEANING_OUTPUTS, **batch.ANALYSIS_OUTPUTS}
+    stored = Outputs(spark, f"{outputs.path}/updated_inputs")
+    first, done_updates, done_files = map(stored.table, ("first_figures", "done_updates", "done_files"))
+    if not first.exists():
+        _publish(shop, outputs, {name for name in controls if not outputs.table(name).exists()})
+        first.replace(batch.describe(outputs, controls).toDF("output", "previous_rows", "previous_total"))
+
+    updates = materialize(_not_in(done_updates, shop.order_updates, "update_id"))
+    files = materialize(_not_in(done_files, shop.feed_files, "file_id"))
+    kinds = files.select("feed").union(updates.select(F.lit("orders"))).where(F.col("feed").isin(*_DEPENDENTS))
+    # The first merge changes the catalog even without a delivery, since it leaves one row per SKU.
+    changed = {kind for (kind,) in kinds.distinct().collect()} | (set() if done_files.exists() else {"catalog"})
+    if changed:
+        current = _merge_inputs(shop, updates, files, stored)
+        _publish(current, outputs, {name for kind in changed for name in _DEPENDENTS[kind]})
+        done_updates.append(updates.select("update_id"))
+        done_files.append(files.select("file_id"))
+    return first.read().join(batch.describe(outputs, controls), "output")

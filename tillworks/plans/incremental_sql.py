@@ -15,3 +15,16 @@ SELECT category, order_month, CAST(coalesce(earlier.net_revenue, 0) AS DOUBLE) A
        CAST(coalesce(later.net_revenue, 0) AS DOUBLE) AS net_revenue,
        coalesce(earlier.net_revenue, 0) <> coalesce(later.net_revenue, 0) AS restated
 FROM ({CELLS}) earlier FULL JOIN ({_UPDATED_CELLS}) later USING (category, order_month)"""
+
+ORDER_HISTORY = """
+WITH versions AS (
+    SELECT * FROM shop_orders UNION ALL BY NAME
+    (FROM order_updates QUALIFY row_number() OVER (PARTITION BY order_id, changed_at ORDER BY update_id DESC) = 1)),
+states AS (
+    SELECT *, IF(is_deleted, NULL, json_array(customer_id, order_date, status, payment_method)::VARCHAR) AS state
+    FROM versions),
+turns AS (
+    FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY order_id ORDER BY changed_at NULLS FIRST))
+SELECT order_id, (count(state) OVER so_far)::INT AS version_no, customer_id, order_date, status, payment_method,
+       changed_at AS valid_from, lead(changed_at) OVER so_far AS valid_to
+FROM turns WINDOW so_far AS (PARTITION BY order_id ORDER BY changed_at NULLS FIRST) QUALIFY state IS NOT NULL"""

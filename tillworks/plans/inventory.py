@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import forecasting, inventory
-from tillworks.plans.views import Source, Views
+from tillworks.plans.views import Parameters, Source, Views
 from tillworks.sources.tables import Outputs
 
 
@@ -23,14 +23,21 @@ def reorder_points(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.reorder_points(shop.demand_stats, shop.catalog).drop("total_units")
 
 
+def reorder_point_backtest(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each stocked product's reorder point, set from its earlier months, covered a month's demand."""
+    shop = Views(spark, source)
+    return inventory.reorder_point_backtest(shop.demand, shop.catalog)
+
+
 def stockout_risk(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write, for every stocked product, the chance that a month's demand exceeds its stock, with a 95% interval."""
     return Outputs(spark, output_dir).publish("stockout_risk", Views(spark, source).risk)
 
 
-def top_stockout_risk(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Write the five shop products that are most likely to run out of stock, with their reorder points."""
-    return Outputs(spark, output_dir).publish("top_stockout_risk", Views(spark, source).top_risk, "csv")
+def top_stockout_risk(spark: SparkSession, source: Source, output_dir: str | None = None, top_n: int = 5) -> DataFrame:
+    """Write the shop products that are most likely to run out of stock, with their reorder points."""
+    riskiest = Views(spark, source, Parameters(top_n=top_n)).top_risk
+    return Outputs(spark, output_dir).publish("top_stockout_risk", riskiest, "csv")
 
 
 def top_demand_stockout(spark: SparkSession, source: Source) -> DataFrame:

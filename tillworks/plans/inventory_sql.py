@@ -29,3 +29,11 @@ SELECT product_id, forecast_month, IF(abs(point_forecast) < 1e-6, 0, point_forec
 FROM (SELECT product_id, strftime(start + to_months(CAST(n + range AS INT)), '%Y-%m') AS forecast_month,
              {forecast_columns("(n + range)")}
       FROM ({fitted_lines(_DEMAND_SERIES)}) JOIN starts ON product_id = series, range(2) WHERE n >= 3)"""
+
+REORDER_POINT_BACKTEST = f"""
+SELECT product_id, count(*)::INT AS months_judged, (count(*) FILTER (units <= point))::INT AS months_covered,
+       months_covered / months_judged AS coverage, sum(greatest(units - point, 0))::DOUBLE AS units_short
+FROM (SELECT *, round((avg(units) OVER earlier + 1.65 * stddev_samp(units) OVER earlier)::DECIMAL(38,9), 1) AS point
+      FROM ({MONTHLY_DEMAND}) SEMI JOIN ({STOCK_LEVELS}) USING (product_id)
+      WINDOW earlier AS (PARTITION BY product_id ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+WHERE point IS NOT NULL GROUP BY product_id"""

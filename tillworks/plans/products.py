@@ -1,12 +1,30 @@
 """Jobs about products: what is bought together, what to recommend, and how each product does."""
 
+import datetime
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import baskets, profiles, recommend, reviews, similarity
+from tillworks.distributed.concurrency import run_concurrently
+from tillworks.operators import baskets, changes, profiles, recommend, reviews, similarity
 from tillworks.plans.views import Source, Views
-from tillworks.sources.scratch import scratch_scope
+from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.tables import Outputs
 
+# The products that saved similarities cover, also those without any pair.
+_COVERED_PRODUCTS = "models/similarity_products"
+
+
+def save_similarities(outputs: Outputs, matrix: DataFrame) -> DataFrame:
+    matrix = materialize(matrix)
+    pairs, _ = run_concurrently(
+        outputs.spark,
+        lambda: outputs.publish("product_similarity", similarity.product_similarity(matrix)),
+        lambda: outputs.table(_COVERED_PRODUCTS).replace(matrix.select("product_id").distinct()),
+    )
+    return pairs
+
 
 def purchase_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The sparse customer by product table of units bought."""
@@ -16,8 +34,7 @@ def purchase_matrix(spark: SparkSession, source: Source) -> DataFrame:
 @scratch_scope()
 def product_similarity(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Save the cosine similarity of every pair of products that share a buyer."""
-    pairs = similarity.product_similarity(Views(spark, source).matrix)
-    return Outputs(spark, output_dir).publish("product_similarity", pairs)
+    return save_similarities(Outputs(spark, output_dir), Views(spark, source).matrix)
 
 
 def top_similar_products(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,9 +52,47 @@ def product_families(spark: SparkSession, source: Source) -> DataFrame:
     return similarity.product_families(Views(spark, source).matrix)
 
 
-def recommend_products(spark: SparkSession, source: Source) -> DataFrame:
-    """For every buyer, the three products they have not bought that are most similar to what they have."""
-    return recommend.recommend_products(Views(spark, source).matrix)
+def _chosen(spark: SparkSession, customer_ids: Sequence[int] | None, customer_table: str | None) -> DataFrame | None:
+    if customer_ids is not None:
+        return spark.createDataFrame(pa.table({"customer_id": pa.array(set(customer_ids), pa.int64())}))
+    return spark.read.parquet(str(customer_table)).select("customer_id") if customer_table else None
+
+
+def recommend_products(
+    spark: SparkSession, source: Source, top_n: int = 3, customer_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """For every buyer, or the given ones, the products they have not bought that are most similar to what they have."""
+    return recommend.recommend_products(Views(spark, source).matrix, top_n, _chosen(spark, customer_ids, None))
+
+
+@scratch_scope()
+def recommend_from_earlier_run(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    top_n: int = 3,
+    customer_ids: Sequence[int] | None = None,
+    customer_table: str | None = None,
+) -> DataFrame:
+    """Recommend to some customers, by default those whose orders changed, from an earlier run's similarities.
+
+    Their purchases are those after all order changes. ``model_dir`` is the earlier run's output folder. The model is
+    never refitted; only if there is none, ``product_similarity`` is first run on the orders without their changes.
+    """
+    shop, outputs = Views(spark, source), Outputs(spark, output_dir)
+    earlier = Outputs(spark, model_dir or outputs.path)
+    if not earlier.has("product_similarity"):
+        save_similarities(earlier, shop.matrix)
+    model = similarity.SimilarityModel(earlier.read_model("product_similarity", [*similarity.PAIR, "similarity"]))
+    covered = earlier.read_model(_COVERED_PRODUCTS, ["product_id"])
+
+    chosen = _chosen(spark, customer_ids, customer_table)
+    wanted = materialize((shop.order_updates if chosen is None else chosen).select("customer_id").distinct())
+    orders = changes.current_orders(shop.orders, shop.order_updates) if shop.has("order_updates") else shop.orders
+    matrix = Views(spark, shop.replacing(shop_orders=orders.join(wanted, "customer_id", "left_semi"))).matrix
+    lists = recommend.recommend_products(matrix, top_n, model=model, candidates=covered)
+    return outputs.publish("customer_recommendations", lists)
 
 
 @scratch_scope()
@@ -48,9 +103,11 @@ def recommend_from_saved_neighbours(spark: SparkSession, source: Source, output_
     return outputs.publish("recommendations", recommend.recommend_from_neighbours(matrix, neighbours))
 
 
-def recommendation_hit_rate(spark: SparkSession, source: Source) -> DataFrame:
+def recommendation_hit_rate(
+    spark: SparkSession, source: Source, cutoff: datetime.date = recommend.HISTORY_ENDS, top_n: int = 3
+) -> DataFrame:
     """Whether, on later purchases, similarity recommendations beat simply recommending the best sellers."""
-    return recommend.recommendation_hit_rate(Views(spark, source).lines)
+    return recommend.recommendation_hit_rate(Views(spark, source).lines, cutoff, top_n)
 
 
 def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of the product jobs, by plain self-joins without any pruning."""
 
+from tillworks.plans.incremental_sql import UPSERT_ORDERS
 from tillworks.plans.views_sql import LINES
 
 PURCHASE_MATRIX = f"""
@@ -21,10 +22,10 @@ SELECT customer_id,
        CAST(row_number() OVER (PARTITION BY customer_id ORDER BY round(coalesce(summed, 0), 9) DESC, product_id) AS INT)
            AS rank_no,
        product_id, coalesce(summed, 0) AS score
-FROM (SELECT DISTINCT customer_id FROM matrix) CROSS JOIN (SELECT DISTINCT product_id FROM matrix)
-ANTI JOIN matrix USING (customer_id, product_id)
+FROM (SELECT DISTINCT customer_id FROM {owned}) CROSS JOIN (SELECT DISTINCT product_id FROM matrix)
+ANTI JOIN {owned} USING (customer_id, product_id)
 LEFT JOIN (SELECT customer_id, neighbour_id AS product_id, sum(units * similarity) AS summed
-           FROM matrix JOIN cosines USING (product_id) GROUP BY 1, 2) USING (customer_id, product_id)
+           FROM {owned} JOIN cosines USING (product_id) GROUP BY 1, 2) USING (customer_id, product_id)
 QUALIFY rank_no <= 3"""
 
 PRODUCT_SIMILARITY = f"""{_WITH_COSINES}
@@ -37,7 +38,12 @@ SELECT product_id,
        neighbour_id, similarity, common_buyers
 FROM cosines QUALIFY rank_no <= 20"""
 
-RECOMMEND_PRODUCTS = f"{_WITH_COSINES} {_BEST_THREE}"
+RECOMMEND_PRODUCTS = f"{_WITH_COSINES} {_BEST_THREE.format(owned='matrix')}"
+
+RECOMMEND_FROM_EARLIER_RUN = f"""{_WITH_COSINES},
+updated AS (
+    FROM ({PURCHASE_MATRIX.replace("shop_orders", f"({UPSERT_ORDERS})")}) SEMI JOIN order_updates USING (customer_id))
+{_BEST_THREE.format(owned="updated")}"""
 
 RECOMMEND_FROM_SAVED_NEIGHBOURS = f"""
 WITH owned AS ({PURCHASE_MATRIX}),
@@ -61,7 +67,7 @@ novel AS (
     SEMI JOIN matrix USING (customer_id) ANTI JOIN matrix owned USING (customer_id, product_id)
     WHERE order_date >= '2024-10-01'),
 offers AS (
-    SELECT 'similarity' AS method, customer_id, product_id FROM ({_BEST_THREE})
+    SELECT 'similarity' AS method, customer_id, product_id FROM ({_BEST_THREE.format(owned="matrix")})
     UNION ALL
     SELECT 'popularity', customer_id, product_id
     FROM (SELECT DISTINCT customer_id FROM novel) CROSS JOIN (SELECT product_id, count(*) AS n FROM matrix GROUP BY ALL)

@@ -1,10 +1,13 @@
 """Jobs about net revenue: its course over time, its forecast, its margins, and its gap to reported sales."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.money import as_doubles
 from tillworks.operators import finance, forecasting, insights, timeseries
-from tillworks.plans.views import Source, Views
+from tillworks.plans.views import Parameters, Source, Views
 from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.tables import Outputs
 
@@ -43,10 +46,14 @@ def seasonal_profile(spark: SparkSession, source: Source) -> DataFrame:
     return timeseries.seasonal_profile(Views(spark, source).monthly)
 
 
-def revenue_trend(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Fit a straight line to monthly net revenue, save it as a model, and report its coefficients and fit."""
-    model = Outputs(spark, output_dir).publish("revenue_trend", Views(spark, source).trend)
-    return model.drop("squared_error")
+def revenue_trend(
+    spark: SparkSession, source: Source, output_dir: str | None = None, cutoff: datetime.date | None = None
+) -> DataFrame:
+    """Fit a straight line to monthly net revenue, all or that before a cutoff, save it, and report the fit."""
+    shop = Views(spark, source)
+    if cutoff:
+        shop.lines = shop.lines.where(F.col("order_date") < cutoff.isoformat())
+    return Outputs(spark, output_dir).publish("revenue_trend", shop.trend).drop("squared_error", "last_month")
 
 
 def trend_fitted_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,11 +61,34 @@ def trend_fitted_values(spark: SparkSession, source: Source) -> DataFrame:
     return forecasting.fitted_values(Views(spark, source).monthly)
 
 
-def revenue_forecast(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Save the trend model, reload it, and write the next two months of net revenue with 95% prediction intervals."""
-    outputs = Outputs(spark, output_dir)
-    model = outputs.publish("revenue_trend", Views(spark, source).trend)
-    return outputs.publish("revenue_forecast", forecasting.forecast(model), "csv")
+def revenue_forecast(spark: SparkSession, source: Source, output_dir: str | None = None, horizon: int = 2) -> DataFrame:
+    """Save the trend model, reload it, and write the next months of net revenue with 95% prediction intervals."""
+    shop, outputs = Views(spark, source, Parameters(horizon)), Outputs(spark, output_dir)
+    outputs.table("revenue_trend").replace(shop.trend)
+    return outputs.publish("revenue_forecast", shop.use_saved(outputs, "revenue_trend").forecast, "csv")
+
+
+@scratch_scope()
+def forecast_from_earlier_run(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    horizon: int = 2,
+    cutoff: datetime.date = datetime.date(2024, 7, 1),
+) -> DataFrame:
+    """Forecast from the trend that an earlier run saved, and check it against the months that have come in since.
+
+    ``model_dir`` is that run's output folder. The model is never refitted; only if there is none, ``revenue_trend`` is
+    first run on the months before ``cutoff``.
+    """
+    shop, outputs = Views(spark, source, Parameters(horizon)), Outputs(spark, output_dir)
+    earlier = Outputs(spark, model_dir or outputs.path)
+    if not earlier.has("revenue_trend"):
+        revenue_trend(spark, source, earlier.path, cutoff)
+    model = earlier.read_model("revenue_trend", forecasting.MODEL_COLUMNS)
+    compared = forecasting.forecast_against_actuals(model, shop.share("monthly").monthly, horizon)
+    return outputs.publish("checked_forecast", compared)
 
 
 def category_forecast_backtest(spark: SparkSession, source: Source) -> DataFrame:

@@ -47,6 +47,19 @@ FROM ({MONTHLY}), ({_TREND})"""
 REVENUE_FORECAST = f"""
 SELECT CAST(n + range AS INT) AS month_index, {forecast_columns("(n + range)")} FROM ({_TREND}), range(2)"""
 
+FORECAST_FROM_EARLIER_RUN = f"""
+WITH monthly AS (SELECT *, CAST(order_month || '-01' AS DATE) AS month FROM ({MONTHLY})),
+earlier AS (SELECT 0 AS series, month_index AS x, revenue AS y, month FROM monthly WHERE month < '2024-07-01'),
+ahead AS (
+    SELECT fitted, unnest(range(date_diff('month', fitted, (SELECT max(month) FROM monthly)) + 2)) AS step
+    FROM (SELECT max(month) AS fitted FROM earlier)),
+forecasts AS (
+    SELECT strftime(fitted + to_months(step::INT + 1), '%Y-%m') AS forecast_month, (n + step)::INT AS month_index,
+           {forecast_columns("(n + step)")}
+    FROM ({fitted_lines("FROM earlier")}), ahead WHERE n >= 3)
+SELECT forecasts.*, revenue::DOUBLE AS actual, actual BETWEEN lower_95 - 1e-6 AND upper_95 + 1e-6 AS covered
+FROM forecasts LEFT JOIN monthly ON order_month = forecast_month"""
+
 _HISTORIES = """
 SELECT (later.category, later.x) AS series, earlier.x, earlier.net_revenue AS y
 FROM grid later JOIN grid earlier ON earlier.category = later.category AND earlier.x < later.x"""

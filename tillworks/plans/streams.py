@@ -10,7 +10,7 @@ from tillworks.functions.money import as_doubles
 from tillworks.sources.shop import Shop
 from tillworks.sources.tables import Outputs
 from tillworks.streaming import sales, upserts, visits
-from tillworks.streaming.sources import replay
+from tillworks.streaming.sources import replay, replay_arrivals
 
 
 def _replay_all(data_dir: str, outputs: Outputs, *tables: str) -> list[DataFrame]:
@@ -37,6 +37,7 @@ def stream_rfm_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
     outputs = Outputs(spark, output_dir)
     orders, order_items = _replay_all(data_dir, outputs, "shop_orders", "order_items")
     sales.maintain_customer_totals(orders, order_items, outputs).awaitTermination()
+    sales.customer_totals_table(outputs).fold()
     return as_doubles(sales.read_buyer_totals(outputs), "monetary")
 
 
@@ -48,6 +49,13 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
     return sales.read_shortfalls(outputs)
 
 
+def stream_stock_alert_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Log each stock alert as lines stream in by arrival: the line that raised it, when, and the demand until then."""
+    shop, outputs = Shop.from_parquet(spark, data_dir), Outputs(spark, output_dir)
+    sales.log_alerting_lines(replay_arrivals(shop, outputs), shop.orders, shop.catalog, outputs).awaitTermination()
+    return outputs.read("stock_alert_log")
+
+
 def stream_weekly_active_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the weekly number of active customers current as web sessions stream in, late ones included."""
     outputs = Outputs(spark, output_dir)

@@ -13,6 +13,20 @@ STREAM_STOCK_ALERTS = f"""
 SELECT product_id, order_month, stock, units, units - stock AS shortfall
 FROM ({MONTHLY_DEMAND}) JOIN ({STOCK_LEVELS}) USING (product_id) WHERE units > stock"""
 
+STREAM_STOCK_ALERT_LOG = f"""
+WITH firsts AS (
+    SELECT * FROM order_items LEFT JOIN order_item_arrivals USING (order_item_id) WHERE quantity > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, product_id, quantity, unit_price, discount ORDER BY arrived_at, order_item_id) = 1),
+running AS (
+    SELECT product_id, strftime(order_date, '%Y-%m') AS order_month, stock, order_item_id, arrived_at AS raised_at,
+        (sum(quantity) OVER so_far)::BIGINT AS units_at_alert
+    FROM firsts JOIN shop_orders USING (order_id) JOIN ({STOCK_LEVELS}) USING (product_id)
+    WHERE status = 'completed' AND order_date IS NOT NULL
+    WINDOW so_far AS (PARTITION BY product_id, date_trunc('month', order_date) ORDER BY arrived_at, order_item_id))
+SELECT * FROM running WHERE units_at_alert > stock
+QUALIFY units_at_alert = min(units_at_alert) OVER (PARTITION BY product_id, order_month)"""
+
 STREAM_WEEKLY_ACTIVE_CUSTOMERS = """
 SELECT CAST(date_trunc('week', session_date) AS DATE) + 6 AS week_end, count(DISTINCT customer_id) AS active_customers,
        count(*) AS sessions

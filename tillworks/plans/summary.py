@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.distributed.concurrency import map_concurrently
 from tillworks.functions.ordering import nulls_last
 from tillworks.operators import finance, insights, timeseries
-from tillworks.plans.views import Source, Views
+from tillworks.plans.views import Parameters, Source, Views
 from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.tables import Outputs
 
@@ -45,7 +45,8 @@ def _records(answer: DataFrame, highest_first: str | None = None) -> Column:
 
 def write_summary(shop: Views, outputs: Outputs) -> DataFrame:
     """Write the document from the shop's live or saved views, and return it as read back."""
-    conversion = insights.device_country_conversion(shop.sessions, shop.customers, shop.orders)
+    visitors = shop.parameters.min_customers
+    conversion = insights.device_country_conversion(shop.sessions, shop.customers, shop.orders, min_customers=visitors)
     margins = finance.category_effective_margin(shop.items, shop.products)
     loyalty = insights.rating_vs_repeat_purchase(insights.buyer_ratings(shop.segments, shop.reviews))
     questions = {
@@ -89,13 +90,19 @@ def headline_figures(document: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def insight_summary_json(
-    spark: SparkSession, source: Source, output_dir: str | None = None, saved_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    saved_dir: str | None = None,
+    horizon: int = 2,
+    top_n: int = 5,
+    min_customers: int = 20,
 ) -> DataFrame:
     """Answer the eight business questions in one JSON document, and return its headline figures.
 
     With ``saved_dir``, the outputs of the cleaning and analysis phases are read from there instead of being computed.
     """
-    shop = Views(spark, source)
+    shop = Views(spark, source, Parameters(horizon, top_n, min_customers))
     if saved_dir:
         shop.use_saved(Outputs(spark, saved_dir), *SAVED_RESULTS)
     else:

@@ -1,11 +1,14 @@
 """The intermediate results that many jobs share, each defined once."""
 
+import datetime
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import cleaning, forecasting, insights, inventory, legacy, lines, segmentation, timeseries
+from tillworks.operators.reports import ACTIVE_SINCE
 from tillworks.operators.similarity import purchase_matrix
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
@@ -14,12 +17,31 @@ from tillworks.sources.tables import Outputs
 Source = str | Shop
 
 
+@dataclass(frozen=True)
+class Parameters:
+    """The business parameters of the batch."""
+
+    # Months to forecast.
+    horizon: int = 2
+    # Products in the list of stock-out risks.
+    top_n: int = 5
+    # Visitors that a device and country need for their conversion to be reported.
+    min_customers: int = 20
+    # The start of the three quarters in each of which an active customer has ordered.
+    active_since: datetime.date = ACTIVE_SINCE
+
+    def __post_init__(self) -> None:
+        if min(self.horizon, self.top_n) < 1 or self.min_customers < 0:
+            raise ValueError(f"horizon and top_n must be positive, and min_customers not negative: {self}")
+
+
 class Views(Shop):
     """A shop with its derived tables. They come from the raw inputs unless saved ones are put in their place."""
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, parameters: Parameters | None = None):
         shop = source if isinstance(source, Shop) else Shop.from_parquet(spark, source)
-        super().__init__(shop.table)
+        super().__init__(shop.table, shop.origins)
+        self.parameters = parameters or (shop.parameters if isinstance(shop, Views) else Parameters())
 
     def share(self, *names: str) -> "Views":
         """Compute these views once, in this order, for a job that reads them several times."""
@@ -89,7 +111,7 @@ class Views(Shop):
 
     @cached_property
     def forecast(self) -> DataFrame:
-        return forecasting.forecast(self.trend)
+        return forecasting.forecast(self.trend, self.parameters.horizon)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -117,4 +139,4 @@ class Views(Shop):
 
     @cached_property
     def top_risk(self) -> DataFrame:
-        return inventory.top_stockout_risk(self.risk, self.products)
+        return inventory.top_stockout_risk(self.risk, self.products, self.parameters.top_n)

@@ -1,42 +1,63 @@
 """A shop whose inputs are a SQLite database file and two CSV exports instead of Parquet tables."""
 
+import logging
 import sqlite3
 from collections.abc import Iterator
 from contextlib import closing
+from contextvars import copy_context
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.deliveries import null_if_token, type_catalog_numbers
+from tillworks.session import parallelism
+from tillworks.sources.deliveries import Delivered, null_if_token, type_catalog_numbers
 from tillworks.sources.files import Location
 from tillworks.sources.schemas import FEED_HEADERS, INPUT_COLUMNS, standard_names
+from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import MissingInputError, Shop, conform
+from tillworks.sources.tables import Outputs
 
 # Inputs that the database keeps under another name.
 DATABASE_NAMES = {"shop_orders": "orders"}
 
 _ROWS_PER_FETCH = 10_000
 
+_log = logging.getLogger(__name__)
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+
+def read_csv_feed(spark: SparkSession, path: str, feed: str) -> Delivered:
     """Read the export of ``legacy_customers`` or ``supplier_catalog`` under that input's columns and types.
 
-    ``path`` is a file, or a folder of files with one header. Padding and order of the headers do not matter.
+    ``path`` is a file, or a folder of files with one header. Padding and order of the headers do not matter. A record
+    with too few or too many fields goes to the rejects ``(reason, text)``. Text in a number field becomes null and
+    counts in the catalog's ``bad_values``.
+
+    A file is read in parallel unless it has a quoted line break; then its records are spread once they are parsed.
     """
     if not Location(spark, path).exists():
         raise MissingInputError(f"missing table {feed}")
-    raw = spark.read.csv(str(path), header=True, multiLine=True, escape='"', enforceSchema=False)
-    found = [header.strip() for header in raw.columns]
+    open_quote = F.expr("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
+    spans_lines = not spark.read.text(str(path)).where(open_quote).isEmpty()
+    options = {"header": True, "multiLine": spans_lines, "escape": '"', "enforceSchema": False}
+    headers = spark.read.csv(str(path), **options).schema
+    found = [header.strip() for header in headers.names]
     wrong = [header for header in FEED_HEADERS[feed] if found.count(header) != 1]
     if wrong:
         raise MissingInputError("; ".join(f"missing column {feed}.{header}" for header in wrong))
-    numbered = raw.toDF(*(f"field_{place}" for place in range(len(found))))
-    fields = {name: numbered[found.index(header)] for header, name in FEED_HEADERS[feed].items()}
-    records = numbered.select([null_if_token(field).alias(name) for name, field in fields.items()])
+
+    raw = spark.read.csv(str(path), headers.add("_unfit", "string"), columnNameOfCorruptRecord="_unfit", **options)
+    numbered = raw.toDF(*(f"field_{place}" for place in range(len(found))), "text")
+    # Spark counts a record's fields only when all of them are read, so all are stored before any is left out.
+    parsed = materialize(numbered.repartition(parallelism(spark)) if spans_lines else numbered)
+    fields = [null_if_token(parsed[found.index(header)]).alias(name) for header, name in FEED_HEADERS[feed].items()]
+    records = parsed.where("text IS NULL").select(fields)
     typed = type_catalog_numbers(records) if feed == "supplier_catalog" else records
-    return typed.select([F.col(standard).alias(name) for name, standard in standard_names(feed).items()])
+    return Delivered(
+        typed.withColumnsRenamed({standard: name for name, standard in standard_names(feed).items()}),
+        parsed.where("text IS NOT NULL").select(F.lit(f"not {len(found)} fields").alias("reason"), "text"),
+    )
 
 
 def read_sqlite_table(spark: SparkSession, database: str, table: str, splits: int | None = None) -> DataFrame:
@@ -68,12 +89,20 @@ def read_sqlite_table(spark: SparkSession, database: str, table: str, splits: in
     return conform(spark.range(len(starts), numPartitions=len(starts)).mapInArrow(read_ranges, schema), table)
 
 
-def shop_from_exports(spark: SparkSession, database: str, legacy_csv: str, catalog_csv: str) -> Shop:
+def shop_from_exports(
+    spark: SparkSession, database: str, legacy_csv: str, catalog_csv: str, quarantine_dir: str | None = None
+) -> Shop:
+    """A feed's malformed records are written to ``<input>_quarantine`` in ``quarantine_dir`` when it is first read."""
     feeds = {"legacy_customers": legacy_csv, "supplier_catalog": catalog_csv}
+    quarantine, made_in = Outputs(spark, quarantine_dir), copy_context()
 
     def load(table: str) -> DataFrame:
-        if table in feeds:
-            return read_csv_feed(spark, feeds[table], table)
-        return read_sqlite_table(spark, database, table)
-
-    return Shop(load)
+        if table not in feeds:
+            return read_sqlite_table(spark, database, table)
+        # The shop keeps what it has opened, so that must outlast the scratch scope of the job that first asks.
+        records, rejects = made_in.copy().run(read_csv_feed, spark, feeds[table], table)
+        if not quarantine.publish(f"{table}_quarantine", rejects).isEmpty():
+            _log.warning("Malformed records of %s are in %s/%s_quarantine.", feeds[table], quarantine.path, table)
+        return records
+
+    return Shop(load, [f"file://{Path(database).resolve()}", str(legacy_csv), str(catalog_csv)])

@@ -10,14 +10,14 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, system: Any = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration()) if system is None else system
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self._system)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -25,9 +25,18 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
-    def file_count(self) -> int:
-        """The number of entries in a folder, without hidden ones."""
-        return len(self._system.globStatus((self / "[^_.]*")._path))
+    def has(self, pattern: str) -> bool:
+        return len(self._system.globStatus((self / pattern)._path) or []) > 0
+
+    def beside(self, folder: str) -> "Location":
+        """The place of the same name in ``folder``, which lies next to this one."""
+        whole = self._system.makeQualified(self._path)
+        return Location(self.spark, f"{whole.getParent().toString().rstrip('/')}/{folder}/{whole.getName()}")
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this, unless it is gone or ``target`` is there already; so doing it again changes nothing."""
+        if self.exists() and not target.exists() and not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def names(self) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if the folder is absent."""
@@ -41,6 +50,13 @@ class Location:
     def modified(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def stamp(self, milliseconds: int) -> None:
+        self._system.setTimes(self._path, milliseconds, -1)
+
+    def mark(self, name: str) -> None:
+        """Note a fact by an empty subfolder."""
+        self._system.mkdirs((self / name)._path)
+
     def read_json(self) -> Any:
         stream = self._system.open(self._path)
         try:

@@ -76,6 +76,7 @@ INPUT_COLUMNS: dict[str, dict[str, str]] = {
         "payment_method": "string",
     },
     "feed_files": {"file_id": "bigint", "feed": "string", "exported_at": "timestamp_ntz", "content": "string"},
+    "order_item_arrivals": {"order_item_id": "bigint", "arrived_at": "timestamp_ntz"},
 }
 
 DATABASE_TABLES = ("customers", "products", "shop_orders", "order_items", "reviews", "web_sessions")

@@ -1,13 +1,14 @@
 """The shop's raw inputs as lazy DataFrames under their declared schemas."""
 
-from collections.abc import Callable, Iterable, Mapping
+import datetime
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.schemas import INPUT_COLUMNS
+from tillworks.sources.schemas import BATCH_INPUTS, INPUT_COLUMNS
 
 
 class MissingInputError(Exception):
@@ -38,9 +39,13 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
 
 
 class Shop:
-    """The inputs of one shop. A table is opened when it is first asked for."""
+    """The inputs of one shop. A table is opened when it is first asked for.
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    ``origins`` are the files behind the batch inputs, if there are any; a restart checks that they have not changed.
+    """
+
+    def __init__(self, load: Callable[[str], DataFrame], origins: Sequence[str] = ()):
+        self.origins = origins
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 
@@ -54,7 +59,7 @@ class Shop:
                     raise MissingInputError(f"missing table {table}") from error
                 raise
 
-        return cls(load)
+        return cls(load, [table_path(data_dir, table) for table in BATCH_INPUTS])
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> "Shop":
@@ -72,6 +77,27 @@ class Shop:
             self._opened[name] = conform(self._load(name), name)
         return self._opened[name]
 
+    def has(self, name: str) -> bool:
+        with suppress(MissingInputError):
+            self.table(name)
+        return name in self._opened
+
+    def replacing(self, **tables: DataFrame) -> "Shop":
+        return Shop(lambda name: tables[name] if name in tables else self.table(name))
+
+    def as_of(self, day: datetime.date) -> "Shop":
+        """The shop without the orders, reviews and sessions of later days, and without those orders' lines."""
+
+        def later(column: str) -> Column:
+            return F.expr(f"coalesce(date({column}) > DATE '{day}', false)")
+
+        return self.replacing(
+            shop_orders=self.orders.where(~later("order_date")),
+            order_items=self.order_items.join(self.orders.where(later("order_date")), "order_id", "left_anti"),
+            reviews=self.reviews.where(~later("review_date")),
+            web_sessions=self.sessions.where(~later("session_date")),
+        )
+
     def require(self, tables: Iterable[str]) -> "Shop":
         """Raise one error that names every missing table and column."""
         problems = []
@@ -88,9 +114,8 @@ class Shop:
 
     def register_views(self) -> None:
         """Make the inputs that exist available to Spark SQL under their names."""
-        for table in INPUT_COLUMNS:
-            with suppress(MissingInputError):
-                self.table(table).createOrReplaceTempView(table)
+        for table in filter(self.has, INPUT_COLUMNS):
+            self.table(table).createOrReplaceTempView(table)
 
     customers = property(lambda self: self.table("customers"))
     products = property(lambda self: self.table("products"))
@@ -102,3 +127,4 @@ class Shop:
     catalog = property(lambda self: self.table("supplier_catalog"))
     order_updates = property(lambda self: self.table("order_updates"))
     feed_files = property(lambda self: self.table("feed_files"))
+    arrivals = property(lambda self: self.table("order_item_arrivals"))

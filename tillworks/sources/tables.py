@@ -1,39 +1,58 @@
-"""Output folders that a reader never sees half-written.
+"""Output folders that hold the current rows of a table and nothing else, and are never half-written.
 
-Spark writes each version of a table to a new subfolder; a small commit file then names the folders that make up the
-table. A stop before the commit leaves the earlier version current. Each table has one writer at a time.
+A table's folder has plain files for any reader. Drafts, earlier versions and a log of commits lie next to it, under
+``_tables``. Spark writes a draft; a small commit file then lists the renames that put it in place. A stop before the
+commit leaves the earlier version, and after one the next use of the table finishes the renames. A table has one job
+writing it at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.distributed.joins import null_safe_join
+from tillworks.distributed.key_ranges import in_key_order, near_keys_of
 from tillworks.sources import formats
 from tillworks.sources.files import CommitLog, Location, OwnFolder
 from tillworks.sources.scratch import new_folder
 
-# A table that is appended to is gathered into one folder again once it has this many.
-MAX_FOLDERS = 256
-
 # A CSV file with text is read by one task, because a line break in it need not end a record.
 ROWS_PER_FILE = 5_000_000
 
+_WHOLE = [""]
+
+
+class UnusableModelError(Exception):
+    """What lies in a model's place is incomplete, or a model of another kind."""
+
 
 @dataclass(frozen=True)
 class Commit:
+    """``change`` is the folder that has the draft, in ``new``, and takes in what the draft replaces.
+
+    ``leaving`` and ``arriving`` name files or partitions, or with "" the whole table. ``pending`` lists the changes of
+    a keyed table that are still kept aside.
+    """
+
     file_format: str
-    schema: dict
-    folders: list[str]
+    schema: dict | None
     last_batch: int | None
+    change: str
+    leaving: list[str]
+    arriving: list[str]
+    appends: int = 0
+    pending: list[str] = field(default_factory=list)
 
 
 class Table:
     """A stored table. The options apply to writing; a reader takes format and schema from the commit."""
 
+    # The table is gathered into few files again after this many appends.
+    max_appends = 256
+
     def __init__(
         self, spark: SparkSession, path: str, file_format: str = "parquet", rows_per_file: int = ROWS_PER_FILE
     ):
@@ -41,25 +60,20 @@ class Table:
         self.location = Location(spark, path)
         self.file_format = file_format
         self.rows_per_file = rows_per_file
-        self._commits = CommitLog(self.location / "_commits")
-        self._written: list[OwnFolder] = []
+        self._aside = self.location.beside("_tables")
+        self._commits = CommitLog(self._aside / "_commits")
+        self._own_change: str | None = None
 
     def exists(self) -> bool:
         return self._current() is not None
 
     def read(self) -> DataFrame:
-        commit = self._required()
-        return self._load(commit, commit.folders)
-
-    def folders(self) -> list[str]:
-        """Where the current files lie, for tools that read them directly."""
-        return [f"{self.location.path}/{folder}" for folder in self._required().folders]
+        return self._load(self._required(), [self.location])
 
     def superseded_folders(self) -> list[str]:
-        """Versions left by earlier or stopped runs, for a retention policy to expire."""
-        live = {folder.split("/")[0] for folder in self._required().folders}
-        stale = [name for name in self.location.names() if name.startswith("table_version=") and name not in live]
-        return [f"{self.location.path}/{name}" for name in stale]
+        """Versions and drafts left by earlier or stopped runs, for a retention policy to expire."""
+        commit = self._current()
+        return [(self._aside / name).path for name in self._aside.names() if not commit or name not in commit.pending]
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether a stream's batch of this number is already in the table."""
@@ -67,7 +81,9 @@ class Table:
         return commit is not None and commit.last_batch is not None and batch <= commit.last_batch
 
     def replace(self, frame: DataFrame, partition_by: str | None = None, batch: int | None = None) -> "Table":
-        self._commit(frame, self._write(frame, partition_by), batch)
+        if not self.exists() and self.location.names():
+            raise FileExistsError(f"{self.location.path} holds files that are not a table of this library.")
+        self._commit(frame, self._write(frame, partition_by), batch, _WHOLE)
         return self
 
     def start_from(self, frame: DataFrame, partition_by: str | None = None) -> "Table":
@@ -81,21 +97,33 @@ class Table:
         earlier = self._current()
         if earlier is None:
             return self.replace(frame, batch=batch)
-        if len(earlier.folders) >= MAX_FOLDERS or earlier.file_format != self.file_format:
-            return self.replace(self._load(earlier, earlier.folders).unionByName(frame), batch=batch)
-        self._commit(frame, earlier.folders + self._write(frame), batch)
+        if earlier.appends >= self.max_appends or earlier.file_format != self.file_format:
+            return self.replace(self.read().unionByName(frame), batch=batch)
+        change = self._write(frame)
+        self._commit(frame, change, batch, (change / "new").names(), appends=earlier.appends + 1)
         return self
 
     def replace_partitions(self, frame: DataFrame, partition_by: str, values: Collection[str]) -> "Table":
-        """Swap the partitions with these plain values for ``frame``, all at once. The others keep their files."""
-        replaced = {f"{partition_by}={value}" for value in values}
-        kept = [folder for folder in self._required().folders if folder.split("/")[-1] not in replaced]
-        self._commit(frame, kept + self._write(frame, partition_by), None)
+        """Swap the partitions with these plain values for those of ``frame``. The others keep their files."""
+        self._required()
+        partitions = [f"{partition_by}={value}" for value in values]
+        self._commit(frame, self._write(frame, partition_by), None, partitions)
         return self
 
+    def withdraw(self) -> None:
+        """Put the table aside like a replaced version, so that nobody takes it for current."""
+        if self.exists():
+            change = OwnFolder(self.spark, self._aside.path, "change")
+            change.mark("withdrawn")
+            self._commit(None, change, None, _WHOLE)
+
     def _current(self) -> Commit | None:
         entry = self._commits.latest()
-        return Commit(**entry) if entry else None
+        if entry is None:
+            return None
+        commit = Commit(**entry)
+        self._carry_out(commit)
+        return commit if commit.schema else None
 
     def _required(self) -> Commit:
         commit = self._current()
@@ -103,40 +131,57 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.location.path}.")
         return commit
 
-    def _load(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+    def _load(self, commit: Commit, folders: Sequence[Location]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        reader = formats.reader(self.spark, commit.file_format, schema).option("basePath", self.location.path)
-        rows = reader.load([f"{self.location.path}/{folder}" for folder in folders])
+        rows = formats.reader(self.spark, commit.file_format, schema).load([folder.path for folder in folders])
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _write(self, frame: DataFrame, partition_by: str | None = None) -> list[str]:
-        folder = OwnFolder(self.spark, self.location.path, "table_version=v")
-        self._written.append(folder)
+    def _write(self, frame: DataFrame, partition_by: str | None = None) -> OwnFolder:
+        change = OwnFolder(self.spark, self._aside.path, "change")
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
         rows = frame.hint("rebalance", partition_by) if partition_by else frame
         writer = formats.writer(rows, self.file_format).option("maxRecordsPerFile", self.rows_per_file)
-        writer.save(folder.path, partitionBy=partition_by)
-        return [f"{folder.name}/{partition}" for partition in folder.names()] if partition_by else [folder.name]
+        writer.save(f"{change.path}/new", partitionBy=partition_by)
+        return change
 
-    def _commit(self, frame: DataFrame, folders: list[str], batch: int | None) -> None:
-        earlier = self._current() or Commit(self.file_format, {}, [], None)
-        last_batch = earlier.last_batch if batch is None else batch
-        self._commits.add(asdict(Commit(self.file_format, frame.schema.jsonValue(), folders, last_batch)))
-        # A long-running writer drops its own older versions; the one before stays for readers that are under way.
-        live = {folder.split("/")[0] for folder in earlier.folders + folders}
-        for folder in [folder for folder in self._written if folder.name not in live]:
-            folder.remove()
-            self._written.remove(folder)
+    def _commit(
+        self, frame: DataFrame | None, change: OwnFolder, batch: int | None, entries: list[str], **counts: object
+    ) -> None:
+        earlier = self._current()
+        commit = Commit(
+            self.file_format,
+            schema=None if frame is None else frame.schema.jsonValue(),
+            last_batch=earlier.last_batch if earlier and batch is None else batch,
+            change=change.name,
+            leaving=[entry for entry in entries if (self.location / entry).exists()],
+            arriving=[entry for entry in entries if (change / f"new/{entry}").exists()],
+            **counts,
+        )
+        self._commits.add(asdict(commit))
+        self._carry_out(commit)
+        # A long-running writer drops a replaced version only if it wrote all of it itself.
+        own = earlier is not None and earlier.change == self._own_change
+        self._own_change = change.name if own or entries == _WHOLE else None
+        if own and not commit.pending:
+            change.remove()
+
+    def _carry_out(self, commit: Commit) -> None:
+        change = self._aside / commit.change
+        if change.exists() and not (change / "done").exists():
+            for entry in sorted({*commit.leaving, *commit.arriving}):
+                if entry in commit.leaving:
+                    (self.location / entry).move_to(change / f"old-{entry}".rstrip("-"))
+                (change / f"new/{entry}").move_to(self.location / entry)
+            change.mark("done")
 
 
 class KeyedTable(Table):
     """A table with one row per key that takes upserts.
 
     ``combine`` reduces rows to one per key, and must give the same result however the rows are batched or ordered.
-    A table above ``rewrite_below_bytes`` is not rewritten for every batch: changes are stored beside it, applied on
-    reading, and folded in once they are a quarter of its size or ``max_pending`` batches.
+    A table above ``rewrite_below_bytes`` is not rewritten for every batch: changes are kept aside, applied by ``read``,
+    and folded in once they are a quarter of its size or ``max_pending`` batches. Only then does a plain read see them.
+    With ``ordered`` it is stored by ranges of its first key, an integer, so that ``rows_for`` can skip most of it.
     """
 
     def __init__(
@@ -147,28 +192,28 @@ class KeyedTable(Table):
         combine: Callable[[DataFrame], DataFrame],
         rewrite_below_bytes: int = 256 * 2**20,
         max_pending: int = 64,
+        ordered: bool = False,
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.combine = combine
         self.rewrite_below_bytes = rewrite_below_bytes
         self.max_pending = max_pending
+        self.ordered = ordered
 
     def read(self) -> DataFrame:
-        commit = self._required()
-        base = self._load(commit, commit.folders[:1])
-        if len(commit.folders) == 1:
+        base, pending = super().read(), self._pending()
+        if pending is None:
             return base
-        pending = self._load(commit, commit.folders[1:])
         changed = pending.select(self.keys)
         touched = null_safe_join(base, changed, self.keys, "left_semi")
         untouched = null_safe_join(base, changed, self.keys, "left_anti")
         return untouched.unionByName(self.combine(touched.unionByName(pending)))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``."""
-        versions = null_safe_join(super().read(), wanted.select(self.keys).distinct(), self.keys, "left_semi")
-        return self.combine(versions)
+        """The current rows of the keys in ``wanted``, which is read twice."""
+        nearby = near_keys_of(self._versions(), wanted, self.keys[0]) if self.ordered else self._versions()
+        return self.combine(null_safe_join(nearby, wanted.select(self.keys).distinct(), self.keys, "left_semi"))
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> Table:
         """Upsert ``changes``; a batch that is already in the table is not merged again."""
@@ -177,12 +222,28 @@ class KeyedTable(Table):
             return self.replace(self.combine(changes), batch=batch)
         if self.has_batch(batch):
             return self
-        base_size, *pending_sizes = [(self.location / folder).size() for folder in commit.folders]
-        if base_size < self.rewrite_below_bytes:
-            return self.replace(self.combine(self._load(commit, commit.folders).unionByName(changes)), batch=batch)
-        self.append(self.combine(changes), batch)
-        fold = sum(pending_sizes) * 4 >= base_size or len(pending_sizes) >= self.max_pending
-        return self.replace(self.read()) if fold else self
+        if self.location.size() < self.rewrite_below_bytes:
+            return self.replace(self.combine(self._versions().unionByName(changes)), batch=batch)
+        waiting = sum((self._aside / name).size() for name in commit.pending)
+        combined = self.combine(changes)
+        change = self._write(combined)
+        self._commit(combined, change, batch, [], pending=[*commit.pending, change.name])
+        return self.fold() if waiting * 4 >= self.location.size() or len(commit.pending) >= self.max_pending else self
+
+    def fold(self) -> Table:
+        """Bring the table's folder up to date with the changes that were kept aside."""
+        return self.replace(self.read()) if self._required().pending else self
+
+    def _pending(self) -> DataFrame | None:
+        commit = self._required()
+        return self._load(commit, [self._aside / f"{name}/new" for name in commit.pending]) if commit.pending else None
+
+    def _versions(self) -> DataFrame:
+        base, pending = super().read(), self._pending()
+        return base if pending is None else base.unionByName(pending)
+
+    def _write(self, frame: DataFrame, partition_by: str | None = None) -> OwnFolder:
+        return super()._write(in_key_order(frame, self.keys[0]) if self.ordered else frame, partition_by)
 
 
 class SavedModel:
@@ -215,8 +276,10 @@ class Outputs:
     def table(self, name: str, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.path}/{name}", file_format)
 
-    def keyed_table(self, name: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys, combine)
+    def keyed_table(
+        self, name: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], ordered: bool = False
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{name}", keys, combine, ordered=ordered)
 
     def model(self, name: str) -> SavedModel:
         return SavedModel(self.spark, f"{self.path}/{name}")
@@ -229,3 +292,19 @@ class Outputs:
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
+
+    def has(self, name: str) -> bool:
+        """Whether anything has been put in this table's place, be it whole or not."""
+        table = self.table(name)
+        return table.exists() or table.location.exists()
+
+    def read_model(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """A model that is a Parquet table with these columns. It may have been copied here from another folder."""
+        folder = self.table(name).location
+        if not (self.has(name) and folder.has("_SUCCESS") and folder.has("*.parquet")):
+            raise UnusableModelError(f"{folder.path} is not a complete model.")
+        model = self.spark.read.parquet(folder.path)
+        missing = [column for column in columns if column not in model.columns]
+        if missing:
+            raise UnusableModelError(f"{folder.path} is another kind of model: it lacks {', '.join(missing)}.")
+        return model.select(*columns)

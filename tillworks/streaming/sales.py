@@ -1,15 +1,22 @@
 """Streaming jobs over order lines."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.distributed.joins import null_safe_join
+from tillworks.distributed.key_ranges import in_key_order, near_keys_of
+from tillworks.distributed.ranking import first_per_key, running_totals
 from tillworks.functions.money import as_doubles, total
 from tillworks.operators import inventory, lines, segmentation, timeseries
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import KeyedTable, Outputs
 from tillworks.streaming.combine import combine_locally, first_seen
 from tillworks.streaming.runner import Trigger, for_each_batch, start
+from tillworks.streaming.sources import arrival_order
 
 _PRODUCT_MONTH = ("product_id", "order_month")
 
@@ -31,6 +38,11 @@ def read_clean_order_items(outputs: Outputs) -> DataFrame:
     return outputs.spark.read.parquet(f"{outputs.path}/streamed_order_items")
 
 
+def _fixed(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Store a fixed table once by ``key``, and return the function that reads the part of it that a batch needs."""
+    return partial(near_keys_of, materialize(in_key_order(rows, key)), key=key)
+
+
 def revenue_table(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table("streamed_revenue", ["category", "order_month"], timeseries.add_up_cells)
 
@@ -40,14 +52,16 @@ def maintain_revenue(
 ) -> StreamingQuery:
     """Add each batch's new lines to the revenue per category and month. ``orders`` and ``products`` are fixed."""
     table = revenue_table(outputs)
+    orders_of = _fixed(lines.completed_orders(orders), "order_id")
+    products_of = _fixed(products.select("product_id", "category"), "product_id")
 
     def add(items: DataFrame, batch: int) -> None:
-        table.merge(timeseries.revenue_cells(lines.completed_lines(items, orders), products), batch)
+        table.merge(timeseries.revenue_cells(lines.completed_lines(items, orders_of(items)), products_of(items)), batch)
 
     return for_each_batch(new_items(order_items), add, outputs, "streamed_revenue", trigger)
 
 
-def _customer_totals_table(outputs: Outputs) -> KeyedTable:
+def customer_totals_table(outputs: Outputs) -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("customer_id").agg(
             F.max("last_order_date").alias("last_order_date"),
@@ -74,19 +88,19 @@ def maintain_customer_totals(
     increments = combine_locally(amounts.union(openings), ["order_id"], {"frequency": "sum", "monetary": "sum"})
     owners = lines.completed_orders(orders).where("customer_id IS NOT NULL")
     joined = increments.join(owners.selectExpr("order_id", "customer_id", "order_date AS last_order_date"), "order_id")
-    table = _customer_totals_table(outputs)
+    table = customer_totals_table(outputs)
     return for_each_batch(joined.drop("order_id"), table.merge, outputs, "customer_totals", trigger)
 
 
 def read_buyer_totals(outputs: Outputs) -> DataFrame:
-    return segmentation.buyers(_customer_totals_table(outputs).read())
+    return segmentation.buyers(customer_totals_table(outputs).read())
 
 
-def _demand_table(outputs: Outputs) -> KeyedTable:
+def _demand_table(outputs: Outputs, name: str = "streamed_demand") -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_PRODUCT_MONTH).agg(F.min("stock").alias("stock"), F.sum("units").alias("units"))
 
-    return outputs.keyed_table("streamed_demand", _PRODUCT_MONTH, add_up)
+    return outputs.keyed_table(name, _PRODUCT_MONTH, add_up, ordered=True)
 
 
 def raise_stock_alerts(
@@ -94,10 +108,12 @@ def raise_stock_alerts(
 ) -> StreamingQuery:
     """Append a row to ``stock_alerts`` in the batch in which a product's monthly demand first exceeds its stock."""
     demand, log = _demand_table(outputs), outputs.table("stock_alerts")
-    stock = inventory.stock_levels(catalog).where("stock IS NOT NULL")
+    orders_of = _fixed(lines.completed_orders(orders), "order_id")
+    stock_of = _fixed(inventory.stock_levels(catalog).where("stock IS NOT NULL"), "product_id")
 
     def add(items: DataFrame, batch: int) -> None:
-        added = materialize(inventory.monthly_demand(lines.completed_lines(items, orders)).join(stock, "product_id"))
+        sold = inventory.monthly_demand(lines.completed_lines(items, orders_of(items)))
+        added = materialize(sold.join(stock_of(items), "product_id"))
         before = demand.rows_for(added) if demand.exists() else added.limit(0)
         after = demand.combine(before.unionByName(added))
         crossed = after.where("units > stock").join(before.where("units > stock"), list(_PRODUCT_MONTH), "left_anti")
@@ -110,4 +126,40 @@ def raise_stock_alerts(
 
 def read_shortfalls(outputs: Outputs) -> DataFrame:
     """The months that have raised an alert, with their whole demand so far."""
-    return _demand_table(outputs).read().where("units > stock").withColumn("shortfall", F.expr("units - stock"))
+    demand = _demand_table(outputs).read()
+    return demand.where("units > stock").withColumn("shortfall", F.expr("units - stock"))
+
+
+def log_alerting_lines(
+    arriving: DataFrame, orders: DataFrame, catalog: DataFrame, outputs: Outputs, trigger: Trigger = None
+) -> StreamingQuery:
+    """Append to ``stock_alert_log`` the line with which a product's monthly demand first exceeds its stock.
+
+    ``arriving`` has ``arrived_at``, and its batches follow that order. Of equal lines only the first to arrive counts;
+    Spark's own deduplication would keep any of a batch, so the lines seen are kept in a table instead.
+    """
+    demand, log = _demand_table(outputs, "alert_log_demand"), outputs.table("stock_alert_log")
+    seen = outputs.keyed_table("alert_log_lines", lines.LINE_CONTENT, DataFrame.distinct, ordered=True)
+    orders_of = _fixed(lines.completed_orders(orders).where("order_date IS NOT NULL"), "order_id")
+    stock_of = _fixed(inventory.stock_levels(catalog).where("stock IS NOT NULL"), "product_id")
+
+    def add(items: DataFrame, batch: int) -> None:
+        firsts = first_per_key(items, lines.LINE_CONTENT, arrival_order())
+        if seen.exists():
+            firsts = null_safe_join(firsts, seen.rows_for(items), lines.LINE_CONTENT, "left_anti")
+        new = materialize(lines.completed_lines(firsts, orders_of(items)).join(stock_of(items), "product_id"))
+        added = new.select(*_PRODUCT_MONTH, "stock", F.col("quantity").cast("bigint").alias("units"))
+        before = demand.rows_for(added) if demand.exists() else added.limit(0)
+        running = (
+            running_totals(new, [arrival_order()], {"added": F.col("quantity")}, by=_PRODUCT_MONTH)
+            .join(before.drop("stock"), list(_PRODUCT_MONTH), "left")
+            .withColumn("units_at_alert", F.expr("coalesce(units, 0) + added"))
+        )
+        alerts = running.where("units_at_alert > stock AND units_at_alert - quantity <= greatest(stock, 0)")
+        entries = [*_PRODUCT_MONTH, "stock", "order_item_id", "arrived_at AS raised_at", "units_at_alert"]
+        # Each table is worked out from the later ones as they were before this batch, hence this order.
+        log.append(alerts.selectExpr(*entries), batch)
+        demand.merge(added, batch)
+        seen.merge(new.select(*lines.LINE_CONTENT), batch)
+
+    return for_each_batch(lines.purchases(arriving), add, outputs, "stock_alert_log", trigger)

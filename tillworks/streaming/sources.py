@@ -1,35 +1,95 @@
 """Input tables as streams."""
 
 import math
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillworks.sources.files import Location
+from tillworks.functions.ordering import nulls_last
+from tillworks.session import parallelism
+from tillworks.sources.files import Location, OwnFolder
 from tillworks.sources.schemas import ddl
 from tillworks.sources.shop import Shop, table_path
-from tillworks.sources.tables import Outputs, Table
+from tillworks.sources.tables import ROWS_PER_FILE, Outputs, Table
 
 REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 64 * 2**30
 
+# By default Spark passes over a file that is a week older than the newest, but no delivery is too late here.
+_ANY_AGE = "36500d"
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+
+class _Parts(Table):
+    """Files to stream. Spark takes each name once and goes by file times, so they stay and are stamped in order."""
+
+    max_appends = math.inf
+
+    def _write(self, frame: DataFrame, partition_by: str | None = None) -> OwnFolder:
+        change = super()._write(frame, partition_by)
+        for milliseconds, name in enumerate((change / "new").names(), start=int(time.time() * 1000)):
+            (change / f"new/{name}").stamp(milliseconds)
+        return change
+
+
+def _read(spark: SparkSession, files: str, schema: str, bytes_per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(files)
+
+
+def _batch_bytes(folder: Location, batches: int, max_bytes: int) -> int:
+    """A little more than an even share, since a batch takes only whole files."""
+    return min(int(folder.size() / (batches - 0.5)) + 1, max_bytes)
+
+
+def read_stream(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that are in ``folder`` or arrive there, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(ddl(table))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
+    return _read(spark, str(folder), ddl(table), bytes_per_batch)
 
 
-def replay(data_dir: str, table: str, outputs: Outputs, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+def _parts_of_file(data_dir: str, table: str, outputs: Outputs, batches: int) -> Location:
+    """Add those rows of a single file that the job has not been given before to the parts that it streams."""
+    rows = Shop.from_parquet(outputs.spark, data_dir).require([table]).table(table)
+    parts = _Parts(outputs.spark, f"{outputs.path}/replay/{table}")
+    new = rows.exceptAll(parts.read()) if parts.exists() else rows
+    count = new.count()
+    if count or not parts.exists():
+        parts.rows_per_file = min(math.ceil(count / batches), ROWS_PER_FILE)
+        parts.append(new)
+    return parts.location
 
-    A folder is read in place. Spark cannot stream a single file, so that is first cut into consecutive parts in
-    the job's folder; like every streamed file, it is taken not to change afterwards.
+
+def replay(
+    data_dir: str, table: str, outputs: Outputs, batches: int = REPLAY_BATCHES, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """A stored table as a stream, to backfill a streaming job: in about ``batches`` batches, of ``max_bytes`` at most.
+
+    A folder is read in place, and each of its files once. Spark cannot stream a single file, so that is first cut into
+    parts in the job's folder. A later run takes up whatever is new, be it in the same place or in another.
     """
-    spark = outputs.spark
-    folder = Location(spark, table_path(data_dir, table))
+    folder = Location(outputs.spark, table_path(data_dir, table))
     if not folder.is_folder():
-        parts = outputs.table(f"replay/{table}")
-        if not parts.exists():
-            rows = Shop.from_parquet(spark, data_dir).require([table]).table(table)
-            Table(spark, parts.location.path, rows_per_file=math.ceil(rows.count() / batches)).replace(rows)
-        folder = Location(spark, parts.folders()[0])
-    return read_stream(spark, folder.path, table, max(round(folder.file_count() / batches), 1))
+        folder = _parts_of_file(data_dir, table, outputs, batches)
+    # A pattern lets a checkpoint go on with another folder; but only a folder itself has its partition columns.
+    files = folder.path if folder.has("*=*") else f"{folder.path}/*"
+    return read_stream(outputs.spark, files, table, _batch_bytes(folder, batches, max_bytes))
+
+
+def arrival_order() -> Column:
+    return nulls_last("arrived_at", "order_item_id")
+
+
+def replay_arrivals(
+    shop: Shop, outputs: Outputs, batches: int = REPLAY_BATCHES, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The order lines with their ``arrived_at``, as a stream whose batches follow ``arrival_order``.
+
+    Lines that are new in a later run come after all those of the earlier runs.
+    """
+    parts = _Parts(outputs.spark, f"{outputs.path}/replay/arrived_order_items")
+    new = shop.order_items.join(parts.read(), "order_item_id", "left_anti") if parts.exists() else shop.order_items
+    if not (parts.exists() and new.isEmpty()):
+        timed = new.join(shop.arrivals, "order_item_id", "left")
+        ranges = timed.repartitionByRange(batches * math.ceil(parallelism(outputs.spark) / batches), arrival_order())
+        parts.append(ranges)
+    schema = f"{ddl('order_items')}, arrived_at timestamp_ntz"
+    return _read(outputs.spark, parts.location.path, schema, _batch_bytes(parts.location, batches, max_bytes))

@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.distributed.concurrency import run_concurrently
-from tillworks.distributed.joins import with_group_figures
+from tillworks.distributed.joins import lookup, with_group_figures
 from tillworks.functions.dates import month_label
 from tillworks.functions.numeric import ratio
 from tillworks.operators import changes, cleaning, legacy
 from tillworks.sources import deliveries
+from tillworks.sources.schemas import CATALOG_HEADERS
+from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import KeyedTable, Outputs
 from tillworks.streaming.runner import Trigger, for_each_batch
 
 
-def orders_table(outputs: Outputs, name: str = "orders") -> KeyedTable:
+def orders_table(outputs: Outputs, name: str = "orders", ordered: bool = False) -> KeyedTable:
     """The latest version of every order, deletions included."""
-    return outputs.keyed_table(name, ["order_id"], changes.latest_order_versions)
+    return outputs.keyed_table(name, ["order_id"], changes.latest_order_versions, ordered)
 
 
 def merge_order_updates(
@@ -27,6 +29,39 @@ def merge_order_updates(
     return for_each_batch(updates, table.merge, outputs, "orders", trigger, store_first=False)
 
 
+def history_table(outputs: Outputs) -> KeyedTable:
+    """All versions of each order, as worked out in the last batch, its ``revision``, that touched the order.
+
+    An order that has changes but never had a version has one row with a null ``version_no``.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        revisions = rows.groupBy("order_id").agg(F.max("revision").alias("revision"))
+        return lookup(rows, revisions, ["order_id", "revision"], "left_semi").select(rows.columns)
+
+    return outputs.keyed_table("order_history", ["order_id"], newest)
+
+
+def maintain_order_history(
+    orders: DataFrame, updates: DataFrame, outputs: Outputs, trigger: Trigger = None
+) -> StreamingQuery:
+    """Keep every order's versions. All changes are logged, since a late one can make an idle one take effect."""
+    stored, history = changes.as_order_versions(orders), history_table(outputs)
+    log = outputs.keyed_table("order_changes", ["order_id"], changes.one_per_moment, ordered=True)
+    spans = ["changed_at AS valid_from", "changed_at AS valid_to", "-1L AS revision"]
+    first = stored.selectExpr("order_id", "1 AS version_no", *changes.ORDER_COLUMNS[1:], *spans)
+    run_concurrently(outputs.spark, lambda: log.start_from(stored), lambda: history.start_from(first))
+
+    def apply(changed: DataFrame, batch: int) -> None:
+        log.merge(changed, batch)
+        versions = changes.order_history(materialize(log.rows_for(changed)))
+        without = changed.select("order_id").subtract(versions.where("version_no = 1").select("order_id"))
+        revised = versions.unionByName(without, allowMissingColumns=True)
+        history.merge(materialize(revised.withColumn("revision", F.lit(batch).cast("bigint"))), batch)
+
+    return for_each_batch(updates, apply, outputs, "order_history", trigger, store_first=False)
+
+
 def _status_counts(versions: DataFrame, sign: int = 1) -> DataFrame:
     counted = changes.live_orders(versions).where("status IS NOT NULL")
     return counted.select(month_label("order_date").alias("order_month"), "status", F.lit(sign).alias("num_orders"))
@@ -45,7 +80,7 @@ def maintain_status_mix(
     orders: DataFrame, updates: DataFrame, outputs: Outputs, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep the orders per month and status: a change takes back its order's old count and adds the new one."""
-    counts, ledger = _status_table(outputs), orders_table(outputs, "status_mix_orders")
+    counts, ledger = _status_table(outputs), orders_table(outputs, "status_mix_orders", ordered=True)
     stored = changes.as_order_versions(orders)
     run_concurrently(
         outputs.spark,
@@ -54,7 +89,7 @@ def maintain_status_mix(
     )
 
     def apply(changed: DataFrame, batch: int) -> None:
-        before = ledger.rows_for(changed)
+        before = materialize(ledger.rows_for(changed))
         after = ledger.combine(before.unionByName(changed))
         # The counts go first, because they are worked out from the ledger as it was before this batch.
         counts.merge(_status_counts(after).union(_status_counts(before, sign=-1)), batch)
@@ -74,34 +109,40 @@ def catalog_table(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table("catalog", ["product_id"], changes.latest_catalog_records)
 
 
+def with_sku(records: DataFrame) -> DataFrame:
+    return records.where("product_id IS NOT NULL").select(*CATALOG_HEADERS.values(), "file_id", "exported_at")
+
+
+def without_sku(records: DataFrame) -> DataFrame:
+    """The other catalog records, as rows of a quarantine."""
+    return records.where("product_id IS NULL").selectExpr(
+        "file_id", "int(NULL) AS record_no", "'no SKU' AS reason", "to_json(struct(*)) AS text"
+    )
+
+
+def as_catalog_records(catalog: DataFrame) -> DataFrame:
+    """The stored catalog as records of no delivery, which any delivery overrides."""
+    undelivered = ["bigint(NULL) AS file_id", "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at"]
+    return cleaning.standard_catalog(catalog).selectExpr("*", *undelivered)
+
+
 def merge_catalog_deliveries(
     catalog: DataFrame, feed_files: DataFrame, outputs: Outputs, trigger: Trigger = None
 ) -> StreamingQuery:
     """Merge a stream of the supplier's CSV files into the stored catalog; what cannot be merged is quarantined."""
-    table, quarantine = catalog_table(outputs), outputs.table("catalog_quarantine")
-    stored = cleaning.standard_catalog(catalog).selectExpr(
-        "*", "bigint(NULL) AS file_id", "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at"
-    )
-
-    def keyed(records: DataFrame) -> DataFrame:
-        return records.where("product_id IS NOT NULL").select(stored.columns)
-
-    def without_sku(records: DataFrame) -> DataFrame:
-        return records.where("product_id IS NULL").selectExpr(
-            "file_id", "int(NULL) AS record_no", "'no SKU' AS reason", "to_json(struct(*)) AS text"
-        )
+    table, quarantine, stored = catalog_table(outputs), outputs.table("catalog_quarantine"), as_catalog_records(catalog)
 
     def apply(files: DataFrame, batch: int) -> None:
         records, rejects = deliveries.catalog_deliveries(files)
         run_concurrently(
             outputs.spark,
-            lambda: table.merge(keyed(records), batch),
+            lambda: table.merge(with_sku(records), batch),
             lambda: quarantine.append(rejects.unionByName(without_sku(records)), batch),
         )
 
     run_concurrently(
         outputs.spark,
-        lambda: table.start_from(table.combine(keyed(stored))),
+        lambda: table.start_from(table.combine(with_sku(stored))),
         lambda: quarantine.start_from(without_sku(stored)),
     )
     return for_each_batch(feed_files, apply, outputs, "catalog", trigger, store_first=False)
