@@ -116,9 +116,10 @@ def copies(cluster, tmp_path_factory):
 
 @pytest.mark.parametrize("job", ["category_revenue", "margin_by_country_category", "refresh_category_month_revenue"])
 def test_no_task_gets_a_large_share_of_the_lines_even_if_they_are_copies(cluster, copies, job):
+    """An even share of a join's two sides is a twelfth of ``ROWS``; the copies alone would be a third."""
     with task_loads(cluster) as loads:
         JOBS[job](cluster, copies).toArrow()
-    assert ROWS / 100 < max(shuffled for _, shuffled in loads) < ROWS / 10
+    assert ROWS / 100 < max(shuffled for _, shuffled in loads) < ROWS / 8
 
 
 def test_a_small_batch_reads_a_small_part_of_a_stored_table(cluster, tmp_path):

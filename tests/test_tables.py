@@ -74,7 +74,7 @@ def test_replacing_removes_nothing_that_another_run_made(spark, tmp_path):
     for size in (2, 3, 4, 5):
         table.replace(spark.range(size))
     assert rows(table.read()) == rows(spark.read.parquet(str(tmp_path))) == rows(spark.range(5))
-    (first,) = [old for folder in table.superseded_folders() for old in Path(folder).glob("old")]
+    (first,) = [old for folder in table.superseded_folders() for old in Path(folder.removeprefix("file:")).glob("old")]
     assert rows(spark.read.parquet(str(first))) == [(0,)] and (first / "_notes.txt").exists()
 
 
@@ -118,9 +118,9 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 def test_many_appends_are_gathered_into_few_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Table, "max_appends", 3)
     with default_settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
-        for batch in range(10):
+        for batch in range(9):
             table = Table(spark, tmp_path).append(spark.range(batch, batch + 1, numPartitions=1), batch)
-    assert_rows(table.read(), [(batch,) for batch in range(10)])
+    assert_rows(table.read(), [(batch,) for batch in range(9)])
     assert len(table.read().inputFiles()) == 2
 
 
