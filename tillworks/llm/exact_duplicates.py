@@ -19,8 +19,8 @@ BLOCK_BYTES = 1024
 # Values are sorted in this many independent shards, far more than a job has tasks.
 _SHARDS = 2**20
 
-# So many of the most frequent blocks are named apart. Any other is rare, or holds less than this fraction of all.
-_HOT_BLOCKS = 20_000
+# The most frequent blocks, up to this size in all, are named apart. Any other block holds a tiny share of the rows.
+_HOT_BYTES = 16 * 2**20
 _HOT_FROM = 100
 
 
@@ -35,9 +35,9 @@ def _name_in_place(rows: DataFrame) -> DataFrame:
     return sharded.withColumn("name", _sorted_name()).drop("shard")
 
 
-def _name_by_dictionary(rows: DataFrame) -> DataFrame:
-    """Sort only the distinct values and join their names back; adaptive execution splits a hot value in that join."""
-    return rows.join(_name_in_place(rows.select("value").distinct()), "value")
+def _dictionary(rows: DataFrame) -> DataFrame:
+    """Sort only the distinct values, to which every task adds a hot one just once."""
+    return _name_in_place(rows.select("value").distinct())
 
 
 def _named_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -48,12 +48,14 @@ def _named_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         "row", "last", "1L AS copies", f"posexplode({cut}) AS (place, value)"
     )
     counts = blocks.groupBy(F.xxhash64("value").alias("hash")).count().where(F.col("count") >= _HOT_FROM)
-    frequent = [row.hash for row in counts.orderBy(F.desc("count"), "hash").limit(_HOT_BLOCKS).collect()]
+    most = _HOT_BYTES // max(block_bytes, BLOCK_BYTES)
+    frequent = [row.hash for row in counts.orderBy(F.desc("count"), "hash").limit(most).collect()]
     if not frequent:
         return _name_in_place(blocks).drop("value")
     is_hot = F.expr(f"xxhash64(value) IN ({', '.join(f'{value}L' for value in frequent)})")
-    hot = _name_by_dictionary(blocks.where(is_hot)).withColumn("name", -F.col("name"))
-    return _name_in_place(blocks.where(~is_hot)).unionByName(hot).drop("value")
+    hot = blocks.where(is_hot)
+    named = hot.join(F.broadcast(_dictionary(hot).withColumn("name", -F.col("name"))), "value")
+    return _name_in_place(blocks.where(~is_hot)).unionByName(named).drop("value")
 
 
 def _named_pairs(names: DataFrame) -> DataFrame:
@@ -64,7 +66,8 @@ def _named_pairs(names: DataFrame) -> DataFrame:
         F.sum(F.when(left, F.col("copies"))).alias("copies"),
         F.struct(halves[0].alias("left"), F.coalesce(halves[1], F.lit(0)).alias("right")).alias("value"),
     )
-    return _name_by_dictionary(pairs).drop("value")
+    # Adaptive execution splits a hot pair in this join.
+    return pairs.join(_dictionary(pairs), "value").drop("value")
 
 
 def _groups(docs: DataFrame, block_bytes: int) -> DataFrame:
