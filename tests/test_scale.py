@@ -11,7 +11,7 @@ from tillworks.distributed.joins import lookup
 from tillworks.distributed.key_ranges import near_keys_of
 from tillworks.distributed.ranking import running_totals, top_per_group
 from tillworks.distributed.tiles import co_occurrences
-from tillworks.operators import activity, cleaning, finance, inventory, lines, quality, reports, similarity
+from tillworks.operators import activity, cleaning, finance, inventory, lines, similarity
 from tillworks.plans.registry import JOBS
 from tillworks.session import RECOMMENDED_SETTINGS
 from tillworks.sources.shop import Shop
@@ -79,7 +79,6 @@ def completed(shop):
 JOINS_ON_A_HOT_KEY = {
     "demand": ("order_id", lambda shop: inventory.monthly_demand(completed(shop))),
     "cube": ("product_id", lambda shop: finance.revenue_margin_cube(completed(shop), shop.customers, shop.products)),
-    "validation": ("order_id", lambda shop: quality.check_order_items(shop.order_items, shop.orders, shop.products)),
     "catalog merge": ("product_id", lambda shop: cleaning.merge_product_catalog(shop.products, shop.catalog)),
     "attribution": ("customer_id", lambda shop: activity.attribute_orders(shop.orders, shop.sessions)),
     "lookup": (
@@ -114,7 +113,9 @@ def copies(cluster, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", ["category_revenue", "margin_by_country_category", "refresh_category_month_revenue"])
+@pytest.mark.parametrize(
+    "job", ["category_revenue", "margin_by_country_category", "refresh_category_month_revenue", "validate_order_items"]
+)
 def test_no_task_gets_a_large_share_of_the_lines_even_if_they_are_copies(cluster, copies, job):
     """An even share of a join's two sides is a twelfth of ``ROWS``; the copies alone would be a third."""
     with task_loads(cluster) as loads:

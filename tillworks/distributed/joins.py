@@ -52,11 +52,14 @@ class HotKeys:
             for key, top in zip(keys, tops)
         }
 
-    def join(self, rows: DataFrame, per_key: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
-        """An inner or left join that deals out the rows of a hot key by ``row_id``, each part with its own partner."""
+    def join(
+        self, rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], row_id: str, how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join that deals out the rows of a hot first key by ``row_id``, each part with a partner."""
+        key, *others = [on] if isinstance(on, str) else on
         if not self._hot[key]:
-            return rows.join(per_key, key, how)
+            return rows.join(per_key, [key, *others], how)
         salts = F.when(F.col(key).isin(self._hot[key]), self._salts).otherwise(1).cast("long")
         dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
         copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+        return dealt.join(copied, [key, *others, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import lookup
+from tillworks.distributed.joins import HotKeys
 from tillworks.functions.money import total
 from tillworks.functions.text import match_key
 from tillworks.operators import cleaning, legacy, lines
@@ -79,12 +79,15 @@ def check_order_items(order_items: DataFrame, orders: DataFrame, products: DataF
     over_returned = (
         distinct.groupBy("order_id", "product_id").agg((F.sum("quantity") < 0).alias("_excess")).where("_excess")
     )
-    marked = (
-        lookup(order_items, over_returned, ["order_id", "product_id"], "left")
-        .join(orders.selectExpr("order_id", "true AS _order"), "order_id", "left")
-        .join(products.selectExpr("product_id", "true AS _product"), "product_id", "left")
-        .join(first_entries, "order_item_id", "left")
-    )
+    facts = {
+        ("order_id", "product_id"): over_returned,
+        "order_id": orders.selectExpr("order_id", "true AS _order"),
+        "product_id": products.selectExpr("product_id", "true AS _product"),
+    }
+    hot = HotKeys(order_items, "order_id", "product_id")
+    marked = order_items.join(first_entries, "order_item_id", "left")
+    for key, known in facts.items():
+        marked = hot.join(marked, known, key, "order_item_id", "left")
     rules = {
         "unknown_order": "_order IS NULL",
         "unknown_product": "_product IS NULL",

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import lookup
+from tillworks.distributed.joins import HotKeys, lookup
 from tillworks.functions.text import words
-from tillworks.operators.lines import with_category
 
 
 def term_ratings(reviews: DataFrame, products: DataFrame, min_reviews: int = 15) -> DataFrame:
     """Per category, the mean rating of the reviews that use each common term, beside the category's own mean."""
-    used = with_category(reviews.where("review_text IS NOT NULL AND rating IS NOT NULL"), products)
+    rated, categories = reviews.dropna(subset=["review_text", "rating"]), products.select("product_id", "category")
+    used = HotKeys(rated, "product_id").join(rated, categories.dropna(), "product_id", "review_id")
     terms = (
         used.select("category", "rating", F.explode(F.array_distinct(words("review_text"))).alias("term"))
         .groupBy("category", "term")
