@@ -31,7 +31,7 @@ class Effort(NamedTuple):
 
     # Entries read of each list in the first pass, and the factor for each further pass.
     first_depth: int = 32
-    depth_growth: int = 8
+    depth_growth: int = 4
     # A row that reads more entries than this is split over several tasks.
     terms_per_shard: int = 1_000_000
 

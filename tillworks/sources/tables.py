@@ -200,6 +200,7 @@ class KeyedTable(Table):
         self.rewrite_below_bytes = rewrite_below_bytes
         self.max_pending = max_pending
         self.ordered = ordered
+        self._own_pending: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
         base, pending = super().read(), self._pending()
@@ -228,11 +229,16 @@ class KeyedTable(Table):
         combined = self.combine(changes)
         change = self._write(combined)
         self._commit(combined, change, batch, [], pending=[*commit.pending, change.name])
+        self._own_pending.append(change)
         return self.fold() if waiting * 4 >= self.location.size() or len(commit.pending) >= self.max_pending else self
 
     def fold(self) -> Table:
         """Bring the table's folder up to date with the changes that were kept aside."""
-        return self.replace(self.read()) if self._required().pending else self
+        if self._required().pending:
+            self.replace(self.read())
+        while self._own_pending:
+            self._own_pending.pop().remove()
+        return self
 
     def _pending(self) -> DataFrame | None:
         commit = self._required()
