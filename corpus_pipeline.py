@@ -1,5 +1,10 @@
-"""From raw documents to training sequences: keep known languages, remove copies and repeats, then pack."""
+"""From raw documents to training sequences: keep known languages, remove copies and repeats, then pack.
 
+Every stage takes whole texts of any length and returns no rows for none. All but the last pass extra columns on.
+Repeated rows pass the first stage and become one in the second; ties go as the operators' docstrings say.
+"""
+
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +13,9 @@ from pyspark.sql import functions as F
 from tillworks.llm import exact_duplicates, language, near_duplicates, packing, substrings
 from tillworks.llm.chunks import read_vocabulary
 from tillworks.llm.queries import BYTE_TOKENIZER, END_OF_DOCUMENT, read_table
-from tillworks.sources.scratch import materialize_steps
+from tillworks.session import build_session
+from tillworks.sources.scratch import materialize_steps, scratch_scope
+from tillworks.sources.tables import Table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet")
+    parser.add_argument("output", help="folder for the sequences, with one subfolder per length")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope():
+        Table(spark, options.output).replace(run(spark, options.input), partition_by="length")
+
+
+if __name__ == "__main__":
+    main()
