@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.distributed.concurrency import map_concurrently
 from tillworks.functions.money import as_doubles
+from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.shop import Shop
 from tillworks.sources.tables import Outputs
 from tillworks.streaming import sales, upserts, visits
@@ -24,6 +25,7 @@ def stream_clean_order_items(spark: SparkSession, data_dir: str, output_dir: str
     return sales.read_clean_order_items(outputs)
 
 
+@scratch_scope()
 def stream_category_month_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep net revenue per category and month current as order lines stream in, with late returns and duplicates."""
     shop, outputs = Shop.from_parquet(spark, data_dir), Outputs(spark, output_dir)
@@ -41,6 +43,7 @@ def stream_rfm_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
     return as_doubles(sales.read_buyer_totals(outputs), "monetary")
 
 
+@scratch_scope()
 def stream_stock_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log an alert as soon as a product's streamed demand in one month exceeds the supplier's stock."""
     shop, outputs = Shop.from_parquet(spark, data_dir), Outputs(spark, output_dir)
@@ -49,6 +52,7 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
     return sales.read_shortfalls(outputs)
 
 
+@scratch_scope()
 def stream_stock_alert_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log each stock alert as lines stream in by arrival: the line that raised it, when, and the demand until then."""
     shop, outputs = Shop.from_parquet(spark, data_dir), Outputs(spark, output_dir)
