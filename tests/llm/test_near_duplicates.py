@@ -62,9 +62,9 @@ def test_large_groups_of_near_copies_and_of_filled_templates_cost_few_comparison
 
     monkeypatch.setattr(near_duplicates, "_merge_confirmed", counting)
     copies = [f"{prose(1, 100)} copy{n}" for n in range(2000)]
-    forms = [" ".join([prose(2, 100), *(f"field{n}-{place}" for place in range(12))]) for n in range(2000)]
+    forms = [" ".join([prose(2, 100), *(f"field{n // 2}-{place}" for place in range(12 + n % 2))]) for n in range(2000)]
     heads = [head for _, (_, head) in sorted(groups(spark, copies + forms).items())]
-    assert heads == [0] * 2000 + list(range(2000, 4000)) and sum(compared) < 20 * 4000
+    assert heads == [0] * 2000 + [n - n % 2 for n in range(2000, 4000)] and sum(compared) < 20 * 4000
 
 
 def test_one_row_stays_under_null_shared_and_repeated_ids(spark):

@@ -55,13 +55,14 @@ def _unsettled(members: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _count_own(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Set ``own`` to the number of a node's shingles that no other member has.
+    """Set ``own`` to the number of a node's shingles that no member of another component has.
 
     This settles a large bucket of texts that have only a template or a passage in common, with no comparison at all.
     """
-    shingles = sets.join(members.select("node").distinct(), "node").selectExpr("node", "explode(shingles) AS shingle")
-    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
+    placed = sets.join(materialize(members.select("node", "component").distinct()), "node")
+    shingles = placed.selectExpr("node", "component", "explode(shingles) AS shingle")
+    holders = shingles.groupBy("shingle").agg((F.min("component") == F.max("component")).alias("alone"))
+    own = lookup(shingles, holders.where("alone"), "shingle").groupBy("node").agg(F.count("*").alias("own"))
     return materialize(members.drop("own").join(own, "node", "left").fillna({"own": 0}))
 
 
