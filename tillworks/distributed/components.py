@@ -1,5 +1,6 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -11,24 +12,28 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.scratch import materialize
 
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 500_000
 
 # Tasks then carry this module's code with them and run on executors that do not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def lowest_reachable(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for each of ``nodes`` nodes, numbered from 0, the lowest that these edges connect it with."""
+    root = np.arange(nodes)
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract_chunk(edges: pa.Table) -> pa.RecordBatch:
     """Point every node at the lowest-priority node that it reaches within this chunk of edges."""
     ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
     priorities = np.concatenate([edges["src_priority"].to_numpy(), edges["dst_priority"].to_numpy()])
     ranked, first, index = np.unique(priorities, return_index=True, return_inverse=True)
-    src, dst = np.split(index, 2)
-    root = np.arange(len(ranked))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
-    nodes = ends[first]
+    root, nodes = lowest_reachable(*np.split(index, 2), len(ranked)), ends[first]
     return pa.record_batch({"node": nodes, "root": nodes[root], "priority": ranked[root]})
 
 
@@ -52,8 +57,7 @@ def _representatives(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataF
 
     # For a fixed seed xxhash64 permutes the 64-bit integers, so no two nodes share a priority.
     return (
-        edges.hint("rebalance")
-        .selectExpr("src", "dst", f"xxhash64({seed}, src) AS src_priority", f"xxhash64({seed}, dst) AS dst_priority")
+        edges.selectExpr("src", "dst", *(f"xxhash64({seed}, {end}) AS {end}_priority" for end in ("src", "dst")))
         .mapInArrow(shrink, "node bigint, root bigint, priority bigint")
         .groupBy("node")
         .agg(F.min_by("root", "priority").alias("component"))
@@ -64,12 +68,15 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """``(node, component)`` for every node of the undirected bigint edges ``(src, dst)``.
 
     ``component`` is an arbitrary member. The number of passes grows with the logarithm of the largest component,
-    however long its chains are; the edges shrink with every pass. ``edges`` is read twice.
+    however long its chains are; the edges shrink with every pass. ``edges`` is read several times.
     """
     levels = []
-    while not levels or not edges.isEmpty():
-        level = materialize(_representatives(edges, len(levels), edges_per_chunk))
+    while True:
+        chunks = max(math.ceil(edges.count() / edges_per_chunk), 1)
+        level = materialize(_representatives(edges.repartition(chunks), len(levels), edges_per_chunk))
         levels.append(level)
+        if chunks == 1:
+            break
         edges = materialize(
             edges.join(level.toDF("src", "a"), "src")
             .join(level.toDF("dst", "b"), "dst")
