@@ -10,6 +10,9 @@ from tillworks.plans.registry import JOBS
 CASES = [(job, shop) for job in JOBS for shop in ("medium_data", "odd_data", "empty_data") if sql_of(job)]
 CASES += [(job, "empty_data") for job in JOBS if not sql_of(job)]
 
+# These report on their outputs even if those are empty: 14 of them, and for two dates 25 outputs and 26 figures.
+ROWS_WITHOUT_INPUT = {"update_published_analytics": 14, "backfill_analytics_runs": 2 * (25 + 26)}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -33,4 +36,4 @@ def test_job_matches_its_sql(request, results, job, shop):
     if sql_of(job):
         assert_matches_sql(result, request.getfixturevalue(shop), sql_of(job))
     else:
-        assert result.num_rows == 0
+        assert result.num_rows == ROWS_WITHOUT_INPUT.get(job, 0)
