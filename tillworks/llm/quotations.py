@@ -24,7 +24,9 @@ _NOT_ALPHANUMERIC = r"[^\p{L}\p{M}\p{N}]+"
 
 def _message_key() -> Column:
     """Identifies a message, and orders the messages of a thread."""
-    return F.struct("conv_id", "turn", "role", F.xxhash64(whole_text()).alias("variant"))
+    # Nullable like the key once it is stored; else joining the two casts one, and shuffles the texts a second time.
+    variant = F.when(F.lit(True), F.xxhash64(whole_text()))
+    return F.struct("conv_id", "turn", "role", variant.alias("variant"))
 
 
 def without_quotes(text: Column) -> Column:
