@@ -74,7 +74,8 @@ def test_replacing_removes_nothing_that_another_run_made(spark, tmp_path):
     for size in (2, 3, 4, 5):
         table.replace(spark.range(size))
     assert rows(table.read()) == rows(spark.read.parquet(str(tmp_path))) == rows(spark.range(5))
-    (first,) = [old for folder in table.superseded_folders() for old in Path(folder.removeprefix("file:")).glob("old")]
+    aside = [Path(folder.removeprefix("file:"), "old") for folder in table.superseded_folders()]
+    (first,) = [old for old in aside if any(old.iterdir())]
     assert rows(spark.read.parquet(str(first))) == [(0,)] and (first / "_notes.txt").exists()
 
 

@@ -120,7 +120,7 @@ def test_the_rolling_mean_needs_three_months_and_the_earliest_peak_wins(spark):
 
 def test_trend_and_forecast_pass_over_months_without_sales(spark):
     model = forecasting.fit_trend(series(spark, 1, 3, None, 2, 4))
-    assert_rows(model, [(4, 1.3, 0.8, 0.64, 1.8)])
+    assert_rows(model, [(4, 1.3, 0.8, 0.64, 1.8, "2024-05")])
     margin = 1.96 * math.sqrt(0.9 * 3.7)
     assert_rows(forecasting.forecast(model), [(4, 4.5, 1.56, 7.44), (5, 5.3, 5.3 - margin, 5.3 + margin)])
 
@@ -136,7 +136,7 @@ def test_trend_and_forecast_pass_over_months_without_sales(spark):
 )
 def test_undefined_trend_figures_are_null(spark, revenues, fit, next_month):
     model = forecasting.fit_trend(series(spark, *revenues))
-    assert_rows(model.drop("squared_error"), [fit])
+    assert_rows(model.drop("squared_error", "last_month"), [fit])
     assert_rows(forecasting.forecast(model, horizon=1), [next_month])
 
 
