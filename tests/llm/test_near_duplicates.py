@@ -39,9 +39,10 @@ def test_odd_texts_case_and_the_exact_threshold(spark):
     assert (whole[0], at_threshold) == (20, (17, whole[1])) and below[1] != whole[1]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
-def test_links_between_the_tips_of_a_star_are_not_lost(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "side"), [(3, 85, 1024), (5, 80, 4)])
+def test_links_between_the_tips_of_a_star_are_not_lost(spark, monkeypatch, width, percent, side):
     """Copies of copies drift apart, so the buckets are full of texts on both sides of the threshold."""
+    monkeypatch.setattr(near_duplicates, "_SIDE_SETS", side)
     draw, family = random.Random(width), [random_words(0, 150)]
     for number in range(120):
         family.append(list(draw.choice(family)))
@@ -54,17 +55,18 @@ def test_links_between_the_tips_of_a_star_are_not_lost(spark, width, percent):
 
 
 def test_large_groups_of_near_copies_and_of_filled_templates_cost_few_comparisons(spark, monkeypatch):
-    merge, compared = near_duplicates._merge_confirmed, []
+    confirm, connect, compared = near_duplicates._confirmed, near_duplicates._links_between_tips, []
 
-    def counting(nodes, edges, *others):
-        compared.append(edges.distinct().count())
-        return merge(nodes, edges, *others)
+    def counting(compare):
+        return lambda edges, *others: compared.append(edges.count()) or compare(edges, *others)
 
-    monkeypatch.setattr(near_duplicates, "_merge_confirmed", counting)
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting(confirm))
+    monkeypatch.setattr(near_duplicates, "_links_between_tips", counting(connect))
     copies = [f"{prose(1, 100)} copy{n}" for n in range(2000)]
     forms = [" ".join([prose(2, 100), *(f"field{n // 2}-{place}" for place in range(12 + n % 2))]) for n in range(2000)]
     heads = [head for _, (_, head) in sorted(groups(spark, copies + forms).items())]
-    assert heads == [0] * 2000 + [n - n % 2 for n in range(2000, 4000)] and sum(compared) < 20 * 4000
+    assert heads == [0] * 2000 + [n - n % 2 for n in range(2000, 4000)]
+    assert compared[0] < 20 * 4000 and compared[1:] == [0]
 
 
 def test_one_row_stays_under_null_shared_and_repeated_ids(spark):

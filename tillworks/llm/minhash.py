@@ -1,19 +1,22 @@
-"""Shingle sets and their MinHash buckets, for one slice of texts."""
+"""Shingle sets, their MinHash buckets and their overlaps, within one task."""
 
 import hashlib
 import math
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillworks.distributed.components import lowest_reachable
 from tillworks.llm.words import as_lists, bounds_of, expand, hash_windows, mix, split_at_spaces
 
 ROWS_PER_BAND = 6
 SKETCH = "size long, digest binary, buckets array<long>"
 
 _PROBES_AT_ONCE = 2**18
+_SHINGLES_AT_ONCE = 2048
 
 
 def bands_needed(similarity: float, miss_chance: float) -> int:
@@ -75,3 +78,24 @@ def sketch(texts: pa.Array, width: int, bands: int) -> dict:
 def full_sets(texts: pa.Array, width: int) -> dict:
     shingles, bounds = shingle_sets(texts, width)
     return {"shingles": as_lists(shingles.view(np.int64), bounds)}
+
+
+def connect_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
+    """Compare the ``asking`` sets of a tile with its others, and join the linked components by one edge each."""
+    asking, sizes = tile["asking"].to_numpy(), pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    components, component = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    rows = np.repeat(np.arange(len(tile)), sizes)
+    _, first, shingle = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_index=True, return_inverse=True)
+    crosses = np.bincount(shingle, component[rows] != component[rows[first]][shingle]) > 0
+    rows, columns = rows[crosses[shingle]], (np.cumsum(crosses) - 1)[shingle[crosses[shingle]]]
+
+    common = np.zeros((asking.sum(), (~asking).sum()), np.int64)
+    for part in range(math.ceil(crosses.sum() / _SHINGLES_AT_ONCE)):
+        holds, within = np.zeros((len(tile), _SHINGLES_AT_ONCE), np.float32), columns // _SHINGLES_AT_ONCE == part
+        holds[rows[within], columns[within] % _SHINGLES_AT_ONCE] = 1
+        common += (holds[asking] @ holds[~asking].T).astype(np.int64)
+
+    union = sizes[asking, None] + sizes[~asking] - common
+    one, other = np.nonzero(common * similarity.denominator >= union * similarity.numerator)
+    roots = components[lowest_reachable(component[asking][one], component[~asking][other], len(components))]
+    return pa.table({"src": components[roots != components], "dst": roots[roots != components]})

@@ -1,8 +1,8 @@
 """Near duplicates by MinHash buckets and star-shaped candidate edges.
 
 Equal shingle sets become one node. In each bucket one node is the centre and is compared with the others, so a bucket
-of n nodes costs n - 1 comparisons, on their full sets. One star can miss a link between two of its tips. A bucket that
-still spans several components therefore gets further stars, until no link can be left in it.
+of n nodes costs n - 1 comparisons, on their full sets. A star can miss a link between two of its tips. Where tips are
+left in different components and no bound rules a link out, they are therefore compared in tiles of bounded size.
 """
 
 from fractions import Fraction
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillworks.distributed.components import connected_components
 from tillworks.distributed.joins import lookup
-from tillworks.distributed.ranking import top_per_group
 from tillworks.llm import minhash
 from tillworks.llm.frames import attach, keep_rows, map_texts, row_key
 from tillworks.sources.scratch import materialize, materialize_steps
@@ -24,8 +23,9 @@ SIMILARITY = 0.8
 # The chance that two sets right at the threshold share no bucket. For closer ones it is far smaller.
 MISS_CHANCE = 1e-6
 
-# Each further pass takes this many times the centres of the one before.
-_GROWTH = 8
+# Each side of a tile has about this many shingles and sets at most.
+_SIDE_SHINGLES = 2**18
+_SIDE_SETS = 1024
 
 
 def _similar(common: Column, sizes: Column, similarity: Fraction) -> Column:
@@ -33,79 +33,89 @@ def _similar(common: Column, sizes: Column, similarity: Fraction) -> Column:
     return common.cast("long") * similarity.denominator >= (sizes - common).cast("long") * similarity.numerator
 
 
-def _merge_confirmed(nodes: DataFrame, edges: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Unite the components ``src`` and ``dst`` of each edge whose ``node`` and ``centre`` prove similar."""
+def _stars(distinct: DataFrame) -> DataFrame:
+    """``(centre, node, size)``, once for all the buckets that have the same centre.
+
+    A bucket's centre is its member with the most company over all bands: in a family of copies, the most typical one.
+    """
+    entries = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
+    members = materialize(lookup(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+    centres = (
+        members.groupBy("node")
+        .agg(F.expr("sum(count - 1) AS company"), F.expr("collect_list(bucket) AS buckets"))
+        .withColumn("bucket", F.explode("buckets"))
+        .groupBy("bucket")
+        .agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
+    )
+    return lookup(members, centres, "bucket").where("node <> centre").select("centre", "node", "size").distinct()
+
+
+def _confirmed(stars: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     # The centre is joined last: only with the tips' sets attached does a large star weigh enough to be split.
-    both = edges.distinct().join(sets.toDF("node", "tip"), "node").join(sets.toDF("centre", "hub"), "centre")
-    linked = _similar(F.size(F.array_intersect("tip", "hub")), F.size("tip") + F.size("hub"), similarity)
-    links = materialize(both.where(linked).select("src", "dst"))
-    if links.isEmpty():
-        return nodes
-    merged = nodes.join(connected_components(links).toDF("component", "merged"), "component", "left")
-    return materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"))
+    both = stars.join(sets, "node").join(sets.toDF("centre", "hub"), "centre")
+    linked = _similar(F.size(F.array_intersect("shingles", "hub")), F.col("size") + F.size("hub"), similarity)
+    return both.where(linked).selectExpr("node AS src", "centre AS dst")
 
 
-def _unsettled(members: DataFrame, similarity: Fraction) -> DataFrame:
-    """The members of buckets with several components, less those too unlike even the best partner there could be."""
+def _unsettled(tips: DataFrame, similarity: Fraction) -> DataFrame:
+    """The tips of stars that span several components, less those too unlike even the best partner there could be."""
     mixed = F.min("component") != F.max("component")
-    buckets = members.groupBy("bucket").agg(mixed.alias("mixed"), F.min("own").alias("least_own"))
+    stars = tips.groupBy("centre").agg(mixed.alias("mixed"), F.min("own").alias("least_own"))
     shared = F.col("size") - F.col("own")
     hopeful = _similar(shared, F.col("size") + shared + F.col("least_own"), similarity)
-    return materialize(lookup(members, buckets.where("mixed"), "bucket").where(hopeful).select(members.columns))
+    return materialize(lookup(tips, stars.where("mixed"), "centre").where(hopeful).select(tips.columns))
 
 
-def _count_own(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Set ``own`` to the number of a node's shingles that no member of another component has.
+def _count_own(tips: DataFrame, sets: DataFrame) -> DataFrame:
+    """Set ``own`` to the number of a node's shingles that no tip in another component has.
 
-    This settles a large bucket of texts that have only a template or a passage in common, with no comparison at all.
+    This settles a large star of texts that have only a template or a passage in common, with no further comparison.
     """
-    placed = sets.join(materialize(members.select("node", "component").distinct()), "node")
+    placed = sets.join(tips.select("node", "component").distinct(), "node")
     shingles = placed.selectExpr("node", "component", "explode(shingles) AS shingle")
     holders = shingles.groupBy("shingle").agg((F.min("component") == F.max("component")).alias("alone"))
     own = lookup(shingles, holders.where("alone"), "shingle").groupBy("node").agg(F.count("*").alias("own"))
-    return materialize(members.drop("own").join(own, "node", "left").fillna({"own": 0}))
-
-
-def _further_stars(members: DataFrame, count: int, similarity: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Up to ``count`` new centres per bucket, and their edges into other components.
-
-    Members of small components come first, since a bucket is settled once only one component is left in it.
-    """
-    parts = members.groupBy("bucket", "component").count()
-    ranked = lookup(members, parts, ["bucket", "component"]).withColumn("turn", F.struct("count", "own", "node"))
-    centres = materialize(top_per_group(ranked, ["bucket"], ["turn"], count))
-    at_most = F.expr("least(tip.size - tip.own, hub.size - hub.own)")
-    possible = _similar(at_most, F.expr("tip.size + hub.size"), similarity)
-    wanted = F.expr("tip.bucket = hub.bucket AND tip.component <> hub.component AND tip.turn > hub.turn")
-    edges = ranked.alias("tip").join(centres.alias("hub"), wanted & possible)
-    return centres, edges.selectExpr("tip.node", "hub.node AS centre", "tip.component AS src", "hub.component AS dst")
-
-
-def _components(docs: DataFrame, distinct: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
-    """``(node, component)`` for those of the ``distinct`` sets that share a bucket with another."""
-    entries = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
-    stars = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
-    members = materialize(lookup(entries, stars.where("members > 1"), "bucket"))
-
-    needed = distinct.join(members.select("node").distinct(), "node").select("row", "node")
-    texts = docs.select(row_key().alias("row"), "text").dropDuplicates(["row"]).join(needed, "row")
+    return materialize(tips.drop("own").join(own, "node", "left").fillna({"own": 0}))
+
+
+def _links_between_tips(tips: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Edges between components. The tips outside a star's main component ask, in rows of tiles, and all answer."""
+    load = F.sum(F.greatest(F.col("size") / _SIDE_SHINGLES, F.lit(1 / _SIDE_SETS)))
+    parts = tips.groupBy("centre", "component").agg(load.alias("load"))
+    grids = parts.groupBy("centre").agg(
+        F.expr("max_by(component, struct(load, component)) AS main"),
+        F.expr("ceil(sum(load) - max(load)) AS height"),
+        F.expr("ceil(sum(load)) AS width"),
+    )
+    asks = "transform(sequence(1, width), x -> struct(true AS asking, pmod(xxhash64(node), height) + 1 AS y, x))"
+    answers = "transform(sequence(1, height), y -> struct(false AS asking, y, pmod(xxhash64(node), width) + 1 AS x))"
+    return (
+        lookup(tips, grids.where("height > 0"), "centre")
+        .join(sets, "node")
+        .selectExpr("centre", "component", "shingles", f"inline(IF(component = main, array(), {asks}) || {answers})")
+        .groupBy("centre", "y", "x")
+        .applyInArrow(lambda tile: minhash.connect_tile(tile, similarity), "src long, dst long")
+    )
+
+
+def _united(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    joined = rows.join(merged.toDF("component", "merged"), "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).select(rows.columns)
+
+
+def _with_components(distinct: DataFrame, texts: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
+    stars = materialize(_stars(distinct))
+    needed = distinct.join(stars.selectExpr("explode(array(centre, node)) AS node").distinct(), "node")
     shingled = map_texts(lambda: partial(minhash.full_sets, width=shingle_words), "shingles array<long>")
-    sets = materialize(texts.select("node", shingled["shingles"].alias("shingles")))
-
-    tips = members.where("node <> centre")
-    edges = tips.selectExpr("node", "centre", "node AS src", "centre AS dst")
-    nodes = _merge_confirmed(sets.selectExpr("node", "node AS component"), edges, sets, similarity)
+    sets = materialize(texts.join(needed, "row").select("node", shingled["shingles"].alias("shingles")))
 
-    rest = tips.where("members > 2").selectExpr("bucket", "node", "size", "0L AS own")
-    members, count = _unsettled(rest.join(nodes, "node"), similarity), _GROWTH
-    if not members.isEmpty():
-        members = _unsettled(_count_own(members, sets), similarity)
-    while not members.isEmpty():
-        centres, edges = _further_stars(members, count, similarity)
-        nodes = _merge_confirmed(nodes, edges, sets, similarity)
-        rest = members.drop("component").join(centres, ["bucket", "node"], "left_anti")
-        members, count = _unsettled(rest.join(nodes, "node"), similarity), count * _GROWTH
-    return nodes
+    by_stars = materialize(connected_components(materialize(_confirmed(stars, sets, similarity))))
+    tips = _unsettled(_united(stars.selectExpr("*", "node AS component", "0L AS own"), by_stars), similarity)
+    placed = _united(distinct.withColumn("component", F.col("node")), by_stars)
+    if tips.isEmpty():
+        return placed
+    rest = _links_between_tips(_unsettled(_count_own(tips, sets), similarity), sets, similarity)
+    return _united(placed, connected_components(materialize(rest)))
 
 
 def _groups(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
@@ -121,8 +131,8 @@ def _groups(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame
         by_set = sketches.where("size > 0").groupBy("digest").agg(first)
         distinct = materialize(by_set.select("digest", "first.*", F.monotonically_increasing_id().alias("node")))
 
-        nodes = _components(docs, distinct, shingle_words, Fraction(similarity).limit_denominator(10**6))
-        placed = distinct.join(nodes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        texts = docs.select(row_key().alias("row"), "text").dropDuplicates(["row"])
+        placed = _with_components(distinct, texts, shingle_words, Fraction(similarity).limit_denominator(10**6))
         heads = placed.groupBy("component").agg(F.min_by("row", F.struct("unnamed", "row")).alias("head"))
         headed = sketches.join(lookup(placed, heads, "component").select("digest", "head"), "digest", "left")
         return (
