@@ -71,7 +71,7 @@ def _named_pairs(names: DataFrame) -> DataFrame:
 
 
 def _groups(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """``(row, keep_id, group_size, kept)`` for every distinct ``row_key``."""
+    """``(row, copies, keep_id, group_size, kept)`` for every distinct ``row_key``."""
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive.")
 
@@ -87,8 +87,9 @@ def _groups(docs: DataFrame, block_bytes: int) -> DataFrame:
         groups = identities.groupBy("level", "name").agg(
             F.max("row.doc_id").alias("keep_id"), F.sum("copies").alias("group_size")
         )
-        members = lookup(identities.drop("copies").distinct(), groups, ["level", "name"])
-        return members.selectExpr("row", "keep_id", "group_size", "row.doc_id <=> keep_id AS kept")
+        rows = identities.groupBy("row", "level", "name").agg(F.sum("copies").alias("copies"))
+        members = lookup(rows, groups, ["level", "name"])
+        return members.selectExpr("row", "copies", "keep_id", "group_size", "row.doc_id <=> keep_id AS kept")
 
     return materialize_steps(docs.sparkSession, steps)
 
@@ -99,9 +100,9 @@ def mark_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     Texts of any length are compared whole and byte for byte; null equals empty. Repeated rows all count, and share one
     result. A null id loses to any other, and is kept only where a text has no other.
     """
-    return attach(docs, row_key(), _groups(docs, block_bytes))
+    return attach(docs, row_key(), _groups(docs, block_bytes).drop("copies"))
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exactly one row for each text, with the columns of ``docs``: one that ``mark_exact_duplicates`` keeps."""
-    return keep_rows(docs, _groups(docs, block_bytes).where("kept").select("row"))
+    return keep_rows(docs, _groups(docs, block_bytes).where("kept"))

@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A row costs working memory even if its text is empty.
 _BYTES_PER_ROW = 512
 
@@ -21,7 +23,24 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def map_texts(prepare: Callable[[], Callable[..., dict]], schema: str, *others: Column | str) -> Column:
+def _limit_batches(spark: SparkSession) -> None:
+    """Texts fill Spark's 64 MB batches, of which a task holds several outside the heap. A session's own limit stays."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "16m"))
+
+
+def map_slices(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str, limit: int = SLICE_BYTES
+) -> DataFrame:
+    """Like ``mapInArrow``, over slices with about ``limit`` bytes of ``text``."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(
+        lambda batches: work(batch[some] for batch in batches for some in slices(batch["text"], limit)), schema
+    )
+
+
+def map_texts(
+    prepare: Callable[[], Callable[..., dict]], schema: str, *others: Column | str, limit: int = SLICE_BYTES
+) -> Column:
     """A struct column computed from ``text`` and ``others``, slice by slice.
 
     ``prepare`` runs once per task. It returns the function that turns a slice's Arrow arrays into named result arrays.
@@ -32,10 +51,11 @@ def map_texts(prepare: Callable[[], Callable[..., dict]], schema: str, *others:
         work = None
         for batch in batches:
             work = work or prepare()
-            for rows in slices(batch.field(0)):
+            for rows in slices(batch.field(0), limit):
                 results = work(*batch[rows].flatten())
                 yield pa.StructArray.from_arrays(list(results.values()), list(results))
 
+    _limit_batches(SparkSession.active())
     # Otherwise the optimizer copies the call into every filter on its result, and the work is done twice.
     return compute.asNondeterministic()(F.struct(whole_text().alias("text"), *others))
 
@@ -46,7 +66,7 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Tells rows apart even where ids are null or shared. Rows equal in id and text have one key, and so one result."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: long, variant: long>")
 
 
 def spare_name(*frames: DataFrame) -> str:
@@ -72,9 +92,15 @@ def attach(frame: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(f"{name}_")).drop(name, f"{name}_")
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row for each ``row_key`` in the only column of ``keys``; of repeated rows, always the same one."""
-    name = spare_name(docs)
-    rows = docs.select(row_key().alias(name), F.struct("*").alias("row"))
-    single = rows.groupBy(name).agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    return single.join(keys.toDF(name), name, "left_semi").select("row.*")
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row for each key in the stored ``kept``, which has the ``row_key`` in ``row`` and its number of ``copies``.
+
+    Of repeated rows it is always the same one. Texts are grouped only if there are any.
+    """
+    rows = docs.select(row_key().alias("row"), F.struct("*").alias("columns"))
+    single, repeated = (kept.where(condition).select("row") for condition in ("copies = 1", "copies > 1"))
+    chosen = rows.join(single, "row", "left_semi")
+    if not repeated.isEmpty():
+        first = F.min_by("columns", F.to_json(F.col("columns").dropFields("text"))).alias("columns")
+        chosen = rows.groupBy("row").agg(first).join(single.union(repeated), "row")
+    return chosen.select("columns.*")

@@ -119,7 +119,7 @@ def _with_components(distinct: DataFrame, texts: DataFrame, shingle_words: int,
 
 
 def _groups(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """``(row, n_shingles, component_id, kept)`` for every distinct ``row_key``."""
+    """``(row, n_shingles, component_id, kept, copies)`` for every distinct ``row_key``."""
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1.")
     bands = minhash.bands_needed(similarity, MISS_CHANCE)
@@ -131,14 +131,17 @@ def _groups(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame
         by_set = sketches.where("size > 0").groupBy("digest").agg(first)
         distinct = materialize(by_set.select("digest", "first.*", F.monotonically_increasing_id().alias("node")))
 
-        texts = docs.select(row_key().alias("row"), "text").dropDuplicates(["row"])
+        texts = docs.select(row_key().alias("row"), "text")
+        if not sketches.groupBy("row").count().where("count > 1").isEmpty():
+            texts = texts.dropDuplicates(["row"])
         placed = _with_components(distinct, texts, shingle_words, Fraction(similarity).limit_denominator(10**6))
         heads = placed.groupBy("component").agg(F.min_by("row", F.struct("unnamed", "row")).alias("head"))
         headed = sketches.join(lookup(placed, heads, "component").select("digest", "head"), "digest", "left")
         return (
             headed.withColumn("head", F.coalesce("head", "row"))
             .selectExpr("row", "size AS n_shingles", "head.doc_id AS component_id", "head = row AS kept")
-            .distinct()
+            .groupBy("row", "n_shingles", "component_id", "kept")
+            .agg(F.count("*").alias("copies"))
         )
 
     return materialize_steps(docs.sparkSession, steps)
@@ -155,11 +158,11 @@ def mark_near_duplicates(
     A text with too few words is one shingle. One that is null or has no word is linked with nothing and kept. Repeated
     rows share one result. A null id comes after all others; different texts under one id are judged apart.
     """
-    return attach(docs, row_key(), _groups(docs, shingle_words, similarity))
+    return attach(docs, row_key(), _groups(docs, shingle_words, similarity).drop("copies"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
     """Exactly one row of each component, with the columns of ``docs``: one that ``mark_near_duplicates`` keeps."""
-    return keep_rows(docs, _groups(docs, shingle_words, similarity).where("kept").select("row"))
+    return keep_rows(docs, _groups(docs, shingle_words, similarity).where("kept"))
