@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_rows
@@ -59,6 +58,6 @@ def test_null_shared_and_repeated_ids(spark):
 
 
 def test_a_passage_in_every_text_sends_one_probe_per_slice_to_its_shard():
-    copies = pa.record_batch({"doc": range(1000), "tie": [0] * 1000, "text": [prose(1, 10)] * 1000})
-    first, second = (anchors._probes(part, 10)[:, 0] for part in (copies[:500], copies[500:]))
+    copies = np.array([(77, doc, 0, 0) for doc in range(1000)])
+    first, second = (anchors._spread(part)[:, 0] for part in (copies[:500], copies[500:]))
     assert np.isin(first, second).sum() == 1

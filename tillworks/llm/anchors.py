@@ -4,7 +4,8 @@ A corpus has as many probes as words, too many to shuffle as rows. They travel i
 and shard of the index, at about eleven bytes a probe.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -13,76 +14,98 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import slices
-from tillworks.llm.words import expand, find, hash_windows, mix, split_at_spaces
+from tillworks.llm.frames import map_slices
+from tillworks.llm.words import Words, covered, expand, hash_windows, mix, split_at_spaces
 from tillworks.session import parallelism
 
 _SLICE_BYTES = 3 * 2**20
-_TEXT_BYTES_PER_SHARD = 3 * 2**20
-
-# A probe is four 64-bit integers: key, doc, tie, and twice its start plus 1 if it is also a block of the index.
-_PROBE_BYTES = 32
+_BYTES_PER_WORD = 6
+_PROBES_PER_SHARD = 2**19
+_SHARDS_PER_TASK = 4
 _HIT_COLUMNS = ["doc", "tie", "start", "source_doc", "source_tie", "source_start"]
 
+# A probe is a row of 64-bit integers: its key, of one or more, and then these. The last is twice its start, plus 1 if
+# the probe is also in the index.
+_DOC, _TIE, _START = -3, -2, -1
+
 
 def _recurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places whose key has come before, and where it came first."""
     ordered = np.sort(keys)
-    places = np.flatnonzero(find(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]), keys) >= 0)
+    repeated = pc.is_in(pa.array(keys), pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    places = np.flatnonzero(repeated.to_numpy(zero_copy_only=False))
     _, first, group = np.unique(keys[places], return_index=True, return_inverse=True)
     firsts = places[first][group]
     return places[places != firsts], firsts[places != firsts]
 
 
-def _probes(part: pa.RecordBatch, block: int) -> np.ndarray:
-    """The probes of a slice of texts.
+def _spread(probes: np.ndarray) -> np.ndarray:
+    """Of a slice's equal probes only the first goes to the index under its key, and stands in for the others there.
 
-    Of equal probes only the first goes to the index under its key, and stands in for the others there. Those meet the
-    first under a salted key instead, so a passage that is in every text loads no shard more than any other.
+    Those meet the first under a salted key, so a passage that is in every text loads no shard more than any other.
     """
-    part = part.sort_by([("doc", "ascending"), ("tie", "ascending")])
-    words, doc, tie = split_at_spaces(part["text"]), part["doc"].to_numpy(), part["tie"].to_numpy()
-    unrepeated = np.append(True, (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]))
-    rows, start = expand(np.maximum(words.counts - block + 1, 0) * unrepeated)
-    keys = hash_windows(words.hashes(), words.bounds[rows] + start, block).view(np.int64)
-    probes = np.column_stack([keys, doc[rows], tie[rows], 2 * start + (start % block == 0)])
-
-    later, first = _recurrences(keys)
-    aligned = start[later] % block == 0
-    probes[first[aligned], 3] |= 1
-    # Within a stretch that recurs, one probe per block and those at both ends say as much as all.
-    follows = (np.diff(later, prepend=-2) == 1) & (np.diff(first, prepend=-2) == 1) & (start[later] * start[first] > 0)
-    telling = aligned | ~(follows & np.roll(follows, -1))
+    later, first = _recurrences(probes[:, 0])
+    indexed = probes[later, _START] & 1 == 1
+    probes[first[indexed], _START] |= 1
+    # Within a stretch that recurs, the indexed probes and those at both ends say as much as all.
+    inside = np.minimum(probes[later, _START], probes[first, _START]) > 1
+    follows = (np.diff(later, prepend=-2) == 1) & (np.diff(first, prepend=-2) == 1) & inside
+    telling = indexed | ~(follows & np.roll(follows, -1))
     firsts = np.unique(first[telling])
-    salted = probes[np.concatenate([firsts, later[telling]])]
-    origin = rows[np.concatenate([firsts, first[telling]])]
-    salted[:, 0] ^= mix(doc[origin] ^ tie[origin]).view(np.int64)
-    salted[:, 3] |= 1
-    return np.concatenate([np.delete(probes, later, axis=0), salted])
+    salted, origins = (probes[np.concatenate([firsts, others[telling]])] for others in (later, first))
+    salted[:, 0] ^= mix(origins[:, _DOC] ^ origins[:, _TIE]).view(np.int64)
+    salted[:, _START] |= 1
+    return np.concatenate([probes.take(np.delete(np.arange(len(probes)), later), axis=0), salted])
 
 
-def _packets(batches: Iterator[pa.RecordBatch], block: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _packets(probes: np.ndarray, shards: int) -> pa.RecordBatch:
     """A packet holds the first bytes of all its probes, then the second bytes and so on, which compresses well."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
-        probes = _probes(part, block)
-        shard = (probes[:, 0] % shards).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard, kind="stable")
-        shard, data = shard[order].astype(np.int64), probes.take(order, axis=0).view(np.uint8)
-        starts = np.flatnonzero(np.diff(shard, prepend=-1))
-        packets = [data[start:end].T.tobytes() for start, end in pairwise([*starts.tolist(), len(shard)])]
-        yield pa.record_batch({"shard": shard[starts], "packet": pa.array(packets, pa.binary())})
-
-
-def _probe_shard(packets: pa.Table) -> pa.Table:
-    planes = [np.frombuffer(packet, np.uint8).reshape(_PROBE_BYTES, -1).T for packet in packets["packet"].to_pylist()]
-    probes = np.concatenate(planes, out=np.empty((sum(map(len, planes)), _PROBE_BYTES), np.uint8)).view(np.int64)
-    index = pa.array(probes[probes[:, 3] & 1 == 1, 0])
+    shard = (probes[:, 0] % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    shard, data = shard[order].astype(np.int64), probes.take(order, axis=0).view(np.uint8)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    packets = [data[start:end].T.tobytes() for start, end in pairwise([*starts.tolist(), len(shard)])]
+    return pa.record_batch({"shard": shard[starts], "packet": pa.array(packets, pa.binary())})
+
+
+def _probe_shard(packets: pa.Table, key_size: int) -> pa.Table:
+    width = 8 * (key_size - _DOC)
+    planes = [np.frombuffer(packet, np.uint8).reshape(width, -1).T for packet in packets["packet"].to_pylist()]
+    probes = np.concatenate(planes, out=np.empty((sum(map(len, planes)), width), np.uint8)).view(np.int64)
+    index = pa.array(probes[probes[:, _START] & 1 == 1, 0])
     found = probes[pc.is_in(pa.array(probes[:, 0]), index).to_numpy(zero_copy_only=False)]
-    found[:, 3] >>= 1
+    found = found[np.union1d(*_recurrences(found[:, 0]))]
+    found[:, _START] >>= 1
     found = found[np.lexsort(found.T[::-1])]
-    earliest = found[np.searchsorted(found[:, 0], found[:, 0])]
+    opens = (found[:, :_DOC] != np.roll(found[:, :_DOC], 1, axis=0)).any(axis=1)
+    earliest = found[np.maximum.accumulate(np.arange(len(found)) * opens)]
     later = (found != earliest).any(axis=1)
-    return pa.table([*found[later, 1:].T, *earliest[later, 1:].T], _HIT_COLUMNS)
+    return pa.table([*found[later, _DOC:].T, *earliest[later, _DOC:].T], _HIT_COLUMNS)
+
+
+def _hits(texts: DataFrame, choose: Callable, width: int, seeds: Sequence[int], expected: int) -> DataFrame:
+    """Match the windows of ``width`` words at the starts that ``choose`` gives, with which of them to index."""
+    needed = expected // _PROBES_PER_SHARD + 1
+    tasks = max(parallelism(texts.sparkSession), math.ceil(needed / _SHARDS_PER_TASK))
+    shards = tasks * math.ceil(needed / tasks)
+
+    def pack(part: pa.RecordBatch) -> pa.RecordBatch:
+        part = part.sort_by([("doc", "ascending"), ("tie", "ascending")])
+        doc, tie = part["doc"].to_numpy(), part["tie"].to_numpy()
+        unrepeated = np.append(True, (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]))
+        part, doc, tie = part.filter(unrepeated), doc[unrepeated], tie[unrepeated]
+        words = split_at_spaces(part["text"])
+        rows, start, indexed = choose(part, words)
+        keys = [hash_windows(words.hashes(seed), words.bounds[rows] + start, width).view(np.int64) for seed in seeds]
+        return _packets(_spread(np.column_stack([*keys, doc[rows], tie[rows], 2 * start + indexed])), shards)
+
+    return (
+        map_slices(texts, lambda parts: map(pack, parts), "shard long, packet binary", _SLICE_BYTES)
+        .withColumn("task", (F.col("shard") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "shard")
+        .applyInArrow(lambda shard: _probe_shard(shard, len(seeds)), ", ".join(f"{name} long" for name in _HIT_COLUMNS))
+    )
 
 
 def block_hits(texts: DataFrame, block: int) -> DataFrame:
@@ -91,7 +114,27 @@ def block_hits(texts: DataFrame, block: int) -> DataFrame:
     ``texts`` has ``text`` and the integers ``doc`` and ``tie``, which order the texts. The index has the blocks of
     ``block`` words that begin at multiples of that length. A hit is ``(doc, tie, start)`` and the same of its source.
     """
+
+    def every_window(_: pa.RecordBatch, words: Words) -> tuple[np.ndarray, ...]:
+        rows, start = expand(np.maximum(words.counts - block + 1, 0))
+        return rows, start, start % block == 0
+
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(4 * parallelism(texts.sparkSession), size // _TEXT_BYTES_PER_SHARD)
-    packets = texts.mapInArrow(lambda batches: _packets(batches, block, shards), "shard long, packet binary")
-    return packets.groupBy("shard").applyInArrow(_probe_shard, ", ".join(f"{name} long" for name in _HIT_COLUMNS))
+    return _hits(texts, every_window, block, seeds=[0], expected=size // _BYTES_PER_WORD)
+
+
+def window_hits(texts: DataFrame, window: int, reach: int, edges: int) -> DataFrame:
+    """The same among the ``reach`` windows from each start in the column ``edges``, which has so many in all.
+
+    A single such hit is a repeat, so these are compared by 128 bits.
+    """
+
+    def near_edges(part: pa.RecordBatch, words: Words) -> tuple[np.ndarray, ...]:
+        starts, rows = part["edges"].flatten().to_numpy(), pc.list_parent_indices(part["edges"]).to_numpy()
+        beyond = np.maximum(words.counts - window + 1, 0)[rows]
+        first, last = (words.bounds[rows] + np.clip(starts + step, 0, beyond) for step in (0, reach))
+        places = np.flatnonzero(covered(first, last, len(words.starts)))
+        rows = words.rows[places]
+        return rows, places - words.bounds[rows], np.ones(len(places), bool)
+
+    return _hits(texts, near_edges, window, seeds=[1, 2], expected=edges * reach)

@@ -5,18 +5,15 @@ blocks finds every repeat. Hits that follow one another against the same source
 word by word at both ends, and what overlaps merges into maximal repeats.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import lookup
-from tillworks.llm.anchors import block_hits
-from tillworks.llm.frames import attach, map_texts, slices, spare_name, whole_text, with_fields
-from tillworks.llm.words import as_binary, as_lists, bounds_of, hash_windows, runs, split_at_spaces
+from tillworks.llm.anchors import block_hits, window_hits
+from tillworks.llm.frames import attach, map_texts, spare_name, whole_text, with_fields
+from tillworks.llm.words import as_binary, as_lists, bounds_of, covered, runs, split_at_spaces
 from tillworks.sources.scratch import materialize, materialize_steps
 
 WINDOW_WORDS = 20
@@ -47,28 +44,6 @@ def _chains(hits: DataFrame, block: int) -> DataFrame:
     )
 
 
-def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` places lie in one of these ranges, which may overlap."""
-    changes = np.zeros(size + 1, np.int32)
-    np.add.at(changes, starts, 1)
-    np.add.at(changes, ends, -1)
-    return np.cumsum(changes[:-1], dtype=np.int32) > 0
-
-
-def _end_windows(batches: Iterator[pa.RecordBatch], window: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """A 128-bit fingerprint of the ``reach`` windows that begin at each of a text's ``edges`` or just after it."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        words, edges = split_at_spaces(part["text"]), part["edges"].flatten().to_numpy()
-        rows = pc.list_parent_indices(part["edges"]).to_numpy()
-        beyond = np.maximum(words.counts - window + 1, 0)[rows]
-        first, last = (words.bounds[rows] + np.clip(edges + step, 0, beyond) for step in (0, reach))
-        starts = np.flatnonzero(_covered(first, last, len(words.starts)))
-        rows = words.rows[starts]
-        high, low = (hash_windows(words.hashes(seed), starts, window).view(np.int64) for seed in (1, 2))
-        place = {"doc": part["doc"].take(rows), "tie": part["tie"].take(rows), "start": starts - words.bounds[rows]}
-        yield pa.record_batch({**place, "high": high, "low": low})
-
-
 def _extensions(texts: DataFrame, chains: DataFrame, window: int, block: int) -> DataFrame:
     """The repeated windows that reach over the end of a chain.
 
@@ -80,23 +55,14 @@ def _extensions(texts: DataFrame, chains: DataFrame, window: int, block: int) ->
     )
     edge = F.explode(F.array(F.col("start") - window + block, F.col("end") - window + 1))
     edges = sides.withColumn("edge", edge).groupBy("doc", "tie").agg(F.collect_set("edge").alias("edges"))
-    windows = materialize_steps(
-        texts.sparkSession,
-        lambda: texts.join(edges, ["doc", "tie"]).mapInArrow(
-            lambda batches: _end_windows(batches, window, window - block),
-            "doc long, tie long, start long, high long, low long",
-        ),
-    )
-    place = F.struct("doc", "tie", "start")
-    firsts = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    repeated = lookup(windows, firsts.where("times > 1"), ["high", "low"]).where(place > F.col("first"))
+    repeated = window_hits(texts.join(edges, ["doc", "tie"]), window, window - block, edges=4 * chains.count())
     return repeated.select("doc", "tie", "start", (F.col("start") + window).alias("end"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> dict:
     words = split_at_spaces(texts)
     offsets = words.bounds[pc.list_parent_indices(spans).to_numpy()]
-    removed = _covered(*(offsets + side.to_numpy() for side in spans.flatten().flatten()), len(words.starts))
+    removed = covered(*(offsets + side.to_numpy() for side in spans.flatten().flatten()), len(words.starts))
     starts, ends = runs(removed, words.bounds)
     rows = np.searchsorted(words.bounds, starts, "right") - 1
     repeats = pa.StructArray.from_arrays([starts - words.bounds[rows], ends - words.bounds[rows]], ["start", "end"])
@@ -105,7 +71,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> dict:
     # A repeat goes together with the white space after it.
     cut_from = words.starts[starts]
     cut_to = np.minimum(np.append(words.starts, len(words.units))[ends], words.origins[rows + 1])
-    kept = words.units[~_covered(cut_from, cut_to, len(words.units))]
+    kept = np.concatenate(np.split(words.units, np.column_stack([cut_from, cut_to]).ravel())[::2])
     return {
         "n_words": words.counts,
         "n_removed": np.diff(bounds_of(ends - starts)[per_text]),
