@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -9,10 +10,10 @@ from tokenizers import Tokenizer
 
 from tests.helpers import input_rows, records, rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table
-from tillworks.llm import packing, queries
+from tillworks.llm import byte_pairs, packing, queries
 from tillworks.llm.chunks import read_vocabulary
 
-PARTS = st.sampled_from([*" \t\n\r,.'stdaé×1\u00a0\u0085\u2003\x1c", "<|endoftext|>"]) | st.characters(codec="utf-8")
+PARTS = st.sampled_from([*" \t\n\r,|'stàaé×1\u00a0\u0085\u2003\x1c", "<|endoftext|>"]) | st.characters(codec="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -28,14 +29,24 @@ def ids_of(tokenizer):
 
 @pytest.fixture(scope="module")
 def by_word(tokenizer):
-    assert packing._ends_tokens_at_words(tokenizer)
-    return packing._encoder(tokenizer, True, 0)
+    merges = byte_pairs.plain_merges(tokenizer)
+    assert merges is not None
+    return byte_pairs.encoder(tokenizer, merges)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(PARTS, max_size=30).map("".join), min_size=1))
 def test_tokenizing_word_by_word_changes_no_id(by_word, ids_of, texts):
-    assert by_word(pa.array(texts))[0].tolist() == [token for text in texts for token in ids_of(text)]
+    assert by_word(pa.array(texts))[0].tolist() == [token for text in texts for token in ids_of(text)[:-1]]
+
+
+def test_words_made_of_any_tokens_of_the_vocabulary_merge_as_in_the_library(tokenizer, by_word, ids_of, monkeypatch):
+    monkeypatch.setattr("tillworks.llm.chunks._CACHE_BYTES", 1)
+    library, draw = Tokenizer.from_buffer(tokenizer), random.Random(1)
+    parts = [library.decode([number]).strip() for number in range(50_256)] + [*"aaééжя×"] * 3000
+    for _ in range(2):
+        text = " ".join("".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(40_000))
+        assert by_word(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts(spark):

@@ -1,16 +1,16 @@
 """Tokenizing each distinct word once per task instead of once per occurrence."""
 
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
-from tillworks.llm.words import as_binary, as_lists, bounds_of
+from tillworks.llm.words import as_binary
 
-_CACHE_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
+_CACHE_BYTES = 24 * 2**20
+_CHUNKS_PER_CALL = 8192
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -19,30 +19,25 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk and remembers the chunks; it starts afresh when its memory is full."""
+    """Encodes texts chunk by chunk and remembers the chunks; it starts afresh when its memory is full.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    ``encode`` turns chunks into lists of 32-bit ids.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray, cut_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts between ``bounds``, and their bounds. No token may cross a place in ``cut_before``."""
         is_cut = np.append(cut_before, True)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = as_binary(data, cuts).dictionary_encode()
-        packed = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = as_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of(sizes)).take(chunks.indices)
+        known = len(self._chunks) if self._chunks.nbytes + self._ids.nbytes < _CACHE_BYTES else 0
+        # A dictionary lists values in the order in which they first appear, so the new chunks follow the known ones.
+        numbered = pa.concat_arrays([self._chunks[:known], as_binary(data, cuts)]).dictionary_encode()
+        self._chunks, new = numbered.dictionary, numbered.dictionary[known:].cast(pa.string())
+        calls = (new[start : start + _CHUNKS_PER_CALL] for start in range(0, len(new), _CHUNKS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids[:known], *map(self._encode, calls)])
+        ids = self._ids.take(numbered.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
-
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        packed = list(map(self._known.get, chunks))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode([chunks[place].decode() for place in new])):
-            packed[place] = self._known[chunks[place]] = array("i", ids).tobytes()
-            self._size += _BYTES_PER_ENTRY + len(chunks[place]) + len(packed[place])
-        return packed

@@ -4,57 +4,24 @@ A document is cut into pieces whose lengths are the binary digits of its length.
 and sequences of equal length form a bucket from which batches are drawn: no padding, and no sequence crosses documents.
 """
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillworks.llm.chunks import ChunkEncoder
-from tillworks.llm.frames import slices, spare_name, whole_text
-from tillworks.llm.words import SPACE, as_binary, bounds_of, text_bytes
+from tillworks.llm import byte_pairs
+from tillworks.llm.frames import map_slices, spare_name, whole_text
+from tillworks.llm.words import as_binary, bounds_of
 from tillworks.sources.scratch import materialize
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_SLICE_BYTES = 4 * 2**20
 _MIN_SHARDS = 1024
 _PIECES_PER_SHARD = 100_000
 
 
-def _ends_tokens_at_words(tokenizer: bytes) -> bool:
-    """Whether the tokenizer splits by the byte-level pattern alone, so that a word's end always ends a token."""
-    settings = json.loads(tokenizer)
-    splitter = settings["pre_tokenizer"] or {}
-    by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spanning = any(token["rstrip"] or set(token["content"]) & set(" \n,.") for token in settings["added_tokens"])
-    return by_pattern and not (splitter["add_prefix_space"] or settings["normalizer"] or spanning)
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds after a visible character, and commas and full stops after an ASCII letter."""
-    previous, lead = np.roll(data, 1), np.roll(data, 2)
-    # No character from U+00C0 to U+07FF, whose first byte is 0xC3 to 0xDF, is white space.
-    visible = ((previous > SPACE) & (previous < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    letter = ((previous | 0x20) >= ord("a")) & ((previous | 0x20) <= ord("z"))
-    return (visible & ((data == SPACE) | (data == ord("\n")))) | (letter & ((data == ord(",")) | (data == ord("."))))
-
-
-def _encoder(tokenizer: bytes, by_word: bool, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    loaded = Tokenizer.from_buffer(tokenizer)
-    loaded.no_truncation()
-    loaded.no_padding()
-    encode_chunks = ChunkEncoder(lambda words: (loaded.encode(word, add_special_tokens=False).ids for word in words))
-
-    def encode_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = text_bytes(texts)
-        ids, bounds = encode_chunks(data, bounds, _word_ends(data) & by_word)
-        return np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
-
-    return encode_slice
-
-
 def _binary_pieces(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The document and the length of every piece; within a document, the longest come first."""
     lengths = max_length >> np.arange(max_length.bit_length())
@@ -73,13 +40,14 @@ def decompose(docs: DataFrame, tokenizer: bytes, end_id: int, max_length: int =
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}.")
-    by_word = _ends_tokens_at_words(tokenizer)
+    merges = byte_pairs.plain_merges(tokenizer)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            encode = encode or _encoder(tokenizer, by_word, end_id)
-            ids, totals = encode(part["text"])
+        for part in parts:
+            encode = encode or byte_pairs.encoder(tokenizer, merges)
+            ids, ends = encode(part["text"])
+            ids, totals = np.insert(ids, ends[1:], end_id).astype("<u4"), np.diff(ends) + 1
             rows, lengths = _binary_pieces(totals, max_length)
             bounds = bounds_of(lengths)
             yield pa.record_batch(
@@ -92,7 +60,8 @@ def decompose(docs: DataFrame, tokenizer: bytes, end_id: int, max_length: int =
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return map_slices(texts, cut, _PIECES, _SLICE_BYTES)
 
 
 def assign_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:

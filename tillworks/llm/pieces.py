@@ -5,7 +5,7 @@ sentencepiece library only segments the normalised words and decodes. Nothing is
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ _COMPILED_MAP, _LEADING_SPACE, _SQUEEZE_SPACES = 2, 3, 4
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 _ENCODED = "ids array<int>, starts array<int>, ends array<int>"
+_SLICE_BYTES = 2 * 2**20
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -88,13 +89,18 @@ def _encoder(model: PieceModel, add_bos: bool, add_eos: bool) -> Callable[[pa.Ar
     segmenter = SentencePieceProcessor(model_proto=model.content + _NO_NORMALISATION)
     unknown = segmenter.unk_id()
 
-    def segment(words: list[str]) -> Iterator[list[int]]:
+    def with_widths(word: str, ids: list[int]) -> list[int]:
         """The id of an unknown piece does not tell its width, so it comes as its negated width."""
-        for word, ids in zip(words, segmenter.encode(words, num_threads=1)):
-            if unknown in ids:
-                surfaces = (piece.replace(SPACE_MARK, " ").encode() for piece in segmenter.encode_as_pieces(word))
-                ids = [-len(surface) if piece == unknown else piece for piece, surface in zip(ids, surfaces)]
-            yield ids
+        surfaces = (piece.replace(SPACE_MARK, " ").encode() for piece in segmenter.encode_as_pieces(word))
+        return [-len(surface) if piece == unknown else piece for piece, surface in zip(ids, surfaces)]
+
+    def segment(chunks: pa.Array) -> pa.ListArray:
+        words = chunks.to_numpy(zero_copy_only=False).tolist()
+        lists = segmenter.encode(words, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(lists), np.int32)
+        if unknown in ids:
+            ids = np.fromiter(chain.from_iterable(map(with_widths, words, lists)), np.int32)
+        return as_lists(ids, bounds_of(np.fromiter(map(len, lists), np.int64)))
 
     encode_chunks = ChunkEncoder(segment)
 
@@ -127,7 +133,8 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids < 0) | (ids >= len(model.widths)), processor.unk_id(), ids)
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return pa.array([processor.decode(ids[start:end].tolist()) for start, end in pairwise(bounds)], pa.string())
+        texts = [processor.decode(own) if len(own) else "" for own in np.split(ids, bounds[1:])[:-1]]
+        return pa.array(texts, pa.string())
 
     return decode_slice
 
@@ -139,7 +146,7 @@ def encode(docs: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: b
     the others an empty one, as have the start and end ids. A null or empty text has no ids but those two. Texts of
     any length are encoded whole, and every row on its own, whatever its id.
     """
-    return with_fields(docs, map_texts(lambda: _encoder(model, add_bos, add_eos), _ENCODED))
+    return with_fields(docs, map_texts(lambda: _encoder(model, add_bos, add_eos), _ENCODED, limit=_SLICE_BYTES))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -164,4 +171,4 @@ def round_trip(docs: DataFrame, model: PieceModel, add_bos: bool = False, add_eo
 
         return both
 
-    return with_fields(docs, map_texts(prepare, f"{_ENCODED}, decoded string"))
+    return with_fields(docs, map_texts(prepare, f"{_ENCODED}, decoded string", limit=_SLICE_BYTES))
