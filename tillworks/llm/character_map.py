@@ -64,11 +64,10 @@ class CharacterMap:
 
     def replace(self, data: np.ndarray, bounds: np.ndarray) -> Aligned:
         """From left to right, swap the longest prefix that has a rule for its replacement."""
-        starts = np.flatnonzero((data & 0xC0) != 0x80)
-        sources, sizes = starts.copy(), np.diff(starts, append=len(data))
+        starts = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
+        sizes = np.diff(starts, append=np.int32(len(data)))
         ruled, lengths, values = self._longest_rules(data, bounds, starts)
         several = lengths > sizes[ruled]
-        sources[ruled] = len(data) + values
         sizes[ruled] = self._terminators[np.searchsorted(self._terminators, values)] - values
 
         free = 0
@@ -76,16 +75,22 @@ class CharacterMap:
             if first >= free:
                 sizes[first + 1 : after], free = 0, after
 
-        prefix, place = expand(sizes)
-        origins, pool = starts[prefix], np.concatenate([data, self._replacements])
-        solid = np.append(starts[(sizes != 1) | (pool[sources] != SPACE)], len(data))
+        # Every byte is first copied from its source, and those of the replacements are then written over them.
+        origins, targets = np.repeat(starts, sizes), np.cumsum(sizes, dtype=np.int32) - sizes
+        copied = np.arange(len(origins), dtype=np.int32) + np.repeat(starts - targets, sizes) if len(ruled) else None
+        replaced = data.copy() if copied is None else data.take(copied, mode="clip")
+        rule, place = expand(sizes[ruled])
+        replaced[targets[ruled][rule] + place] = self._replacements[values[rule] + place]
+
+        solid = np.append(starts[(sizes != 1) | (np.append(replaced, np.uint8(0))[targets] != SPACE)], len(data))
         heads = solid[np.searchsorted(solid, bounds[:-1])]
-        return Aligned(pool[sources[prefix] + place], np.searchsorted(origins, bounds), origins, heads, bounds[1:])
+        return Aligned(replaced, np.searchsorted(origins, bounds.astype(np.int32)), origins, heads, bounds[1:])
 
     def _longest_rules(self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Walk the trie from all characters at once: where rules fit, the longest one's length and its replacement."""
-        lengths, values = np.zeros((2, len(starts)), np.int64)
-        walking = np.arange(len(starts) if len(self._labels) else 0)
+        if not len(self._labels):
+            return tuple(np.zeros((3, 0), np.int64))
+        walking, (lengths, values) = np.arange(len(starts)), np.zeros((2, len(starts)), np.int64)
         limits = np.repeat(bounds[1:], np.diff(np.searchsorted(starts, bounds)))
         children, depth = np.repeat(self._children[:1], len(walking)), 0
         while len(walking):
