@@ -17,7 +17,7 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _MARKER = r"^[ \t]*>[ \t>]*"
 _QUOTED_LINE = r"(?dm)^[ \t]*>.*\n?"
-_ATTRIBUTION = r"(?dmi)^.*\b(?:wrote|writes):[ \t\r]*\n(?=\s*>)"
+_ATTRIBUTION = r"(?dmi)^(?=.*+\s++>).*\b(?:wrote|writes):[ \t\r]*\n"
 _SENTENCE_END = r"[.!?]\s+"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -36,10 +36,14 @@ def without_quotes(text: Column) -> Column:
 
 
 def _passages(rows: DataFrame) -> DataFrame:
-    """The lines and the sentences of ``text``, so that a quote matches whether it was shortened or wrapped anew."""
+    """The lines and the sentences of ``text``, so that a quote matches whether it was shortened or wrapped anew.
+
+    Only their letters and digits count, in lower case.
+    """
     parts = F.concat(F.split("text", "\n"), F.split("text", _SENTENCE_END))
-    plain = F.transform(parts, lambda part: F.trim(F.regexp_replace(F.lower(part), _NOT_ALPHANUMERIC, " ")))
-    each = rows.withColumn("words", F.explode(F.array_remove(F.array_distinct(plain), "")))
+    plain = F.transform(parts, lambda part: F.regexp_replace(F.replace(part, F.lit(" ")), _NOT_ALPHANUMERIC, ""))
+    lowered = rows.withColumn("text", F.lower("text"))
+    each = lowered.withColumn("words", F.explode(F.array_remove(F.array_distinct(plain), "")))
     passage = F.struct("message.conv_id", F.xxhash64("words").alias("hash"))
     return each.withColumns({"passage": passage, "size": F.length("words")}).drop("text", "words")
 
