@@ -60,3 +60,23 @@ def test_one_long_thread_of_two_interleaved_exchanges_is_untangled_in_bounded_pa
     chats = quotations.format_chats(quotations.link_replies(thread.withColumn("role", F.lit("user"))))
     parts = [[message["turn"] for message in chat["messages"]] for chat in records(chats.orderBy("branch", "part"))]
     assert sum(parts, []) == [0, *range(1, 2000, 2), *range(2, 2000, 2)] and max(map(len, parts)) == 128
+
+
+def test_only_letters_and_digits_decide_whether_a_quote_matches(spark):
+    written = ["Ça coûte 3.50 €, señor! Größer geht's nicht", "𠮷野家で 食べた 🙂", "𠀋野家で 食べた", "Nothing of note."]
+    quotes = ["> ÇA COÛTE 3,50 -- SEÑOR?\n> Never said.", ">\t𠀋野家で🙃食べた", "> größer\n> gehts nicht...", "> ?! 🙂"]
+    data = [(1, turn, "a", text) for turn, text in enumerate(written + quotes)]
+    linked = quotations.link_replies(table(spark, MESSAGES, data)).where(F.col("number") > len(written))
+    expected = [(5, 1, "quote"), (6, 3, "quote"), (7, 1, "quote"), (8, 7, "order")]
+    assert_rows(linked.select("number", "replies_to", "linked_by"), expected)
+
+
+def test_an_attribution_goes_only_if_it_stands_above_a_quote(spark):
+    cases = {
+        "At 10:15, Bo WRITES: \r\n\n > Hello\nHi": "Hi",
+        "This is what I wrote:\nHello": "This is what I wrote:\nHello",
+        "The part I rewrote:\n> Hello": "The part I rewrote:",
+        "Bo wrote: see this\n> Hello\nSo 2 > 1\n>": "Bo wrote: see this\nSo 2 > 1",
+    }
+    texts = table(spark, "text string", [(text,) for text in cases])
+    assert dict(texts.select("text", quotations.without_quotes(F.col("text"))).collect()) == cases

@@ -8,18 +8,19 @@ one before it. No step gathers a whole thread in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import lookup
+from tillworks.distributed.joins import null_safe_join, with_group_figures
 from tillworks.distributed.ranking import running_totals
 from tillworks.llm.frames import whole_text
 from tillworks.sources.scratch import materialize, materialize_steps
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-_MARKER = r"^[ \t]*>[ \t>]*"
-_QUOTED_LINE = r"(?dm)^[ \t]*>.*\n?"
-_ATTRIBUTION = r"(?dmi)^(?=.*+\s++>).*\b(?:wrote|writes):[ \t\r]*\n"
-_SENTENCE_END = r"[.!?]\s+"
-_NOT_ALPHANUMERIC = r"[^\p{L}\p{M}\p{N}]+"
+_MARKER_CHARACTERS = " \t>"
+_QUOTED_LINE = r"[ \t]*+>.*+\n?"
+_ATTRIBUTION = r"(?:[^:\n]*+:)++(?<=\b(?i:wrote|writes):)[ \t\r]*+\n(?=\s*+>)"
+
+# All but letters, digits, spaces, line breaks and the marks that end a sentence. The first class is only a shortcut.
+_NOISE = r"(?=[^a-z \n])(?![.!?]\s)[^\p{L}\p{M}\p{N}]"
 
 
 def _message_key() -> Column:
@@ -31,51 +32,60 @@ def _message_key() -> Column:
 
 def without_quotes(text: Column) -> Column:
     """The author's own words: no quoted lines, no "... wrote:" line above a quote, no white space at the ends."""
-    own = F.regexp_replace(F.regexp_replace(text, _ATTRIBUTION, ""), _QUOTED_LINE, "")
+    own = F.regexp_replace(text, f"(?dm)^(?:{_QUOTED_LINE}|{_ATTRIBUTION})", "")
     return F.btrim(own, F.lit(" \t\r\n"))
 
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """The lines and the sentences of ``text``, so that a quote matches whether it was shortened or wrapped anew.
+def _replace(text: Column | str, old: str, new: str = "") -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def _passages(levels: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``(conv_id, number, depth, hash, size)`` of the lines and the sentences in ``text``.
 
-    Only their letters and digits count, in lower case.
+    With both, a quote matches whether it was shortened or wrapped anew. Only letters and digits count, in lower case.
+    A message's hashes meet its number as one array, so that the many passage rows hold no text and no wide key.
     """
-    parts = F.concat(F.split("text", "\n"), F.split("text", _SENTENCE_END))
-    plain = F.transform(parts, lambda part: F.regexp_replace(F.replace(part, F.lit(" ")), _NOT_ALPHANUMERIC, ""))
-    lowered = rows.withColumn("text", F.lower("text"))
-    each = lowered.withColumn("words", F.explode(F.array_remove(F.array_distinct(plain), "")))
-    passage = F.struct("message.conv_id", F.xxhash64("words").alias("hash"))
-    return each.withColumns({"passage": passage, "size": F.length("words")}).drop("text", "words")
+    plain = _replace(F.regexp_replace(F.lower("text"), _NOISE, ""), " ")
+    normalised = levels.withColumn("text", _replace(_replace(plain, "!", "."), "?", "."))
+    lines, sentences = F.split(_replace("text", "."), "\n"), F.split(_replace("text", "\n"), r"\.")
+    parts = F.array_remove(F.array_union(lines, sentences), "")
+    hashed = F.transform(parts, lambda part: F.struct(F.xxhash64(part).alias("hash"), F.length(part).alias("size")))
+    numbered = normalised.select("message", "depth", hashed.alias("passages")).join(numbers, "message")
+    # A plain ``inline`` makes the optimizer filter out empty arrays first, for which it normalises every text again.
+    return numbered.select("conv_id", "number", "depth", F.inline_outer("passages")).where("hash IS NOT NULL")
 
 
 def _quote_levels(keyed: DataFrame) -> DataFrame:
     """The ``text`` that each message quotes at each ``depth``."""
 
     def parsed(line: Column) -> Column:
-        depth = F.length(F.translate(F.regexp_extract(line, _MARKER, 0), " \t", ""))
-        return F.struct(depth.alias("depth"), F.regexp_replace(line, _MARKER, "").alias("text"))
+        words = F.ltrim(line, F.lit(_MARKER_CHARACTERS))
+        marker = F.left(line, F.octet_length(line) - F.octet_length(words))
+        return F.struct(F.length(_replace(_replace(marker, " "), "\t")).alias("depth"), words.alias("text"))
 
-    lines = F.transform(F.regexp_extract_all("text", F.lit(_QUOTED_LINE), 0), parsed)
+    lines = F.filter(F.transform(F.split("text", "\n"), parsed), lambda line: line.depth > 0)
     return (
         keyed.select("message", lines.alias("lines"))
         .withColumn("depth", F.explode(F.array_distinct("lines.depth")))
-        .selectExpr("message", "depth", "array_join(filter(lines, line -> line.depth = depth).text, '') AS text")
+        .withColumn("text", F.array_join(F.expr("filter(lines, line -> line.depth = depth).text"), "\n"))
     )
 
 
-def _quoted_parents(keyed: DataFrame) -> DataFrame:
-    """``(message, parent, linked_by)``. Each quote level goes to the earlier message that wrote most of it."""
-    written = _passages(keyed.withColumn("text", without_quotes(F.col("text"))))
-    originals = written.groupBy("passage").agg(F.min("message").alias("source"))
-    matches = lookup(_passages(_quote_levels(keyed)), originals, "passage").where("source < message")
-    votes = matches.groupBy("message", "depth", "source").agg(F.sum("size").alias("size"))
-    levels = votes.groupBy("message", "depth").agg(F.max_by("source", F.struct("size", "source")).alias("source"))
-    ancestry = levels.groupBy("message").agg(F.expr("sort_array(collect_list(struct(depth, source))).source AS line"))
+def _quoted_parents(keyed: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``(conv_id, number, quoted, linked_by)``. Each quote level goes to the earlier message that wrote most of it."""
+    own = keyed.withColumns({"depth": F.lit(0), "text": without_quotes(F.col("text"))})
+    passage, message = ["hash", "conv_id"], ["conv_id", "number"]
+    originals = _passages(own, numbers).groupBy(passage).agg(F.min("number").alias("source"))
+    matches = with_group_figures(_passages(_quote_levels(keyed), numbers), originals, passage).where("source < number")
+    votes = matches.groupBy(*message, "depth", "source").agg(F.sum("size").alias("size"))
+    levels = votes.groupBy(*message, "depth").agg(F.max_by("source", F.struct("size", "source")).alias("source"))
+    ancestry = levels.groupBy(message).agg(F.expr("sort_array(collect_list(struct(depth, source))).source AS line"))
     # The message answers its first level, and that one answers the second, even if it did not quote it itself.
-    claim = "struct(coalesce(get(line, level - 1), message) AS message, level, parent)"
-    claims = ancestry.selectExpr(f"inline(transform(line, (parent, level) -> {claim}))").where("parent < message")
-    best = claims.groupBy("message").agg(F.min(F.struct("level", "parent")).alias("claim"))
-    return best.selectExpr("message", "claim.parent", "if(claim.level = 0, 'quote', 'nested quote') AS linked_by")
+    claim = "struct(coalesce(get(line, level - 1), number) AS number, level, quoted)"
+    claims = ancestry.selectExpr("conv_id", f"inline(transform(line, (quoted, level) -> {claim}))")
+    best = claims.where("quoted < number").groupBy(message).agg(F.min(F.struct("level", "quoted")).alias("claim"))
+    return best.selectExpr(*message, "claim.quoted", "if(claim.level = 0, 'quote', 'nested quote') AS linked_by")
 
 
 def _place_in_branches(tree: DataFrame) -> DataFrame:
@@ -109,10 +119,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     def steps() -> DataFrame:
         distinct = keyed.select("message.conv_id", "message").distinct()
         numbers = materialize(running_totals(distinct, ["message"], {"number": F.lit(1)}, by=["conv_id"]))
-        quoted = _quoted_parents(keyed).join(numbers.selectExpr("message AS parent", "number AS quoted"), "parent")
         replies_to = F.coalesce("quoted", F.nullif(F.col("number") - 1, F.lit(0)))
         tree = materialize(
-            numbers.join(quoted, "message", "left").select(
+            null_safe_join(numbers, _quoted_parents(keyed, numbers), ["conv_id", "number"], "left").select(
                 "message",
                 F.struct("conv_id", "number").alias("node"),
                 F.when(replies_to.isNotNull(), F.struct("conv_id", replies_to.alias("number"))).alias("parent"),
