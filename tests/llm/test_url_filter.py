@@ -71,3 +71,11 @@ def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it_or_a_rule_all
     judged = url_filter.judge_urls(table(spark, PAGES, [*pages, pages[1], (None, None)]), rules, listed)
     blocked = [host for host, verdict in rows(judged.select("host", "verdict")) if verdict != "allow"]
     assert blocked == ["ally.test", "farm.test", "farm.test", "feeder.test", "spam.test"] and judged.count() == 10
+
+
+def test_distrust_that_is_spread_thin_over_a_link_farm_reaches_its_owner(spark):
+    doorways = [f"door{number}.test" for number in range(3000)]
+    farm = [link for door in doorways for link in (("owner.test", door), (door, "spam.test"))]
+    seeds = table(spark, "host string, verdict string", [("spam.test", url_filter.BLOCK)])
+    scores = url_filter.propagate(table(spark, "source string, target string", farm), seeds)
+    assert_rows(scores.where("host = 'owner.test'"), [("owner.test", 0.0, 0.15 * 0.85**2)])

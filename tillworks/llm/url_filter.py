@@ -66,7 +66,8 @@ def propagate(
 
     Each seed starts with a mass of 1, so a threshold means the same in a graph of any size. A host keeps
     ``1 - damping`` of what arrives and divides the rest among its neighbours; without any, the rest is lost. This goes
-    on until no host gains ``tolerance`` in a step.
+    on until all hosts together gain less than ``tolerance`` in a step, since many small gains can meet in one host
+    again. It ends after ``max_steps`` at the latest, when at most ``damping ** max_steps`` of the mass is still moving.
     """
 
     def steps() -> DataFrame:
@@ -74,7 +75,7 @@ def propagate(
         moves = materialize(links.selectExpr(ways).toDF("verdict", "host", "neighbour"))
         degrees = materialize(moves.groupBy("verdict", "host").agg(F.count("*").alias("degree")))
         gains = [materialize(seeds.select("verdict", "host", F.lit(1 - damping).alias("gain")).distinct())]
-        while len(gains) <= max_steps and not gains[-1].where(F.col("gain") >= tolerance).isEmpty():
+        while len(gains) <= max_steps and (gains[-1].agg(F.sum("gain")).first()[0] or 0) >= tolerance:
             arriving = lookup(moves, gains[-1].join(degrees, ["verdict", "host"]), ["verdict", "host"])
             gain = F.sum(damping * F.col("gain") / F.col("degree")).alias("gain")
             gains.append(materialize(arriving.groupBy("verdict", F.col("neighbour").alias("host")).agg(gain)))
