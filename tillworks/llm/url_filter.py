@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.distributed.joins import lookup
 from tillworks.llm.frames import attach
 from tillworks.sources.scratch import materialize, materialize_steps
 
@@ -20,6 +19,12 @@ ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
+# A host's neighbours are kept in parts of about this many, so that one with a third of all links loads no single task.
+_NEIGHBOURS_PER_PART = 1024
+
+# Trust and distrust travel side by side, each under the verdict of its seeds.
+_NODE = ["verdict", "host"]
+
 
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -59,6 +64,26 @@ def seeds_from_rules(ruled: DataFrame) -> DataFrame:
     return ruled.groupBy("host").agg(F.when(allowed, ALLOW).when(blocked, BLOCK).alias("verdict")).dropna()
 
 
+def _neighbour_lists(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``degree`` and number of ``parts``, and the ``neighbours`` in each ``part``."""
+    ways = f"inline(array(('{ALLOW}', source AS a, target AS b), ('{BLOCK}', target AS a, source AS b)))"
+    moves = materialize(links.selectExpr(ways).toDF(*_NODE, "neighbour"))
+    counted = moves.groupBy(_NODE).agg(F.count("*").alias("degree"))
+    degrees = materialize(counted.withColumn("parts", F.ceil(F.col("degree") / _NEIGHBOURS_PER_PART)))
+    dealt = moves.join(degrees, _NODE).withColumn("part", F.pmod(F.xxhash64("neighbour"), "parts"))
+    # Without a shuffle of their own, the parts would stay in the partition in which the join has put their host.
+    parts = dealt.repartition(*_NODE, "part").groupBy(*_NODE, "part")
+    return degrees, materialize(parts.agg(F.collect_list("neighbour").alias("neighbours")))
+
+
+def _pass_on(gains: DataFrame, degrees: DataFrame, lists: DataFrame, damping: float) -> DataFrame:
+    """What every node gains in the next step. Shares are summed in each task before they are shuffled."""
+    share = (damping * F.col("gain") / F.col("degree")).alias("share")
+    shares = gains.join(degrees, _NODE).select(*_NODE, share, F.expr("explode(sequence(0, parts - 1)) AS part"))
+    arriving = lists.join(shares, [*_NODE, "part"]).selectExpr("verdict", "explode(neighbours) AS host", "share")
+    return arriving.groupBy(_NODE).agg(F.sum("share").alias("gain"))
+
+
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_steps: int = 50
 ) -> DataFrame:
@@ -71,14 +96,10 @@ def propagate(
     """
 
     def steps() -> DataFrame:
-        ways = f"inline(array(('{ALLOW}', source AS a, target AS b), ('{BLOCK}', target AS a, source AS b)))"
-        moves = materialize(links.selectExpr(ways).toDF("verdict", "host", "neighbour"))
-        degrees = materialize(moves.groupBy("verdict", "host").agg(F.count("*").alias("degree")))
+        degrees, lists = _neighbour_lists(links)
         gains = [materialize(seeds.select("verdict", "host", F.lit(1 - damping).alias("gain")).distinct())]
         while len(gains) <= max_steps and (gains[-1].agg(F.sum("gain")).first()[0] or 0) >= tolerance:
-            arriving = lookup(moves, gains[-1].join(degrees, ["verdict", "host"]), ["verdict", "host"])
-            gain = F.sum(damping * F.col("gain") / F.col("degree")).alias("gain")
-            gains.append(materialize(arriving.groupBy("verdict", F.col("neighbour").alias("host")).agg(gain)))
+            gains.append(materialize(_pass_on(gains[-1], degrees, lists, damping)))
         totals = reduce(DataFrame.union, gains).groupBy("host").pivot("verdict", [ALLOW, BLOCK]).sum("gain").fillna(0.0)
         # Rounding keeps the order of summation from deciding a tie.
         return totals.select("host", F.round(ALLOW, 12).alias("trust"), F.round(BLOCK, 12).alias("distrust"))
