@@ -65,9 +65,11 @@ def input_rows(data_dir, table):
 
 
 def run_sql(data_dir, sql):
+    """The result of ``sql`` over those of the folder's tables that it names."""
     with duckdb.connect() as connection:
-        for name in INPUT_COLUMNS:
-            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.register(table.stem, pq.read_table(table))
         return connection.sql(sql).to_arrow_table()
 
 
