@@ -1,12 +1,9 @@
 """Probing an index of fixed blocks of words with every rolling window of the same length.
 
-A corpus has as many probes as words, too many to shuffle as rows. They travel in packets, one for each slice of texts
-and shard of the index, at about eleven bytes a probe.
+A corpus has as many probes as words, too many to shuffle as rows. They travel in packets, at about eleven bytes each.
 """
 
-import math
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import map_slices
+from tillworks.distributed.packets import map_shards
+from tillworks.llm.frames import in_slices
 from tillworks.llm.words import Words, covered, expand, hash_windows, mix, split_at_spaces
-from tillworks.session import parallelism
+from tillworks.session import tasks_for
 
-_SLICE_BYTES = 3 * 2**20
 _BYTES_PER_WORD = 6
-_PROBES_PER_SHARD = 2**19
-_SHARDS_PER_TASK = 4
 _HIT_COLUMNS = ["doc", "tie", "start", "source_doc", "source_tie", "source_start"]
 
 # A probe is a row of 64-bit integers: its key, of one or more, and then these. The last is twice its start, plus 1 if
@@ -29,11 +24,24 @@ _HIT_COLUMNS = ["doc", "tie", "start", "source_doc", "source_tie", "source_start
 _DOC, _TIE, _START = -3, -2, -1
 
 
+def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The places of the hashes that are ``wanted``. A table of low bits rules out most others without a search."""
+    mask = (1 << (16 * len(wanted)).bit_length()) - 1
+    possible = np.zeros(mask + 1, bool)
+    possible[wanted & mask] = True
+    places = np.flatnonzero(possible.take(keys & mask))
+    return places[pc.is_in(pa.array(keys[places]), pa.array(wanted)).to_numpy(zero_copy_only=False)]
+
+
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """The places whose key is also in another place."""
+    ordered = np.sort(keys)
+    return _among(keys, ordered[1:][ordered[1:] == ordered[:-1]])
+
+
 def _recurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places whose key has come before, and where it came first."""
-    ordered = np.sort(keys)
-    repeated = pc.is_in(pa.array(keys), pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    places = np.flatnonzero(repeated.to_numpy(zero_copy_only=False))
+    places = _repeated(keys)
     _, first, group = np.unique(keys[places], return_index=True, return_inverse=True)
     firsts = places[first][group]
     return places[places != firsts], firsts[places != firsts]
@@ -44,7 +52,7 @@ def _spread(probes: np.ndarray) -> np.ndarray:
 
     Those meet the first under a salted key, so a passage that is in every text loads no shard more than any other.
     """
-    later, first = _recurrences(probes[:, 0])
+    later, first = _recurrences(probes[:, 0].copy())
     indexed = probes[later, _START] & 1 == 1
     probes[first[indexed], _START] |= 1
     # Within a stretch that recurs, the indexed probes and those at both ends say as much as all.
@@ -58,23 +66,9 @@ def _spread(probes: np.ndarray) -> np.ndarray:
     return np.concatenate([probes.take(np.delete(np.arange(len(probes)), later), axis=0), salted])
 
 
-def _packets(probes: np.ndarray, shards: int) -> pa.RecordBatch:
-    """A packet holds the first bytes of all its probes, then the second bytes and so on, which compresses well."""
-    shard = (probes[:, 0] % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    shard, data = shard[order].astype(np.int64), probes.take(order, axis=0).view(np.uint8)
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    packets = [data[start:end].T.tobytes() for start, end in pairwise([*starts.tolist(), len(shard)])]
-    return pa.record_batch({"shard": shard[starts], "packet": pa.array(packets, pa.binary())})
-
-
-def _probe_shard(packets: pa.Table, key_size: int) -> pa.Table:
-    width = 8 * (key_size - _DOC)
-    planes = [np.frombuffer(packet, np.uint8).reshape(width, -1).T for packet in packets["packet"].to_pylist()]
-    probes = np.concatenate(planes, out=np.empty((sum(map(len, planes)), width), np.uint8)).view(np.int64)
-    index = pa.array(probes[probes[:, _START] & 1 == 1, 0])
-    found = probes[pc.is_in(pa.array(probes[:, 0]), index).to_numpy(zero_copy_only=False)]
-    found = found[np.union1d(*_recurrences(found[:, 0]))]
+def _probe_shard(columns: np.ndarray) -> pa.Table:
+    probes = columns[:, _repeated(columns[0])].T
+    found = probes[_among(probes[:, 0], probes[probes[:, _START] & 1 == 1, 0])]
     found[:, _START] >>= 1
     found = found[np.lexsort(found.T[::-1])]
     opens = (found[:, :_DOC] != np.roll(found[:, :_DOC], 1, axis=0)).any(axis=1)
@@ -85,11 +79,9 @@ def _probe_shard(packets: pa.Table, key_size: int) -> pa.Table:
 
 def _hits(texts: DataFrame, choose: Callable, width: int, seeds: Sequence[int], expected: int) -> DataFrame:
     """Match the windows of ``width`` words at the starts that ``choose`` gives, with which of them to index."""
-    needed = expected // _PROBES_PER_SHARD + 1
-    tasks = max(parallelism(texts.sparkSession), math.ceil(needed / _SHARDS_PER_TASK))
-    shards = tasks * math.ceil(needed / tasks)
+    spark = texts.sparkSession
 
-    def pack(part: pa.RecordBatch) -> pa.RecordBatch:
+    def probes_of(part: pa.RecordBatch) -> np.ndarray:
         part = part.sort_by([("doc", "ascending"), ("tie", "ascending")])
         doc, tie = part["doc"].to_numpy(), part["tie"].to_numpy()
         unrepeated = np.append(True, (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]))
@@ -97,15 +89,11 @@ def _hits(texts: DataFrame, choose: Callable, width: int, seeds: Sequence[int],
         words = split_at_spaces(part["text"])
         rows, start, indexed = choose(part, words)
         keys = [hash_windows(words.hashes(seed), words.bounds[rows] + start, width).view(np.int64) for seed in seeds]
-        return _packets(_spread(np.column_stack([*keys, doc[rows], tie[rows], 2 * start + indexed])), shards)
-
-    return (
-        map_slices(texts, lambda parts: map(pack, parts), "shard long, packet binary", _SLICE_BYTES)
-        .withColumn("task", (F.col("shard") % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "shard")
-        .applyInArrow(lambda shard: _probe_shard(shard, len(seeds)), ", ".join(f"{name} long" for name in _HIT_COLUMNS))
-    )
+        return _spread(np.column_stack([*keys, doc[rows], tie[rows], 2 * start + indexed])).T
+
+    probes = in_slices(spark, lambda parts: map(probes_of, parts))
+    schema = ", ".join(f"{name} long" for name in _HIT_COLUMNS)
+    return map_shards(texts, probes, _probe_shard, schema, tasks_for(spark, expected))
 
 
 def block_hits(texts: DataFrame, block: int) -> DataFrame:
