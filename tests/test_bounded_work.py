@@ -32,3 +32,9 @@ def test_similarities_are_summed_without_a_shuffled_row_per_pair(spark, matrix):
     with task_loads(spark) as loads:
         assert_rows(similarity.product_similarity(matrix).groupBy("similarity").count(), [(1.0, PAIRS)])
     assert shuffled(loads) < PAIRS / 4
+
+
+def test_tastes_are_learned_without_a_shuffled_row_per_pair(spark, matrix):
+    with task_loads(spark) as loads:
+        assert_rows(tastes.fit(matrix).pairs.groupBy("similarity").count(), [(2 / PRODUCTS, PAIRS)])
+    assert shuffled(loads) < PAIRS / 4

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillworks.distributed.joins import lookup
 from tillworks.distributed.ranking import top_per_group
-from tillworks.distributed.tiles import co_occurrences, oversized_groups
+from tillworks.distributed.sparse_sums import sum_cells
+from tillworks.distributed.tiles import co_occurrences, count_co_occurrences, oversized_groups
 from tillworks.functions.numeric import in_billionths
 from tillworks.operators.recommend import best_sellers, first_unowned
-from tillworks.operators.similarity import SimilarityModel
+from tillworks.operators.similarity import BUYERS_PER_PART, SimilarityModel
 from tillworks.sources.scratch import materialize
 
 
@@ -35,13 +36,17 @@ def fit(history: DataFrame, bulk_limit: int | None = None) -> TasteModel:
     """Learn from a stored purchase matrix. Buyers of nearly everything are kept as lists instead of as their pairs."""
     sellers, bulk_buyers = best_sellers(history), oversized_groups(history, "customer_id", bulk_limit)
     bulk_buyers = history.select("customer_id").limit(0) if bulk_buyers is None else bulk_buyers
-    entries = materialize(_with_breadth(history))
-    pairs = (
-        co_occurrences(entries.join(bulk_buyers, "customer_id", "left_anti"), "customer_id", "product_id", ["breadth"])
-        .groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
-        .agg(F.expr("sum(1 / a.breadth) AS similarity"))
+    entries = materialize(_with_breadth(history).join(sellers.drop("place"), "product_id"), compact=True)
+    ordinary = entries.join(bulk_buyers, "customer_id", "left_anti")
+    terms = co_occurrences(ordinary, "customer_id", "product_id", ["breadth", "buyers"]).selectExpr(
+        "a.product_id AS row",
+        "b.product_id AS item",
+        f"ceil(a.buyers / {BUYERS_PER_PART}) AS parts",
+        "1 / a.breadth AS value",
     )
-    bulk = entries.join(bulk_buyers, "customer_id", "left_semi").join(sellers, "product_id")
+    summed = sum_cells(terms, count_co_occurrences(ordinary, "customer_id"))
+    pairs = summed.selectExpr("row AS product_a", "item AS product_b", "value AS similarity")
+    bulk = entries.join(bulk_buyers, "customer_id", "left_semi")
     weights = bulk.selectExpr("customer_id AS buyer_id", "product_id", "1 / sqrt(breadth) AS weight", "buyers")
     return TasteModel(sellers, pairs, weights)
 
