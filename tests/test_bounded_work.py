@@ -38,3 +38,9 @@ def test_tastes_are_learned_without_a_shuffled_row_per_pair(spark, matrix):
     with task_loads(spark) as loads:
         assert_rows(tastes.fit(matrix).pairs.groupBy("similarity").count(), [(2 / PRODUCTS, PAIRS)])
     assert shuffled(loads) < PAIRS / 4
+
+
+def test_more_list_entries_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    lists = spark.range(1000).selectExpr("id % 100 AS via", "id AS item", "1D AS strength")
+    assert top_scores._pages(lists, 4, 2).selectExpr("spark_partition_id()").distinct().count() > 15

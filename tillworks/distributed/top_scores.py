@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillworks.distributed.concurrency import run_concurrently
 from tillworks.distributed.ranking import top_per_group
 from tillworks.functions.ordering import best_first
-from tillworks.session import parallelism
+from tillworks.session import tasks_for
 from tillworks.sources.scratch import materialize
 
 # Scores that agree to nine places tie, so a bound must stay this far below a score to rule a tie out.
@@ -42,7 +42,8 @@ def _pages(lists: DataFrame, size: int, growth: int) -> DataFrame:
     pages_read = [growth**step for step in range(31) if growth**step < 2**31]
     first_unread = F.when(F.col("page_no").isin(pages_read), F.col("best"))
     return (
-        lists.withColumn("page_no", F.floor(place / size))
+        lists.repartition(tasks_for(lists.sparkSession, lists.count()), "via")
+        .withColumn("page_no", F.floor(place / size))
         .groupBy("via", "page_no")
         .agg(F.collect_list(F.struct("item", "strength")).alias("page"), F.max("strength").alias("best"))
         .withColumn("floors", F.sort_array(F.collect_list(first_unread).over(Window.partitionBy("via")), asc=False))
@@ -59,7 +60,7 @@ def _heads(pages: DataFrame, step: int, growth: int) -> DataFrame:
     return read.selectExpr("via", "floor", f"{marked} AS page")
 
 
-def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, large: DataFrame) -> DataFrame:
+def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, large: DataFrame, tasks: int) -> DataFrame:
     """``(row, shard, item, seen, lead)`` for every entry that a row reads, partitioned by row and shard.
 
     Pages are shuffled whole and unpacked afterwards, so that a row is summed and ranked without a further shuffle. A
@@ -73,13 +74,20 @@ def _terms(weights: DataFrame, heads: DataFrame, excluded: DataFrame, large: Dat
         .join(large, "row", "left")
         .selectExpr("row", "weight", "floor", "shards", pages)
         .withColumn("shard", F.expr("coalesce(pmod(xxhash64(page[0].item), shards), 0)"))
-        .repartition(parallelism(weights.sparkSession), "row", "shard")
+        .repartition(tasks, "row", "shard")
         .selectExpr("row", "shard", "weight", "floor", "inline(page)")
         .withColumn("lead", F.expr("IF(item IS NULL, floor, strength - floor)"))
         .selectExpr("row", "shard", "item", "weight * strength AS seen", "weight * lead AS lead")
     )
 
 
+def _pages_to_read(weights: DataFrame, pages: DataFrame, per_list: int) -> int:
+    """How many pages all rows read together if they read up to ``per_list`` of each of their lists."""
+    readers = weights.groupBy("via").agg(F.count("*").alias("readers"))
+    lengths = pages.where(F.col("page_no") < per_list).groupBy("via").count()
+    return readers.join(lengths, "via").selectExpr("sum(readers * count)").first()[0] or 0
+
+
 def _contenders(terms: DataFrame, limit: int, shortlist: int) -> DataFrame:
     """``(row, tail, settled, listed)``: if ``settled``, the row's best ``limit`` items are certain to be listed."""
     bounds = terms.groupBy("row", "shard", "item").agg(F.sum("seen").alias("seen"), F.sum("lead").alias("lead"))
@@ -93,12 +101,9 @@ def _contenders(terms: DataFrame, limit: int, shortlist: int) -> DataFrame:
             F.expr("sort_array(collect_list(IF(item IS NULL, NULL, struct(seen, lead, item))), false) AS listed"),
         )
         .withColumn("to_beat", F.expr(f"coalesce(get(listed, {limit - 1}).seen, 0) - {_TIE_MARGIN}"))
-        .selectExpr(
-            "row",
-            "tail",
-            "tail = 0 OR tail + last_lead < to_beat AS settled",
-            "filter(listed, entry -> tail + entry.lead >= to_beat) AS listed",
-        )
+        .withColumn("settled", F.expr("tail = 0 OR tail + last_lead < to_beat"))
+        .withColumn("listed", F.expr("filter(listed, entry -> settled AND tail + entry.lead >= to_beat)"))
+        .select("row", "tail", "settled", "listed")
     )
 
 
@@ -120,18 +125,19 @@ def top_scores(
     ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``,
     with bigint rows and items and positive doubles. All are read several times and should come from stored tables.
     """
-    depth, growth = max(effort.first_depth, 2 * limit), effort.depth_growth
+    page_size, growth = max(effort.first_depth, 2 * limit), effort.depth_growth
     pages, sizes = run_concurrently(
         lists.sparkSession,
-        lambda: materialize(_pages(lists, depth, growth)),
+        lambda: materialize(_pages(lists, page_size, growth), compact=True),
         lambda: materialize(weights.groupBy("row").count()),
     )
-    open_weights, open_excluded, passes = weights, excluded, []
+    open_weights, open_excluded, depth, passes = weights, excluded, page_size, []
     while not passes or not passes[-1].where("NOT settled").isEmpty():
         shards = F.ceil(F.col("count") * depth / effort.terms_per_shard).alias("shards")
         large = sizes.select("row", shards).where("shards > 1")
-        terms = _terms(open_weights, _heads(pages, len(passes), growth), open_excluded, large)
-        passes.append(materialize(_contenders(terms, limit, shortlist=depth + 1)))
+        tasks = tasks_for(lists.sparkSession, page_size * _pages_to_read(open_weights, pages, depth // page_size))
+        terms = _terms(open_weights, _heads(pages, len(passes), growth), open_excluded, large, tasks)
+        passes.append(materialize(_contenders(terms, limit, shortlist=depth + 1), compact=True))
         open_rows, depth = passes[-1].where("NOT settled"), depth * growth
         open_weights, open_excluded = (rows.join(open_rows, "row", "left_semi") for rows in (weights, excluded))
 
