@@ -44,3 +44,12 @@ def test_more_list_entries_are_ranked_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
     lists = spark.range(1000).selectExpr("id % 100 AS via", "id AS item", "1D AS strength")
     assert top_scores._pages(lists, 4, 2).selectExpr("spark_partition_id()").distinct().count() > 15
+
+
+def test_neighbours_vote_without_a_shuffled_row_per_vote(spark):
+    owned = spark.range(1000).selectExpr("id AS customer_id", "0L AS product_id", "2L AS units")
+    neighbours = spark.range(1, 21).selectExpr("0L AS product_id", "id AS neighbour_id", "1 / id AS similarity")
+    with task_loads(spark) as loads:
+        lists = recommend.recommend_from_neighbours(owned, neighbours)
+        assert_rows(lists, [(customer, [1, 2, 3], 2.0) for customer in range(1000)])
+    assert shuffled(loads) < 10_000

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.distributed.ranking import running_totals, top_per_group
+from tillworks.distributed.sparse_sums import sum_cells
 from tillworks.functions.numeric import in_billionths, ratio
 from tillworks.functions.ordering import best_first
 from tillworks.operators.lines import purchases
@@ -16,6 +17,7 @@ HISTORY_ENDS = datetime.date(2024, 10, 1)
 
 _OWNED = ("customer_id", "product_id")
 _PLACES_PER_ROW = 10_000
+_PRODUCTS_PER_PART = 4096
 
 
 def best_sellers(matrix: DataFrame) -> DataFrame:
@@ -74,12 +76,19 @@ def recommend_products(
 
 def recommend_from_neighbours(matrix: DataFrame, neighbours: DataFrame, limit: int = 3) -> DataFrame:
     """One row per buyer with up to ``limit`` product ids, scored from saved neighbour lists alone."""
-    votes = matrix.join(neighbours, "product_id").selectExpr(
-        "customer_id", "neighbour_id AS product_id", "units * similarity AS score"
-    )
+    listed = F.collect_list(F.struct("neighbour_id", "similarity")).alias("listed")
+    lists = materialize(neighbours.groupBy("product_id").agg(listed), compact=True)
+    longest = lists.agg(F.max(F.size("listed"))).first()[0] or 0
+    parts = matrix.groupBy("customer_id").agg(F.ceil(F.count("*") / _PRODUCTS_PER_PART).alias("parts"))
     # An owned product scores minus infinity. It sorts last, and keeps a customer without candidates in the result.
-    vetoes = matrix.selectExpr(*_OWNED, "double('-inf')")
-    scores = votes.union(vetoes).groupBy(*_OWNED).agg(F.sum("score").alias("score"))
+    veto = "array(struct(product_id AS neighbour_id, double('-inf') AS similarity))"
+    votes = (
+        matrix.join(materialize(parts.where("parts > 1")), "customer_id", "left")
+        .join(lists, "product_id", "left")
+        .selectExpr("customer_id AS row", "units", "parts", f"inline(coalesce(listed, array()) || {veto})")
+        .selectExpr("row", "neighbour_id AS item", "coalesce(parts, 1) AS parts", "units * similarity AS value")
+    )
+    scores = sum_cells(votes, matrix.count() * (longest + 1)).select("row", "item", "value").toDF(*_OWNED, "score")
     return (
         top_per_group(scores, ["customer_id"], best_first("score", "product_id"), limit)
         .groupBy("customer_id")
