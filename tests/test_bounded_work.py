@@ -53,3 +53,16 @@ def test_neighbours_vote_without_a_shuffled_row_per_vote(spark):
         lists = recommend.recommend_from_neighbours(owned, neighbours)
         assert_rows(lists, [(customer, [1, 2, 3], 2.0) for customer in range(1000)])
     assert shuffled(loads) < 10_000
+
+
+def test_customer_totals_need_no_state_store(spark, tmp_path):
+    items = [(1, 1, 5, 1, 10, 0), (2, 1, 6, 2, 10, 0), (3, 1, 5, 1, 10, 0)]
+    shop = write_shop(tmp_path / "in", shop_orders=[(1, 7, "2024-01-31", "completed", None)], order_items=items)
+    totals = streams.stream_rfm_metrics(spark, shop, tmp_path / "out")
+    assert_rows(totals.drop("last_order_date"), [(7, 1, 30.0)])
+    assert not list((tmp_path / "out").glob("checkpoints/*/state"))
+
+
+def test_evenly_spread_keys_are_read_as_one_range(spark):
+    near = near_keys_of(spark.range(10**6), spark.range(0, 10**5, 3), "id")
+    assert near.count() == 10**5

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The keys are summarised in this many cells at most, and those merged into this many ranges.
 _CELLS = 2**14
 _RANGES = 128
+# Every range costs the reader a pass over each dictionary, so only a gap of this share of the whole span is left out.
+_MIN_GAP = 2**-11
 
 
 def in_key_order(rows: DataFrame, key: str) -> DataFrame:
@@ -20,7 +22,9 @@ def near_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     cells = batch.withColumn("_cell", F.rint(value / width)).groupBy("_cell").agg(F.min(key), F.max(key)).collect()
     spans = sorted((low, high) for _, low, high in cells if low is not None)
 
-    gaps = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    widths = {place: spans[place][0] - spans[place - 1][1] - 1 for place in range(1, len(spans))}
+    wide = (place for place, gap in widths.items() if gap > _MIN_GAP * (spans[-1][1] - spans[0][0]))
+    gaps = sorted(wide, key=widths.get, reverse=True)
     cuts = sorted({0, *gaps[: _RANGES - 1], len(spans)})
     ranges = [f"`{key}` BETWEEN {spans[first][0]}L AND {spans[last - 1][1]}L" for first, last in zip(cuts, cuts[1:])]
     return stored.where(" OR ".join([*ranges, f"`{key}` IS NULL" if len(spans) < len(cells) else "false"]))

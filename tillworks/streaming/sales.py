@@ -15,6 +15,7 @@ from tillworks.operators import inventory, lines, segmentation, timeseries
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import KeyedTable, Outputs
 from tillworks.streaming.combine import combine_locally, first_seen
+from tillworks.streaming.ledger import merge_increments
 from tillworks.streaming.runner import Trigger, for_each_batch, start
 from tillworks.streaming.sources import arrival_order
 
@@ -72,24 +73,50 @@ def customer_totals_table(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table("customer_totals", ["customer_id"], add_up)
 
 
+def _added_totals(history: DataFrame, tasks: int) -> DataFrame:
+    """What the new orders and lines in ``history`` add to their customers' totals."""
+    distinct = (
+        history.where("customer_id IS NULL")
+        .repartition(tasks, *lines.LINE_CONTENT)
+        .groupBy(*lines.LINE_CONTENT)
+        .agg(F.every("is_new").alias("is_new"))
+    )
+    amounts = (
+        lines.line_net_revenue(distinct)
+        .groupBy("order_id")
+        .agg(
+            F.sum("net_revenue").alias("amount"),
+            F.expr("sum(IF(is_new, net_revenue, NULL)) AS new_amount"),
+            F.some("is_new").alias("any_new"),
+            F.every("is_new").alias("all_new"),
+        )
+    )
+    owners = history.where("customer_id IS NOT NULL").select("order_id", "customer_id", "order_date", "is_new")
+    return (
+        owners.join(amounts, "order_id")
+        .where("is_new OR any_new")
+        .selectExpr(
+            "customer_id",
+            "order_date AS last_order_date",
+            "bigint(is_new OR all_new) AS frequency",
+            "CAST(IF(is_new, amount, new_amount) AS DECIMAL(38,4)) AS monetary",
+        )
+    )
+
+
 def maintain_customer_totals(
     orders: DataFrame, order_items: DataFrame, outputs: Outputs, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep last order date, order count and spend per customer from two streams, either of which may run ahead.
 
-    A line adds its amount, and an order's first line also adds 1 to the frequency. These increments wait in the join's
-    state until their order has come, and then reach the customer exactly once.
+    A line adds its amount, and an order's first line also adds 1 to the frequency. Lines wait in a ledger until
+    their order has come, and then reach the customer exactly once. There, a row with a customer is an order.
     """
-    placed = order_items.where("order_id IS NOT NULL")
-    amounts = new_items(placed).selectExpr(
-        "order_id", "0L AS frequency", "CAST(net_revenue AS DECIMAL(38,4)) AS monetary"
-    )
-    openings = first_seen(placed, ["order_id"]).selectExpr("order_id", "1L", "NULL")
-    increments = combine_locally(amounts.union(openings), ["order_id"], {"frequency": "sum", "monetary": "sum"})
-    owners = lines.completed_orders(orders).where("customer_id IS NOT NULL")
-    joined = increments.join(owners.selectExpr("order_id", "customer_id", "order_date AS last_order_date"), "order_id")
-    table = customer_totals_table(outputs)
-    return for_each_batch(joined.drop("order_id"), table.merge, outputs, "customer_totals", trigger)
+    placed = combine_locally(order_items, lines.LINE_CONTENT)
+    owned = lines.completed_orders(orders).where("customer_id IS NOT NULL")
+    both = placed.unionByName(owned.select("order_id", "customer_id", "order_date"), allowMissingColumns=True)
+    keyed, table = both.where("order_id IS NOT NULL"), customer_totals_table(outputs)
+    return merge_increments(keyed, "order_id", _added_totals, table, outputs, "customer_totals", trigger)
 
 
 def read_buyer_totals(outputs: Outputs) -> DataFrame:
