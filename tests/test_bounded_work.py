@@ -66,3 +66,21 @@ def test_customer_totals_need_no_state_store(spark, tmp_path):
 def test_evenly_spread_keys_are_read_as_one_range(spark):
     near = near_keys_of(spark.range(10**6), spark.range(0, 10**5, 3), "id")
     assert near.count() == 10**5
+
+
+def test_only_the_lines_of_months_that_run_out_are_put_in_order(spark, tmp_path, monkeypatch):
+    ordered, running_totals = [], sales.running_totals
+
+    def counted(rows, *arguments, **options):
+        ordered.append(rows.count())
+        return running_totals(rows, *arguments, **options)
+
+    monkeypatch.setattr(sales, "running_totals", counted)
+    shop = write_shop(
+        tmp_path / "in",
+        shop_orders=[(1, 7, "2024-01-31", "completed", None)],
+        order_items=[(1, 1, 5, 3, 10, 0), (2, 1, 6, 3, 10, 0)],
+        supplier_catalog=[{"sku": 5, "in_stock_units": 9}, {"sku": 6, "in_stock_units": 2}],
+    )
+    assert_rows(streams.stream_stock_alert_log(spark, shop, tmp_path / "out"), [(6, "2024-01", 2, 2, None, 3)])
+    assert sum(ordered) == 1

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.distributed.joins import null_safe_join
+from tillworks.distributed.joins import HotKeys
 from tillworks.distributed.key_ranges import in_key_order, near_keys_of
 from tillworks.distributed.ranking import first_per_key, running_totals
+from tillworks.functions.dates import month_label
 from tillworks.functions.money import as_doubles, total
 from tillworks.operators import inventory, lines, segmentation, timeseries
 from tillworks.sources.scratch import materialize
@@ -20,6 +21,7 @@ from tillworks.streaming.runner import Trigger, for_each_batch, start
 from tillworks.streaming.sources import arrival_order
 
 _PRODUCT_MONTH = ("product_id", "order_month")
+_HOT_KEY_SAMPLE = 0.01
 
 
 def new_items(order_items: DataFrame) -> DataFrame:
@@ -166,27 +168,39 @@ def log_alerting_lines(
     Spark's own deduplication would keep any of a batch, so the lines seen are kept in a table instead.
     """
     demand, log = _demand_table(outputs, "alert_log_demand"), outputs.table("stock_alert_log")
-    seen = outputs.keyed_table("alert_log_lines", lines.LINE_CONTENT, DataFrame.distinct, ordered=True)
+    seen = outputs.table("alert_log_lines")
     orders_of = _fixed(lines.completed_orders(orders).where("order_date IS NOT NULL"), "order_id")
     stock_of = _fixed(inventory.stock_levels(catalog).where("stock IS NOT NULL"), "product_id")
 
     def add(items: DataFrame, batch: int) -> None:
-        firsts = first_per_key(items, lines.LINE_CONTENT, arrival_order())
+        both = items.withColumn("is_new", F.lit(True))
         if seen.exists():
-            firsts = null_safe_join(firsts, seen.rows_for(items), lines.LINE_CONTENT, "left_anti")
-        new = materialize(lines.completed_lines(firsts, orders_of(items)).join(stock_of(items), "product_id"))
-        added = new.select(*_PRODUCT_MONTH, "stock", F.col("quantity").cast("bigint").alias("units"))
+            earlier = near_keys_of(seen.read(), items, "order_id").withColumn("is_new", F.lit(False))
+            both = both.unionByName(earlier, allowMissingColumns=True)
+        # Copies share their order, so unless that is hot, the join's shuffle also brings them together.
+        months = orders_of(items).select("order_id", month_label("order_date").alias("order_month"))
+        hot = HotKeys(items.sample(_HOT_KEY_SAMPLE, seed=0), "order_id")
+        dated = hot.join(both.withColumn("row", F.xxhash64("*")), months, "order_id", "row").drop("row")
+        firsts = first_per_key(dated, [*lines.LINE_CONTENT, "order_month"], F.struct("is_new", arrival_order()))
+        new = materialize(firsts.where("is_new").drop("is_new"), compact=True)
+        sold = new.groupBy(*_PRODUCT_MONTH).agg(F.sum("quantity").alias("units"))
+        added = materialize(sold.join(stock_of(items), "product_id").select(*_PRODUCT_MONTH, "stock", "units"))
         before = demand.rows_for(added) if demand.exists() else added.limit(0)
-        running = (
-            running_totals(new, [arrival_order()], {"added": F.col("quantity")}, by=_PRODUCT_MONTH)
-            .join(before.drop("stock"), list(_PRODUCT_MONTH), "left")
-            .withColumn("units_at_alert", F.expr("coalesce(units, 0) + added"))
+        crossing = (
+            added.join(before.selectExpr(*_PRODUCT_MONTH, "units AS so_far"), list(_PRODUCT_MONTH), "left")
+            .fillna(0, "so_far")
+            .where("so_far + units > stock AND so_far <= greatest(stock, 0)")
         )
+        # Only in the months that this batch takes over their stock does the order of the lines matter.
+        timed = new.select(*_PRODUCT_MONTH, "order_item_id", "arrived_at", "quantity")
+        deciding = materialize(timed.join(materialize(crossing.drop("units")), list(_PRODUCT_MONTH)), compact=True)
+        running = running_totals(deciding, [arrival_order()], {"added": F.col("quantity")}, by=_PRODUCT_MONTH)
+        running = running.withColumn("units_at_alert", F.expr("so_far + added"))
         alerts = running.where("units_at_alert > stock AND units_at_alert - quantity <= greatest(stock, 0)")
         entries = [*_PRODUCT_MONTH, "stock", "order_item_id", "arrived_at AS raised_at", "units_at_alert"]
         # Each table is worked out from the later ones as they were before this batch, hence this order.
         log.append(alerts.selectExpr(*entries), batch)
         demand.merge(added, batch)
-        seen.merge(new.select(*lines.LINE_CONTENT), batch)
+        seen.append(new.select(*lines.LINE_CONTENT).sortWithinPartitions("order_id"), batch)
 
     return for_each_batch(lines.purchases(arriving), add, outputs, "stock_alert_log", trigger)
