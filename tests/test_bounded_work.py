@@ -84,3 +84,15 @@ def test_only_the_lines_of_months_that_run_out_are_put_in_order(spark, tmp_path,
     )
     assert_rows(streams.stream_stock_alert_log(spark, shop, tmp_path / "out"), [(6, "2024-01", 2, 2, None, 3)])
     assert sum(ordered) == 1
+
+
+def test_the_cube_spreads_the_lines_of_a_best_seller(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 400)
+    keys = "id AS order_id", "id AS customer_id", "1L AS product_id", "'2024-01' AS order_month"
+    lines = spark.range(2000, numPartitions=1).selectExpr(*keys, "1 AS quantity", "3 AS net_revenue")
+    customers = frame(spark, "customer_id bigint, country string", [(1, None)])
+    products = frame(spark, "product_id bigint, category string, cost int", [(1, "Toys", 1)])
+    with task_loads(spark) as loads:
+        cube = finance.revenue_margin_cube(lines, customers, products).drop("country", "category", "order_month")
+        assert_rows(cube, [(rolled_up, 6000.0, 4000.0, 2000, 2000) for rolled_up in range(8)])
+    assert max(rows for _, rows in loads) < 400

@@ -122,7 +122,7 @@ def monthly_revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
 def revenue_margin_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Net revenue, margin, orders and buyers by country, category and month, with all subtotals."""
     shop = Views(spark, source)
-    return finance.revenue_margin_cube(shop.lines, shop.customers, shop.products)
+    return finance.revenue_margin_cube(shop.lines, shop.customers, shop.products, shop.order_items.count())
 
 
 def approx_paid_price_fences(spark: SparkSession, source: Source) -> DataFrame:
