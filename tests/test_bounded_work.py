@@ -96,3 +96,9 @@ def test_the_cube_spreads_the_lines_of_a_best_seller(spark, monkeypatch):
         cube = finance.revenue_margin_cube(lines, customers, products).drop("country", "category", "order_month")
         assert_rows(cube, [(rolled_up, 6000.0, 4000.0, 2000, 2000) for rolled_up in range(8)])
     assert max(rows for _, rows in loads) < 400
+
+
+def test_shared_lines_are_stored_compactly(spark, tmp_path):
+    shop = write_shop(tmp_path, order_items=[(1, 1, 5, 1, 10, 0)])
+    stored = Views(spark, shop).share("items").items.inputFiles()
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)

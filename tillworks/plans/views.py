@@ -46,12 +46,12 @@ class Views(Shop):
     def share(self, *names: str) -> "Views":
         """Compute these views once, in this order, for a job that reads them several times."""
         for name in names:
-            setattr(self, name, materialize(getattr(self, name)))
+            setattr(self, name, materialize(getattr(self, name), compact=True))
         return self
 
     def share_lines(self) -> "Views":
         """Deduplicate the lines and join them to their orders once, for a job that runs several analyses on them."""
-        self.lines = materialize(self.lines.drop("order_item_id", "unit_price", "discount", "is_return"))
+        self.lines = materialize(self.lines.drop("order_item_id", "unit_price", "discount", "is_return"), compact=True)
         self.sales = lines.sales_of(self.lines)
         return self
 
