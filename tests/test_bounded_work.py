@@ -102,3 +102,12 @@ def test_shared_lines_are_stored_compactly(spark, tmp_path):
     shop = write_shop(tmp_path, order_items=[(1, 1, 5, 1, 10, 0)])
     stored = Views(spark, shop).share("items").items.inputFiles()
     assert stored and all(name.endswith(".zstd.parquet") for name in stored)
+
+
+def test_session_conversion_needs_no_state_store(spark, tmp_path):
+    visits = [(day, 7, f"2024-01-{day} 10:00:00", None, 1, 1) for day in (12, 13, 22)]
+    orders = [(day, 7, f"2024-01-{day}", "completed", None) for day in (20, 21)]
+    shop = write_shop(tmp_path / "in", web_sessions=visits, shop_orders=orders)
+    result = streams.stream_session_conversion(spark, shop, tmp_path / "out")
+    assert_rows(result.selectExpr("day(session_day)", "sessions", "converted"), [(12, 1, 0), (13, 1, 1), (22, 1, 0)])
+    assert not list((tmp_path / "out").glob("checkpoints/*/state"))

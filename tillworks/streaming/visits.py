@@ -1,6 +1,6 @@
 """Streaming jobs over web sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +10,7 @@ from tillworks.operators.activity import CONVERSION_DAYS, identified_sessions
 from tillworks.operators.lines import completed_orders
 from tillworks.sources.tables import KeyedTable, Outputs, Table
 from tillworks.streaming.combine import combine_locally, first_seen
+from tillworks.streaming.ledger import merge_increments
 from tillworks.streaming.runner import Trigger, for_each_batch
 
 
@@ -52,22 +53,33 @@ def maintain_conversion(
 ) -> StreamingQuery:
     """Keep, per day and device, how many sessions are followed by a completed order within ``days`` days.
 
-    An order marks its customer's day and the days before it, each only once. A session then meets at most one mark in
-    an equi-join, so it converts once however many orders follow and whichever stream runs ahead.
+    A session converts in the first batch by which both it and an order within its reach have come, so it converts once
+    however many orders follow and whichever stream runs ahead. In the ledger, a row without ``sessions`` is an order.
     """
-    day = ["customer_id", "session_day"]
+    cell = ["customer_id", "session_day", "device"]
     counted = identified_sessions(sessions).withColumn("sessions", F.lit(1).cast("bigint"))
-    visits = combine_locally(counted, [*day, "device"], {"sessions": "sum"})
-    reached = (
-        completed_orders(orders)
-        .selectExpr("customer_id", "order_date", f"explode(sequence(0, {days})) AS back")
-        .selectExpr("customer_id", "date_sub(order_date, back) AS session_day")
-        .dropna()
-    )
-    arrivals = counted.selectExpr("session_day", "device", "sessions", "0L AS converted")
-    conversions = visits.join(first_seen(reached, day), day).selectExpr("session_day", "device", "0L", "sessions")
+    ordered = completed_orders(orders).selectExpr("customer_id", "order_date AS session_day").dropna()
+    both = combine_locally(counted, cell, {"sessions": "sum"}).unionByName(ordered, allowMissingColumns=True)
+
+    def added(history: DataFrame, tasks: int) -> DataFrame:
+        reach = Window.partitionBy("customer_id").orderBy(F.unix_date("session_day")).rangeBetween(0, days)
+        return (
+            history.repartition(tasks, "customer_id", "session_day")
+            .groupBy(*cell)
+            .agg(
+                F.sum("sessions").alias("so_far"),
+                F.expr("sum(IF(is_new, coalesce(sessions, 0), 0)) AS sessions"),
+                F.expr("every(IF(sessions IS NULL, is_new, NULL)) AS first_orders"),
+            )
+            .repartition(tasks, "customer_id")
+            .withColumn("first_reached", F.min("first_orders").over(reach))
+            .withColumn("converted", F.expr("CASE first_reached WHEN true THEN so_far WHEN false THEN sessions END"))
+            .where("sessions > 0 OR converted > 0")
+            .selectExpr("session_day", "device", "sessions", "coalesce(converted, 0) AS converted")
+        )
+
     table = _conversion_table(outputs)
-    return for_each_batch(arrivals.union(conversions), table.merge, outputs, "session_conversion", trigger)
+    return merge_increments(both, "customer_id", added, table, outputs, "session_conversion", trigger)
 
 
 def read_conversion(outputs: Outputs) -> DataFrame:
