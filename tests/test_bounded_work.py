@@ -111,3 +111,8 @@ def test_session_conversion_needs_no_state_store(spark, tmp_path):
     result = streams.stream_session_conversion(spark, shop, tmp_path / "out")
     assert_rows(result.selectExpr("day(session_day)", "sessions", "converted"), [(12, 1, 0), (13, 1, 1), (22, 1, 0)])
     assert not list((tmp_path / "out").glob("checkpoints/*/state"))
+
+
+def test_published_parquet_is_compact(spark, matrix, tmp_path):
+    stored = Outputs(spark, tmp_path).publish("matrix", matrix).inputFiles()
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)

@@ -16,7 +16,7 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
     **_MICROSECONDS,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False, **_MICROSECONDS}}
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": _CSV, "json": {"ignoreNullFields": False, **_MICROSECONDS}}
 
 # In a CSV file of one column, a null written as nothing would be a blank line, which readers skip.
 _LONE_NULL = r"\N"
