@@ -116,3 +116,12 @@ def test_session_conversion_needs_no_state_store(spark, tmp_path):
 def test_published_parquet_is_compact(spark, matrix, tmp_path):
     stored = Outputs(spark, tmp_path).publish("matrix", matrix).inputFiles()
     assert stored and all(name.endswith(".zstd.parquet") for name in stored)
+
+
+@pytest.mark.parametrize("buyers_per_part", [1, 1024])
+def test_neighbours_are_picked_without_a_shuffled_row_per_pair(spark, matrix, monkeypatch, buyers_per_part):
+    monkeypatch.setattr(similarity, "BUYERS_PER_PART", buyers_per_part)
+    with task_loads(spark) as loads:
+        nearest = similarity.top_similar_products(matrix, limit=1)
+        assert_rows(nearest, [(product, 1, int(product == 0), 1.0, 2) for product in range(PRODUCTS)])
+    assert shuffled(loads) < PAIRS / 4

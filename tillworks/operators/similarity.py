@@ -84,6 +84,13 @@ def _all_pairs(entries: DataFrame) -> DataFrame:
     return _summed_cosines(terms, expected).toDF(*PAIR, "similarity", "common_buyers")
 
 
+def _all_neighbours(entries: DataFrame) -> DataFrame:
+    """Each pair twice. The terms are mirrored, not their sums, so that a product's neighbours meet in one task."""
+    terms = _terms(entries, ["units", "squares", "buyers"]).selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    summed = _summed_cosines(terms, 2 * count_co_occurrences(entries, "customer_id"))
+    return summed.toDF("product_id", "neighbour_id", "similarity", "common_buyers")
+
+
 def _given_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """The similarity of distinct ``pairs`` from stored entries: walk the rarer product's buyers, look up the other."""
     buyers = materialize(entries.groupBy("product_id").count())
@@ -170,7 +177,7 @@ def top_similar_products(matrix: DataFrame, limit: int = 20, bulk_limit: int | N
     matrix = materialize(matrix)
     entries, bulk_buyers = _with_norms(matrix), oversized_groups(matrix, "customer_id", bulk_limit)
     if bulk_buyers is None:
-        neighbours = both_directions(_all_pairs(entries))
+        neighbours = _all_neighbours(entries)
     else:
         one_of_each = matrix.select("product_id").distinct().selectExpr("product_id AS row", "product_id", "1 AS units")
         best = SimilarityModel._fit(entries, bulk_buyers).best_additions(materialize(one_of_each), limit)
