@@ -125,3 +125,13 @@ def test_neighbours_are_picked_without_a_shuffled_row_per_pair(spark, matrix, mo
         nearest = similarity.top_similar_products(matrix, limit=1)
         assert_rows(nearest, [(product, 1, int(product == 0), 1.0, 2) for product in range(PRODUCTS)])
     assert shuffled(loads) < PAIRS / 4
+
+
+def test_names_are_matched_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    # Made-up names: 300 digests, and the first of them once more with a further letter.
+    name = "concat(md5(string(id % 300)), IF(id = 300, 'x', '')) AS name"
+    people = spark.range(301).selectExpr(name, "string(NULL) AS email", "'Town' AS city")
+    with task_loads(spark) as loads:
+        assert_rows(identity.similar_names(people).select("city", "distance"), [("town", 1)])
+    assert max(rows for _, rows in loads) < 2000

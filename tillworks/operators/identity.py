@@ -8,7 +8,7 @@ from tillworks.distributed.joins import lookup
 from tillworks.distributed.tiles import co_occurrences
 from tillworks.functions.text import match_key
 from tillworks.operators.legacy import drop_test_accounts
-from tillworks.session import parallelism
+from tillworks.session import tasks_for
 from tillworks.sources.scratch import materialize
 
 SHARED_MAILBOX = "noreply@"
@@ -22,7 +22,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _forks(names: DataFrame) -> DataFrame:
+def _forks(names: DataFrame, tasks: int) -> DataFrame:
     """After how many characters each name parts from others of its city: ``first`` forwards, ``last`` backwards.
 
     These are the branchings of a trie, whose nodes are named by running hashes. A name of any length has few of them.
@@ -30,16 +30,19 @@ def _forks(names: DataFrame) -> DataFrame:
     steps = "transform(array_append(IF(backwards, reverse(chars), chars), ''), (char, depth) -> struct(depth, char))"
     so_far = Window.partitionBy("id", "backwards").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
     path = F.bit_xor(F.xxhash64("depth", "char")).over(so_far)
-    walks = materialize(
-        names.repartition(parallelism(names.sparkSession), "id")
+    walks = (
+        names.repartition(tasks, "id")
         .selectExpr("id", "city", "regexp_extract_all(name, '(?s).', 0) AS chars")
         .selectExpr("*", "explode(array(false, true)) AS backwards")
         .selectExpr("id", "xxhash64(city, backwards) AS root", "backwards", f"inline({steps})")
         .select("id", "backwards", "depth", F.ascii("char").alias("code"), F.xxhash64("root", path).alias("node"))
     )
-    branchings = walks.groupBy("node").agg((F.min("code") < F.max("code")).alias("branches")).where("branches")
+    node = Window.partitionBy("node")
     return (
-        lookup(walks, branchings, "node")
+        walks.repartition(tasks, "node")
+        .withColumn("branches", F.min("code").over(node) < F.max("code").over(node))
+        .where("branches")
+        .repartition(tasks, "id")
         .groupBy("id")
         .agg(
             F.expr("collect_list(IF(backwards, NULL, depth)) AS first"),
@@ -48,7 +51,7 @@ def _forks(names: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(names: DataFrame) -> DataFrame:
+def _signatures(names: DataFrame, tasks: int) -> DataFrame:
     """What is left of a name without up to two characters at its forks; a place past the end deletes nothing.
 
     Of two edits between names, one lies where they first differ and one where they last do, or the two are adjacent.
@@ -56,13 +59,14 @@ def _signatures(names: DataFrame) -> DataFrame:
     others = "array_union(transform(last, depth -> size - 1 - depth), array(one + 1, size))"
     rest = "concat(left(name, i), substr(name, i + 2, j - i - 1), substr(name, j + 2))"
     return (
-        names.join(_forks(names), "id")
+        names.join(_forks(names, tasks), "id")
         .withColumn("size", F.length("name"))
         .selectExpr("*", "explode(array_union(first, array(size))) AS one")
         .selectExpr("id", "city", "name", "one", f"explode({others}) AS other")
         .selectExpr("id", "city", "name", "least(one, other) AS i", "greatest(one, other) AS j")
         .where("i >= 0")
         .selectExpr("id", f"xxhash64(city, {rest}) AS signature")
+        .repartition(tasks, "signature")
         .distinct()
     )
 
@@ -80,8 +84,10 @@ def similar_names(legacy: DataFrame) -> DataFrame:
         .groupBy("city", "name")
         .count()
     )
-    signatures = materialize(_signatures(names))
-    shared = lookup(signatures, signatures.groupBy("signature").count().where("count > 1"), "signature", "left_semi")
+    # Nearly all trie nodes and signatures are unique, so they are grouped only after the shuffle, in bounded tasks.
+    tasks = tasks_for(names.sparkSession, names.selectExpr("2 * sum(length(name) + 1)").first()[0] or 0)
+    holders = F.count("*").over(Window.partitionBy("signature"))
+    shared = _signatures(names, tasks).withColumn("holders", holders).where("holders > 1").drop("holders")
     candidates = co_occurrences(materialize(shared), "signature", "id")
 
     packed = names.select("id", F.struct("name", "city", "count"))
