@@ -8,6 +8,8 @@ threshold algorithm of Fagin, Lotem and Naor (PODS 2001), for all rows at once:
    that the unread parts can add, plus the item's *lead* over those parts is an upper bound.
 2. Read deeper for just the rows in which an item outside the shortlist could still win.
 3. Look up the exact scores of the few items whose bounds leave them a chance.
+
+Nearly all rows are settled on rounded strengths (see ``screening``). Only the rest read their lists at full precision.
 """
 
 from functools import reduce
@@ -17,14 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.distributed.concurrency import run_concurrently
+from tillworks.distributed.joins import with_keys
 from tillworks.distributed.ranking import top_per_group
+from tillworks.distributed.screening import TIE_MARGIN, screen
+from tillworks.distributed.sparse_sums import sum_given_cells
 from tillworks.functions.ordering import best_first
 from tillworks.session import tasks_for
 from tillworks.sources.scratch import materialize
 
-# Scores that agree to nine places tie, so a bound must stay this far below a score to rule a tie out.
-_TIE_MARGIN = 2e-9
-
 
 class Effort(NamedTuple):
     """How the work is cut up. No setting changes a result."""
@@ -34,6 +36,8 @@ class Effort(NamedTuple):
     depth_growth: int = 4
     # A row that reads more entries than this is split over several tasks.
     terms_per_shard: int = 1_000_000
+    # Passes on rounded strengths, at least one.
+    screening_passes: int = 4
 
 
 def _pages(lists: DataFrame, size: int, growth: int) -> DataFrame:
@@ -100,7 +104,7 @@ def _contenders(terms: DataFrame, limit: int, shortlist: int) -> DataFrame:
             F.expr(f"max(IF(rank_no = {shortlist}, lead, 0)) AS last_lead"),
             F.expr("sort_array(collect_list(IF(item IS NULL, NULL, struct(seen, lead, item))), false) AS listed"),
         )
-        .withColumn("to_beat", F.expr(f"coalesce(get(listed, {limit - 1}).seen, 0) - {_TIE_MARGIN}"))
+        .withColumn("to_beat", F.expr(f"coalesce(get(listed, {limit - 1}).seen, 0) - {TIE_MARGIN}"))
         .withColumn("settled", F.expr("tail = 0 OR tail + last_lead < to_beat"))
         .withColumn("listed", F.expr("filter(listed, entry -> settled AND tail + entry.lead >= to_beat)"))
         .select("row", "tail", "settled", "listed")
@@ -117,15 +121,9 @@ def _looked_up(contenders: DataFrame, weights: DataFrame, lists: DataFrame) -> D
     )
 
 
-def top_scores(
-    weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, effort: Effort = Effort()
-) -> DataFrame:
-    """``(row, item, score, rank_no)`` for the ``limit`` best-scoring items of each row, leaving out ``excluded`` pairs.
-
-    ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``,
-    with bigint rows and items and positive doubles. All are read several times and should come from stored tables.
-    """
-    page_size, growth = max(effort.first_depth, 2 * limit), effort.depth_growth
+def _precise_scores(weights: DataFrame, lists: DataFrame, excluded: DataFrame, limit: int, effort: Effort) -> DataFrame:
+    """``(row, item, score)`` for each row's best items and a few more, however wide the row or close the race."""
+    page_size, growth = effort.first_depth, effort.depth_growth
     pages, sizes = run_concurrently(
         lists.sparkSession,
         lambda: materialize(_pages(lists, page_size, growth), compact=True),
@@ -143,5 +141,29 @@ def top_scores(
 
     settled = reduce(DataFrame.union, passes).where("settled")
     read_out = settled.where("tail = 0").selectExpr("row", "inline(listed)").selectExpr("row", "item", "seen AS score")
-    scores = read_out.union(_looked_up(settled.where("tail > 0"), weights, lists))
+    return read_out.union(_looked_up(settled.where("tail > 0"), weights, lists))
+
+
+def top_scores(
+    weights: DataFrame,
+    lists: DataFrame,
+    excluded: DataFrame,
+    limit: int,
+    effort: Effort = Effort(),
+    symmetric: bool = False,
+) -> DataFrame:
+    """``(row, item, score, rank_no)`` for the ``limit`` best-scoring items of each row, leaving out ``excluded`` pairs.
+
+    ``weights`` is ``(row, via, weight)``, ``lists`` is ``(via, item, strength)`` and ``excluded`` is ``(row, item)``,
+    with bigint ids and positive doubles. All are read several times and should come from stored tables. ``symmetric``
+    promises that ``lists`` has every entry in both directions.
+    """
+    effort = effort._replace(first_depth=max(effort.first_depth, 2 * limit))
+    depths = [effort.first_depth * effort.depth_growth**step for step in range(effort.screening_passes)]
+    shortlisted, unsettled = screen(weights, lists, excluded, limit, depths, effort.terms_per_shard)
+    scores, unsettled = sum_given_cells(shortlisted, lists, symmetric), materialize(unsettled)
+    if count := unsettled.count():
+        weights, excluded = (materialize(with_keys(rows, unsettled, "row", count)) for rows in (weights, excluded))
+        lists = materialize(with_keys(lists, weights, "via", weights.count()), compact=True)
+        scores = scores.union(_precise_scores(weights, lists, excluded, limit, effort))
     return top_per_group(scores, ["row"], best_first("score", "item"), limit)
