@@ -29,3 +29,26 @@ def test_all_rows_of_a_key_meet_in_one_shard(spark, monkeypatch, fan_out):
         shards=11,
     )
     assert_rows(counted, [(key, 30) for key in range(-50, 50)])
+
+
+def test_rows_sent_in_the_order_of_their_ids_take_less_room():
+    columns = np.random.default_rng(1).integers(0, [[500], [50_000]], (2, 100_000))
+    plain, ordered = (next(packets._send([columns], keys=1, shards=8, ids=ids)) for ids in (None, (0, 1)))
+    assert sorted(packets._unpack(ordered, (0, 1)).T.tolist()) == sorted(columns.T.tolist())
+    assert ordered.nbytes < plain.nbytes / 2
+
+
+@pytest.mark.parametrize("fan_out", [4, 64], ids=["two hops", "one hop"])
+def test_ordered_ids_arrive_however_far_apart_they_are(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
+    ids = [-(2**63), -(2**32), -1, 0, 1, 2**32, 2**63 - 1]
+    sent = [(first, number, second) for first in ids for number, second in enumerate(ids)]
+    arrived = packets.map_shards(
+        spark.range(2, numPartitions=2),
+        lambda batches: (np.array(sent).T for _ in batches),
+        lambda columns: pa.table(list(columns), ["first", "number", "second"]),
+        "first long, number long, second long",
+        shards=11,
+        ids=(0, 2),
+    )
+    assert_rows(arrived, 2 * sent)

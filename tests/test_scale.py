@@ -13,6 +13,7 @@ from tillworks.distributed.ranking import running_totals, top_per_group
 from tillworks.distributed.tiles import co_occurrences
 from tillworks.operators import activity, cleaning, finance, inventory, lines, similarity
 from tillworks.plans.registry import JOBS
+from tillworks.plans.views import Views
 from tillworks.session import RECOMMENDED_SETTINGS
 from tillworks.sources.shop import Shop
 from tillworks.sources.tables import Outputs
@@ -123,6 +124,25 @@ def test_no_task_gets_a_large_share_of_the_lines_even_if_they_are_copies(cluster
     assert ROWS / 100 < max(shuffled for _, shuffled in loads) < ROWS / 8
 
 
+def test_lines_are_shuffled_once_to_drop_copies_and_join_their_orders(cluster):
+    with task_loads(cluster) as loads:
+        assert len(Views(cluster, skewed_shop(cluster, "customer_id")).lines.toArrow()) == ROWS
+    assert sum(shuffled for _, shuffled in loads) < 2.1 * ROWS
+
+
+def test_more_lines_are_gathered_by_order_in_more_tasks(cluster, monkeypatch):
+    monkeypatch.setattr("tillworks.distributed.joins._GATHERED_PER_TASK", ROWS // 60)
+    with task_loads(cluster) as loads:
+        Views(cluster, skewed_shop(cluster, "customer_id")).lines.toArrow()
+    assert max(shuffled for _, shuffled in loads) < ROWS / 20
+
+
+def test_the_completed_lines_of_a_hot_order_do_not_meet_in_one_task(cluster, copies):
+    with task_loads(cluster) as loads:
+        Views(cluster, copies).lines.toArrow()
+    assert ROWS / 100 < max(shuffled for _, shuffled in loads) < ROWS / 8
+
+
 def test_a_small_batch_reads_a_small_part_of_a_stored_table(cluster, tmp_path):
     table = Outputs(cluster, tmp_path).keyed_table("ledger", ["key"], DataFrame.distinct, ordered=True)
     table.replace(cluster.range(10 * ROWS).selectExpr("nullif(xxhash64(id), xxhash64(0L)) AS key"))

@@ -57,7 +57,7 @@ def _pack_lists(columns: np.ndarray, depths: Sequence[int]) -> pa.Table:
     order = ranked[np.argsort((list_no[ranked] * len(depths) + step) << 32 | item_no)]
     list_no, entries = list_no[order], columns[1:, order]
     gap, rise = np.where(np.diff(list_no, prepend=-1) > 0, entries, np.diff(entries, prepend=0))
-    data, lengths = varints.encode(np.column_stack([gap, rise << 1 ^ rise >> 63]).ravel())
+    data, lengths = varints.encode(np.column_stack([gap, varints.fold_sign(rise)]).ravel())
 
     packed, lengths = {"via": vias}, lengths[::2] + lengths[1::2]
     for number, floor in enumerate(floors):
@@ -72,20 +72,15 @@ def _packed_lists(lists: DataFrame, entries: int, depths: Sequence[int]) -> Data
     schema = "via long, " + ", ".join(f"floor_{step} long, page_{step} binary" for step in range(len(depths)))
     typed = lists.selectExpr("bigint(via)", "bigint(item)", "double(strength)")
     shards = tasks_for(lists.sparkSession, entries)
-    return map_shards(typed, _levelled, partial(_pack_lists, depths=depths), schema, shards)
+    return map_shards(typed, _levelled, partial(_pack_lists, depths=depths), schema, shards, ids=(0, 1))
 
 
 def _unpack_heads(heads: pa.ChunkedArray) -> Columns:
     """For every entry the number of its head, its item and its level."""
     numbers, places = varints.decode(np.frombuffer(b"".join(heads.to_pylist()), np.uint8))
-    bounds = np.searchsorted(places[::2], _offsets(pc.binary_length(heads).to_numpy()))
-    head_no = np.repeat(np.arange(len(heads)), np.diff(bounds))
-
-    def restored(differences: np.ndarray) -> np.ndarray:
-        totals = np.cumsum(differences)
-        return totals - (totals - differences)[bounds[:-1]][head_no]
-
-    return head_no, restored(numbers[::2]), restored(numbers[1::2] >> 1 ^ -(numbers[1::2] & 1))
+    sizes = np.diff(np.searchsorted(places[::2], _offsets(pc.binary_length(heads).to_numpy())))
+    item, level = (varints.totals_in_runs(steps, sizes) for steps in (numbers[::2], varints.unfold_sign(numbers[1::2])))
+    return np.repeat(np.arange(len(heads)), sizes), item, level
 
 
 def _to_beat(row_no: np.ndarray, seen: np.ndarray, rows: int, limit: int) -> np.ndarray:

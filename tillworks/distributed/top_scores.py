@@ -160,7 +160,7 @@ def top_scores(
     """
     effort = effort._replace(first_depth=max(effort.first_depth, 2 * limit))
     depths = [effort.first_depth * effort.depth_growth**step for step in range(effort.screening_passes)]
-    shortlisted, unsettled = screen(weights, lists, excluded, limit, depths, effort.terms_per_shard)
+    shortlisted, unsettled = screen(weights, lists, excluded, max(limit, 1), depths, effort.terms_per_shard)
     scores, unsettled = sum_given_cells(shortlisted, lists, symmetric), materialize(unsettled)
     if count := unsettled.count():
         weights, excluded = (materialize(with_keys(rows, unsettled, "row", count)) for rows in (weights, excluded))

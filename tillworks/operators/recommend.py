@@ -66,7 +66,7 @@ def recommend_products(
     A product's score sums, over all that the customer bought, the units times the similarity; no neighbour list is cut
     off. ``model`` supplies saved similarities instead of fitting them, and ``candidates`` the products they cover.
     """
-    matrix = materialize(matrix)
+    matrix = materialize(matrix, compact=True)
     owned = matrix if customers is None else materialize(matrix.join(customers, "customer_id", "left_semi"))
     best = (model or SimilarityModel.fit(matrix)).best_additions(owned.withColumnRenamed("customer_id", "row"), limit)
     scored = materialize(best.toDF(*_OWNED, "score", "rank_no"))
@@ -107,7 +107,8 @@ def recommendation_hit_rate(lines: DataFrame, history_ends: datetime.date = HIST
         purchases(lines)
         .where("customer_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy(*_OWNED)
-        .agg(F.sum(F.when(earlier, F.col("quantity"))).alias("units"))
+        .agg(F.sum(F.when(earlier, F.col("quantity"))).alias("units")),
+        compact=True,
     )
     history, novel = bought.where("units IS NOT NULL"), bought.where("units IS NULL").select(*_OWNED)
     has_both = F.expr("count(units) BETWEEN 1 AND count(*) - 1 AS has_both")
