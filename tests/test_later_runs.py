@@ -101,3 +101,15 @@ def test_updates_in_parts_and_after_a_stop_equal_a_run_on_the_changed_inputs(spa
         assert_rows(result, [(name, *before[name], *after[name]) for name in before])
     assert [name for name in before if files_in(out / name) != published[name]] == ["clean_legacy_customers"]
     assert Outputs(spark, out).read("updated_inputs/legacy_feed").count() == 1
+
+
+def test_an_update_does_not_reload_the_lines_that_it_has_just_cleaned(spark, odd_data, tmp_path, monkeypatch):
+    reloaded, use_saved = [], batch.Views.use_saved
+
+    def noted(shop, outputs, *tables):
+        reloaded.extend(tables)
+        return use_saved(shop, outputs, *tables)
+
+    monkeypatch.setattr(batch.Views, "use_saved", noted)
+    incremental.update_published_analytics(spark, odd_data, tmp_path)
+    assert reloaded.count("category_month_revenue") == 2 and "clean_order_items" not in reloaded

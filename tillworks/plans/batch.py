@@ -64,7 +64,14 @@ class Phases:
 
     def __init__(self, shop: Views, outputs: Outputs, only: Collection[str] = (*CLEANING_OUTPUTS, *ANALYSIS_OUTPUTS)):
         self._shop, self._outputs, self._only = Views(outputs.spark, shop), outputs, only
-        self._has_lines = False
+        self._has_items = self._has_lines = False
+
+    def after_changes(self, shop: Views, only: Collection[str]) -> "Phases":
+        """The phases of a changed ``shop`` with the same order items. Those already cleaned here are handed on."""
+        later = Phases(shop, self._outputs, only)
+        if self._has_items:
+            later._shop.items, later._has_items = self._shop.items, True
+        return later
 
     def _export(self, name: str, rows: Callable[[], DataFrame], file_format: str = "csv") -> None:
         if name in self._only:
@@ -75,7 +82,9 @@ class Phases:
         shop, outputs = self._shop, self._outputs
         items, revenue = (outputs.table(name, "csv") for name in ("clean_order_items", "category_month_revenue"))
         saved = "clean_order_items" not in anew and items.exists()
-        (shop.use_saved(outputs, "clean_order_items") if saved else shop).share("items")
+        if not self._has_items:
+            (shop.use_saved(outputs, "clean_order_items") if saved else shop).share("items")
+            self._has_items = True
 
         def export_items() -> None:
             if not saved:

@@ -129,11 +129,12 @@ def _merge_inputs(shop: Shop, updates: DataFrame, files: DataFrame, stored: Outp
     )
 
 
-def _publish(shop: Shop, outputs: Outputs, names: set[str]) -> None:
-    phases = batch.Phases(Views(outputs.spark, shop), outputs, only=names)
+def _publish(shop: Views, earlier: batch.Phases, names: set[str]) -> batch.Phases:
+    phases = earlier.after_changes(shop, only=names)
     phases.clean()
     if names & batch.ANALYSIS_OUTPUTS.keys():
         phases.analyze()
+    return phases
 
 
 @scratch_scope()
@@ -148,8 +149,9 @@ def update_published_analytics(spark: SparkSession, source: Source, output_dir:
     outputs, controls = Outputs(spark, output_dir), {**batch.CLEANING_OUTPUTS, **batch.ANALYSIS_OUTPUTS}
     stored = Outputs(spark, f"{outputs.path}/updated_inputs")
     first, done_updates, done_files = map(stored.table, ("first_figures", "done_updates", "done_files"))
+    phases = batch.Phases(shop, outputs)
     if not first.exists():
-        _publish(shop, outputs, {name for name in controls if not outputs.table(name).exists()})
+        phases = _publish(shop, phases, {name for name in controls if not outputs.table(name).exists()})
         first.replace(batch.describe(outputs, controls).toDF("output", "previous_rows", "previous_total"))
 
     updates = materialize(_not_in(done_updates, shop.order_updates, "update_id"))
@@ -158,8 +160,8 @@ def update_published_analytics(spark: SparkSession, source: Source, output_dir:
     # The first merge changes the catalog even without a delivery, since it leaves one row per SKU.
     changed = {kind for (kind,) in kinds.distinct().collect()} | (set() if done_files.exists() else {"catalog"})
     if changed:
-        current = _merge_inputs(shop, updates, files, stored)
-        _publish(current, outputs, {name for kind in changed for name in _DEPENDENTS[kind]})
+        current = Views(spark, _merge_inputs(shop, updates, files, stored))
+        _publish(current, phases, {name for kind in changed for name in _DEPENDENTS[kind]})
         done_updates.append(updates.select("update_id"))
         done_files.append(files.select("file_id"))
     return first.read().join(batch.describe(outputs, controls), "output")
